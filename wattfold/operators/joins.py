@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_one
-from wattfold.sources.workspace import materialize
+from wattfold.sources.workspace import materialize, materialize_and_count
 
 # The stored size up to which a table of rates, prices or bills is sent to every executor.
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
+# The number of narrow rows, such as keys or totals, up to which a computed result is sent likewise.
+FEW_ROWS = 1_000_000
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -33,6 +35,12 @@ def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(rows) if size <= SMALL_TABLE_BYTES else rows
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows whose number is unknown, and ask for a broadcast if they are few."""
+    stored, count = materialize_and_count(rows)
+    return F.broadcast(stored) if count <= FEW_ROWS else stored
+
+
 def join_accounts(
     readings: DataFrame, accounts: DataFrame, how: str = "inner", census: DataFrame | None = None
 ) -> DataFrame:

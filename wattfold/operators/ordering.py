@@ -46,3 +46,13 @@ def with_totals_before(
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number each group's rows from 1 in the given order, without sorting a group in one task."""
     return with_totals_before(rows, keys, order, **{name: F.lit(1)}).withColumn(name, F.col(name) + 1)
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add 1 plus the number of the group's rows with a greater value, so that ties share a rank.
+
+    Ties are counted before anything is sorted, so a very common value is a single row.
+    """
+    ties = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
+    ranks = with_totals_before(ties, keys, [F.desc(value)], greater="ties")
+    return join_with_null_keys(rows, ranks.select(*keys, value, (F.col("greater") + 1).alias(name)), [*keys, value])

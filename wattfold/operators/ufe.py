@@ -42,24 +42,28 @@ def allocate_hourly_ufe(adjusted: DataFrame, zone_totals: DataFrame) -> DataFram
     return hourly.join(zone_totals, _total_keys(zone_totals)).withColumn("settled_kwh", _with_hourly_share())
 
 
-def settle_usage(adjusted: DataFrame, monthly_rates: DataFrame, zone_totals: DataFrame) -> DataFrame:
-    """Add ``settled_kwh`` for all settled utilities in one pass over the hours.
+def with_settled_kwh(adjusted: DataFrame, monthly_rates: DataFrame, zone_totals: DataFrame) -> DataFrame:
+    """Add ``settled_kwh`` by each utility's own method, and ``settles``: whether one applies.
 
-    A flat-rate utility adds its month's ``ufe_rate``, and keeps the row with null if it has none.
-    The others are treated as in :func:`allocate_hourly_ufe`.
+    A flat-rate utility adds its month's ``ufe_rate``, and settles to null if it has none. The
+    others are treated as in :func:`allocate_hourly_ufe`.
     """
     flat = F.col("utility_id").isin(FLAT_UFE_UTILITIES)
     hourly = F.col("utility_id").isin(HOURLY_UFE_UTILITIES) & F.col("has_total")
-    with_flat_rate = F.col("adjusted_kwh") * (1 + F.col("ufe_rate"))
+    settled = F.when(flat, F.col("adjusted_kwh") * (1 + F.col("ufe_rate"))).when(hourly, _with_hourly_share())
     return (
         adjusted.join(broadcast_if_small(monthly_rates.select(*UTILITY_MONTH, "ufe_rate")), UTILITY_MONTH, "left")
         .join(zone_totals.withColumn("has_total", F.lit(True)), _total_keys(zone_totals), "left")
-        .where(flat | hourly)
-        .withColumn("settled_kwh", F.when(flat, with_flat_rate).otherwise(_with_hourly_share()))
+        .withColumns({"settled_kwh": settled, "settles": flat | hourly})
         .drop("has_total")
     )
 
 
+def settle_usage(adjusted: DataFrame, monthly_rates: DataFrame, zone_totals: DataFrame) -> DataFrame:
+    """The hours that some method settles, with ``settled_kwh``, from one pass over all utilities."""
+    return with_settled_kwh(adjusted, monthly_rates, zone_totals).where("settles").drop("settles")
+
+
 def _total_keys(zone_totals: DataFrame) -> list[str]:
     return [*UTILITY_ZONE_HOUR, "account_id"] if "account_id" in zone_totals.columns else UTILITY_ZONE_HOUR
 
