@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_zero
-from wattfold.operators.joins import group_totals
+from wattfold.operators.joins import with_group_totals
 from wattfold.operators.ordering import with_position, with_totals_before
 from wattfold.sources.workspace import materialize
 
@@ -22,13 +22,14 @@ def split_in_whole_units(
     rows = materialize(rows)
     exact_weight = F.col(weight).cast("decimal(19,0)")
     product = F.abs(amount).cast("decimal(18,0)") * exact_weight
-    quotas = rows.join(group_totals(rows, keys, total_weight=exact_weight), keys).withColumns(
+    quotas = with_group_totals(rows, keys, total_weight=exact_weight).withColumns(
         {"whole": F.call_function("div", product, F.col("total_weight")), "remainder": product % F.col("total_weight")}
     )
+    quotas = with_group_totals(quotas, keys, handed_out="whole")
     ranked = with_position(quotas, keys, [F.desc("remainder"), tie_break], "position")
     gets_extra = F.col("position") <= F.abs(amount) - F.col("handed_out")
     part = (F.col("whole") + gets_extra.cast("long")) * F.signum(amount).cast("long")
-    return ranked.join(group_totals(quotas, keys, handed_out="whole"), keys).select(*rows.columns, part.alias(name))
+    return ranked.select(*rows.columns, part.alias(name))
 
 
 def split_under_caps(
@@ -44,14 +45,16 @@ def split_under_caps(
     """
     rows = materialize(rows)
     ordered = with_totals_before(
-        rows.withColumn("cap_rate", F.col(cap) / F.col(weight)),
+        with_group_totals(rows, keys, total_weight=weight).withColumn("cap_rate", F.col(cap) / F.col(weight)),
         keys,
         [F.asc_nulls_last("cap_rate"), tie_break],
         caps_before=cap,
         weight_before=weight,
-    ).join(group_totals(rows, keys, total_weight=weight), keys)
+    )
     collected = F.col("caps_before") + F.col("cap_rate") * (F.col("total_weight") - F.col("weight_before"))
     held = F.coalesce(collected < F.col(amount), F.lit(False))
-    outcome = group_totals(ordered, keys, held_sum=F.when(held, F.col(cap)), free_weight=F.when(~held, F.col(weight)))
+    outcome = with_group_totals(
+        ordered, keys, held_sum=F.when(held, F.col(cap)), free_weight=F.when(~held, F.col(weight))
+    )
     rate = (F.col(amount) - or_zero("held_sum")) / F.col("free_weight")
-    return rows.join(outcome, keys).select(*rows.columns, F.least(cap, rate * F.col(weight)).alias(name))
+    return outcome.select(*rows.columns, F.least(cap, rate * F.col(weight)).alias(name))

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_one
-from wattfold.sources.workspace import materialize, materialize_and_count
+from wattfold.sources.workspace import materialize
 
 # The stored size up to which a table of rates, prices or bills is sent to every executor.
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
 # The number of narrow rows, such as keys or totals, up to which a computed result is sent likewise.
-FEW_ROWS = 1_000_000
+FEW_ROWS = 500_000
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -25,6 +25,20 @@ def stored_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table that grows with the portfolio is within the session's broadcast threshold."""
+    return stored_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
+
+
+def has_few_rows(rows: DataFrame) -> bool:
+    """Whether narrow, materialized rows are few enough to broadcast, and the session allows it."""
+    return _settings(rows).autoBroadcastJoinThreshold() > 0 and rows.count() <= FEW_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """Ask for a broadcast of rates, prices or bills if their table is small.
 
@@ -35,42 +49,50 @@ def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(rows) if size <= SMALL_TABLE_BYTES else rows
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Compute narrow rows whose number is unknown, and ask for a broadcast if they are few."""
-    stored, count = materialize_and_count(rows)
-    return F.broadcast(stored) if count <= FEW_ROWS else stored
-
-
-def join_accounts(
-    readings: DataFrame, accounts: DataFrame, how: str = "inner", census: DataFrame | None = None
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    small: bool,
+    spread_by: Sequence[str],
+    census: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows of which one account may hold any share to a table with one row per account.
+    """Join rows of which one key may hold any share to a lookup with one row per key.
 
-    Accounts within the session's broadcast threshold are broadcast. Otherwise every account with
-    more than one shuffle partition's worth of rows is cut into slices of about that size, and only
-    those accounts are replicated. ``census`` is a cheaper DataFrame to count accounts in, for when
-    ``readings`` is costly to compute.
+    ``small`` is the outcome of a size check on the lookup, which is then broadcast. Otherwise each
+    key with more than one shuffle partition's worth of rows is cut by the ``spread_by`` columns
+    into slices of about that size, and only those keys' lookup rows are replicated. ``census`` is
+    a cheaper DataFrame to count the keys in, for when ``rows`` is costly to compute.
     """
-    settings = readings.sparkSession._jsparkSession.sessionState().conf()
-    if stored_bytes(accounts) <= settings.autoBroadcastJoinThreshold():
-        return readings.join(F.broadcast(accounts), "account_id", how)
+    keys = list(keys)
+    if small:
+        return rows.join(F.broadcast(lookup), keys, how)
 
-    heavy = F.broadcast(_heavy_accounts(readings if census is None else census, settings.numShufflePartitions()))
+    heavy = F.broadcast(_heavy_keys(rows if census is None else census, keys, _settings(rows).numShufflePartitions()))
+    slices = or_one("slices")
     # The salt depends on the row's content alone, so a retried task sends each row the same way.
-    content = F.xxhash64(*(c for c in ("reading_date", "reading_hour", "usage_kwh") if c in readings.columns))
-    sliced = readings.join(heavy, "account_id", "left").withColumn("salt", F.pmod(content, or_one("slices")))
-    replicated = accounts.join(heavy, "account_id", "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), or_one("slices") - 1))
-    )
-    return sliced.join(replicated, ["account_id", "salt"], how).drop("salt", "slices")
+    sliced = rows.join(heavy, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), slices))
+    replicated = lookup.join(heavy, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return sliced.join(replicated, [*keys, "salt"], how).drop("salt", "slices")
 
 
-def _heavy_accounts(rows: DataFrame, partitions: int) -> DataFrame:
-    """Accounts with over ``1 / partitions`` of the rows, hence fewer than ``partitions`` of them."""
-    counts = rows.groupBy("account_id").agg(F.count("*").alias("row_count"))
+def _heavy_keys(rows: DataFrame, keys: list[str], partitions: int) -> DataFrame:
+    """The keys with over ``1 / partitions`` of the rows, hence fewer than ``partitions`` keys."""
+    counts = rows.groupBy(keys).agg(F.count("*").alias("row_count"))
     total = counts.agg(F.sum("row_count")).scalar()
     slices = F.ceil(F.col("row_count") / total * partitions)
-    return materialize(counts.select("account_id", slices.alias("slices")).where(F.col("slices") > 1))
+    return materialize(counts.select(*keys, slices.alias("slices")).where(F.col("slices") > 1))
+
+
+def join_accounts(
+    readings: DataFrame, accounts: DataFrame, how: str = "inner", census: DataFrame | None = None
+) -> DataFrame:
+    """Join meter data, much of which may belong to one account, to a table with a row per account."""
+    within_account = [name for name in ("reading_date", "reading_hour", "meter_id") if name in readings.columns]
+    small = fits_broadcast(accounts)
+    return join_skewed(readings, accounts, ["account_id"], how, small=small, spread_by=within_account, census=census)
 
 
 def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -81,9 +103,14 @@ def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def group_totals(rows: DataFrame, keys: Sequence[str], **sums: Column | str) -> DataFrame:
-    """One row per group with the named sums.
+    """One row per group with the named sums."""
+    return rows.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+
 
-    Joining these back replaces a window over the group, which would put a whole zone, capacity
-    group or month into one task.
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **sums: Column | str) -> DataFrame:
+    """Give each row the named sums over its group, where a window would put a group into one task.
+
+    The totals are computed now and broadcast if they are few; many are left to adaptive execution.
     """
-    return rows.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    totals = materialize(group_totals(rows, keys, **sums))
+    return join_with_null_keys(rows, F.broadcast(totals) if totals.count() <= FEW_ROWS else totals, keys)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_zero
-from wattfold.operators.joins import group_totals, join_with_null_keys
+from wattfold.operators.joins import group_totals, has_few_rows, join_skewed, join_with_null_keys
 from wattfold.sources.workspace import materialize
 
 
@@ -48,11 +48,13 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return with_totals_before(rows, keys, order, **{name: F.lit(1)}).withColumn(name, F.col(name) + 1)
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def with_rank(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, name: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with a greater value, so that ties share a rank.
 
-    Ties are counted before anything is sorted, so a very common value is a single row.
+    Keys and value must not be null. Ties are counted before anything is sorted, so a very common
+    value is a single row.
     """
-    ties = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
-    ranks = with_totals_before(ties, keys, [F.desc(value)], greater="ties")
-    return join_with_null_keys(rows, ranks.select(*keys, value, (F.col("greater") + 1).alias(name)), [*keys, value])
+    tied = [*keys, value]
+    ranks = with_totals_before(rows.groupBy(tied).count(), keys, [F.desc(value)], greater="count")
+    ranks = ranks.select(*tied, (F.col("greater") + 1).alias(name))
+    return join_skewed(rows, ranks, tied, small=has_few_rows(rows), spread_by=[row_id]).select(*rows.columns, name)

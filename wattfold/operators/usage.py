@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from wattfold.functions.dates import month_of
 from wattfold.operators.accounts import not_cancelled_before
 from wattfold.operators.joins import group_totals, join_accounts
-from wattfold.sources.schemas import ACCOUNT_MONTH, HOUR
+from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_HOUR, ACCOUNT_MONTH
 
 ACCOUNT_ATTRIBUTES = ["utility_id", "zone_id", "voltage_level", "service_class"]
-ACCOUNT_DAY = ["account_id", "reading_date"]
-EQUAL_READING = ["account_id", *HOUR, "usage_kwh"]
+EQUAL_READING = [*ACCOUNT_HOUR, "usage_kwh"]
 
 
 def is_billable(active: Column | None = None) -> Column:
@@ -53,7 +52,7 @@ def billable_totals(totals: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def hourly_usage(readings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Billable ``usage_kwh`` summed per account, date and hour."""
-    return billable_totals(group_totals(readings, ["account_id", *HOUR], usage_kwh="usage_kwh"), accounts)
+    return billable_totals(group_totals(readings, ACCOUNT_HOUR, usage_kwh="usage_kwh"), accounts)
 
 
 def daily_usage(readings: DataFrame, accounts: DataFrame) -> DataFrame:

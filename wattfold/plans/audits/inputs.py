@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import capability_year_end, capability_year_start, is_clock_hour
-from wattfold.operators.joins import broadcast_if_few, broadcast_if_small, group_totals, join_accounts
+from wattfold.operators.joins import broadcast_if_small, group_totals, has_few_rows, join_accounts, join_skewed
 from wattfold.operators.readings import extra_readings_per_day
 from wattfold.operators.validation import UNIQUE_KEYS, key_columns
 from wattfold.rules import SETTLED_UTILITIES
 from wattfold.sources.inputs import Inputs, Source, open_inputs
-from wattfold.sources.schemas import METER, METER_HOUR, SCHEMAS
-from wattfold.sources.workspace import new_folder
+from wattfold.sources.schemas import METER_DAY, METER_HOUR, SCHEMAS
+from wattfold.sources.workspace import materialize, new_folder
 
 CHECKED_KEYS = {
     "accounts": UNIQUE_KEYS["accounts"],
@@ -65,8 +65,9 @@ def _repeated_rows(inputs: Inputs, table: str) -> DataFrame:
     """A table's rows beyond the first of each key. Only aggregates are used, so a hot key is cheap."""
     rows = inputs.table(table)
     if table == "meter_readings":
-        days = extra_readings_per_day(rows).where(F.col("extra_readings") > 0).drop("extra_readings")
-        rows = rows.join(broadcast_if_few(days), [*METER, "reading_date"], "semi")
+        days = materialize(extra_readings_per_day(rows).where(F.col("extra_readings") > 0).select(METER_DAY))
+        spread_by = ["reading_hour", "received_at", "usage_kwh"]
+        rows = join_skewed(rows, days, METER_DAY, "semi", small=has_few_rows(days), spread_by=spread_by)
     first = rows.groupBy(key_columns(CHECKED_KEYS[table])).agg(F.min(F.struct(*rows.columns)).alias("row"))
     counted = rows.withColumn("copies", F.lit(1)).union(first.select("row.*", F.lit(-1)))
     extra = group_totals(counted, rows.columns, copies="copies").where(F.col("copies") > 0)

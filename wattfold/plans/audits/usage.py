@@ -11,11 +11,11 @@ from wattfold.operators.losses import standard_factors, voltage_row_counts
 from wattfold.operators.market_cost import market_subzone_prices
 from wattfold.operators.readings import extra_readings_per_day
 from wattfold.operators.ufe import with_settled_kwh, zone_ufe
-from wattfold.operators.usage import ACCOUNT_DAY, billable_totals, daily_usage, is_billable
+from wattfold.operators.usage import billable_totals, daily_usage, is_billable
 from wattfold.plans.settlement.run import Settlement
 from wattfold.rules import FLAT_UFE_UTILITIES, SETTLED_UTILITIES
 from wattfold.sources.inputs import Source, open_inputs
-from wattfold.sources.schemas import ACCOUNT_MONTH, UTILITY_MONTH, UTILITY_ZONE_HOUR, VOLTAGE_MONTH
+from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_MONTH, UTILITY_MONTH, UTILITY_ZONE_HOUR, VOLTAGE_MONTH
 
 UTILITY_ZONE_MONTH = [*UTILITY_MONTH, "zone_id"]
 

@@ -9,11 +9,11 @@ from wattfold.operators.apportionment import split_in_whole_units, split_under_c
 from wattfold.operators.bills import energy_lines
 from wattfold.operators.capacity import capacity_group_sql
 from wattfold.operators.joins import group_totals
-from wattfold.operators.usage import ACCOUNT_DAY, billable_totals, monthly_usage
+from wattfold.operators.usage import billable_totals, monthly_usage
 from wattfold.plans.settlement.run import Settlement
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR, TRUE_UP_BILL
 from wattfold.sources.inputs import Source, open_inputs
-from wattfold.sources.schemas import ACCOUNT_MONTH, ZONE_MONTH
+from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_MONTH, ZONE_MONTH
 from wattfold.sources.workspace import materialize
 
 

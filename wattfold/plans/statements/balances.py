@@ -61,7 +61,7 @@ def savings_against_utility(
         .withColumn("savings", round_to(F.col("utility_amount") - F.col("market_amount"), 2))
         .withColumn("savings_rate", ratio("savings", "utility_amount"))
     )
-    return with_rank(savings, ["utility_id"], "savings", "savings_rank")
+    return with_rank(savings, ["utility_id"], "savings", "account_id", "savings_rank")
 
 
 def agency_statement(

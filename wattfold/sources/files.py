@@ -9,8 +9,7 @@ class Folder:
     """A folder on a local, HDFS or object store path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_type = self._jvm.org.apache.hadoop.fs.Path
+        self._path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -21,6 +20,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._files.exists(self._path_type(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of one file."""
         stream = self._files.open(self._path_type(self._path, name))
@@ -38,5 +41,5 @@ class Folder:
         finally:
             stream.close()
         target = self._path_type(self._path, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())

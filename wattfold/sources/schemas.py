@@ -104,7 +104,10 @@ SCHEMAS: dict[str, dict[str, str]] = {
 
 HOUR = ["reading_date", "reading_hour"]
 METER = ["account_id", "meter_id"]
+METER_DAY = [*METER, "reading_date"]
 METER_HOUR = [*METER, *HOUR]
+ACCOUNT_DAY = ["account_id", "reading_date"]
+ACCOUNT_HOUR = ["account_id", *HOUR]
 ACCOUNT_MONTH = ["bill_month", "account_id"]
 UTILITY_MONTH = ["bill_month", "utility_id"]
 VOLTAGE_MONTH = [*UTILITY_MONTH, "voltage_level"]

@@ -1,7 +1,5 @@
 """Parquet tables whose changes appear all at once and whose earlier versions stay readable."""
 
-from __future__ import annotations
-
 import json
 from collections.abc import Callable, Iterable
 from datetime import date
@@ -14,7 +12,7 @@ from wattfold.sources.files import Folder
 
 
 class VersionedTable:
-    """A Parquet table divided by a date column, with one writer at a time.
+    """A Parquet table, usually divided by a date column, with one writer at a time.
 
     Spark writes each change to a folder of its own, ``write=<id>/<column>=<date>/``. One small
     file in ``_versions/`` then names the folders that make up the table. A job that stops before
@@ -24,17 +22,20 @@ class VersionedTable:
     data, so ``label in table`` tells a restarted job exactly which work is done.
     """
 
-    def __init__(self, spark: SparkSession, path: str, divided_by: str = "bill_month"):
+    def __init__(self, spark: SparkSession, path: str, divided_by: str | None = "bill_month"):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.divided_by = divided_by
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._version = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
 
     @property
     def version(self) -> int:
         """The number of the latest change, 0 before the first."""
-        names = self._versions.names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+        # Versions are consecutive, so after one listing it is enough to look for the next.
+        while self._versions.has(f"{self._version + 1:010}.json"):
+            self._version += 1
+        return self._version
 
     def labels(self) -> dict[str, int]:
         """Every recorded label, with the version that brought it."""
@@ -46,26 +47,29 @@ class VersionedTable:
     def read(self, dates: Iterable[date] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the given divisions (default: all) in the given version (default: latest)."""
         record = self._record(self.version if version is None else version)
-        if record["schema"] is None:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = StructType.fromJson(record["schema"]).toNullable()
-        wanted = record["divisions"] if dates is None else {self._division(day) for day in dates}
-        folders = [
-            f"{self.path}/{write}/{division}"
-            for division, writes in record["divisions"].items()
-            if division in wanted
-            for write in writes
-        ]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
+        return self._scan(record, self._folders_of(record, dates))
+
+    def added_by(self, label: str) -> DataFrame:
+        """The rows that the change with this label wrote."""
+        version = self.labels()[label]
+        record = self._record(version)
+        return self._scan(record, set(record["folders"]) - set(self._record(version - 1)["folders"]))
 
     def append(self, rows: DataFrame, labels: Iterable[str] = ()) -> None:
         """Add rows."""
-        self._change(rows, labels, dropped=lambda division: False)
+        self.replace(rows, [], labels)
 
     def replace(self, rows: DataFrame, dates: Iterable[date] | None = None, labels: Iterable[str] = ()) -> None:
         """Swap the given divisions (default: all) for ``rows``. One without rows becomes empty."""
-        named = None if dates is None else {self._division(day) for day in dates}
-        self._change(rows, labels, dropped=lambda division: named is None or division in named)
+        version = self.version + 1
+        before = self._record(version - 1)
+        kept = set(before["folders"]) - self._folders_of(before, dates)
+        record = {
+            "schema": rows.schema.jsonValue(),
+            "folders": sorted(kept | self._write(rows)),
+            "labels": before["labels"] | dict.fromkeys(labels, version),
+        }
+        self._versions.create_text(f"{version:010}.json", json.dumps(record))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], labels: Iterable[str] = ()
@@ -80,29 +84,33 @@ class VersionedTable:
             dates = self.dates_in(changes)
             self.replace(combine(self.read(dates), changes), dates, labels)
 
-    def dates_in(self, rows: DataFrame) -> list[date]:
+    def dates_in(self, rows: DataFrame) -> list[date] | None:
         """The divisions into which rows fall. The calendar bounds their number."""
+        if self.divided_by is None:
+            return None
         return [day for (day,) in rows.select(self.divided_by).distinct().collect()]
 
-    def _division(self, day: date) -> str:
-        return f"{self.divided_by}={day.isoformat()}"
-
     def _record(self, version: int) -> dict:
         if version == 0:
-            return {"schema": None, "divisions": {}, "labels": {}}
+            return {"schema": None, "folders": [], "labels": {}}
         return json.loads(self._versions.read_text(f"{version:010}.json"))
 
-    def _change(self, rows: DataFrame, labels: Iterable[str], dropped: Callable[[str], bool]) -> None:
-        version = self.version + 1
-        before = self._record(version - 1)
+    def _folders_of(self, record: dict, dates: Iterable[date] | None) -> set[str]:
+        if dates is None:
+            return set(record["folders"])
+        divisions = tuple(f"/{self.divided_by}={day.isoformat()}" for day in dates)
+        return {folder for folder in record["folders"] if folder.endswith(divisions)}
+
+    def _write(self, rows: DataFrame) -> set[str]:
         write = f"write=w{uuid4().hex}"
-        rows.write.partitionBy(self.divided_by).parquet(f"{self.path}/{write}")
-        divisions = {name: writes for name, writes in before["divisions"].items() if not dropped(name)}
-        for name in Folder(self.spark, f"{self.path}/{write}").names():
-            divisions.setdefault(name, []).append(write)
-        record = {
-            "schema": rows.schema.jsonValue(),
-            "divisions": divisions,
-            "labels": before["labels"] | dict.fromkeys(labels, version),
-        }
-        self._versions.create_text(f"{version:010}.json", json.dumps(record))
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.divided_by)
+        if self.divided_by is None:
+            return {write}
+        return {f"{write}/{division}" for division in Folder(self.spark, f"{self.path}/{write}").names()}
+
+    def _scan(self, record: dict, folders: set[str]) -> DataFrame:
+        if record["schema"] is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        schema = StructType.fromJson(record["schema"]).toNullable()
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)

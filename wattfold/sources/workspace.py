@@ -38,9 +38,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
-
-
-def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """As :func:`materialize`, and also return the number of rows."""
-    stored = materialize(rows)
-    return stored, stored.count()
