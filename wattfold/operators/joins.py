@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_one
+from wattfold.sources.schemas import HOUR
 from wattfold.sources.workspace import materialize
 
 # The stored size up to which a table of rates, prices or bills is sent to every executor.
@@ -90,7 +91,7 @@ def join_accounts(
     readings: DataFrame, accounts: DataFrame, how: str = "inner", census: DataFrame | None = None
 ) -> DataFrame:
     """Join meter data, much of which may belong to one account, to a table with a row per account."""
-    within_account = [name for name in ("reading_date", "reading_hour", "meter_id") if name in readings.columns]
+    within_account = [name for name in ("meter_id", *HOUR, "usage_kwh") if name in readings.columns]
     small = fits_broadcast(accounts)
     return join_skewed(readings, accounts, ["account_id"], how, small=small, spread_by=within_account, census=census)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import capability_year_end, capability_year_start, is_clock_hour
-from wattfold.operators.joins import broadcast_if_small, group_totals, has_few_rows, join_accounts, join_skewed
+from wattfold.operators.joins import broadcast_if_small, fits_broadcast, group_totals, has_few_rows, join_skewed
 from wattfold.operators.readings import extra_readings_per_day
 from wattfold.operators.validation import UNIQUE_KEYS, key_columns
 from wattfold.rules import SETTLED_UTILITIES
@@ -55,7 +55,8 @@ def _failing_rows(inputs: Inputs, table: str, checks: dict[str, Column]) -> Data
         rows = inputs.accounts.join(broadcast_if_small(zones), "zone_id", "left")
     else:
         accounts = inputs.accounts.select("account_id", F.lit(True).alias("known_account")).distinct()
-        rows = join_accounts(inputs.table(table), accounts, "left")
+        rows = inputs.table(table)
+        rows = join_skewed(rows, accounts, ["account_id"], "left", small=fits_broadcast(accounts), spread_by=rows.columns)
     failed = F.array_compact(F.array(*(F.when(condition, name) for name, condition in checks.items())))
     offending = rows.where(reduce(lambda a, b: a | b, checks.values()))
     return _findings(table, offending.withColumn("check_name", F.explode(failed)).withColumn("copies", F.lit(1)))
