@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,6 +21,15 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def frame(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    """A result as a pandas frame."""
+    return _as_arrow(rows).to_pandas()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}
     # An odd scale keeps values with few decimals away from the points where noise could reorder them.
@@ -30,7 +40,7 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by summation noise."""
-    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     actual, expected = _in_order(actual), _in_order(expected)

@@ -54,7 +54,9 @@ def load_shape_clusters(spark: SparkSession, source: Source, *, clusters: int =
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
         points = points.withColumn("features", array_to_vector("shape"))
-        assigned = KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster_id").fit(points).transform(points)
+        # The block solver fails when there are fewer distinct shapes than clusters.
+        means = KMeans(k=clusters, seed=seed, tol=1e-3, solver="row", predictionCol="cluster_id")
+        assigned = means.fit(points).transform(points)
 
     centre = F.array(*(F.avg(F.col("shape")[i]) for i in range(HOURS_PER_DAY)))
     # One row per cluster.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.operators.joins import has_few_rows, join_skewed
-from wattfold.sources.workspace import materialize
+from wattfold.sources.workspace import materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,11 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    edges = materialize(edges.distinct())
+    edges = materialize_as_table(edges.distinct())
     # Neither step adds edges, so one size check holds for all of them.
     small = has_few_rows(edges)
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges, small), small))
+        edges = materialize_as_table(_small_star(_large_star(edges, small), small))
     return edges
 
 

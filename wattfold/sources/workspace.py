@@ -38,3 +38,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but through Parquet files, whose true size Spark then plans with.
+
+    Loops that join a result to itself need this. A checkpoint keeps its plan's size estimate, whose
+    digits multiply with every iteration until planning stalls.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
