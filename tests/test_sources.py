@@ -81,6 +81,7 @@ def test_replacing_a_month_keeps_other_months_and_earlier_versions(spark, tmp_pa
     assert contents(reopened.read([MAY], version=1)) == [(MAY, 2)]
     assert contents(reopened.added_by("second")) == [(MAY, 3)]
     assert reopened.labels() == {"first": 1, "second": 2}
+    assert contents(spark.read.parquet(*reopened.unused_folders())) == [(2,)]
 
 
 def test_a_month_replaced_by_nothing_becomes_empty(spark, tmp_path, values):

@@ -107,6 +107,10 @@ def test_a_reading_sent_again_years_later_is_dropped_but_a_correction_passes(spa
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_negative_zero_repeats_a_zero(landing):
+    assert len(landing(DistinctReadings).after(reading("x", MAY, 1, 0.0), reading("x", MAY, 1, -0.0))) == 1
+
+
 def test_accrual_bills_a_repeat_at_a_tariff_but_not_at_day_ahead_prices(landing):
     stream, readings = landing(EnergyCostAccrual), worked_example()["meter_readings"]
     assert [row.energy_cost for row in stream.after(*readings)] == pytest.approx([147.288, 110.25, 50.4])

@@ -46,21 +46,23 @@ def with_capacity_rate(rows: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(rates), UTILITY_MONTH, "left")
 
 
-def prorate_capacity(peaks: DataFrame) -> DataFrame:
+def prorate_capacity(active: DataFrame, peaks: DataFrame) -> DataFrame:
     """The capacity by which wholesale pools are shared: each distinct billed peak, prorated."""
+    settled = active.where(F.col("utility_id").isin(SETTLED_UTILITIES))
     return (
-        peaks.where(F.col("utility_id").isin(SETTLED_UTILITIES))
+        billed_peaks(settled, peaks.select(*ACCOUNT_YEAR, "peak_kw").distinct())
         .select(*ACCOUNT_MONTH, "utility_id", "peak_kw", "capacity_group", "capacity_fraction")
-        .distinct()
         .withColumn("capacity_kw", F.col("peak_kw") * F.col("capacity_fraction"))
     )
 
 
-def charge_capacity(peaks: DataFrame, monthly_rates: DataFrame, comparison_values: DataFrame) -> DataFrame:
-    """Add ``capacity_cost``, what the utility would charge for each billed peak, repeats included.
+def charge_capacity(
+    active: DataFrame, peaks: DataFrame, monthly_rates: DataFrame, comparison_values: DataFrame
+) -> DataFrame:
+    """``capacity_cost``: what the utility would charge for each billed peak, repeats included.
 
     Only accounts that the utility reported on for the month are charged.
     """
-    charged = peaks.where(F.col("utility_id").isin(SETTLED_UTILITIES)).join(comparison_values, ACCOUNT_MONTH, "semi")
+    charged = active.where(F.col("utility_id").isin(SETTLED_UTILITIES)).join(comparison_values, ACCOUNT_MONTH, "semi")
     cost = F.col("capacity_per_kw") * F.col("peak_kw") * F.col("capacity_fraction")
-    return with_capacity_rate(charged, monthly_rates).withColumn("capacity_cost", cost)
+    return with_capacity_rate(billed_peaks(charged, peaks), monthly_rates).withColumn("capacity_cost", cost)

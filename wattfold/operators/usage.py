@@ -38,7 +38,9 @@ def distinct_billable_usage(readings: DataFrame, accounts: DataFrame, active: Co
 
     ``copies`` counts the readings behind a row, for the charges that bill every repeat.
     """
-    distinct = readings.groupBy(EQUAL_READING).agg(F.count("*").alias("copies"))
+    # Spark infers this filter only for some later joins. Stating it lets them all share one shuffle.
+    timed = readings.where(F.col("reading_hour").isNotNull())
+    distinct = timed.groupBy(EQUAL_READING).agg(F.count("*").alias("copies"))
     return _keep_billable(join_accounts(distinct, accounts, census=readings), active)
 
 

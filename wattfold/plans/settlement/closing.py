@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattfold.functions.numbers import or_zero
 from wattfold.operators.joins import group_totals
 from wattfold.plans.settlement.reports import INITIAL, REPORTS, TRUE_UP, UTILITY, check_keys
-from wattfold.plans.settlement.run import Settlement, billed_months
+from wattfold.plans.settlement.run import Settlement, months_in
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
 from wattfold.sources.inputs import InputError, Inputs, Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH
@@ -89,7 +89,7 @@ def settlement_backfill(
     """
     inputs = open_inputs(spark, source)
     output_dir = output_dir or new_folder(spark, "reports")
-    months = billed_months(inputs)
+    months = months_in(inputs.market_bills)
     if not months:
         raise InputError("market_bills holds no month to settle")
     for start in range(0, len(months), months_per_pass):

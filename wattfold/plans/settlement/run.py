@@ -17,7 +17,7 @@ from wattfold.operators.joins import broadcast_if_small, group_totals
 from wattfold.rules import INITIAL_BILL, TRUE_UP_BILL
 from wattfold.sources.inputs import Inputs, Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH, ZONE_MONTH
-from wattfold.sources.workspace import materialize
+from wattfold.sources.workspace import materialize_as_table
 
 INITIAL_COLUMNS = (
     "bill_month iso_zone utility_id account_name agency_code account_id zone_id usage_kwh cohort capacity_kw "
@@ -41,9 +41,9 @@ def true_up_amount() -> Column:
     return add_present(*TRUE_UP_CHARGES)
 
 
-def billed_months(inputs: Inputs) -> list[date]:
-    """Every month for which the market has sent a bill, in order."""
-    return sorted(month for (month,) in inputs.market_bills.select("bill_month").distinct().collect())
+def months_in(table: DataFrame) -> list[date]:
+    """The bill months that occur in a table, in order. The calendar bounds their number."""
+    return sorted(month for (month,) in table.select("bill_month").distinct().collect())
 
 
 class Settlement:
@@ -92,7 +92,7 @@ class Settlement:
     @cached_property
     def months(self) -> list[date]:
         """The bill months being settled."""
-        return billed_months(self.inputs) if self._months is None else self._months
+        return months_in(self.inputs.market_bills) if self._months is None else self._months
 
     @cached_property
     def _accounts(self) -> DataFrame:
@@ -130,7 +130,7 @@ class Settlement:
     @cached_property
     def prorated_capacity(self) -> DataFrame:
         """Each active account's distinct peaks, prorated."""
-        return capacity.prorate_capacity(capacity.billed_peaks(self.active, self.inputs.peaks))
+        return capacity.prorate_capacity(self.active, self.inputs.peaks)
 
     @cached_property
     def account_capacity(self) -> DataFrame:
@@ -141,12 +141,9 @@ class Settlement:
     @cached_property
     def capacity_charges(self) -> DataFrame:
         """The utility's charge for each peak. It needs a comparison row but no market bill."""
-        compared = self.inputs.comparison_values
-        months = self._months
-        if months is None:
-            months = [month for (month,) in compared.select("bill_month").distinct().collect()]
-        peaks = capacity.billed_peaks(self._active_in(months), self.inputs.peaks)
-        return capacity.charge_capacity(peaks, self.inputs.utility_monthly_rates, compared)
+        tables = self.inputs
+        active = self._active_in(months_in(tables.comparison_values)) if self._months is None else self.active
+        return capacity.charge_capacity(active, tables.peaks, tables.utility_monthly_rates, tables.comparison_values)
 
     @cached_property
     def billable(self) -> DataFrame:
@@ -184,7 +181,7 @@ class Settlement:
     @cached_property
     def account_totals(self) -> DataFrame:
         """Priced hours summed per account and month; stored, so no later step revisits the hours."""
-        return materialize(market_cost.total_by_account(self.priced))
+        return materialize_as_table(market_cost.total_by_account(self.priced))
 
     @cached_property
     def usage_summary(self) -> DataFrame:
@@ -215,7 +212,7 @@ class Settlement:
         """
         bills = self.inputs.market_bills
         held = self.prorated_capacity.select(*ACCOUNT_MONTH, "capacity_group", "capacity_kw").distinct()
-        members = materialize(
+        members = materialize_as_table(
             self.estimates.join(held, ACCOUNT_MONTH).join(energy_lines(bills, INITIAL_BILL), ZONE_MONTH, "semi")
         )
         # One row per month.
@@ -247,7 +244,7 @@ class Settlement:
         accounts that remain.
         """
         bills = self.inputs.market_bills
-        members = materialize(
+        members = materialize_as_table(
             self.usage_summary.join(energy_lines(bills, TRUE_UP_BILL), ZONE_MONTH, "semi")
             .join(self.prorated_capacity, ACCOUNT_MONTH)
             .join(self.inputs.comparison_values.drop("original_usage_kwh"), ACCOUNT_MONTH)

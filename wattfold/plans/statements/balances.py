@@ -77,16 +77,18 @@ def agency_statement(
     The month is replaced in the table ``agency_statement`` under ``output_dir`` and read back.
     """
     run = Settlement.of_month(spark, source, year=year, month=month)
-    # An account has one zone and one agency, so after this step plain counts are distinct counts.
-    charges = {charge: or_zero(charge) for charge in TRUE_UP_CHARGES}
-    by_account = group_totals(run.true_up_settlement, ["account_id", "zone_id"], **charges)
-    level = F.when(F.grouping("agency_code") == 1, "all").when(F.grouping("zone_id") == 1, "agency").otherwise("zone")
-    totals = [F.count("*").alias("account_count"), *(F.sum(charge).alias(charge) for charge in charges)]
+    by_account = group_totals(run.true_up_settlement, ["account_id", "zone_id"], **{c: c for c in TRUE_UP_CHARGES})
+    # An account has one zone and one agency, so counts of accounts add up like their charges.
+    accounts = run.with_account(by_account, "agency_code").withColumn("account_count", F.lit(1))
+
+    def subtotals(rows: DataFrame, level: str, *keys: str) -> DataFrame:
+        sums = (or_zero(F.sum(name)).alias(name) for name in ["account_count", *TRUE_UP_CHARGES])
+        return rows.groupBy(*keys).agg(*sums).select(F.lit(level).alias("total_level"), "*")
+
+    zones = materialize(subtotals(accounts, "zone", "agency_code", "zone_id"))
     statements = (
-        run.with_account(by_account, "agency_code")
-        .rollup("agency_code", "zone_id")
-        .agg(level.alias("total_level"), *totals)
-        .select("total_level", "agency_code", "zone_id", "account_count", *charges)
+        zones.unionByName(subtotals(zones, "agency", "agency_code"), allowMissingColumns=True)
+        .unionByName(subtotals(zones, "all"), allowMissingColumns=True)
         .withColumns({"total_cost": true_up_amount(), "bill_month": F.lit(run.months[0])})
     )
     table = VersionedTable(spark, f"{output_dir or new_folder(spark, 'reports')}/agency_statement")

@@ -90,6 +90,11 @@ class VersionedTable:
             return None
         return [day for (day,) in rows.select(self.divided_by).distinct().collect()]
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions or stopped jobs need. Ask while no job is writing."""
+        written = {folder for write in Folder(self.spark, self.path).names() for folder in self._folders_in(write)}
+        return [f"{self.path}/{folder}" for folder in sorted(written - set(self._record(self.version)["folders"]))]
+
     def _record(self, version: int) -> dict:
         if version == 0:
             return {"schema": None, "folders": [], "labels": {}}
@@ -104,6 +109,9 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> set[str]:
         write = f"write=w{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{write}", partitionBy=self.divided_by)
+        return self._folders_in(write)
+
+    def _folders_in(self, write: str) -> set[str]:
         if self.divided_by is None:
             return {write}
         return {f"{write}/{division}" for division in Folder(self.spark, f"{self.path}/{write}").names()}

@@ -11,7 +11,7 @@ from wattfold.operators.usage import EQUAL_READING, billable_usage
 from wattfold.rules import KWH_PER_MWH
 from wattfold.sources.schemas import ACCOUNT_MONTH, METER, METER_HOUR, ZONE_HOUR
 from wattfold.sources.workspace import materialize
-from wattfold.streaming.jobs import StreamJob, add_to_totals
+from wattfold.streaming.jobs import StreamJob, add_to_totals, first_arrivals
 
 
 class EnergyCostAccrual(StreamJob):
@@ -23,7 +23,7 @@ class EnergyCostAccrual(StreamJob):
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         every = readings.select(EQUAL_READING)
-        first = every.dropDuplicates()
+        first = first_arrivals(every)
         return every.withColumn("pricing", F.lit("tariff")).union(first.withColumn("pricing", F.lit("day_ahead")))
 
     def apply(self, batch: DataFrame, label: str) -> None:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 
 from wattfold.functions.dates import month_of
 from wattfold.sources.schemas import METER_HOUR
-from wattfold.streaming.jobs import StreamJob
+from wattfold.streaming.jobs import StreamJob, first_arrivals
 
 
 class DistinctReadings(StreamJob):
     """Every distinct reading, however much later it is sent again. A corrected value is a new one."""
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return readings.select(*METER_HOUR, "usage_kwh").dropDuplicates()
+        return first_arrivals(readings.select(*METER_HOUR, "usage_kwh"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         table = self.table("distinct_readings")

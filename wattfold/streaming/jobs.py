@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattfold.sources.inputs import Inputs, Source, open_inputs
@@ -34,6 +35,12 @@ def read_landed(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return spark.readStream.schema(ddl(table)).options(**limit).parquet(str(folder)).select(*SCHEMAS[table])
 
 
+def first_arrivals(readings: DataFrame) -> DataFrame:
+    """A stream without the rows that it has held before, however long ago."""
+    # State is compared by its bytes, in which a negative zero would differ from zero.
+    return readings.withColumn("usage_kwh", F.col("usage_kwh") + 0.0).dropDuplicates()
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings it has not chosen itself; a query copies them as it starts."""
