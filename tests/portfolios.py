@@ -25,7 +25,7 @@ ARROW_TYPES = {
     MONEY: pa.decimal128(19, 4),
 }
 
-ODD_NAMES = [None, "", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash", "#1", "Öl", "😀", "～"]
+ODD_NAMES = [None, "", " padded ", 'say "hi", ok', "two\nlines", "cr\r\nlf", "back\\slash", "#1", "Öl", "😀", "～"]
 
 
 def write_table(path: Path, table: str, rows: list[dict]) -> None:
@@ -93,7 +93,7 @@ def worked_example() -> Tables:
         "day_ahead_prices": rows_of("day_ahead_prices", *((z, MAY, h, 30 * h) for z in (1, 2) for h in (1, 2))),
         "subzone_prices": rows_of(
             "subzone_prices",
-            *((u, u, z, "NYISO main", MAY, h, price, 0.2) for u, z in places.values() for h, price in ((1, 32), (2, 58))),
+            *((u, u, z, "NYISO main", MAY, *price, 0.2) for u, z in places.values() for price in ((1, 32), (2, 58))),
         ),
         "zones": rows_of("zones", (1, "West"), (2, "East")),
         "market_bills": rows_of(
@@ -111,8 +111,8 @@ def worked_example() -> Tables:
 def awkward_portfolio(seed: int = 1) -> Tables:
     """Random tables in which nulls, repeats, corrections and missing rows are common.
 
-    One account has many meters and about a third of the readings. The dates cross a month's end, a
-    year's end, a capability year's end and the start of daylight saving.
+    One account has many meters and over a third of the readings, one of which was sent hundreds of
+    times. The dates cross the ends of a month, a year and a capability year.
     """
     chance = random.Random(seed)
 
@@ -156,6 +156,7 @@ def awkward_portfolio(seed: int = 1) -> Tables:
     for row in some(readings, 0.92):
         again = {"usage_kwh": chance.choice([row["usage_kwh"], None, 7.25])}
         readings.append(row | again | {"received_at": row["received_at"] + timedelta(chance.choice([0, 9]))})
+    readings += [reading("big", MAY, 5, 3.5, meter=1000, delay=1 + n % 3) for n in range(900)]
     chance.shuffle(readings)
 
     peaks = [

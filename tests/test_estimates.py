@@ -85,7 +85,7 @@ def test_a_sample_depends_on_its_seed_but_not_on_row_order(spark, awkward):
         return {row.account_id for row in load_research_sample(spark, inputs, seed=seed).where("selected").collect()}
 
     inputs = Inputs.from_folder(spark, awkward)
-    shuffled = inputs.replace(accounts=inputs.accounts.repartition(5), meter_readings=inputs.meter_readings.repartition(7))
+    shuffled = inputs.replace(**{name: inputs.table(name).repartition(7) for name in ("accounts", "meter_readings")})
     assert drawn(shuffled, 0) == drawn(inputs, 0) != drawn(inputs, 1)
 
 

@@ -6,6 +6,7 @@ from datetime import date
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -17,6 +18,7 @@ from wattfold.operators.losses import derive_special_loss
 from wattfold.operators.ordering import with_position, with_rank, with_totals_before
 from wattfold.operators.readings import extra_readings_per_day
 from wattfold.sources.inputs import Inputs
+from wattfold.sources.workspace import materialize
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -34,17 +36,19 @@ def lopsided(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])
-def test_a_salted_join_equals_a_plain_one(spark, awkward, how):
+def test_a_split_join_equals_a_plain_one(spark, awkward, how):
     inputs = Inputs.from_folder(spark, awkward)
-    salted = joins.join_accounts(inputs.meter_readings, inputs.accounts, how)
-    assert_same_rows(salted, inputs.meter_readings.join(inputs.accounts, "account_id", how))
+    split = joins.join_accounts(inputs.meter_readings, inputs.accounts, how)
+    assert_same_rows(split, inputs.meter_readings.join(inputs.accounts, "account_id", how))
 
 
-def test_a_salted_join_spreads_the_largest_account(spark, awkward, configure):
+def test_a_split_join_spreads_the_largest_account(spark, awkward, configure):
     configure({"spark.sql.shuffle.partitions": "40"})
     inputs = Inputs.from_folder(spark, awkward)
-    assert largest_partition_share(inputs.meter_readings.join(inputs.accounts, "account_id")) > 0.3
-    assert largest_partition_share(joins.join_accounts(inputs.meter_readings, inputs.accounts)) < 0.12
+    readings = materialize(inputs.meter_readings.repartition(20))
+    assert largest_partition_share(readings.join(inputs.accounts, "account_id")) > 0.3
+    assert largest_partition_share(joins.join_accounts(readings, inputs.accounts)) < 0.12
+    assert largest_partition_share(joins.join_accounts(readings, inputs.accounts, fold=DataFrame.distinct)) < 0.12
 
 
 def test_only_tables_of_a_known_small_size_are_broadcast(spark, awkward, configure, monkeypatch):
@@ -132,8 +136,9 @@ def test_caps_match_passing_the_excess_on_until_none_is_over(spark):
     }
     rows = [(amount, *member, n) for amount, members in groups.items() for n, member in enumerate(members)]
     frame = spark.createDataFrame(rows, "amount double, weight double, cap double, id int")
-    result = split_under_caps(frame, ["amount"], amount="amount", weight="weight", cap="cap", tie_break="id", name="part")
-    parts = result.collect()
+    parts = split_under_caps(
+        frame, ["amount"], amount="amount", weight="weight", cap="cap", tie_break="id", name="part"
+    ).collect()
     for amount, members in groups.items():
         assert {row.id: row.part for row in parts if row.amount == amount} == approx(pass_on_excess(amount, members))
 

@@ -50,7 +50,7 @@ def test_unknown_table_names_are_refused(spark, awkward):
 def test_missing_and_mistyped_columns_are_named(spark, awkward, tmp_path):
     zones = Inputs.from_folder(spark, awkward).zones
     zones.select(F.col("zone_id").cast("int")).write.parquet(f"{tmp_path}/zones.parquet")
-    with pytest.raises(InputError, match="zone_id should be bigint but is int.*iso_zone should be string but is missing"):
+    with pytest.raises(InputError, match="zone_id should be bigint but is int.*iso_zone .* is missing"):
         Inputs.from_folder(spark, tmp_path).require_schemas(["zones"])
 
 

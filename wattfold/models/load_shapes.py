@@ -63,7 +63,8 @@ def load_shape_clusters(spark: SparkSession, source: Source, *, clusters: int =
     centres = F.broadcast(assigned.groupBy("cluster_id").agg(centre.alias("centre")))
     squares = F.zip_with("shape", "centre", lambda share, mean: (share - mean) ** 2)
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return assigned.join(centres, "cluster_id").select("account_id", "usage_kwh", "cluster_id", distance.alias("distance"))
+    measured = assigned.join(centres, "cluster_id").withColumn("distance", distance)
+    return measured.select("account_id", "usage_kwh", "cluster_id", "distance")
 
 
 def service_class_model(spark: SparkSession, source: Source, *, seed: int = 0) -> DataFrame:
@@ -95,5 +96,6 @@ def service_class_model(spark: SparkSession, source: Source, *, seed: int = 0) -
     classes = StringIndexer(inputCol="actual_class", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     # Without bootstrap samples the trees differ by their features alone, and not by row order.
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=2, bootstrap=False, seed=seed)
+    model = forest.fit(classes.transform(training))
     predicted = F.lit(classes.labels)[F.col("prediction").cast("int")]
-    return forest.fit(classes.transform(training)).transform(accounts).select(*columns, predicted.alias("predicted_class"))
+    return model.transform(accounts).select(*columns, predicted.alias("predicted_class"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattfold.functions.numbers import or_zero, ratio
 from wattfold.operators.joins import join_accounts, with_group_totals
 from wattfold.operators.ordering import with_position
-from wattfold.operators.readings import current_readings
+from wattfold.operators.readings import current_readings_by_meter
 from wattfold.sources.inputs import Source, open_inputs
 from wattfold.sources.schemas import METER, METER_DAY
 from wattfold.sources.workspace import materialize
@@ -35,7 +35,7 @@ def meter_fault_scores(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = open_inputs(spark, source)
     peers = inputs.accounts.select("account_id", F.upper("service_class").alias("service_class"))
-    meters = join_accounts(materialize(_symptoms(current_readings(inputs.meter_readings))), peers)
+    meters = join_accounts(materialize(_symptoms(current_readings_by_meter(inputs.meter_readings))), peers)
     moments = {f"{name}_{power}": F.col(name) ** power for name in SYMPTOMS for power in (1, 2)}
     compared = with_group_totals(meters, ["service_class"], peers=F.lit(1), **moments)
 
@@ -65,6 +65,7 @@ def _symptoms(readings: DataFrame) -> DataFrame:
         F.min(usage).alias("low"),
         F.max(usage).alias("high"),
     )
+    latest_first = F.sort_array(F.collect_list(F.when(high > 0, F.struct("reading_date", high))), asc=False)
     meters = days.groupBy(METER).agg(
         F.count("*").alias("days"),
         F.count_if("no_value").alias("no_value"),
@@ -72,7 +73,7 @@ def _symptoms(readings: DataFrame) -> DataFrame:
         F.count_if((low == 0) & (high == 0)).alias("zero"),
         F.count_if((low == high) & (high != 0) & (F.col("values") >= STUCK_HOURS)).alias("stuck"),
         F.median(F.when(high > 0, high)).alias("usual_high"),
-        F.sort_array(F.collect_list(F.when(high > 0, F.struct("reading_date", high))), asc=False)["high"].alias("highs"),
+        latest_first["high"].alias("highs"),
     )
     recent = F.sort_array(F.slice("highs", 1, RECENT_DAYS))
     recent_high = F.get(recent, (F.size(recent) / 2).cast("int"))

@@ -1,12 +1,11 @@
 """Estimates for the hours that a meter reported without a value."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from wattfold.functions.dates import is_clock_hour, is_weekend, month_of
 from wattfold.functions.numbers import or_one, or_zero, ratio
-from wattfold.operators.readings import current_readings
+from wattfold.operators.readings import current_readings_by_meter, per_meter
 from wattfold.sources.inputs import Source, open_inputs
 from wattfold.sources.schemas import METER, METER_HOUR
 from wattfold.sources.workspace import materialize
@@ -25,27 +24,24 @@ def missing_reading_model(spark: SparkSession, source: Source, *, held_back_day:
     Readings on ``held_back_day`` of every month are hidden from it and predicted too, so that
     ``actual_kwh`` and ``baseline_kwh``, the meter's monthly mean, measure its error.
     """
-    readings = current_readings(open_inputs(spark, source).meter_readings.where(is_clock_hour()))
+    readings = current_readings_by_meter(open_inputs(spark, source).meter_readings.where(is_clock_hour()))
     is_target = F.col("usage_kwh").isNull() | F.dayofmonth("reading_date").eqNullSafe(held_back_day)
     cells = materialize(_summarise(readings, is_target))
     # One row per hour of the day.
     portfolio = F.broadcast(cells.groupBy("reading_hour").agg(F.avg("typical").alias("portfolio_kwh")))
 
-    def meter(*keys: str) -> WindowSpec:
-        return Window.partitionBy(*METER, *keys)
-
     def mean(value: str, window: WindowSpec) -> Column:
         return ratio(F.sum(F.col(value) * F.col("known")).over(window), F.sum("known").over(window))
 
-    month = meter("bill_month")
+    month = per_meter("bill_month")
     level = F.when(mean("profile", month) > 0, ratio(mean("typical", month), mean("profile", month)))
     expected = F.col("profile") * or_one(level)
     shrunk = (F.col("known") * or_zero("typical") + PROFILE_WEIGHT * expected) / (F.col("known") + PROFILE_WEIGHT)
     predicted = F.greatest(F.coalesce("shrunk", "hour_kwh", "meter_kwh", "portfolio_kwh"), F.lit(0.0))
     return (
-        cells.withColumn("meter_kwh", mean("typical", meter()))
-        .withColumn("hour_kwh", mean("typical", meter("reading_hour")))
-        .withColumn("profile", mean("typical", meter("reading_hour", "weekend")))
+        cells.withColumn("meter_kwh", mean("typical", per_meter()))
+        .withColumn("hour_kwh", mean("typical", per_meter("reading_hour")))
+        .withColumn("profile", mean("typical", per_meter("reading_hour", "weekend")))
         .withColumns({"shrunk": shrunk, "baseline_kwh": mean("mean", month)})
         .join(portfolio, "reading_hour")
         .select(*METER, "reading_hour", "baseline_kwh", predicted.alias("predicted_kwh"), F.inline("targets"))
@@ -61,5 +57,8 @@ def _summarise(readings: DataFrame, is_target: Column) -> DataFrame:
     target = F.when(is_target, F.struct("reading_date", F.col("usage_kwh").alias("actual_kwh")))
     cell = [*METER, month_of("reading_date").alias("bill_month"), is_weekend().alias("weekend"), "reading_hour"]
     return readings.groupBy(cell).agg(
-        known.alias("known"), F.avg(value).alias("mean"), trimmed.alias("typical"), F.collect_list(target).alias("targets")
+        known.alias("known"),
+        F.avg(value).alias("mean"),
+        trimmed.alias("typical"),
+        F.collect_list(target).alias("targets"),
     )

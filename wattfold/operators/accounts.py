@@ -16,21 +16,31 @@ def not_cancelled_before(day: Column) -> Column:
     return F.col("cancel_date").isNull() | (F.col("cancel_date") >= day)
 
 
-def active_accounts(accounts: DataFrame, months: Sequence[date], active: Column | None = None) -> DataFrame:
-    """One row per month and account that is live by its end and not cancelled before its start.
+def in_each_month(rows: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Repeat rows for every given ``bill_month``."""
+    # A single month stays a constant, so that conditions on it reach the scans.
+    month = F.lit(months[0]) if len(months) == 1 else F.explode(F.lit(list(months)).cast("array<date>"))
+    return rows.withColumn("bill_month", month)
 
-    Adds ``bill_month``, ``active_days``, ``days_in_month`` and ``capacity_fraction``, the part of
-    the month for which the account owes capacity. ``active`` replaces the activity rule.
+
+def with_listed_months(accounts: DataFrame, listed: DataFrame, name: str) -> DataFrame:
+    """The accounts that a monthly table lists, with the array of their bill months there."""
+    return accounts.join(listed.groupBy("account_id").agg(F.collect_set("bill_month").alias(name)), "account_id")
+
+
+def keep_active(account_months: DataFrame, active: Column | None = None) -> DataFrame:
+    """The rows whose account is live by the end of ``bill_month`` and not cancelled before its start.
+
+    Adds ``active_days``, ``days_in_month`` and ``capacity_fraction``, the part of the month for
+    which the account owes capacity. ``active`` replaces the activity rule.
     """
     first_day, last_day = F.col("bill_month"), F.last_day("bill_month")
     if active is None:
         active = (F.col("go_live_date") <= last_day) & not_cancelled_before(first_day)
     span = F.datediff(F.least("cancel_date", last_day), F.greatest("go_live_date", first_day)) + 1
-    return (
-        accounts.withColumn("bill_month", F.explode(F.lit(list(months)).cast("array<date>")))
-        .where(active)
-        .withColumns({"active_days": F.greatest(span, F.lit(0)), "days_in_month": days_in_month(first_day)})
-        .withColumn("capacity_fraction", F.col("active_days") / F.col("days_in_month"))
+    days, length = F.greatest(span, F.lit(0)), days_in_month(first_day)
+    return account_months.where(active).withColumns(
+        {"active_days": days, "days_in_month": length, "capacity_fraction": days / length}
     )
 
 

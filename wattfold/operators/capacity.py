@@ -28,16 +28,20 @@ def capability_year(day: str) -> dict[str, Column]:
     return {"date_start": capability_year_start(day), "date_end": capability_year_end(day)}
 
 
-def billed_peaks(active: DataFrame, peaks: DataFrame, bounds: tuple[date, date] | None = None) -> DataFrame:
-    """Pair active accounts with their peaks of the month's capability year; add ``capacity_group``.
+def distinct_peaks(peaks: DataFrame) -> DataFrame:
+    """Each value once per account and capability year, however often it was loaded."""
+    return peaks.select(*ACCOUNT_YEAR, "peak_kw").distinct()
 
-    A peak's bounds must equal the year's, or the given ``bounds``; containing the month is not
-    enough. Repeated peaks all appear.
+
+def keep_billed_peaks(peaks: DataFrame, bounds: tuple[date, date] | None = None) -> DataFrame:
+    """Of peaks that carry their account and a bill month, those billed in it, with ``capacity_group``.
+
+    A peak's bounds must equal those of the month's capability year, or the given ``bounds``;
+    containing the month is not enough.
     """
-    year = capability_year("bill_month")
-    if bounds is not None:
-        year = {"date_start": F.lit(bounds[0]), "date_end": F.lit(bounds[1])}
-    return active.withColumns({**year, "capacity_group": F.expr(capacity_group_sql())}).join(peaks, ACCOUNT_YEAR)
+    start, end = bounds or capability_year("bill_month").values()
+    billed = peaks.where((F.col("date_start") == start) & (F.col("date_end") == end))
+    return billed.withColumn("capacity_group", F.expr(capacity_group_sql()))
 
 
 def with_capacity_rate(rows: DataFrame, monthly_rates: DataFrame) -> DataFrame:
@@ -46,23 +50,16 @@ def with_capacity_rate(rows: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(rates), UTILITY_MONTH, "left")
 
 
-def prorate_capacity(active: DataFrame, peaks: DataFrame) -> DataFrame:
-    """The capacity by which wholesale pools are shared: each distinct billed peak, prorated."""
-    settled = active.where(F.col("utility_id").isin(SETTLED_UTILITIES))
+def prorate_capacity(peaks: DataFrame) -> DataFrame:
+    """``capacity_kw`` of the settled utilities' billed peaks, by which wholesale pools are shared."""
     return (
-        billed_peaks(settled, peaks.select(*ACCOUNT_YEAR, "peak_kw").distinct())
+        peaks.where(F.col("utility_id").isin(SETTLED_UTILITIES))
         .select(*ACCOUNT_MONTH, "utility_id", "peak_kw", "capacity_group", "capacity_fraction")
         .withColumn("capacity_kw", F.col("peak_kw") * F.col("capacity_fraction"))
     )
 
 
-def charge_capacity(
-    active: DataFrame, peaks: DataFrame, monthly_rates: DataFrame, comparison_values: DataFrame
-) -> DataFrame:
-    """``capacity_cost``: what the utility would charge for each billed peak, repeats included.
-
-    Only accounts that the utility reported on for the month are charged.
-    """
-    charged = active.where(F.col("utility_id").isin(SETTLED_UTILITIES)).join(comparison_values, ACCOUNT_MONTH, "semi")
-    cost = F.col("capacity_per_kw") * F.col("peak_kw") * F.col("capacity_fraction")
-    return with_capacity_rate(billed_peaks(charged, peaks), monthly_rates).withColumn("capacity_cost", cost)
+def charge_capacity(peaks: DataFrame, monthly_rates: DataFrame) -> DataFrame:
+    """``capacity_cost``: what the account's utility would charge for each billed peak, prorated."""
+    rated = with_capacity_rate(prorate_capacity(peaks), monthly_rates)
+    return rated.withColumn("capacity_cost", F.col("capacity_per_kw") * F.col("capacity_kw"))

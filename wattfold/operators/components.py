@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _with_least_neighbour(edges: DataFrame, end: str, small: bool) -> DataFrame:
     """Add ``least``: the least of one end of each edge and that end's neighbours."""
     least = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("least"))
-    joined = join_skewed(edges, least, [end], "left", small=small, spread_by=["node", "root"])
+    joined = join_skewed(edges, least, [end], "left", small=small)
     return joined.withColumn("least", F.coalesce("least", end))
 
 

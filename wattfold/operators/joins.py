@@ -1,20 +1,22 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattfold.functions.numbers import or_one
-from wattfold.sources.schemas import HOUR
 from wattfold.sources.workspace import materialize
 
 # The stored size up to which a table of rates, prices or bills is sent to every executor.
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
 # The number of narrow rows, such as keys or totals, up to which a computed result is sent likewise.
 FEW_ROWS = 500_000
+# A key is heavy if this many of its size would overfill an average shuffle partition.
+HEAVY_KEYS_PER_PARTITION = 4
+
+Fold = Callable[[DataFrame], DataFrame]
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -50,50 +52,54 @@ def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(rows) if size <= SMALL_TABLE_BYTES else rows
 
 
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows would crowd a shuffle partition, ready to be broadcast.
+
+    Each holds a fixed share of all rows, so there are at most a few for every partition.
+    """
+    most = HEAVY_KEYS_PER_PARTITION * _settings(rows).numShufflePartitions()
+    counts = rows.groupBy(*keys).count()
+    total = counts.agg(F.sum("count")).scalar()
+    return F.broadcast(materialize(counts.where(F.col("count") > total / most).select(*keys)))
+
+
 def join_skewed(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    small: bool,
-    spread_by: Sequence[str],
-    census: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", *, small: bool, fold: Fold | None = None
 ) -> DataFrame:
     """Join rows of which one key may hold any share to a lookup with one row per key.
 
-    ``small`` is the outcome of a size check on the lookup, which is then broadcast. Otherwise each
-    key with more than one shuffle partition's worth of rows is cut by the ``spread_by`` columns
-    into slices of about that size, and only those keys' lookup rows are replicated. ``census`` is
-    a cheaper DataFrame to count the keys in, for when ``rows`` is costly to compute.
+    ``small`` is the outcome of a size check on the lookup, which is then broadcast. Otherwise only
+    the lookup rows of the heavy keys are broadcast, so that their rows stay spread over the
+    cluster, and all other rows are shuffled by key.
+
+    ``fold`` aggregates the rows first, by the keys and further columns. It shares the join's
+    shuffle, so no row is shuffled twice.
     """
-    keys = list(keys)
     if small:
-        return rows.join(F.broadcast(lookup), keys, how)
-
-    heavy = F.broadcast(_heavy_keys(rows if census is None else census, keys, _settings(rows).numShufflePartitions()))
-    slices = or_one("slices")
-    # The salt depends on the row's content alone, so a retried task sends each row the same way.
-    sliced = rows.join(heavy, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), slices))
-    replicated = lookup.join(heavy, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.join(replicated, [*keys, "salt"], how).drop("salt", "slices")
+        return (fold(rows) if fold else rows).join(F.broadcast(lookup), keys, how)
 
+    crowded = heavy_keys(rows, keys)
+    heavy, light = rows.join(crowded, keys, "semi"), rows.join(crowded, keys, "anti")
+    if fold:
+        heavy, light = fold(heavy), fold(light.repartition(*keys))
+    heavy_lookup = F.broadcast(lookup.join(crowded, keys, "semi"))
+    return heavy.join(heavy_lookup, keys, how).union(light.join(lookup, keys, how))
 
-def _heavy_keys(rows: DataFrame, keys: list[str], partitions: int) -> DataFrame:
-    """The keys with over ``1 / partitions`` of the rows, hence fewer than ``partitions`` keys."""
-    counts = rows.groupBy(keys).agg(F.count("*").alias("row_count"))
-    total = counts.agg(F.sum("row_count")).scalar()
-    slices = F.ceil(F.col("row_count") / total * partitions)
-    return materialize(counts.select(*keys, slices.alias("slices")).where(F.col("slices") > 1))
 
-
-def join_accounts(
-    readings: DataFrame, accounts: DataFrame, how: str = "inner", census: DataFrame | None = None
-) -> DataFrame:
+def join_accounts(readings: DataFrame, accounts: DataFrame, how: str = "inner", fold: Fold | None = None) -> DataFrame:
     """Join meter data, much of which may belong to one account, to a table with a row per account."""
-    within_account = [name for name in ("meter_id", *HOUR, "usage_kwh") if name in readings.columns]
-    small = fits_broadcast(accounts)
-    return join_skewed(readings, accounts, ["account_id"], how, small=small, spread_by=within_account, census=census)
+    return join_skewed(readings, accounts, ["account_id"], how, small=fits_broadcast(accounts), fold=fold)
+
+
+def mark_unknown_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add ``unknown_account``. Of many accounts, the unknown ids are looked up, as they are few."""
+    ids, listed = ["account_id"], F.lit(True).alias("listed")
+    if fits_broadcast(accounts):
+        marked = rows.join(F.broadcast(accounts.select(*ids, listed).distinct()), ids, "left")
+        return marked.withColumn("unknown_account", F.col("listed").isNull()).drop("listed")
+    unknown = materialize(rows.select(*ids, listed).distinct().join(accounts, ids, "anti"))
+    marked = join_skewed(rows, unknown, ids, "left", small=has_few_rows(unknown))
+    return marked.withColumn("unknown_account", F.col("listed").isNotNull() | F.isnull("account_id")).drop("listed")
 
 
 def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

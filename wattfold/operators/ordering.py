@@ -57,4 +57,4 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, nam
     tied = [*keys, value]
     ranks = with_totals_before(rows.groupBy(tied).count(), keys, [F.desc(value)], greater="count")
     ranks = ranks.select(*tied, (F.col("greater") + 1).alias(name))
-    return join_skewed(rows, ranks, tied, small=has_few_rows(rows), spread_by=[row_id]).select(*rows.columns, name)
+    return join_skewed(rows, ranks, tied, small=has_few_rows(rows)).select(*rows.columns, name)

@@ -1,10 +1,14 @@
 """Repeats and corrections among delivered meter readings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import hour_index, is_clock_hour
-from wattfold.sources.schemas import HOUR, METER, METER_HOUR
+from wattfold.operators.joins import heavy_keys
+from wattfold.sources.schemas import HOUR, METER_DAY, METER_HOUR
+
+# Aggregates and windows share one sort if they list their keys alike. Numbers sort faster than text.
+METER_ORDER = ["meter_id", "account_id"]
 
 
 def reading_version() -> Column:
@@ -17,15 +21,30 @@ def current_readings(readings: DataFrame) -> DataFrame:
 
     Taking a maximum makes the result independent of order, grouping and repetition of the input.
     """
-    # Spark sorts by these keys in the order given, and numbers compare faster than text.
-    latest = readings.groupBy("meter_id", *HOUR, "account_id").agg(F.max(reading_version()).alias("latest"))
+    latest = readings.groupBy(*METER_ORDER, *HOUR).agg(F.max(reading_version()).alias("latest"))
     return latest.select(*METER_HOUR, "latest.usage_kwh", "latest.received_at")
 
 
+def current_readings_by_meter(readings: DataFrame) -> DataFrame:
+    """:func:`current_readings`, arranged so that steps per meter need no further shuffle.
+
+    A meter that is heavy with repeats is first reduced to one row per hour where its rows lie.
+    """
+    crowded = heavy_keys(readings, ["meter_id"])
+    reduced = current_readings(readings.join(crowded, "meter_id", "semi"))
+    balanced = readings.join(crowded, "meter_id", "anti").unionByName(reduced)
+    return current_readings(balanced.repartition(*METER_ORDER))
+
+
+def per_meter(*keys: Column | str) -> WindowSpec:
+    """A window over one meter of one account."""
+    return Window.partitionBy(*METER_ORDER, *keys)
+
+
 def meter_series(readings: DataFrame) -> DataFrame:
     """Each meter's usable current readings, with ``slot`` numbering clock hours consecutively."""
-    current = current_readings(readings.where(is_clock_hour()))
-    return current.where(F.col("usage_kwh").isNotNull()).select(*METER, hour_index().alias("slot"), "usage_kwh")
+    current = current_readings_by_meter(readings.where(is_clock_hour()))
+    return current.where(F.col("usage_kwh").isNotNull()).withColumn("slot", hour_index())
 
 
 def extra_readings_per_day(readings: DataFrame) -> DataFrame:
@@ -36,7 +55,7 @@ def extra_readings_per_day(readings: DataFrame) -> DataFrame:
     """
     seen = F.bit_count(F.bit_or(F.expr("shiftleft(1L, reading_hour)")))
     return (
-        readings.groupBy(*METER, "reading_date", F.shiftright("reading_hour", 6).alias("hour_block"))
+        readings.groupBy(*METER_DAY, F.shiftright("reading_hour", 6).alias("hour_block"))
         .agg((F.count("*") - seen).alias("extra_readings"))
         .drop("hour_block")
     )

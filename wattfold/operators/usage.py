@@ -5,6 +5,8 @@ depends on the account and the date alone, so readings are reduced as far as pos
 meet the accounts. Every result carries ``bill_month`` and all columns of ``accounts``.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +42,15 @@ def distinct_billable_usage(readings: DataFrame, accounts: DataFrame, active: Co
     """
     # Spark infers this filter only for some later joins. Stating it lets them all share one shuffle.
     timed = readings.where(F.col("reading_hour").isNotNull())
-    distinct = timed.groupBy(EQUAL_READING).agg(F.count("*").alias("copies"))
-    return _keep_billable(join_accounts(distinct, accounts, census=readings), active)
+    return _keep_billable(join_accounts(timed, accounts, fold=_count_copies), active)
+
+
+def _count_copies(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(EQUAL_READING).agg(F.count("*").alias("copies"))
 
 
 def billable_totals(totals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The billable rows among totals per account and day or hour.
+    """The billable rows among totals per account and day.
 
     The calendar limits an account's totals, however many meters it has, so no key is hot.
     """
@@ -54,7 +59,8 @@ def billable_totals(totals: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def hourly_usage(readings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Billable ``usage_kwh`` summed per account, date and hour."""
-    return billable_totals(group_totals(readings, ACCOUNT_HOUR, usage_kwh="usage_kwh"), accounts)
+    per_hour = partial(group_totals, keys=ACCOUNT_HOUR, usage_kwh="usage_kwh")
+    return _keep_billable(join_accounts(readings, accounts, fold=per_hour))
 
 
 def daily_usage(readings: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: billable_usage
 WITH prices AS (
-    SELECT *, date_trunc('month', reading_date)::DATE AS bill_month, day(reading_date) * 2 ** 33 + reading_hour AS moment
+    SELECT *, date_trunc('month', reading_date)::DATE AS bill_month,
+        day(reading_date) * 2 ** 33 + reading_hour AS moment
     FROM day_ahead_prices
     WHERE price_per_mwh IS NOT NULL
 ), unpriced AS (

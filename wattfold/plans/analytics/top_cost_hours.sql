@@ -1,6 +1,7 @@
 -- uses: subzone_energy_cost
 SELECT bill_month, account_id,
-    row_number() OVER (PARTITION BY bill_month, account_id ORDER BY cost DESC, reading_date, reading_hour)::INT AS cost_rank,
+    row_number() OVER (PARTITION BY bill_month, account_id ORDER BY cost DESC, reading_date, reading_hour)::INT
+        AS cost_rank,
     reading_date, reading_hour, cost / 1000 AS energy_cost
 FROM (
     SELECT bill_month, account_id, reading_date, reading_hour, round(sum(hour_cost), 2) AS cost

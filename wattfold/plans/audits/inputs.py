@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import capability_year_end, capability_year_start, is_clock_hour
-from wattfold.operators.joins import broadcast_if_small, fits_broadcast, group_totals, has_few_rows, join_skewed
+from wattfold.operators.joins import broadcast_if_small, group_totals, has_few_rows, join_skewed, mark_unknown_accounts
 from wattfold.operators.readings import extra_readings_per_day
 from wattfold.operators.validation import UNIQUE_KEYS, key_columns
 from wattfold.rules import SETTLED_UTILITIES
@@ -27,7 +27,7 @@ CHECKED_KEYS = {
 
 def _row_checks() -> dict[str, dict[str, Column]]:
     """Per table and check, the condition that an offending row meets."""
-    unknown_account = {"unknown_account": F.col("known_account").isNull()}
+    unknown_account = {"unknown_account": F.col("unknown_account")}
     start, end = capability_year_start("date_start"), capability_year_end("date_start")
     return {
         "accounts": {
@@ -49,14 +49,12 @@ def _row_checks() -> dict[str, dict[str, Column]]:
 
 
 def _failing_rows(inputs: Inputs, table: str, checks: dict[str, Column]) -> DataFrame:
-    """A table's rows, once for each check they fail, from a single scan."""
+    """A table's rows, once for each check they fail."""
     if table == "accounts":
         zones = inputs.zones.select("zone_id", F.lit(True).alias("known_zone")).distinct()
         rows = inputs.accounts.join(broadcast_if_small(zones), "zone_id", "left")
     else:
-        accounts = inputs.accounts.select("account_id", F.lit(True).alias("known_account")).distinct()
-        rows = inputs.table(table)
-        rows = join_skewed(rows, accounts, ["account_id"], "left", small=fits_broadcast(accounts), spread_by=rows.columns)
+        rows = mark_unknown_accounts(inputs.table(table), inputs.accounts)
     failed = F.array_compact(F.array(*(F.when(condition, name) for name, condition in checks.items())))
     offending = rows.where(reduce(lambda a, b: a | b, checks.values()))
     return _findings(table, offending.withColumn("check_name", F.explode(failed)).withColumn("copies", F.lit(1)))
@@ -67,8 +65,7 @@ def _repeated_rows(inputs: Inputs, table: str) -> DataFrame:
     rows = inputs.table(table)
     if table == "meter_readings":
         days = materialize(extra_readings_per_day(rows).where(F.col("extra_readings") > 0).select(METER_DAY))
-        spread_by = ["reading_hour", "received_at", "usage_kwh"]
-        rows = join_skewed(rows, days, METER_DAY, "semi", small=has_few_rows(days), spread_by=spread_by)
+        rows = join_skewed(rows, days, METER_DAY, "semi", small=has_few_rows(days))
     first = rows.groupBy(key_columns(CHECKED_KEYS[table])).agg(F.min(F.struct(*rows.columns)).alias("row"))
     counted = rows.withColumn("copies", F.lit(1)).union(first.select("row.*", F.lit(-1)))
     extra = group_totals(counted, rows.columns, copies="copies").where(F.col("copies") > 0)

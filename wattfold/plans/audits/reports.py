@@ -1,7 +1,5 @@
 """Audits of a month's reports: the money that reached no account, and the accounts left out."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -22,12 +22,12 @@ def account_lineage(spark: SparkSession, source: Source) -> DataFrame:
     holders = join_accounts(meters, accounts, "semi")
     # Linking each holder to the meter's first connects them all without forming every pair.
     first_holders = holders.groupBy("meter_id").agg(F.min("account_id").alias("first_holder"))
-    links = join_skewed(holders, first_holders, ["meter_id"], small=has_few_rows(meters), spread_by=["account_id"])
+    links = join_skewed(holders, first_holders, ["meter_id"], small=has_few_rows(meters))
     roots = connected_components(links.select("account_id", "first_holder")).withColumnRenamed("node", "account_id")
 
     members = accounts.join(roots, "account_id", "left").withColumn("site_id", F.coalesce("root", "account_id"))
     sites = members.groupBy("site_id").agg(
         F.count("*").alias("site_accounts"), F.min("go_live_date").alias("site_go_live_date")
     )
-    joined = join_skewed(members, sites, ["site_id"], small=fits_broadcast(accounts), spread_by=["account_id"])
+    joined = join_skewed(members, sites, ["site_id"], small=fits_broadcast(accounts))
     return joined.select("account_id", *sites.columns)

@@ -6,18 +6,12 @@ limited by the calendar however often a reading was sent and however large its a
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from wattfold.functions.dates import date_at, hour_at, month_of
 from wattfold.operators.joins import group_totals
-from wattfold.operators.readings import current_readings, meter_series
+from wattfold.operators.readings import current_readings_by_meter, meter_series, per_meter
 from wattfold.sources.inputs import Source, open_inputs
-from wattfold.sources.schemas import ACCOUNT_MONTH, METER, METER_HOUR, UTILITY_MONTH
-
-
-def per_meter(*keys: Column | str) -> WindowSpec:
-    """A window over one meter of one account. The number comes first because it sorts faster."""
-    return Window.partitionBy("meter_id", "account_id", *keys)
+from wattfold.sources.schemas import ACCOUNT_MONTH, HOUR, METER, METER_HOUR, UTILITY_MONTH
 
 
 def _stretch(first: Column, last: Column) -> list[Column]:
@@ -32,25 +26,23 @@ def _stretch(first: Column, last: Column) -> list[Column]:
 def reading_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches of hours without a usable value between two readings of a meter's month."""
     slot, following = F.col("slot"), F.col("following")
-    in_month = per_meter(month_of(date_at(slot))).orderBy(slot)
     return (
         meter_series(open_inputs(spark, source).meter_readings)
-        .withColumn("following", F.lead(slot).over(in_month))
-        .where(following > slot + 1)
+        .withColumn("following", F.lead(slot).over(per_meter().orderBy(*HOUR)))
+        .where((following > slot + 1) & (date_at(following) <= F.last_day("reading_date")))
         .select(*METER, *_stretch(slot + 1, following - 1), (following - slot - 1).alias("missing_hours"))
     )
 
 
 def reading_gap_fill(spark: SparkSession, source: Source, *, longest_gap: int = 2) -> DataFrame:
     """Every usable current reading, plus ``estimated`` ones on a straight line across short gaps."""
-    in_order = per_meter().orderBy("slot")
-    usage, distance, step = F.col("usage_kwh"), F.col("distance"), F.col("step")
+    in_order = per_meter().orderBy(*HOUR)
+    usage, distance, step = F.col("usage_kwh"), F.col("next_slot") - F.col("slot"), F.col("step")
     absent = F.when(distance <= longest_gap + 1, distance - 1).otherwise(0)
     on_line = usage + (F.col("next_usage") - usage) * step / distance
     return (
         meter_series(open_inputs(spark, source).meter_readings)
-        .withColumn("distance", F.lead("slot").over(in_order) - F.col("slot"))
-        .withColumn("next_usage", F.lead(usage).over(in_order))
+        .withColumns({"next_slot": F.lead("slot").over(in_order), "next_usage": F.lead(usage).over(in_order)})
         .withColumn("step", F.explode(F.sequence(F.lit(0), absent)))
         .select(
             *METER,
@@ -64,21 +56,19 @@ def reading_gap_fill(spark: SparkSession, source: Source, *, longest_gap: int =
 
 def stuck_meter_runs(spark: SparkSession, source: Source, *, shortest_run: int = 6) -> DataFrame:
     """Runs of consecutive hours in which a meter repeats the same non-zero value."""
-    same_value = per_meter("usage_kwh").orderBy("slot")
-    slot, reach = F.col("slot"), shortest_run - 1
-    # The few hours that begin a long enough stretch are found first; only they are then grouped.
-    openings = (
-        meter_series(open_inputs(spark, source).meter_readings)
-        .where(F.col("usage_kwh") != 0)
-        .withColumn("opens", F.lead(slot, reach).over(same_value) == slot + reach)
-        .where("opens")
-    )
-    first, last = F.col("first"), F.col("last")
+    in_order = per_meter().orderBy(*HOUR)
+    slot, usage, first, last = F.col("slot"), F.col("usage_kwh"), F.col("first"), F.col("last")
+    repeated = (F.lead(slot).over(in_order) == slot + 1) & (F.lead(usage).over(in_order) == usage) & (usage != 0)
+    # Only the few hours that the next hour repeats are grouped into runs.
     return (
-        openings.withColumn("run", slot - F.row_number().over(same_value))
+        meter_series(open_inputs(spark, source).meter_readings)
+        .withColumn("repeated", repeated)
+        .where("repeated")
+        .withColumn("run", slot - F.row_number().over(in_order))
         .groupBy(*METER, "usage_kwh", "run")
-        .agg(F.min(slot).alias("first"), (F.max(slot) + reach).alias("last"))
+        .agg(F.min(slot).alias("first"), (F.max(slot) + 1).alias("last"))
         .select(*METER, *_stretch(first, last), (last - first + 1).alias("run_hours"), "usage_kwh")
+        .where(F.col("run_hours") >= shortest_run)
     )
 
 
@@ -86,7 +76,7 @@ def usage_spikes(spark: SparkSession, source: Source, *, factor: float = 8) -> D
     """Current readings above ``factor`` times the lower median of their meter's positive month."""
     lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY usage_kwh)")
     return (
-        current_readings(open_inputs(spark, source).meter_readings)
+        current_readings_by_meter(open_inputs(spark, source).meter_readings)
         .where(F.col("usage_kwh") > 0)
         .select(*METER_HOUR, "usage_kwh", lower_median.over(per_meter(month_of("reading_date"))).alias("median_kwh"))
         .where(F.col("usage_kwh") > factor * F.col("median_kwh"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.operators.capacity import billed_peaks, capacity_group_sql, with_capacity_rate
+from wattfold.operators.capacity import capacity_group_sql, with_capacity_rate
 from wattfold.plans.settlement.run import Settlement
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR, SETTLED_UTILITIES
 from wattfold.sources.inputs import Source, open_inputs
@@ -37,7 +37,7 @@ def peak_capacity(
     """
     run = Settlement.of_month(spark, source, year=year, month=month)
     chosen = F.col("utility_id").isNotNull() if utility is None else F.col("utility_id") == utility
-    peaks = billed_peaks(run.active.where(chosen), run.inputs.peaks, bounds)
+    peaks = run.billed_peaks(bounds).where(chosen)
     if rate is None:
         rated = with_capacity_rate(peaks, run.inputs.utility_monthly_rates)
     else:

@@ -13,8 +13,9 @@ from wattfold.functions.dates import shift_month
 from wattfold.functions.numbers import add_present, or_one, or_zero, ratio
 from wattfold.operators import accounts, allocation, capacity, losses, market_cost, supply_cost, ufe, usage
 from wattfold.operators.bills import energy_lines
-from wattfold.operators.joins import broadcast_if_small, group_totals
+from wattfold.operators.joins import broadcast_if_small, group_totals, join_accounts
 from wattfold.rules import INITIAL_BILL, TRUE_UP_BILL
+from wattfold.session import HOURLY_JOIN_SETTINGS, lend_settings
 from wattfold.sources.inputs import Inputs, Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH, ZONE_MONTH
 from wattfold.sources.workspace import materialize_as_table
@@ -98,15 +99,14 @@ class Settlement:
     def _accounts(self) -> DataFrame:
         if self._active is None:
             return self.inputs.accounts
-        listed = self._active.groupBy("account_id").agg(F.collect_set("bill_month").alias("active_months"))
-        return self.inputs.accounts.join(listed, "account_id")
+        return accounts.with_listed_months(self.inputs.accounts, self._active, "active_months")
 
     @cached_property
     def _accounts_with_losses(self) -> DataFrame:
         return losses.with_special_losses(self._accounts, self.inputs.account_factors)
 
-    def _active_in(self, months: list[date]) -> DataFrame:
-        active = accounts.active_accounts(self._accounts, months, self._active_rule)
+    def _keep_active(self, account_months: DataFrame) -> DataFrame:
+        active = accounts.keep_active(account_months, self._active_rule)
         if self._capacity_fractions is None:
             return active
         return (
@@ -118,7 +118,7 @@ class Settlement:
     @cached_property
     def active(self) -> DataFrame:
         """Each month's active accounts."""
-        return self._active_in(self.months)
+        return self._keep_active(accounts.in_each_month(self._accounts, self.months))
 
     @cached_property
     def estimates(self) -> DataFrame:
@@ -127,10 +127,15 @@ class Settlement:
         cohorts = accounts.classify_cohorts(self.active)
         return accounts.estimate_usage(cohorts, last_year.meter_readings, last_year.comparison_values)
 
+    def billed_peaks(self, bounds: tuple[date, date] | None = None, *, distinct: bool = False) -> DataFrame:
+        """The active accounts' peaks of each month's capability year, or with the given bounds."""
+        held = join_accounts(self.inputs.peaks, self._accounts, fold=capacity.distinct_peaks if distinct else None)
+        return capacity.keep_billed_peaks(self._keep_active(accounts.in_each_month(held, self.months)), bounds)
+
     @cached_property
     def prorated_capacity(self) -> DataFrame:
         """Each active account's distinct peaks, prorated."""
-        return capacity.prorate_capacity(self.active, self.inputs.peaks)
+        return capacity.prorate_capacity(self.billed_peaks(distinct=True))
 
     @cached_property
     def account_capacity(self) -> DataFrame:
@@ -140,10 +145,11 @@ class Settlement:
 
     @cached_property
     def capacity_charges(self) -> DataFrame:
-        """The utility's charge for each peak. It needs a comparison row but no market bill."""
-        tables = self.inputs
-        active = self._active_in(months_in(tables.comparison_values)) if self._months is None else self.active
-        return capacity.charge_capacity(active, tables.peaks, tables.utility_monthly_rates, tables.comparison_values)
+        """The utility's charge for each peak, repeats included, in the months it reported on the account."""
+        compared = accounts.with_listed_months(self._accounts, self.inputs.comparison_values, "compared_months")
+        held = join_accounts(self.inputs.peaks, compared).withColumn("bill_month", F.explode("compared_months"))
+        billed = capacity.keep_billed_peaks(self._keep_active(held))
+        return capacity.charge_capacity(billed, self.inputs.utility_monthly_rates)
 
     @cached_property
     def billable(self) -> DataFrame:
@@ -158,7 +164,8 @@ class Settlement:
     @cached_property
     def adjusted(self) -> DataFrame:
         """Hourly usage with special and standard losses."""
-        return losses.apply_standard_loss(losses.apply_special_loss(self.distinct_billable), self.inputs.loss_factors)
+        hours = losses.apply_special_loss(self.distinct_billable.drop("copies"))
+        return losses.apply_standard_loss(hours, self.inputs.loss_factors)
 
     @cached_property
     def zone_totals(self) -> DataFrame:
@@ -181,7 +188,8 @@ class Settlement:
     @cached_property
     def account_totals(self) -> DataFrame:
         """Priced hours summed per account and month; stored, so no later step revisits the hours."""
-        return materialize_as_table(market_cost.total_by_account(self.priced))
+        with lend_settings(self.priced.sparkSession, HOURLY_JOIN_SETTINGS):
+            return materialize_as_table(market_cost.total_by_account(self.priced))
 
     @cached_property
     def usage_summary(self) -> DataFrame:
@@ -259,7 +267,8 @@ class Settlement:
         return (
             self.with_account(self.supply_costs, "zone_id", "account_name")
             .join(broadcast_if_small(self.inputs.zones), "zone_id")
-            .select("bill_month", "iso_zone", "zone_id", "account_id", "account_name", F.col("total_cost").alias("cost"))
+            .withColumnRenamed("total_cost", "cost")
+            .select("bill_month", "iso_zone", "zone_id", "account_id", "account_name", "cost")
         )
 
     def with_account(self, rows: DataFrame, *columns: str) -> DataFrame:

@@ -3,7 +3,9 @@
 WITH RECURSIVE members AS (
     SELECT account_id, zone_id, usage_kwh, zone_energy_bill::DOUBLE AS bill,
         if(initial_energy_cost > 0, 1.25 * initial_energy_cost::DOUBLE, NULL) AS cost_cap
-    FROM (SELECT bill_month, account_id, zone_id, round(sum(usage_kwh), 3) AS usage_kwh FROM billable_usage GROUP BY ALL)
+    FROM (
+        SELECT bill_month, account_id, zone_id, round(sum(usage_kwh), 3) AS usage_kwh FROM billable_usage GROUP BY ALL
+    )
     JOIN energy_lines USING (bill_month, zone_id)
     LEFT JOIN comparison_values USING (bill_month, account_id)
     WHERE bill_month = DATE '2014-05-01' AND bill_type = '4Month' AND zone_energy_bill > 0 AND usage_kwh > 0

@@ -1,27 +1,48 @@
-"""A Spark session with the settings these jobs run best with."""
+"""The Spark settings these jobs run best with. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+HOURLY_JOIN_SETTINGS = {
+    # Nearly every reading has an account and a price, so runtime Bloom filters remove nothing. On
+    # large tables they also make the two passes over the hours differ, which repeats their shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    # Join hours to accounts without sorting them, once every partition of accounts is seen to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Split a skewed join even if the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 SETTINGS = {
+    **HOURLY_JOIN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even if the step after it then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join hours to accounts without sorting them, once every partition of accounts is seen to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A month's close generates more classes than the 100 that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark remove its checkpoints once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python line of every column expression doubles the time to build a plan.
+    # Recording the Python line of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Results never depend on it: any other session works too."""
+    """Start or reuse a session with the settings above and any further ones."""
     builder = SparkSession.builder.appName("wattfold").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def lend_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give a session those of the settings that it has not chosen itself."""
+    lent = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)

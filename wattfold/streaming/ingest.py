@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import is_clock_hour, month_of
-from wattfold.operators.joins import join_accounts
+from wattfold.operators.joins import mark_unknown_accounts
 from wattfold.sources.meter_files import parse_meter_lines
 from wattfold.sources.schemas import SCHEMAS
 from wattfold.sources.workspace import materialize
@@ -29,12 +29,11 @@ class MeterFileIngest(StreamJob):
             F.when(~F.col("well_formed"), "malformed")
             .when(F.col("usage_kwh").isNull(), "bad_usage")
             .when(~is_clock_hour().eqNullSafe(True), "bad_hour")
-            .when(F.col("known").isNull(), "unknown_account")
+            .when(F.col("unknown_account"), "unknown_account")
         )
-        known = self.inputs().accounts.select("account_id", F.lit(True).alias("known"))
         rejected = F.col("reason").isNotNull()
         lines = materialize(
-            join_accounts(parse_meter_lines(batch), known, "left")
+            mark_unknown_accounts(parse_meter_lines(batch), self.inputs().accounts)
             .withColumns({"bill_month": month_of("reading_date"), "reason": reason})
             .select(*SCHEMAS["meter_readings"], "bill_month", "reason", F.when(rejected, F.col("line")).alias("line"))
         )

@@ -7,13 +7,13 @@ makes a batch that Spark delivers again after a stop harmless.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattfold.session import lend_settings
 from wattfold.sources.inputs import Inputs, Source, open_inputs
 from wattfold.sources.schemas import SCHEMAS, ddl
 from wattfold.sources.tables import VersionedTable
@@ -35,23 +35,14 @@ def read_landed(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return spark.readStream.schema(ddl(table)).options(**limit).parquet(str(folder)).select(*SCHEMAS[table])
 
 
-def first_arrivals(readings: DataFrame) -> DataFrame:
-    """A stream without the rows that it has held before, however long ago."""
-    # State is compared by its bytes, in which a negative zero would differ from zero.
-    return readings.withColumn("usage_kwh", F.col("usage_kwh") + 0.0).dropDuplicates()
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """A stream without the rows that it has held before, however long ago.
 
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings it has not chosen itself; a query copies them as it starts."""
-    lent = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregate combines
+    copies before the shuffle. A row is new if all its sightings carry the same batch's time.
+    """
+    sightings = stream.withColumn("batch_time", F.current_timestamp()).groupBy(stream.columns)
+    return sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("new")).where("new").drop("new")
 
 
 class StreamJob(ABC):
@@ -72,10 +63,12 @@ class StreamJob(ABC):
         writer = (
             self.prepare(*streams)
             .writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch {number}"))
+            .outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
-        with _state_settings(self.spark):
+        # A query copies the settings as it starts.
+        with lend_settings(self.spark, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ EXACT_KWH = "decimal(38,12)"
 
 def _on_days(readings: DataFrame, days: DataFrame) -> DataFrame:
     """The readings of some materialized account-days, with those days' other columns."""
-    return join_skewed(readings, days, ACCOUNT_DAY, small=has_few_rows(days), spread_by=["meter_id", "reading_hour"])
+    return join_skewed(readings, days, ACCOUNT_DAY, small=has_few_rows(days))
 
 
 class CorrectedZoneLoad(StreamJob):
