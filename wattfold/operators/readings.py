@@ -30,9 +30,9 @@ def current_readings_by_meter(readings: DataFrame) -> DataFrame:
 
     A meter that is heavy with repeats is first reduced to one row per hour where its rows lie.
     """
-    crowded = heavy_keys(readings, ["meter_id"])
-    reduced = current_readings(readings.join(crowded, "meter_id", "semi"))
-    balanced = readings.join(crowded, "meter_id", "anti").unionByName(reduced)
+    crowded = heavy_keys(readings, METER_ORDER)
+    reduced = current_readings(readings.join(crowded, METER_ORDER, "semi"))
+    balanced = readings.join(crowded, METER_ORDER, "anti").unionByName(reduced)
     return current_readings(balanced.repartition(*METER_ORDER))
 
 
