@@ -19,6 +19,7 @@ from wattfold.plans.metering.upsert import merge_delivery, meter_reading_upsert,
 from wattfold.plans.settlement.closing import completed_reports, month_close, settlement_backfill
 from wattfold.plans.settlement.reports import REPORTS, TRUE_UP, UTILITY, utility_cost
 from wattfold.plans.settlement.revisions import comparison_values_merge, true_up_restatement
+from wattfold.plans.statements.balances import superseded_reading_impact
 from wattfold.plans.statements.export import ordered_report_export
 from wattfold.sources.inputs import InputError, Inputs
 
@@ -74,14 +75,27 @@ def test_a_stopped_backfill_neither_repeats_nor_loses_a_month(spark, awkward, tm
     assert versions(spark, output) == [2, 2, 2]
 
 
-def test_a_restatement_compares_two_settlements_and_keeps_both(spark, awkward, store, tmp_path):
-    def amounts(folder):
-        rows = run_sql(folder, definition("true_up_balance")).to_pylist()
-        return {row["account_id"]: row["true_up_amount"] for row in rows if row["presence"] != "initial_only"}
+def true_up_amounts(folder):
+    rows = run_sql(folder, definition("true_up_balance")).to_pylist()
+    return {row["account_id"]: row["true_up_amount"] for row in rows if row["presence"] != "initial_only"}
+
+
+def test_the_impact_of_superseded_readings_compares_two_settlements(spark, awkward, store):
+    current = run_sql(awkward, definition("meter_reading_upsert")).to_pylist()
+    billed = true_up_amounts(awkward)
+    corrected = true_up_amounts(store(awkward_portfolio() | {"meter_readings": current}))
+    rows = superseded_reading_impact(spark, awkward).collect()
+    assert {row.account_id for row in rows} == billed.keys() | corrected.keys()
+    assert any(row.overcharge for row in rows)
+    for id_, *result in rows:
+        before, after = billed.get(id_, 0), corrected.get(id_, 0)
+        assert result == approx([before, after, round(before - after, 2)])
+
 
+def test_a_restatement_compares_two_settlements_and_keeps_both(spark, awkward, store, tmp_path):
     tables = awkward_portfolio()
     on_time = [row for row in tables["meter_readings"] if row["received_at"] < datetime(2014, 6, 8)]
-    first, restated = amounts(store(tables | {"meter_readings": on_time})), amounts(awkward)
+    first, restated = true_up_amounts(store(tables | {"meter_readings": on_time})), true_up_amounts(awkward)
     assert first != restated
 
     table = TRUE_UP.table(spark, str(tmp_path))
@@ -168,6 +182,17 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, store, tmp_
     assert [(row.account_id, row.cost) for row in spark.read.parquet(f"{tmp_path}/result").collect()] == [("A2", 15)]
 
 
+def test_the_command_line_reads_a_table_that_another_job_stored(spark, store, tmp_path):
+    tables = worked_example()
+    tables["meter_readings"].append(reading("A2", MAY, 1, 1.0, delay=9))
+    source = store(tables)
+    main(["meter_reading_upsert", source, "--output-dir", str(tmp_path)])
+    current = ["--table", "meter_readings", f"{tmp_path}/current_readings"]
+    main(["volumetric_adders", source, *current, "--save", f"{tmp_path}/result"])
+    result = spark.read.parquet(f"{tmp_path}/result").where("account_id = 'A2'")
+    assert result.where(F.col("bill_month") == MAY).first().usage_kwh == 1501
+
+
 def test_the_command_line_explains_bad_input(spark, store):
     tables = worked_example()
     tables["zones"] *= 2

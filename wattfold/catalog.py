@@ -51,6 +51,7 @@ QUERIES = {
         alternatives.capacity_regroup_impact,
         balances.utility_cost_breakdown,
         balances.true_up_balance,
+        balances.superseded_reading_impact,
         balances.savings_against_utility,
         balances.agency_statement,
         balances.price_volume_bridge,
@@ -59,6 +60,8 @@ QUERIES = {
         report_audits.bill_reconciliation,
         report_audits.dropped_account_audit,
         usage_audits.unpriced_usage_audit,
+        usage_audits.uncosted_usage_audit,
+        usage_audits.usage_reconciliation,
         usage_audits.double_count_audit,
         usage_audits.usage_waterfall,
         balancing.balanced_daily_usage,

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattfold.catalog import QUERIES, STREAMS
 from wattfold.session import build_session
-from wattfold.sources.inputs import InputError
+from wattfold.sources.inputs import InputError, Inputs
 from wattfold.sources.meter_files import read_meter_lines
+from wattfold.sources.tables import VersionedTable
 from wattfold.streaming.costs import PriceMatch
 from wattfold.streaming.ingest import MeterFileIngest
 from wattfold.streaming.jobs import StreamJob, read_landed
@@ -28,6 +29,7 @@ OPTION_KINDS = {
 }
 
 SOURCE_HELP = "folder that holds the input tables as <table>.parquet"
+TABLE_HELP = "take one input from a table that another job stores, such as ingested meter_readings"
 
 
 def _add_command(commands, name: str, target: Callable) -> ArgumentParser:
@@ -42,6 +44,7 @@ def build_parser() -> ArgumentParser:
     for name, query in QUERIES.items():
         command = _add_command(commands, name, query)
         command.add_argument("source", help=SOURCE_HELP)
+        command.add_argument("--table", nargs=2, action="append", metavar=("NAME", "PATH"), help=TABLE_HELP)
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
         for parameter in inspect.signature(query).parameters.values():
             if kind := OPTION_KINDS.get(parameter.annotation):
@@ -59,6 +62,11 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _run_query(spark: SparkSession, query: Callable, source: str, table: list | None, **options) -> DataFrame:
+    stored = {name: VersionedTable(spark, path).read() for name, path in table or ()}
+    return query(spark, Inputs.from_folder(spark, source).replace(**stored), **options)
+
+
 def _run_stream(
     spark: SparkSession,
     job: type[StreamJob],
@@ -87,10 +95,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         if command in QUERIES:
-            result = QUERIES[command](spark, **options)
+            result = _run_query(spark, QUERIES[command], **options)
         else:
             result = _run_stream(spark, STREAMS[command], **options)
-    except InputError as error:
+    except (InputError, FileNotFoundError) as error:
         raise SystemExit(f"wattfold: {error}") from error
     if save:
         result.write.parquet(save)

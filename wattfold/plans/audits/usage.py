@@ -1,21 +1,29 @@
 """Audits of the way from meter to price: where usage is lost and where it is counted twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
-from wattfold.functions.numbers import or_zero
+from wattfold.functions.numbers import or_zero, round_to
 from wattfold.operators.capacity import ACCOUNT_YEAR, capability_year
 from wattfold.operators.joins import broadcast_if_small, group_totals, join_accounts
 from wattfold.operators.losses import standard_factors, voltage_row_counts
 from wattfold.operators.market_cost import market_subzone_prices
 from wattfold.operators.readings import extra_readings_per_day
+from wattfold.operators.supply_cost import price_at_tariff
 from wattfold.operators.ufe import with_settled_kwh, zone_ufe
-from wattfold.operators.usage import billable_totals, daily_usage, is_billable
+from wattfold.operators.usage import billable_totals, daily_usage, is_billable, monthly_usage
 from wattfold.plans.settlement.run import Settlement
-from wattfold.rules import FLAT_UFE_UTILITIES, SETTLED_UTILITIES
+from wattfold.rules import FLAT_UFE_UTILITIES, SETTLED_UTILITIES, TARIFF_UTILITIES
 from wattfold.sources.inputs import Source, open_inputs
-from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_MONTH, UTILITY_MONTH, UTILITY_ZONE_HOUR, VOLTAGE_MONTH
+from wattfold.sources.schemas import (
+    ACCOUNT_DAY,
+    ACCOUNT_MONTH,
+    UTILITY_MONTH,
+    UTILITY_ZONE_HOUR,
+    VOLTAGE_MONTH,
+    ZONE_HOUR,
+)
 
 UTILITY_ZONE_MONTH = [*UTILITY_MONTH, "zone_id"]
 
@@ -29,10 +37,26 @@ def _factor_counts(loss_factors: DataFrame) -> DataFrame:
     return _count_values(standard_factors(loss_factors), VOLTAGE_MONTH, "adjustment_factor", "factor_count")
 
 
+def _totals_by_outcome(readings: DataFrame, steps: dict[str, Column], success: str) -> DataFrame:
+    """Count readings per account and month under the name of the first step that they do not pass."""
+    failures = [F.when(~passes.eqNullSafe(True), outcome) for outcome, passes in steps.items()]
+    return readings.groupBy(*ACCOUNT_MONTH, F.coalesce(*failures, F.lit(success)).alias("outcome")).agg(
+        F.count("*").alias("reading_count"), F.sum("usage_kwh").alias("usage_kwh")
+    )
+
+
 def unpriced_usage_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every reading by account and month: priced in the true-up, or the first step that lost it."""
     inputs = open_inputs(spark, source)
     prices = _count_values(market_subzone_prices(inputs.subzone_prices), UTILITY_ZONE_HOUR, "price_per_mwh", "prices")
+    readings = (
+        join_accounts(inputs.meter_readings, inputs.accounts.withColumn("known", F.lit(True)), "left")
+        .withColumn("bill_month", month_of("reading_date"))
+        .join(_factor_counts(inputs.loss_factors), VOLTAGE_MONTH, "left")
+        .join(broadcast_if_small(inputs.utility_monthly_rates), UTILITY_MONTH, "left")
+        .join(broadcast_if_small(zone_ufe(inputs.subzone_prices)), UTILITY_ZONE_HOUR, "left")
+        .join(prices, UTILITY_ZONE_HOUR, "left")
+    )
     ufe = F.when(F.col("utility_id").isin(FLAT_UFE_UTILITIES), F.col("ufe_rate")).otherwise(F.col("ufe_mwh"))
     steps = {
         "unknown_account": F.col("known"),
@@ -43,16 +67,63 @@ def unpriced_usage_audit(spark: SparkSession, source: Source) -> DataFrame:
         "no_ufe": ufe.isNotNull(),
         "no_price": F.col("prices") > 0,
     }
-    failures = [F.when(~passes.eqNullSafe(True), outcome) for outcome, passes in steps.items()]
-    return (
-        join_accounts(inputs.meter_readings, inputs.accounts.withColumn("known", F.lit(True)), "left")
-        .withColumn("bill_month", month_of("reading_date"))
+    return _totals_by_outcome(readings, steps, "priced")
+
+
+def uncosted_usage_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Every billable reading: part of the energy cost at utility rates, or the first step that lost it.
+
+    Usage lost here makes the utility look cheaper than it is, and so understates the savings.
+    """
+    run = Settlement.of_all_months(spark, source)
+    inputs = run.inputs
+    readings = (
+        price_at_tariff(run.billable, inputs.utility_hourly_rates, "left")
         .join(_factor_counts(inputs.loss_factors), VOLTAGE_MONTH, "left")
-        .join(broadcast_if_small(inputs.utility_monthly_rates), UTILITY_MONTH, "left")
-        .join(broadcast_if_small(zone_ufe(inputs.subzone_prices)), UTILITY_ZONE_HOUR, "left")
-        .join(prices, UTILITY_ZONE_HOUR, "left")
-        .groupBy(*ACCOUNT_MONTH, F.coalesce(*failures, F.lit("priced")).alias("outcome"))
-        .agg(F.count("*").alias("reading_count"), F.sum("usage_kwh").alias("usage_kwh"))
+        .join(broadcast_if_small(voltage_row_counts(inputs.loss_factors)), VOLTAGE_MONTH, "left")
+        .join(broadcast_if_small(inputs.day_ahead_prices), ZONE_HOUR, "left")
+    )
+    on_tariff = F.col("utility_id").isin(TARIFF_UTILITIES)
+    steps = {
+        "unknown_utility": F.col("utility_id").isin(SETTLED_UTILITIES),
+        "null_usage": F.col("usage_kwh").isNotNull(),
+        "no_tariff": ~on_tariff | F.col("base_cost").isNotNull(),
+        "no_merchant_terms": ~on_tariff | F.col("tariff_cost").isNotNull(),
+        "no_loss_factor": on_tariff | (F.col("factor_count") > 0),
+        "no_voltage_loss": on_tariff | (F.col("voltage_rows") > 0),
+        "no_price": on_tariff | F.col("price_per_mwh").isNotNull(),
+    }
+    return _totals_by_outcome(readings, steps, "costed")
+
+
+def usage_reconciliation(spark: SparkSession, source: Source, *, tolerance: float = 0.02) -> DataFrame:
+    """Each active account's metered month against the total that its utility reported.
+
+    ``finding`` is ``not_metered`` or ``not_reported`` if a side has no value, ``agrees`` if they
+    differ by at most ``tolerance`` of the reported total, else ``metered_more`` or ``metered_less``.
+    """
+    run = Settlement.of_all_months(spark, source)
+    billed = run.inputs.for_months(run.months)
+    metered, reported = F.col("usage_kwh"), F.col("original_usage_kwh")
+    finding = (
+        F.when(metered.isNull(), "not_metered")
+        .when(reported.isNull(), "not_reported")
+        .when(F.abs(metered - reported) <= tolerance * F.abs(reported), "agrees")
+        .when(metered > reported, "metered_more")
+        .otherwise("metered_less")
+    )
+    totals = monthly_usage(billed.meter_readings, billed.accounts).withColumn("usage_kwh", round_to(metered, 3))
+    return (
+        run.active.join(totals.select(*ACCOUNT_MONTH, metered), ACCOUNT_MONTH, "left")
+        .join(billed.comparison_values, ACCOUNT_MONTH, "left")
+        .select(
+            *ACCOUNT_MONTH,
+            "utility_id",
+            metered.alias("metered_kwh"),
+            reported.alias("reported_kwh"),
+            (metered - reported).alias("difference_kwh"),
+            finding.alias("finding"),
+        )
     )
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from wattfold.functions.numbers import or_zero, ratio, round_to
 from wattfold.operators.joins import group_totals
 from wattfold.operators.ordering import with_rank
+from wattfold.operators.readings import current_readings
 from wattfold.operators.supply_cost import COST_COMPONENTS
 from wattfold.plans.settlement.run import TRUE_UP_CHARGES, Settlement, true_up_amount
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
 from wattfold.sources.inputs import Source
 from wattfold.sources.schemas import ACCOUNT_MONTH
 from wattfold.sources.tables import VersionedTable
-from wattfold.sources.workspace import materialize, new_folder
+from wattfold.sources.workspace import materialize, materialize_as_table, new_folder
 
 
 def _true_up_by_account(run: Settlement, name: str) -> DataFrame:
@@ -48,6 +49,25 @@ def true_up_balance(
     )
 
 
+def superseded_reading_impact(
+    spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
+) -> DataFrame:
+    """What each account overpays because the true-up counts a corrected value beside its correction.
+
+    The month is settled once more from current readings alone. The bill is the same both times, so
+    one account's overcharge is the others' undercharge. Absence from a settlement counts as 0.
+    """
+    as_billed = Settlement.of_month(spark, source, year=year, month=month)
+    current = materialize_as_table(current_readings(as_billed.inputs.meter_readings))
+    corrected = Settlement(as_billed.inputs.replace(meter_readings=current), as_billed.months)
+    return (
+        _true_up_by_account(as_billed, "billed_amount")
+        .join(_true_up_by_account(corrected, "corrected_amount"), "account_id", "full")
+        .fillna(0.0)
+        .withColumn("overcharge", round_to(F.col("billed_amount") - F.col("corrected_amount"), 2))
+    )
+
+
 def savings_against_utility(
     spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:

@@ -43,8 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """As :func:`materialize`, but through Parquet files, whose true size Spark then plans with.
 
-    Loops that join a result to itself need this. A checkpoint keeps its plan's size estimate, whose
-    digits multiply with every iteration until planning stalls.
+    A checkpoint keeps its plan's size estimate, which after several joins is far too high. In a
+    loop that joins a result to itself, the estimate's digits multiply until planning stalls.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
