@@ -197,4 +197,4 @@ def test_the_command_line_explains_bad_input(spark, store):
     tables = worked_example()
     tables["zones"] *= 2
     with pytest.raises(SystemExit, match="repeated key .* in zones"):
-        main(["month_close", store(tables)])
+        main(["month_close", store(tables), "--year", "2014", "--month", "5"])

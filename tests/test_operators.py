@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.comparing import assert_same_rows
-from wattfold.operators import joins
+from wattfold.operators import joins, sizing
 from wattfold.operators.apportionment import split_in_whole_units, split_under_caps
 from wattfold.operators.components import connected_components
 from wattfold.operators.losses import derive_special_loss
@@ -54,18 +54,18 @@ def test_a_split_join_spreads_the_largest_account(spark, awkward, configure):
 def test_only_tables_of_a_known_small_size_are_broadcast(spark, awkward, configure, monkeypatch):
     inputs = Inputs.from_folder(spark, awkward)
     zones, unknown_size = inputs.zones, spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "zone_id long")
-    assert joins.broadcast_if_small(zones) is not zones
-    assert joins.broadcast_if_small(unknown_size) is unknown_size
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 10)
-    assert joins.broadcast_if_small(zones) is zones
-    for threshold, fits in (("1m", True), ("100", False), ("-1", False)):
+    assert sizing.broadcast_if_small(zones) is not zones
+    assert sizing.broadcast_if_small(unknown_size) is unknown_size
+    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", 10)
+    assert sizing.broadcast_if_small(zones) is zones
+    for threshold, fits in (("1m", True), ("64KB", True), ("1k", False), ("100b", False), ("-1", False)):
         configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
-        assert joins.fits_broadcast(inputs.accounts) == fits
+        assert sizing.fits_broadcast(inputs.accounts) == fits
 
 
-@pytest.mark.parametrize("limit", [0, joins.FEW_ROWS])
+@pytest.mark.parametrize("limit", [0, sizing.FEW_ROWS])
 def test_group_totals_treat_null_as_a_group(lopsided, monkeypatch, limit):
-    monkeypatch.setattr(joins, "FEW_ROWS", limit)
+    monkeypatch.setattr(sizing, "FEW_ROWS", limit)
     rows, frame = lopsided
     sizes = Counter(key for key, _, _ in rows)
     result = joins.with_group_totals(frame, ["key"], size=F.lit(1)).collect()

@@ -117,6 +117,13 @@ def test_accrual_bills_a_repeat_at_a_tariff_but_not_at_day_ahead_prices(landing)
     assert [row.energy_cost for row in stream.after(*readings)] == pytest.approx([2 * 147.288, 110.25, 50.4])
 
 
+def test_accrual_remembers_readings_of_a_batch_in_which_nothing_is_billable(spark, store, tmp_path):
+    stream, readings = Landing(spark, tmp_path, EnergyCostAccrual, store({})), worked_example()["meter_readings"]
+    assert stream.after(*readings) == []
+    stream.job.source = store(worked_example())
+    assert [row.pricing for row in stream.after(*readings)] == ["tariff"]
+
+
 def test_a_correction_takes_back_exactly_what_it_replaces(landing):
     stream = landing(CorrectedZoneLoad)
 

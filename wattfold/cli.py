@@ -49,7 +49,10 @@ def build_parser() -> ArgumentParser:
         for parameter in inspect.signature(query).parameters.values():
             if kind := OPTION_KINDS.get(parameter.annotation):
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, **kind, default=SUPPRESS, help=f"default: {parameter.default}")
+                if parameter.name in ("year", "month"):
+                    command.add_argument(flag, **kind, required=True)
+                else:
+                    command.add_argument(flag, **kind, default=SUPPRESS, help=f"default: {parameter.default}")
     for name, job in STREAMS.items():
         command = _add_command(commands, name, job)
         command.add_argument("source", help=SOURCE_HELP)

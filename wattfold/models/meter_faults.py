@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_zero, ratio
-from wattfold.operators.joins import join_accounts, with_group_totals
+from wattfold.operators.joins import join_accounts
 from wattfold.operators.ordering import with_position
 from wattfold.operators.readings import current_readings_by_meter
+from wattfold.operators.totals import with_group_totals
 from wattfold.sources.inputs import Source, open_inputs
 from wattfold.sources.schemas import METER, METER_DAY
 from wattfold.sources.workspace import materialize

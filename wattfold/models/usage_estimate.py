@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.dates import days_in_month, month_of
 from wattfold.functions.numbers import or_zero, ratio
-from wattfold.operators.joins import group_totals, with_group_totals
+from wattfold.operators.totals import group_totals, with_group_totals
 from wattfold.operators.usage import monthly_usage
 from wattfold.plans.settlement.run import Settlement
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
@@ -123,7 +123,7 @@ def _signals(horizon: Column) -> dict[str, Column]:
 
 
 def _fit(history: DataFrame) -> dict[str, float]:
-    """The weight of each signal in the departure from persistence; none if history is too short."""
+    """The weight of each signal in the departure from persistence; none if history is too short or uniform."""
     past = history.select(F.add_months("bill_month", 1).alias("bill_month"), "account_id", F.struct("*").alias("past"))
     signals = _signals(F.col("horizon"))
     outcome = _multiple(F.col("billed_kwh") / _days("bill_month", "horizon"))
@@ -137,7 +137,8 @@ def _fit(history: DataFrame) -> dict[str, float]:
             F.sqrt(F.col("past.rate") * _days("bill_month", "horizon")).alias("weight"),
         )
     )
-    if examples.count() < FEWEST_EXAMPLES:
+    size, spread = examples.agg(F.count("*"), F.stddev("label")).first()
+    if size < FEWEST_EXAMPLES or spread < 1e-6:
         return {}
     regression = LinearRegression(
         weightCol="weight", fitIntercept=False, regParam=RIDGE, standardization=False, solver="normal"

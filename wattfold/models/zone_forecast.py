@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.dates import CLOCK_HOURS, is_weekend
 from wattfold.functions.numbers import or_one
-from wattfold.operators.joins import group_totals
+from wattfold.operators.totals import group_totals
 from wattfold.operators.usage import billable_usage
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
 from wattfold.sources.inputs import Source, open_inputs

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import ratio, round_to
 from wattfold.operators.bills import energy_lines, group_capacity_pool, pool_lines
-from wattfold.operators.joins import broadcast_if_small, group_totals
+from wattfold.operators.sizing import broadcast_if_small
+from wattfold.operators.totals import group_totals
 from wattfold.rules import INITIAL_BILL, TRUE_UP_BILL
 from wattfold.sources.schemas import ZONE_MONTH
 

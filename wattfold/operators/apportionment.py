@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_zero
-from wattfold.operators.joins import with_group_totals
 from wattfold.operators.ordering import with_position, with_totals_before
+from wattfold.operators.totals import with_group_totals
 from wattfold.sources.workspace import materialize
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_zero
-from wattfold.operators.joins import broadcast_if_small
+from wattfold.operators.sizing import broadcast_if_small
 from wattfold.sources.schemas import ZONE_MONTH
 
 

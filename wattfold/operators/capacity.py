@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import capability_year_end, capability_year_start
-from wattfold.operators.joins import broadcast_if_small
+from wattfold.operators.sizing import broadcast_if_small
 from wattfold.rules import SETTLED_UTILITIES, UTILITIES
 from wattfold.sources.schemas import ACCOUNT_MONTH, UTILITY_MONTH
 

@@ -7,7 +7,8 @@ shortens a chain geometrically, where passing labels to neighbours takes one ste
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattfold.operators.joins import has_few_rows, join_skewed
+from wattfold.operators.joins import join_skewed
+from wattfold.operators.sizing import has_few_rows
 from wattfold.sources.workspace import materialize_as_table
 
 

@@ -4,60 +4,24 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattfold.operators.sizing import fits_broadcast, has_few_rows
 from wattfold.sources.workspace import materialize
 
-# The stored size up to which a table of rates, prices or bills is sent to every executor.
-SMALL_TABLE_BYTES = 16 * 1024 * 1024
-# The number of narrow rows, such as keys or totals, up to which a computed result is sent likewise.
-FEW_ROWS = 500_000
 # A key is heavy if this many of its size would overfill an average shuffle partition.
 HEAVY_KEYS_PER_PARTITION = 4
 
 Fold = Callable[[DataFrame], DataFrame]
 
 
-def stored_bytes(rows: DataFrame) -> int:
-    """The size of everything a DataFrame reads, found without running a job.
-
-    A source of unknown size counts as huge.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-
-
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table that grows with the portfolio is within the session's broadcast threshold."""
-    return stored_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
-
-
-def has_few_rows(rows: DataFrame) -> bool:
-    """Whether narrow, materialized rows are few enough to broadcast, and the session allows it."""
-    return _settings(rows).autoBroadcastJoinThreshold() > 0 and rows.count() <= FEW_ROWS
-
-
-def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Ask for a broadcast of rates, prices or bills if their table is small.
-
-    ``bounded_by`` names a table known to have at least as many rows, which lets totals of a large
-    input be broadcast. Beyond the limit the join is left to Spark's adaptive execution.
-    """
-    size = stored_bytes(rows if bounded_by is None else bounded_by)
-    return F.broadcast(rows) if size <= SMALL_TABLE_BYTES else rows
-
-
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows would crowd a shuffle partition, ready to be broadcast.
 
     Each holds a fixed share of all rows, so there are at most a few for every partition.
     """
-    most = HEAVY_KEYS_PER_PARTITION * _settings(rows).numShufflePartitions()
+    most = HEAVY_KEYS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(*keys).count()
     total = counts.agg(F.sum("count")).scalar()
     return F.broadcast(materialize(counts.where(F.col("count") > total / most).select(*keys)))
@@ -92,7 +56,10 @@ def join_accounts(readings: DataFrame, accounts: DataFrame, how: str = "inner",
 
 
 def mark_unknown_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``unknown_account``. Of many accounts, the unknown ids are looked up, as they are few."""
+    """Add ``unknown_account``: whether the row's id is missing from ``accounts``.
+
+    Where the accounts are too many to broadcast, the unknown ids usually are not.
+    """
     ids, listed = ["account_id"], F.lit(True).alias("listed")
     if fits_broadcast(accounts):
         marked = rows.join(F.broadcast(accounts.select(*ids, listed).distinct()), ids, "left")
@@ -107,17 +74,3 @@ def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     aliases = {key: f"right_{key}" for key in keys}
     same = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
-
-
-def group_totals(rows: DataFrame, keys: Sequence[str], **sums: Column | str) -> DataFrame:
-    """One row per group with the named sums."""
-    return rows.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-
-
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **sums: Column | str) -> DataFrame:
-    """Give each row the named sums over its group, where a window would put a group into one task.
-
-    The totals are computed now and broadcast if they are few; many are left to adaptive execution.
-    """
-    totals = materialize(group_totals(rows, keys, **sums))
-    return join_with_null_keys(rows, F.broadcast(totals) if totals.count() <= FEW_ROWS else totals, keys)

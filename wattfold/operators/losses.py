@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.dates import days_in_month, month_of
 from wattfold.functions.numbers import or_one
-from wattfold.operators.joins import broadcast_if_small
+from wattfold.operators.sizing import broadcast_if_small
 from wattfold.sources.schemas import ACCOUNT_MONTH, VOLTAGE_MONTH
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import ratio, round_to
-from wattfold.operators.joins import broadcast_if_small, group_totals
+from wattfold.operators.sizing import broadcast_if_small
+from wattfold.operators.totals import group_totals
 from wattfold.rules import KWH_PER_MWH, MARKET_SUBZONE_PREFIX
 from wattfold.sources.schemas import ACCOUNT_MONTH, UTILITY_ZONE_HOUR
 

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_zero
-from wattfold.operators.joins import group_totals, has_few_rows, join_skewed, join_with_null_keys
+from wattfold.operators.joins import join_skewed, join_with_null_keys
+from wattfold.operators.sizing import has_few_rows
+from wattfold.operators.totals import group_totals
 from wattfold.sources.workspace import materialize
 
 

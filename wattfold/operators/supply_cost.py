@@ -9,20 +9,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import add_present, or_zero
-from wattfold.operators.joins import broadcast_if_small, group_totals
 from wattfold.operators.losses import special_loss, standard_factors, voltage_row_counts
+from wattfold.operators.sizing import broadcast_if_small
+from wattfold.operators.totals import group_totals
 from wattfold.rules import DAY_AHEAD_UTILITIES, KWH_PER_MWH, SETTLED_UTILITIES, TARIFF_UTILITIES
 from wattfold.sources.schemas import ACCOUNT_MONTH, TARIFF_HOUR, UTILITY_MONTH, VOLTAGE_MONTH, ZONE_HOUR
 
 COST_COMPONENTS = ["energy_cost", "adder_cost", "capacity_cost"]
 
 
+def on_tariff() -> Column:
+    """Whether a row's utility prices by hourly tariff."""
+    return F.col("utility_id").isin(TARIFF_UTILITIES)
+
+
 def price_at_tariff(usage: DataFrame, hourly_rates: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``base_cost`` at the hourly tariff, and ``tariff_cost``, which includes the merchant charge.
 
     On a day without merchant terms ``tariff_cost`` is null, so sums lose the base cost as well.
     """
-    tariffs = hourly_rates.where(F.col("utility_id").isin(TARIFF_UTILITIES)).withColumn("has_tariff", F.lit(True))
+    tariffs = hourly_rates.where(on_tariff()).withColumn("has_tariff", F.lit(True))
     base = F.col("usage_kwh") * F.col("rate_per_mwh") / KWH_PER_MWH
     merchant_charge = base * F.col("cost_factor") + F.col("usage_kwh") * F.col("fee_per_kwh")
     priced = usage.join(broadcast_if_small(tariffs), TARIFF_HOUR, how)
@@ -41,6 +47,19 @@ def day_ahead_energy_cost(usage: DataFrame, prices: DataFrame, loss_factors: Dat
     return group_totals(priced, [*ACCOUNT_MONTH, "zone_id"], energy_cost=_day_ahead_amount())
 
 
+def price_at_utility_rates(
+    usage: DataFrame, hourly_rates: DataFrame, prices: DataFrame, loss_factors: DataFrame
+) -> DataFrame:
+    """Add each row's ``energy_cost`` by its own utility's method, and ``rated``: whether its rates exist."""
+    priced = price_at_tariff(usage.where(F.col("utility_id").isin(SETTLED_UTILITIES)), hourly_rates, "left")
+    return _with_day_ahead_terms(priced, prices, loss_factors, "left").withColumns(
+        {
+            "energy_cost": F.when(on_tariff(), _tariff_amount()).otherwise(_day_ahead_amount()),
+            "rated": F.coalesce("has_tariff", F.col("has_price") & F.col("has_losses"), F.lit(False)),
+        }
+    )
+
+
 def with_adders(monthly_usage: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     """Add the month's rates, and ``adder_per_kwh`` and ``adder_cost`` for day-ahead accounts."""
     per_kwh = F.col("merchant_per_kwh") + F.col("supply_adjustment_per_kwh") + F.col("ancillary_per_kwh")
@@ -59,16 +78,13 @@ def usage_costs(
     A tariff account appears only if a tariff covers one of its hours. Its supply adjustment is not
     billed; ``omitted_supply_cost`` shows what it would have been.
     """
-    priced = price_at_tariff(usage.where(F.col("utility_id").isin(SETTLED_UTILITIES)), hourly_rates, "left")
-    priced = priced.where(F.col("has_tariff") | F.col("utility_id").isin(DAY_AHEAD_UTILITIES))
-    on_tariff = F.col("utility_id").isin(TARIFF_UTILITIES)
     monthly = group_totals(
-        _with_day_ahead_terms(priced, prices, loss_factors, "left"),
+        price_at_utility_rates(usage, hourly_rates, prices, loss_factors).where(F.col("rated") | ~on_tariff()),
         [*ACCOUNT_MONTH, "utility_id"],
         usage_kwh=F.col("usage_kwh") * F.col("copies"),
-        energy_cost=F.when(on_tariff, _tariff_amount()).otherwise(_day_ahead_amount()),
+        energy_cost="energy_cost",
     )
-    omitted = F.when(on_tariff, F.col("usage_kwh") * F.col("supply_adjustment_per_kwh"))
+    omitted = F.when(on_tariff(), F.col("usage_kwh") * F.col("supply_adjustment_per_kwh"))
     return with_adders(monthly, monthly_rates).select(
         *ACCOUNT_MONTH, "energy_cost", "adder_cost", omitted.alias("omitted_supply_cost")
     )
@@ -101,8 +117,9 @@ def _with_day_ahead_terms(usage: DataFrame, prices: DataFrame, loss_factors: Dat
         .join(voltage_row_counts(loss_factors), VOLTAGE_MONTH)
         .groupBy(VOLTAGE_MONTH)
         .agg(F.sum(F.col("adjustment_factor") * F.col("voltage_rows")).alias("loss_multiplier"))
+        .withColumn("has_losses", F.lit(True))
     )
-    priced = usage.join(broadcast_if_small(prices), ZONE_HOUR, how)
+    priced = usage.join(broadcast_if_small(prices.withColumn("has_price", F.lit(True))), ZONE_HOUR, how)
     return priced.join(broadcast_if_small(multipliers), VOLTAGE_MONTH, how)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import ratio
-from wattfold.operators.joins import broadcast_if_small, group_totals
+from wattfold.operators.sizing import broadcast_if_small
+from wattfold.operators.totals import group_totals
 from wattfold.rules import FLAT_UFE_UTILITIES, HOURLY_UFE_UTILITIES, KWH_PER_MWH
 from wattfold.sources.schemas import UTILITY_MONTH, UTILITY_ZONE_HOUR
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
 from wattfold.operators.accounts import not_cancelled_before
-from wattfold.operators.joins import group_totals, join_accounts
+from wattfold.operators.joins import join_accounts
+from wattfold.operators.totals import group_totals
 from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_HOUR, ACCOUNT_MONTH
 
 ACCOUNT_ATTRIBUTES = ["utility_id", "zone_id", "voltage_level", "service_class"]

@@ -14,7 +14,7 @@ from wattfold.functions.dates import (
     month_of,
 )
 from wattfold.functions.numbers import or_zero, ratio, round_to
-from wattfold.operators.joins import group_totals
+from wattfold.operators.totals import group_totals
 from wattfold.operators.usage import billable_totals, billable_usage, daily_usage, hourly_usage
 from wattfold.sources.inputs import Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_MONTH, HOUR

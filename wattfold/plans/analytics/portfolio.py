@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
 from wattfold.functions.numbers import or_zero, round_to
-from wattfold.operators.joins import join_accounts, with_group_totals
+from wattfold.operators.joins import join_accounts
 from wattfold.operators.ordering import with_position
+from wattfold.operators.totals import with_group_totals
 from wattfold.operators.usage import monthly_usage
 from wattfold.plans.settlement.run import Settlement
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
 from wattfold.functions.numbers import ratio, round_to
-from wattfold.operators.joins import broadcast_if_small, group_totals
+from wattfold.operators.sizing import broadcast_if_small
+from wattfold.operators.totals import group_totals
 from wattfold.operators.usage import billable_usage, hourly_usage
 from wattfold.plans.settlement.run import Settlement
 from wattfold.rules import DAY_AHEAD_UTILITIES, KWH_PER_MWH

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import capability_year_end, capability_year_start, is_clock_hour
-from wattfold.operators.joins import broadcast_if_small, group_totals, has_few_rows, join_skewed, mark_unknown_accounts
+from wattfold.operators.joins import join_skewed, mark_unknown_accounts
 from wattfold.operators.readings import extra_readings_per_day
+from wattfold.operators.sizing import broadcast_if_small, has_few_rows
+from wattfold.operators.totals import group_totals
 from wattfold.operators.validation import UNIQUE_KEYS, key_columns
 from wattfold.rules import SETTLED_UTILITIES
 from wattfold.sources.inputs import Inputs, Source, open_inputs

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import add_present, or_zero, round_to
 from wattfold.operators.bills import energy_lines, pool_lines
-from wattfold.operators.joins import broadcast_if_small, group_totals, join_with_null_keys
+from wattfold.operators.joins import join_with_null_keys
+from wattfold.operators.sizing import broadcast_if_small
+from wattfold.operators.totals import group_totals
 from wattfold.plans.settlement.reports import INITIAL, TRUE_UP, UTILITY
 from wattfold.plans.settlement.run import Settlement
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR, INITIAL_BILL, TRUE_UP_BILL

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from wattfold.functions.dates import month_of
 from wattfold.functions.numbers import or_zero, round_to
 from wattfold.operators.capacity import ACCOUNT_YEAR, capability_year
-from wattfold.operators.joins import broadcast_if_small, group_totals, join_accounts
+from wattfold.operators.joins import join_accounts
 from wattfold.operators.losses import standard_factors, voltage_row_counts
 from wattfold.operators.market_cost import market_subzone_prices
 from wattfold.operators.readings import extra_readings_per_day
-from wattfold.operators.supply_cost import price_at_tariff
+from wattfold.operators.sizing import broadcast_if_small
+from wattfold.operators.supply_cost import on_tariff, price_at_tariff
+from wattfold.operators.totals import group_totals
 from wattfold.operators.ufe import with_settled_kwh, zone_ufe
 from wattfold.operators.usage import billable_totals, daily_usage, is_billable, monthly_usage
 from wattfold.plans.settlement.run import Settlement
-from wattfold.rules import FLAT_UFE_UTILITIES, SETTLED_UTILITIES, TARIFF_UTILITIES
+from wattfold.rules import FLAT_UFE_UTILITIES, SETTLED_UTILITIES
 from wattfold.sources.inputs import Source, open_inputs
 from wattfold.sources.schemas import (
     ACCOUNT_DAY,
@@ -83,15 +85,14 @@ def uncosted_usage_audit(spark: SparkSession, source: Source) -> DataFrame:
         .join(broadcast_if_small(voltage_row_counts(inputs.loss_factors)), VOLTAGE_MONTH, "left")
         .join(broadcast_if_small(inputs.day_ahead_prices), ZONE_HOUR, "left")
     )
-    on_tariff = F.col("utility_id").isin(TARIFF_UTILITIES)
     steps = {
         "unknown_utility": F.col("utility_id").isin(SETTLED_UTILITIES),
         "null_usage": F.col("usage_kwh").isNotNull(),
-        "no_tariff": ~on_tariff | F.col("base_cost").isNotNull(),
-        "no_merchant_terms": ~on_tariff | F.col("tariff_cost").isNotNull(),
-        "no_loss_factor": on_tariff | (F.col("factor_count") > 0),
-        "no_voltage_loss": on_tariff | (F.col("voltage_rows") > 0),
-        "no_price": on_tariff | F.col("price_per_mwh").isNotNull(),
+        "no_tariff": ~on_tariff() | F.col("base_cost").isNotNull(),
+        "no_merchant_terms": ~on_tariff() | F.col("tariff_cost").isNotNull(),
+        "no_loss_factor": on_tariff() | (F.col("factor_count") > 0),
+        "no_voltage_loss": on_tariff() | (F.col("voltage_rows") > 0),
+        "no_price": on_tariff() | F.col("price_per_mwh").isNotNull(),
     }
     return _totals_by_outcome(readings, steps, "costed")
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import round_to
-from wattfold.operators.joins import FEW_ROWS
+from wattfold.operators.sizing import FEW_ROWS
 from wattfold.operators.usage import daily_usage
 from wattfold.sources.inputs import Inputs, Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH, ZONE_MONTH

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.operators.components import connected_components
-from wattfold.operators.joins import fits_broadcast, has_few_rows, join_accounts, join_skewed
+from wattfold.operators.joins import join_accounts, join_skewed
+from wattfold.operators.sizing import fits_broadcast, has_few_rows
 from wattfold.sources.inputs import Source, open_inputs
 from wattfold.sources.schemas import METER
 from wattfold.sources.workspace import materialize

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import date_at, hour_at, month_of
-from wattfold.operators.joins import group_totals
 from wattfold.operators.readings import current_readings_by_meter, meter_series, per_meter
+from wattfold.operators.totals import group_totals
 from wattfold.sources.inputs import Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH, HOUR, METER, METER_HOUR, UTILITY_MONTH
 

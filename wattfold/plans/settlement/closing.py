@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_zero
-from wattfold.operators.joins import group_totals
+from wattfold.operators.totals import group_totals
 from wattfold.plans.settlement.reports import INITIAL, REPORTS, TRUE_UP, UTILITY, check_keys
 from wattfold.plans.settlement.run import Settlement, months_in
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR

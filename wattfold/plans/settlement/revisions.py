@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.dates import shift_month
 from wattfold.functions.numbers import or_zero, round_to
-from wattfold.operators.joins import group_totals
+from wattfold.operators.totals import group_totals
 from wattfold.operators.usage import daily_usage
 from wattfold.plans.settlement.reports import TRUE_UP, check_keys
 from wattfold.plans.settlement.run import Settlement, true_up_amount

@@ -13,7 +13,9 @@ from wattfold.functions.dates import shift_month
 from wattfold.functions.numbers import add_present, or_one, or_zero, ratio
 from wattfold.operators import accounts, allocation, capacity, losses, market_cost, supply_cost, ufe, usage
 from wattfold.operators.bills import energy_lines
-from wattfold.operators.joins import broadcast_if_small, group_totals, join_accounts
+from wattfold.operators.joins import join_accounts
+from wattfold.operators.sizing import broadcast_if_small
+from wattfold.operators.totals import group_totals
 from wattfold.rules import INITIAL_BILL, TRUE_UP_BILL
 from wattfold.session import HOURLY_JOIN_SETTINGS, lend_settings
 from wattfold.sources.inputs import Inputs, Source, open_inputs
@@ -52,7 +54,7 @@ class Settlement:
 
     All joins and totals are keyed by ``bill_month``, so many months settle in one pass with the
     same result as one at a time. Without ``months``, the hourly steps cover all readings and the
-    others all billed months.
+    others all billed months. ``inputs`` holds the tables cut to those months, ``history`` all of them.
 
     Three relations have defaults that an organisation may replace with its own records:
 
@@ -72,7 +74,7 @@ class Settlement:
         capacity_fractions: DataFrame | None = None,
         zone_totals: DataFrame | None = None,
     ):
-        self._history = inputs
+        self.history = inputs
         self._months = None if months is None else sorted({month.replace(day=1) for month in months})
         self.inputs = inputs if self._months is None else inputs.for_months(self._months)
         self._active = active
@@ -123,7 +125,7 @@ class Settlement:
     @cached_property
     def estimates(self) -> DataFrame:
         """Active accounts with their usage of a year earlier."""
-        last_year = self._history.for_months([shift_month(month, -12) for month in self.months])
+        last_year = self.history.for_months([shift_month(month, -12) for month in self.months])
         cohorts = accounts.classify_cohorts(self.active)
         return accounts.estimate_usage(cohorts, last_year.meter_readings, last_year.comparison_values)
 

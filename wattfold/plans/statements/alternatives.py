@@ -8,7 +8,7 @@ from wattfold.operators.allocation import allocate_capacity_pools, with_pools
 from wattfold.operators.apportionment import split_in_whole_units, split_under_caps
 from wattfold.operators.bills import energy_lines
 from wattfold.operators.capacity import capacity_group_sql
-from wattfold.operators.joins import group_totals
+from wattfold.operators.totals import group_totals
 from wattfold.operators.usage import billable_totals, monthly_usage
 from wattfold.plans.settlement.run import Settlement
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR, TRUE_UP_BILL

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_zero, ratio, round_to
-from wattfold.operators.joins import group_totals
 from wattfold.operators.ordering import with_rank
 from wattfold.operators.readings import current_readings
 from wattfold.operators.supply_cost import COST_COMPONENTS
+from wattfold.operators.totals import group_totals
 from wattfold.plans.settlement.run import TRUE_UP_CHARGES, Settlement, true_up_amount
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
 from wattfold.sources.inputs import Source

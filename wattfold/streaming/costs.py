@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
-from wattfold.operators.joins import broadcast_if_small
 from wattfold.operators.losses import with_special_losses
-from wattfold.operators.supply_cost import day_ahead_energy_cost, tariff_energy_cost
+from wattfold.operators.sizing import broadcast_if_small, fits_broadcast
+from wattfold.operators.supply_cost import on_tariff, price_at_utility_rates
 from wattfold.operators.usage import EQUAL_READING, billable_usage
 from wattfold.rules import KWH_PER_MWH
 from wattfold.sources.schemas import ACCOUNT_MONTH, METER, METER_HOUR, ZONE_HOUR
 from wattfold.sources.workspace import materialize
-from wattfold.streaming.jobs import StreamJob, add_to_totals, first_arrivals
+from wattfold.streaming.jobs import StreamJob, add_to_totals, first_arrivals, remember_only
 
 
 class EnergyCostAccrual(StreamJob):
@@ -23,19 +23,23 @@ class EnergyCostAccrual(StreamJob):
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         every = readings.select(EQUAL_READING)
-        first = first_arrivals(every)
-        return every.withColumn("pricing", F.lit("tariff")).union(first.withColumn("pricing", F.lit("day_ahead")))
+        return every.withColumn("first", F.lit(False)).union(first_arrivals(every).withColumn("first", F.lit(True)))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        inputs = self.inputs()
+        inputs, table = self.inputs(), self.table("accrued_costs")
+        if label in table:
+            remember_only(batch)
+            return
         accounts = with_special_losses(inputs.accounts, inputs.account_factors)
-        usage = billable_usage(materialize(batch), accounts).withColumn("copies", F.lit(1))
-        tariff = tariff_energy_cost(usage.where(F.col("pricing") == "tariff"), inputs.utility_hourly_rates)
-        day_ahead = day_ahead_energy_cost(
-            usage.where(F.col("pricing") == "day_ahead"), inputs.day_ahead_prices, inputs.loss_factors
+        # A join to accounts that are not broadcast reads its input more than once.
+        usage = billable_usage(batch if fits_broadcast(accounts) else materialize(batch), accounts)
+        counted = usage.where(F.col("first") != on_tariff()).withColumn("copies", F.lit(1))
+        costs = (
+            price_at_utility_rates(counted, inputs.utility_hourly_rates, inputs.day_ahead_prices, inputs.loss_factors)
+            .where("rated")
+            .withColumn("pricing", F.when(on_tariff(), "tariff").otherwise("day_ahead"))
         )
-        costs = tariff.withColumn("pricing", F.lit("tariff")).union(day_ahead.withColumn("pricing", F.lit("day_ahead")))
-        add_to_totals(self.table("accrued_costs"), costs, label, [*ACCOUNT_MONTH, "pricing"], energy_cost=F.sum)
+        add_to_totals(table, costs, label, [*ACCOUNT_MONTH, "pricing"], energy_cost=F.sum)
 
     def result(self) -> DataFrame:
         return self.table("accrued_costs").read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wattfold.functions.dates import month_of
 from wattfold.sources.schemas import METER_HOUR
-from wattfold.streaming.jobs import StreamJob, first_arrivals
+from wattfold.streaming.jobs import StreamJob, first_arrivals, remember_only
 
 
 class DistinctReadings(StreamJob):
@@ -16,8 +16,7 @@ class DistinctReadings(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         table = self.table("distinct_readings")
         if label in table:
-            # Spark remembers a batch's readings only while the batch is being read.
-            batch.count()
+            remember_only(batch)
         else:
             table.append(batch.withColumn("bill_month", month_of("reading_date")), [label])
 

@@ -45,6 +45,11 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("new")).where("new").drop("new")
 
 
+def remember_only(batch: DataFrame) -> None:
+    """Read a batch whose result is already stored: :func:`first_arrivals` learns rows as they are read."""
+    batch.count()
+
+
 class StreamJob(ABC):
     """A job over a stream of readings that keeps its tables and its progress in ``folder``.
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from wattfold.functions.dates import month_of
 from wattfold.functions.numbers import or_zero, round_to
 from wattfold.operators.capacity import ACCOUNT_YEAR, capability_year
-from wattfold.operators.joins import has_few_rows, join_accounts, join_skewed
+from wattfold.operators.joins import join_accounts, join_skewed
 from wattfold.operators.readings import reading_version
+from wattfold.operators.sizing import has_few_rows
 from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_HOUR, HOUR, METER_HOUR, UTILITY_ZONE_HOUR
 from wattfold.sources.workspace import materialize
 from wattfold.streaming.jobs import StreamJob, add_to_totals
