@@ -5,6 +5,7 @@ from argparse import SUPPRESS, ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfold.catalog import QUERIES, STREAMS
@@ -101,7 +102,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result = _run_query(spark, QUERIES[command], **options)
         else:
             result = _run_stream(spark, STREAMS[command], **options)
-    except (InputError, FileNotFoundError) as error:
+    except (InputError, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(f"wattfold: {error}") from error
     if save:
         result.write.parquet(save)

@@ -25,6 +25,7 @@ def with_totals_before(
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("range_id", F.spark_partition_id()))
     piece = ["range_id", *keys]
 
+    # This window sees one row per range of a group.
     earlier_ranges = Window.partitionBy(*keys).orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         group_totals(ranged, piece, **sums)

@@ -1,6 +1,7 @@
 """A full account of what is wrong with the input tables, row by row."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,20 +59,24 @@ def _failing_rows(inputs: Inputs, table: str, checks: dict[str, Column]) -> Data
     else:
         rows = mark_unknown_accounts(inputs.table(table), inputs.accounts)
     failed = F.array_compact(F.array(*(F.when(condition, name) for name, condition in checks.items())))
-    offending = rows.where(reduce(lambda a, b: a | b, checks.values()))
+    offending = rows.where(reduce(or_, checks.values()))
     return _findings(table, offending.withColumn("check_name", F.explode(failed)).withColumn("copies", F.lit(1)))
 
 
+def _readings_of_days_with_repeats(readings: DataFrame) -> DataFrame:
+    """The small part of the readings that has to be shuffled hour by hour to find the repeats."""
+    days = materialize(extra_readings_per_day(readings).where(F.col("extra_readings") > 0).select(METER_DAY))
+    suspects = join_skewed(readings, days, METER_DAY, "semi", small=has_few_rows(days))
+    return materialize(suspects.groupBy(readings.columns).agg(F.count("*").alias("copies")))
+
+
 def _repeated_rows(inputs: Inputs, table: str) -> DataFrame:
     """A table's rows beyond the first of each key. Only aggregates are used, so a hot key is cheap."""
     rows = inputs.table(table)
-    if table == "meter_readings":
-        days = materialize(extra_readings_per_day(rows).where(F.col("extra_readings") > 0).select(METER_DAY))
-        rows = join_skewed(rows, days, METER_DAY, "semi", small=has_few_rows(days))
-    first = rows.groupBy(key_columns(CHECKED_KEYS[table])).agg(F.min(F.struct(*rows.columns)).alias("row"))
-    counted = rows.withColumn("copies", F.lit(1)).union(first.select("row.*", F.lit(-1)))
-    extra = group_totals(counted, rows.columns, copies="copies").where(F.col("copies") > 0)
-    return _findings(table, extra.withColumn("check_name", F.lit("repeated_key")))
+    counted = _readings_of_days_with_repeats(rows) if table == "meter_readings" else rows.withColumn("copies", F.lit(1))
+    first = counted.groupBy(key_columns(CHECKED_KEYS[table])).agg(F.min(F.struct(*rows.columns)).alias("row"))
+    extra = group_totals(counted.union(first.select("row.*", F.lit(-1))), rows.columns, copies="copies")
+    return _findings(table, extra.where(F.col("copies") > 0).withColumn("check_name", F.lit("repeated_key")))
 
 
 def _findings(table: str, rows: DataFrame) -> DataFrame:

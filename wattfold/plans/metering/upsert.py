@@ -1,45 +1,61 @@
 """A stored table of current readings, kept up by merging one delivery after another."""
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
 from wattfold.operators.readings import current_readings
+from wattfold.operators.sizing import has_few_rows
 from wattfold.sources.inputs import Source, open_inputs
+from wattfold.sources.schemas import METER_DAY
 from wattfold.sources.tables import VersionedTable
-from wattfold.sources.workspace import new_folder
+from wattfold.sources.workspace import materialize, new_folder
 
 
 def _with_month(readings: DataFrame) -> DataFrame:
     return readings.withColumn("bill_month", month_of("reading_date"))
 
 
+def _upsert(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """For a delivery of few meter-days, the stored rows of all others are copied without a shuffle."""
+    days = materialize(delivery.select(METER_DAY).distinct())
+    if not has_few_rows(days):
+        return _with_month(current_readings(stored.unionByName(delivery)))
+    touched, untouched = (stored.join(F.broadcast(days), METER_DAY, how) for how in ("semi", "anti"))
+    return _with_month(current_readings(touched.unionByName(delivery))).unionByName(untouched)
+
+
 def merge_delivery(table: VersionedTable, delivery: DataFrame, name: str) -> None:
     """Insert a delivery's new hours and update those it corrects, wholly or not at all.
 
-    Only the months that the delivery touches are rewritten. A name that the table has seen is
-    skipped, and merging the same rows under another name changes nothing.
+    The table is divided by ``bill_month`` or ``reading_date``, and only the divisions that the
+    delivery touches are rewritten. A name that the table has seen is skipped, and merging the same
+    rows under another name changes nothing.
     """
-    if name not in table:
-        table.merge(
-            _with_month(delivery), lambda stored, new: _with_month(current_readings(stored.unionByName(new))), [name]
-        )
+    if table.version == 0:
+        table.append(_with_month(current_readings(delivery)), [name])
+    elif name not in table:
+        table.merge(_with_month(delivery), _upsert, [name])
 
 
 def split_by_arrival(readings: DataFrame, parts: int) -> Iterator[tuple[str, DataFrame]]:
     """Cut readings into named deliveries of whole arrival days and about equal size."""
-    days = sorted(readings.groupBy(F.col("received_at").cast("date")).count().collect())
-    *starts, total = accumulate((rows for _, rows in days), initial=0)
-    for _, members in groupby(zip(days, starts), key=lambda member: member[1] * parts // total):
-        dates, sizes = zip(*(day for day, _ in members))
-        since, until = (day.cast("timestamp_ntz") for day in (F.lit(dates[0]), F.date_add(F.lit(dates[-1]), 1)))
-        arrived = (F.col("received_at") >= since) & (F.col("received_at") < until)
-        yield f"{sum(sizes)} rows received {dates[0]} to {dates[-1]}", readings.where(arrived)
-    if not days:
+    rows_per_day = dict(readings.groupBy(F.col("received_at").cast("date")).count().collect())
+    if not rows_per_day:
         yield "no rows received", readings
+    days_per_part, total, earlier = defaultdict(list), sum(rows_per_day.values()), 0
+    for day in sorted(rows_per_day):
+        days_per_part[earlier * parts // total].append(day)
+        earlier += rows_per_day[day]
+    for days in days_per_part.values():
+        since, until = (F.lit(day).cast("timestamp_ntz") for day in (days[0], days[-1] + timedelta(1)))
+        # With the count in its name, a delivery that has grown since the last run is merged again.
+        name = f"{sum(rows_per_day[day] for day in days)} rows received {days[0]} to {days[-1]}"
+        yield name, readings.where((F.col("received_at") >= since) & (F.col("received_at") < until))
 
 
 def meter_reading_upsert(

@@ -38,11 +38,12 @@ def _close(spark: SparkSession, inputs: Inputs, months: Sequence[date], output_d
         done = report.table(spark, output_dir).labels()
         if missing := [month for month in months if _label(month, revision) not in done]:
             pending[report] = missing
+    all_months = Settlement(inputs, months)
     if pending:
-        check_keys(Settlement(inputs, months), *REPORTS)
+        check_keys(all_months, *REPORTS)
     for report, missing in pending.items():
-        labels = [_label(month, revision) for month in missing]
-        report.publish(Settlement(inputs, missing), report.table(spark, output_dir), labels)
+        run = all_months if missing == all_months.months else Settlement(inputs, missing)
+        report.publish(run, report.table(spark, output_dir), [_label(month, revision) for month in missing])
 
 
 def month_close(
