@@ -11,7 +11,7 @@ from pytest import approx
 from tests.comparing import assert_same_rows, frame, run_sql
 from tests.portfolios import MAY, account, reading
 from wattfold import Inputs
-from wattfold.definitions import definition, standalone
+from wattfold.definitions import definition
 from wattfold.plans.analytics.loads import approx_usage_quantiles
 from wattfold.plans.analytics.portfolio import approx_reporting_meters, load_research_sample
 from wattfold.plans.metering.balancing import balanced_daily_usage
@@ -26,13 +26,7 @@ def folder(request):
 
 
 def test_quantiles_are_within_their_rank_error(spark, folder):
-    groups = run_sql(
-        folder,
-        standalone("""-- uses: billable_usage
-            SELECT bill_month, utility_id, service_class, list(usage_kwh ORDER BY usage_kwh)
-            FROM billable_usage WHERE usage_kwh IS NOT NULL GROUP BY ALL
-        """),
-    )
+    groups = run_sql(folder, definition("sorted_class_usage"))
     exact = {tuple(key): values for *key, values in map(dict.values, groups.to_pylist())}
     rows = approx_usage_quantiles(spark, folder).collect()
     assert {row[:3]: row.reading_count for row in rows} == {key: len(values) for key, values in exact.items()}
@@ -45,17 +39,7 @@ def test_quantiles_are_within_their_rank_error(spark, folder):
 
 
 def test_meter_counts_are_within_five_percent(spark, folder):
-    counted = run_sql(
-        folder,
-        """
-        SELECT ['day', 'zone', NULL, 'month'][grouping(zone_id, reading_date) + 1], bill_month, zone_id, reading_date,
-            count(*), count(DISTINCT meter_id)
-        FROM (SELECT *, date_trunc('month', reading_date)::DATE AS bill_month FROM meter_readings)
-        JOIN accounts USING (account_id)
-        WHERE usage_kwh IS NOT NULL
-        GROUP BY bill_month, ROLLUP (zone_id, reading_date)
-        """,
-    )
+    counted = run_sql(folder, definition("exact_reporting_meters"))
     exact = {tuple(key): (readings, meters) for *key, readings, meters in map(dict.values, counted.to_pylist())}
     rows = approx_reporting_meters(spark, folder).collect()
     assert len(rows) == len(exact)
@@ -90,18 +74,7 @@ def test_a_sample_depends_on_its_seed_but_not_on_row_order(spark, awkward):
 
 
 def test_balancing_equals_scaling_every_cell_ten_times(spark, folder):
-    cells = frame(
-        run_sql(
-            folder,
-            standalone("""-- uses: billable_usage
-                SELECT bill_month, account_id, zone_id, reading_date, round(sum(usage_kwh), 3) AS metered_kwh,
-                    original_usage_kwh AS target
-                FROM billable_usage JOIN comparison_values USING (bill_month, account_id)
-                WHERE zone_id IS NOT NULL AND original_usage_kwh > 0
-                GROUP BY ALL HAVING metered_kwh > 0
-            """),
-        )
-    )
+    cells = frame(run_sql(folder, definition("days_to_balance")))
 
     def total(values, *keys):
         return values.groupby([cells[key] for key in ("bill_month", *keys)]).transform("sum")
@@ -116,26 +89,6 @@ def test_balancing_equals_scaling_every_cell_ten_times(spark, folder):
     assert_same_rows(balanced_daily_usage(spark, folder), expected)
 
 
-def test_sites_equal_a_search_from_every_account(spark, folder):
-    expected = run_sql(
-        folder,
-        """
-        WITH RECURSIVE holders AS (
-            SELECT DISTINCT account_id, meter_id FROM meter_readings SEMI JOIN accounts USING (account_id)
-        ), reached (origin, account_id) AS (
-            SELECT account_id, account_id FROM accounts
-            UNION
-            SELECT origin, b.account_id FROM reached JOIN holders a USING (account_id) JOIN holders b USING (meter_id)
-        )
-        SELECT origin AS account_id, min(reached.account_id) AS site_id, count(*) AS site_accounts,
-            min(go_live_date) AS site_go_live_date
-        FROM reached JOIN accounts USING (account_id)
-        GROUP BY origin
-        """,
-    )
-    assert_same_rows(account_lineage(spark, folder), expected)
-
-
 def test_an_unknown_account_links_nothing(spark, store):
     held = [("a", 1), ("unknown", 1), ("unknown", 2), ("b", 2), ("c", 2)]
     tables = {

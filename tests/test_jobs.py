@@ -2,7 +2,7 @@
 
 import csv
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +119,9 @@ def test_a_restatement_picks_up_an_account_whose_readings_all_came_late(spark, s
     row = true_up_restatement(spark, store(tables), output_dir=str(tmp_path)).where("account_id = 'A3'").first()
     assert row.first_amount is None and row.amount_change == round(row.restated_amount, 2)
 
+    true_up_restatement(spark, store(tables), grace=timedelta(0), output_dir=str(tmp_path))
+    assert TRUE_UP.table(spark, str(tmp_path)).read().count() == 3
+
 
 def test_merging_comparison_values_again_changes_no_stored_value(spark, awkward, tmp_path, configure):
     table = VersionedTable(spark, f"{tmp_path}/comparison_values")

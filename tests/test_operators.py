@@ -173,3 +173,8 @@ def test_special_loss_is_weighted_by_days_and_later_records_win(spark):
     january, february = sorted(derive_special_loss(frame).collect())
     assert tuple(january)[2:] == approx((10, 31, 1.1))
     assert tuple(february)[2:] == approx((29, 29, (24 * 1.31 + 5 * 1.02) / 29))
+
+    open_ended = frame.where("account_id = 'b'").withColumn("valid_to", F.lit(None).cast("date"))
+    assert sorted(row.covered_days for row in derive_special_loss(open_ended, date(2012, 3, 5)).collect()) == [5, 28]
+    with pytest.raises(Exception, match="need an end date"):
+        derive_special_loss(open_ended).collect()

@@ -92,6 +92,13 @@ def test_a_month_replaced_by_nothing_becomes_empty(spark, tmp_path, values):
     assert table.read().dtypes == values().dtypes
 
 
+def test_rows_of_another_month_cannot_slip_into_a_replacement(spark, tmp_path, values):
+    table = VersionedTable(spark, tmp_path)
+    with pytest.raises(ValueError, match="2014-04-01"):
+        table.replace(values((APRIL, 1), (MAY, 2)), [MAY])
+    assert table.version == 0
+
+
 def test_a_stopped_change_is_invisible_and_can_be_repeated(spark, tmp_path, values):
     table = VersionedTable(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -121,7 +128,7 @@ def test_a_version_is_never_overwritten(spark, tmp_path):
     assert folder.names() == ["1.json"] and folder.read_text("1.json") == "ä"
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.text(' ,"\\\n\r\t#aÖ﻿ ', max_size=5), min_size=30, max_size=80))
 @example([*ODD_NAMES, '""', '"', "\r", "\n", "null", "\\N", "x" * 20_000])
 def test_csv_files_give_back_every_text(spark, tmp_path_factory, texts):

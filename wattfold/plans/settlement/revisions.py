@@ -45,16 +45,18 @@ def true_up_restatement(
     received, latest = complete.inputs.meter_readings.agg(F.count("*"), F.max("received_at")).first()
     table = TRUE_UP.table(spark, output_dir or new_folder(spark, "reports"))
 
-    def amounts(name: str, run: Settlement, readings: str) -> DataFrame:
+    def publish(run: Settlement, readings: str, after_version: int = 0) -> int:
         label = f"{months[0]:%Y-%m} settled with {readings}"
-        if label not in table:
+        if table.labels().get(label, 0) <= after_version:
             TRUE_UP.publish(run, table, [label])
-        stored = table.read(months, version=table.labels()[label])
-        return stored.select("account_id", or_zero(true_up_amount()).alias(name))
+        return table.labels()[label]
 
-    first = amounts("first", Settlement(inputs.replace(meter_readings=on_time), months), f"readings before {cutoff}")
-    restated = amounts("restated", complete, f"{received} readings up to {latest}")
-    both = first.unionByName(restated, allowMissingColumns=True)
+    def amounts(name: str, version: int) -> DataFrame:
+        return table.read(months, version).select("account_id", or_zero(true_up_amount()).alias(name))
+
+    first = publish(Settlement(inputs.replace(meter_readings=on_time), months), f"readings before {cutoff}")
+    restated = publish(complete, f"{received} readings up to {latest}", after_version=first)
+    both = amounts("first", first).unionByName(amounts("restated", restated), allowMissingColumns=True)
     return group_totals(both, ["account_id"], first_amount="first", restated_amount="restated").withColumn(
         "amount_change", round_to(or_zero("restated_amount") - or_zero("first_amount"), 2)
     )

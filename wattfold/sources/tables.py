@@ -1,7 +1,7 @@
 """Parquet tables whose changes appear all at once and whose earlier versions stay readable."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from uuid import uuid4
 
@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 from wattfold.sources.files import Folder
 
 
+def _file_name(version: int) -> str:
+    return f"{version:010}.json"
+
+
 class VersionedTable:
     """A Parquet table, usually divided by a date column, with one writer at a time.
 
@@ -33,7 +37,7 @@ class VersionedTable:
     def version(self) -> int:
         """The number of the latest change, 0 before the first."""
         # Versions are consecutive, so after one listing it is enough to look for the next.
-        while self._versions.has(f"{self._version + 1:010}.json"):
+        while self._versions.has(_file_name(self._version + 1)):
             self._version += 1
         return self._version
 
@@ -44,10 +48,10 @@ class VersionedTable:
     def __contains__(self, label: str) -> bool:
         return label in self.labels()
 
-    def read(self, dates: Iterable[date] | None = None, version: int | None = None) -> DataFrame:
+    def read(self, dates: Sequence[date] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the given divisions (default: all) in the given version (default: latest)."""
         record = self._record(self.version if version is None else version)
-        return self._scan(record, self._folders_of(record, dates))
+        return self._scan(record, self._folders_of(record["folders"], dates))
 
     def added_by(self, label: str) -> DataFrame:
         """The rows that the change with this label wrote."""
@@ -57,19 +61,14 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, labels: Iterable[str] = ()) -> None:
         """Add rows."""
-        self.replace(rows, [], labels)
+        self._commit(self.version, rows, self._write(rows), [], labels)
 
-    def replace(self, rows: DataFrame, dates: Iterable[date] | None = None, labels: Iterable[str] = ()) -> None:
+    def replace(self, rows: DataFrame, dates: Sequence[date] | None = None, labels: Iterable[str] = ()) -> None:
         """Swap the given divisions (default: all) for ``rows``. One without rows becomes empty."""
-        version = self.version + 1
-        before = self._record(version - 1)
-        kept = set(before["folders"]) - self._folders_of(before, dates)
-        record = {
-            "schema": rows.schema.jsonValue(),
-            "folders": sorted(kept | self._write(rows)),
-            "labels": before["labels"] | dict.fromkeys(labels, version),
-        }
-        self._versions.create_text(f"{version:010}.json", json.dumps(record))
+        base, written = self.version, self._write(rows)
+        if strays := written - self._folders_of(written, dates):
+            raise ValueError(f"rows lie outside the divisions being replaced: {sorted(strays)}")
+        self._commit(base, rows, written, dates, labels)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], labels: Iterable[str] = ()
@@ -98,13 +97,26 @@ class VersionedTable:
     def _record(self, version: int) -> dict:
         if version == 0:
             return {"schema": None, "folders": [], "labels": {}}
-        return json.loads(self._versions.read_text(f"{version:010}.json"))
+        return json.loads(self._versions.read_text(_file_name(version)))
 
-    def _folders_of(self, record: dict, dates: Iterable[date] | None) -> set[str]:
+    def _folders_of(self, folders: Iterable[str], dates: Sequence[date] | None) -> set[str]:
         if dates is None:
-            return set(record["folders"])
+            return set(folders)
         divisions = tuple(f"/{self.divided_by}={day.isoformat()}" for day in dates)
-        return {folder for folder in record["folders"] if folder.endswith(divisions)}
+        return {folder for folder in folders if folder.endswith(divisions)}
+
+    def _commit(
+        self, base: int, rows: DataFrame, written: set[str], replaced: Sequence[date] | None, labels: Iterable[str]
+    ) -> None:
+        """Record the version after ``base``; this fails if another writer has done so meanwhile."""
+        before = self._record(base)
+        kept = set(before["folders"]) - self._folders_of(before["folders"], replaced)
+        record = {
+            "schema": rows.schema.jsonValue(),
+            "folders": sorted(kept | written),
+            "labels": before["labels"] | dict.fromkeys(labels, base + 1),
+        }
+        self._versions.create_text(_file_name(base + 1), json.dumps(record))
 
     def _write(self, rows: DataFrame) -> set[str]:
         write = f"write=w{uuid4().hex}"
