@@ -1,23 +1,67 @@
-"""Every query that SQL can state agrees with that SQL."""
+"""Every query that SQL can state agrees with that SQL, and every query copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
+from tests.conftest import CLUSTER_SETTINGS
+from tests.portfolios import write_tables
 from wattfold.catalog import QUERIES
 from wattfold.definitions import definition, definition_files
+from wattfold.sources.inputs import InputError
 
 DEFINED = [name for name in QUERIES if name in definition_files()]
 
 
+def run_selected(request, spark, folder):
+    """The outcome of each query whose test needs the requesting fixture.
+
+    On small tables a query leaves most cores idle, so several run side by side.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample):
+    return run_selected(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, awkward):
+    session = spark.newSession()
+    for key, value in CLUSTER_SETTINGS.items():
+        session.conf.set(key, value)
+    return run_selected(request, session, awkward)
+
+
+@pytest.fixture(scope="module")
+def on_nothing(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_a_realistic_portfolio(spark, sample, name):
+def test_on_a_realistic_portfolio(on_sample, sample, name):
     expected = run_sql(sample, definition(name))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, sample), expected)
+    assert_same_rows(on_sample[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_without_broadcasting_accounts(spark, awkward, as_on_a_cluster, name):
+def test_on_odd_rows_without_broadcasting_accounts(on_odd_rows, awkward, name):
     expected = run_sql(awkward, definition(name))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward), expected)
+    assert_same_rows(on_odd_rows[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name != "settlement_backfill"])
+def test_empty_tables_give_empty_results(on_nothing, name):
+    always_there = {"input_validation": 19, "agency_statement": 1}
+    assert on_nothing[name].result().num_rows == always_there.get(name, 0)
+
+
+def test_a_backfill_needs_a_billed_month(spark, store):
+    with pytest.raises(InputError):
+        QUERIES["settlement_backfill"](spark, store({}))

@@ -17,6 +17,7 @@ from wattfold.operators.components import connected_components
 from wattfold.operators.losses import derive_special_loss
 from wattfold.operators.ordering import with_position, with_rank, with_totals_before
 from wattfold.operators.readings import extra_readings_per_day
+from wattfold.operators.totals import with_group_totals
 from wattfold.sources.inputs import Inputs
 from wattfold.sources.workspace import materialize
 
@@ -68,7 +69,7 @@ def test_group_totals_treat_null_as_a_group(lopsided, monkeypatch, limit):
     monkeypatch.setattr(sizing, "FEW_ROWS", limit)
     rows, frame = lopsided
     sizes = Counter(key for key, _, _ in rows)
-    result = joins.with_group_totals(frame, ["key"], size=F.lit(1)).collect()
+    result = with_group_totals(frame, ["key"], size=F.lit(1)).collect()
     assert Counter(map(tuple, result)) == Counter((*row, sizes[row[0]]) for row in rows)
 
 

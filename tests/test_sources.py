@@ -129,8 +129,8 @@ def test_a_version_is_never_overwritten(spark, tmp_path):
 
 
 @settings(max_examples=8, deadline=None, derandomize=True)
-@given(st.lists(st.none() | st.text(' ,"\\\n\r\t#aÖ﻿ ', max_size=5), min_size=30, max_size=80))
-@example([*ODD_NAMES, '""', '"', "\r", "\n", "null", "\\N", "x" * 20_000])
+@given(st.lists(st.none() | st.text(' ,"\\\n\r\t#aÖ\ufeff ', max_size=5), min_size=30, max_size=80))
+@example([*ODD_NAMES, '""', '"', "\r", "\n", "null", '"\0', "\\N", "x" * 20_000])
 def test_csv_files_give_back_every_text(spark, tmp_path_factory, texts):
     rows = [(n, text, n / 7 if n % 3 else None, text) for n, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "line long, name string, cost double, last string")

@@ -3,6 +3,8 @@
 Both jobs keep an append-only log of readings and look up only the days that a batch touches.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from wattfold.operators.joins import join_accounts, join_skewed
 from wattfold.operators.readings import reading_version
 from wattfold.operators.sizing import has_few_rows
 from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_HOUR, HOUR, METER_HOUR, UTILITY_ZONE_HOUR
+from wattfold.sources.tables import VersionedTable
 from wattfold.sources.workspace import materialize
 from wattfold.streaming.jobs import StreamJob, add_to_totals
 
@@ -20,9 +23,12 @@ from wattfold.streaming.jobs import StreamJob, add_to_totals
 EXACT_KWH = "decimal(38,12)"
 
 
-def _on_days(readings: DataFrame, days: DataFrame) -> DataFrame:
-    """The readings of some materialized account-days, with those days' other columns."""
-    return join_skewed(readings, days, ACCOUNT_DAY, small=has_few_rows(days))
+def _logged_on(log: VersionedTable, days: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The logged readings of some materialized account-days, with those days' columns, and their months."""
+    dates = [day for (day,) in days.select("reading_date").distinct().collect()]
+    months = sorted({day.replace(day=1) for day in dates})
+    readings = log.read(months).drop("bill_month").where(F.col("reading_date").isin(dates))
+    return join_skewed(readings, days, ACCOUNT_DAY, small=has_few_rows(days)), months
 
 
 class CorrectedZoneLoad(StreamJob):
@@ -33,10 +39,8 @@ class CorrectedZoneLoad(StreamJob):
         if label not in log:
             rows = batch.withColumn("logged", F.lit(False))
             if log.version:
-                days = materialize(batch.select(ACCOUNT_DAY).distinct())
-                months = log.dates_in(days.withColumn("bill_month", month_of("reading_date")))
-                logged = _on_days(log.read(months).select(batch.columns), days)
-                rows = rows.unionByName(logged.withColumn("logged", F.lit(True)))
+                logged, _ = _logged_on(log, materialize(batch.select(ACCOUNT_DAY).distinct()))
+                rows = rows.union(logged.select(*batch.columns, F.lit(True)))
             log.append(self._changes(rows), [label])
 
         steps = join_accounts(log.added_by(label), self.inputs().accounts).withColumns(
@@ -89,14 +93,14 @@ class PeakAlerts(StreamJob):
         peaks = self.inputs().peaks.where(F.col("peak_kw") > 0)
         days = materialize(
             log.added_by(label)
-            .select("bill_month", *ACCOUNT_DAY)
+            .select(ACCOUNT_DAY)
             .distinct()
             .withColumns(capability_year("reading_date"))
             .join(peaks.groupBy(ACCOUNT_YEAR).agg(F.max("peak_kw").alias("limit_kw")), ACCOUNT_YEAR)
-            .select("bill_month", *ACCOUNT_DAY, "limit_kw")
+            .select(*ACCOUNT_DAY, "limit_kw")
         )
-        months = log.dates_in(days)
-        current = self._alerts(_on_days(log.read(months).drop("bill_month"), days))
+        readings, months = _logged_on(log, days)
+        current = self._alerts(readings)
         if alerts.version:
             current = current.unionByName(alerts.read(months).join(days, ACCOUNT_DAY, "anti"))
         alerts.replace(current, months, [label])
