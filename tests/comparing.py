@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattfold.sources.schemas import SCHEMAS
 
@@ -56,3 +57,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             f"{field.name} differs in {wrong.size} rows, first {actual.take(wrong[:1]).to_pylist()} "
             f"instead of {expected.take(wrong[:1]).to_pylist()}"
         )
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The part of a result's rows that its busiest task produces."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

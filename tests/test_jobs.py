@@ -4,6 +4,7 @@ import csv
 import json
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -66,6 +67,15 @@ def test_a_close_publishes_nothing_if_the_last_reports_input_is_bad(spark, store
     assert not list(tmp_path.iterdir())
 
 
+def test_a_close_publishes_nothing_if_a_column_is_missing(spark, store, tmp_path):
+    source = store(worked_example())
+    path = f"{source}/meter_readings.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("usage_kwh"), path)
+    with pytest.raises(InputError, match="meter_readings.usage_kwh should be double but is missing"):
+        month_close(spark, source, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_stopped_backfill_neither_repeats_nor_loses_a_month(spark, awkward, tmp_path):
     output = str(tmp_path)
     with stopped_at_commit(4, after=True):
@@ -171,6 +181,15 @@ def test_a_stopped_upsert_resumes_with_the_next_delivery(spark, awkward, tmp_pat
     assert VersionedTable(spark, f"{tmp_path}/current_readings").version == 3
 
 
+@pytest.mark.parametrize(
+    ("rows_per_day", "sizes"), [([90, 2, 1, 1], [90, 2, 2]), ([1, 1, 1, 90], [2, 1, 90]), ([5, 5], [5, 5])]
+)
+def test_a_day_with_most_arrivals_does_not_swallow_a_delivery(spark, store, rows_per_day, sizes):
+    rows = [reading("x", MAY, 1, 1.0, delay=day) for day, count in enumerate(rows_per_day) for _ in range(count)]
+    readings = Inputs.from_folder(spark, store({"meter_readings": rows})).meter_readings
+    assert [delivery.count() for _, delivery in split_by_arrival(readings, 3)] == sizes
+
+
 def test_deliveries_may_be_merged_backwards_and_twice(spark, awkward, tmp_path, as_on_a_cluster):
     deliveries = list(split_by_arrival(Inputs.from_folder(spark, awkward).meter_readings, 5))
     table = VersionedTable(spark, tmp_path)

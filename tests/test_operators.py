@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, largest_partition_share
 from wattfold.operators import joins, sizing
 from wattfold.operators.apportionment import split_in_whole_units, split_under_caps
 from wattfold.operators.components import connected_components
@@ -24,11 +24,6 @@ from wattfold.sources.workspace import materialize
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
-def largest_partition_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.fixture
 def lopsided(spark):
     chance = random.Random(3)
@@ -90,7 +85,7 @@ def test_positions_without_a_group_number_all_rows(lopsided):
 
 def test_ties_share_a_rank(lopsided):
     rows, frame = lopsided
-    result = with_rank(frame.dropna(), ["key"], "value", "id", "rank").collect()
+    result = with_rank(frame.dropna(), ["key"], "value", "rank").collect()
     expected = {n: 1 + sum(k == key and v > value for k, v, _ in rows) for key, value, n in rows if key}
     assert {row.id: row["rank"] for row in result} == expected
 

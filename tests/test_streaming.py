@@ -1,5 +1,6 @@
 """Streaming jobs end where a batch computation does, however their input is cut or interrupted."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -153,6 +154,16 @@ def test_a_reading_waits_only_until_its_price_arrives(landing):
     assert stream.job.table("waiting_readings").read().isEmpty()
 
 
+def test_a_job_that_lost_its_progress_stops_instead_of_skipping_new_readings(landing):
+    stream = landing(MonthlyUsage)
+    stream.after(reading("x", MAY, 1, 1.0))
+    restored = stream.folder / "restored"
+    shutil.copytree(stream.job.folder, restored, ignore=shutil.ignore_patterns("progress"))
+    stream.job.folder = str(restored)
+    with pytest.raises(FileNotFoundError, match="no progress"):
+        stream.after(reading("x", MAY, 2, 1.0))
+
+
 def test_a_job_can_keep_running(spark, landing):
     stream = landing(MonthlyUsage)
     query = stream.job.start(read_landed(spark, stream.folder / "meter_readings", "meter_readings"), every="1 second")

@@ -55,6 +55,13 @@ def join_accounts(readings: DataFrame, accounts: DataFrame, how: str = "inner",
     return join_skewed(readings, accounts, ["account_id"], how, small=fits_broadcast(accounts), fold=fold)
 
 
+def narrow_to_accounts(readings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Drop the readings of other accounts ahead of a shuffle, unless that would take a shuffle itself."""
+    if not fits_broadcast(accounts):
+        return readings
+    return readings.join(F.broadcast(accounts.select("account_id")), "account_id", "semi")
+
+
 def mark_unknown_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``unknown_account``: whether the row's id is missing from ``accounts``.
 

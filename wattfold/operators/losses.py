@@ -58,17 +58,18 @@ def apply_standard_loss(usage: DataFrame, loss_factors: DataFrame) -> DataFrame:
     return factored.withColumn("adjusted_kwh", F.col("adjustment_factor") * F.col("special_kwh"))
 
 
-def derive_special_loss(records: DataFrame, until: date | None = None) -> DataFrame:
+def derive_special_loss(records: DataFrame, until: date | None = None, since: date | None = None) -> DataFrame:
     """Turn dated loss records into one day-weighted multiplier per account and month.
 
     A record has ``account_id``, ``valid_from``, ``valid_to`` (both days included) and
     ``loss_factor``. A day without a record has the multiplier 1. Where records overlap, the one
-    that starts last applies, then the higher factor. No record reaches beyond ``until``, which must
-    be given if any is open-ended.
+    that starts last applies, then the higher factor. Only the days from ``since`` to ``until``
+    count; the latter must be given if any record is open-ended.
     """
     end = F.coalesce(F.least("valid_to", F.lit(until)), F.raise_error("open-ended loss records need an end date"))
-    usable = records.where(F.col("loss_factor").isNotNull() & (F.col("valid_from") <= end))
-    days = usable.withColumn("day", F.explode(F.sequence("valid_from", end)))
+    start = F.greatest("valid_from", F.lit(since))
+    usable = records.dropna(subset=["valid_from", "loss_factor"]).where(start <= end)
+    days = usable.withColumn("day", F.explode(F.sequence(start, end)))
     daily = days.groupBy("account_id", "day").agg(F.max(F.struct("valid_from", "loss_factor")).alias("record"))
     return (
         daily.withColumn("bill_month", month_of("day"))

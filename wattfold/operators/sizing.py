@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # The stored size up to which a table of rates, prices or bills is sent to every executor.
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
+# A table up to this many times that size is cheap to count, in case only a few of its months are read.
+LONG_HISTORY_FACTOR = 32
 # The number of narrow rows, such as keys or totals, up to which a computed result is sent likewise.
 FEW_ROWS = 500_000
 
@@ -31,21 +33,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return stored_bytes(table) <= _broadcast_threshold(table)
 
 
+def are_few(rows: DataFrame) -> bool:
+    """Whether narrow rows that are cheap to count, such as totals per zone, may be broadcast."""
+    return rows.count() <= FEW_ROWS
+
+
 def has_few_rows(rows: DataFrame) -> bool:
     """Whether narrow, materialized rows that grow with the portfolio may be broadcast."""
-    return _broadcast_threshold(rows) > 0 and rows.count() <= FEW_ROWS
+    return _broadcast_threshold(rows) > 0 and are_few(rows)
 
 
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Ask for a broadcast of rates, prices or bills if their table is small.
+    """Ask for a broadcast of rates, prices or bills if their table, or the part in use, is small.
 
     ``bounded_by`` names a table known to have at least as many rows, which lets totals of a large
-    input be broadcast. Beyond the limit the join is left to Spark's adaptive execution.
+    input be broadcast. Beyond the limits the join is left to Spark's adaptive execution.
     """
-    size = stored_bytes(rows if bounded_by is None else bounded_by)
-    return F.broadcast(rows) if size <= SMALL_TABLE_BYTES else rows
-
-
-def broadcast_if_few(totals: DataFrame) -> DataFrame:
-    """Ask for a broadcast of materialized totals if they are few, as those per zone or class are."""
-    return F.broadcast(totals) if totals.count() <= FEW_ROWS else totals
+    bound = rows if bounded_by is None else bounded_by
+    size = stored_bytes(bound)
+    small = size <= SMALL_TABLE_BYTES or (size <= LONG_HISTORY_FACTOR * SMALL_TABLE_BYTES and are_few(bound))
+    return F.broadcast(rows) if small else rows

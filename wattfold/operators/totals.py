@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattfold.operators.joins import join_with_null_keys
-from wattfold.operators.sizing import broadcast_if_few
+from wattfold.operators.joins import join_skewed, join_with_null_keys
+from wattfold.operators.sizing import are_few
 from wattfold.sources.workspace import materialize
 
 
@@ -18,6 +18,13 @@ def group_totals(rows: DataFrame, keys: Sequence[str], **sums: Column | str) ->
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **sums: Column | str) -> DataFrame:
     """Give each row the named sums over its group, where a window would put a group into one task.
 
-    The totals are computed now, so ``rows`` is read twice.
+    The totals are computed now, so ``rows`` is read more than once. If the groups are too many to
+    broadcast, only the totals of the heavy ones are.
     """
-    return join_with_null_keys(rows, broadcast_if_few(materialize(group_totals(rows, keys, **sums))), keys)
+    totals = materialize(group_totals(rows, keys, **sums))
+    if are_few(totals):
+        return join_with_null_keys(rows, F.broadcast(totals), keys)
+    # Null fields of a struct are equal, so rows with null keys still find their group.
+    group = F.struct(*keys).alias("group_key")
+    joined = join_skewed(rows.select("*", group), totals.select(group, *sums), ["group_key"], small=False)
+    return joined.drop("group_key")

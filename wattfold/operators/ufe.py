@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattfold.functions.dates import month_of
 from wattfold.functions.numbers import ratio
 from wattfold.operators.sizing import broadcast_if_small
 from wattfold.operators.totals import group_totals
 from wattfold.rules import FLAT_UFE_UTILITIES, HOURLY_UFE_UTILITIES, KWH_PER_MWH
-from wattfold.sources.schemas import UTILITY_MONTH, UTILITY_ZONE_HOUR
+from wattfold.sources.schemas import ACCOUNT_MONTH, UTILITY_MONTH, UTILITY_ZONE_HOUR
 
 
 def zone_ufe(subzone_prices: DataFrame) -> DataFrame:
@@ -43,6 +44,19 @@ def allocate_hourly_ufe(adjusted: DataFrame, zone_totals: DataFrame) -> DataFram
     return hourly.join(zone_totals, _total_keys(zone_totals)).withColumn("settled_kwh", _with_hourly_share())
 
 
+def settled_months(adjusted: DataFrame, zone_totals: DataFrame) -> DataFrame:
+    """Per account and month, the ``pair_count`` and the sums of the rows of :func:`allocate_hourly_ufe`.
+
+    A share is linear in the usage, so an account's hour is summed before it meets its totals. An
+    account with very many meters then brings one row per hour to the join, like any other.
+    """
+    keys = [*UTILITY_ZONE_HOUR, "account_id"]
+    hours = group_totals(adjusted, keys, pair_count=F.lit(1), adjusted_kwh="adjusted_kwh")
+    settled = allocate_hourly_ufe(hours, zone_totals).withColumn("bill_month", month_of("reading_date"))
+    sums = {name: name for name in ("pair_count", "adjusted_kwh", "settled_kwh")}
+    return group_totals(settled, ACCOUNT_MONTH, **sums)
+
+
 def with_settled_kwh(adjusted: DataFrame, monthly_rates: DataFrame, zone_totals: DataFrame) -> DataFrame:
     """Add ``settled_kwh`` by each utility's own method, and ``settles``: whether one applies.
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import round_to
-from wattfold.operators.sizing import FEW_ROWS
+from wattfold.operators.joins import join_skewed
+from wattfold.operators.sizing import are_few
 from wattfold.operators.usage import daily_usage
 from wattfold.sources.inputs import Inputs, Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH, ZONE_MONTH
@@ -22,14 +23,14 @@ def balanced_daily_usage(spark: SparkSession, source: Source, *, sweeps: int = 1
     so these few factors are the only state, and no sweep shuffles or rewrites the accounts' days.
     """
     months = materialize(_account_months(open_inputs(spark, source)))
-    few_zones = months.select(ZONE_MONTH).distinct().count() <= FEW_ROWS
+    few_zones = are_few(months.select(ZONE_MONTH).distinct())
 
     scaled = months.withColumn("account_factor", F.lit(1.0))
     for sweep in range(1, sweeps + 1):
         factors = _day_factors(scaled)
-        if sweep % SWEEPS_PER_PLAN == 0:
+        if sweep % SWEEPS_PER_PLAN == 0 or not few_zones:
             factors = materialize(factors)
-        scaled = months.join(F.broadcast(factors) if few_zones else factors, ZONE_MONTH)
+        scaled = join_skewed(months, factors, ZONE_MONTH, small=few_zones)
         month_kwh = F.aggregate("days", F.lit(0.0), lambda total, day: total + _scaled_by_day(day))
         scaled = scaled.withColumn("account_factor", F.col("target_kwh") / month_kwh)
 

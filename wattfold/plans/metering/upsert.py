@@ -1,8 +1,9 @@
 """A stored table of current readings, kept up by merging one delivery after another."""
 
-from collections import defaultdict
+from bisect import bisect_left
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,16 +43,24 @@ def merge_delivery(table: VersionedTable, delivery: DataFrame, name: str) -> Non
         table.merge(_with_month(delivery), _upsert, [name])
 
 
+def _even_stretches(rows_per_day: dict[date, int], parts: int) -> Iterator[list[date]]:
+    """Exactly ``parts`` runs of days, however much one day holds, unless there are fewer days."""
+    days = sorted(rows_per_day)
+    for parts_left in range(min(parts, len(days)), 0, -1):
+        running = list(accumulate(rows_per_day[day] for day in days))
+        length = min(bisect_left(running, running[-1] / parts_left) + 1, len(days) - parts_left + 1)
+        yield days[:length]
+        days = days[length:]
+
+
 def split_by_arrival(readings: DataFrame, parts: int) -> Iterator[tuple[str, DataFrame]]:
     """Cut readings into named deliveries of whole arrival days and about equal size."""
+    if parts < 1:
+        raise ValueError("readings need at least one delivery")
     rows_per_day = dict(readings.groupBy(F.col("received_at").cast("date")).count().collect())
     if not rows_per_day:
         yield "no rows received", readings
-    days_per_part, total, earlier = defaultdict(list), sum(rows_per_day.values()), 0
-    for day in sorted(rows_per_day):
-        days_per_part[earlier * parts // total].append(day)
-        earlier += rows_per_day[day]
-    for days in days_per_part.values():
+    for days in _even_stretches(rows_per_day, parts):
         since, until = (F.lit(day).cast("timestamp_ntz") for day in (days[0], days[-1] + timedelta(1)))
         # With the count in its name, a delivery that has grown since the last run is merged again.
         name = f"{sum(rows_per_day[day] for day in days)} rows received {days[0]} to {days[-1]}"

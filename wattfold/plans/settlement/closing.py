@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_zero
 from wattfold.operators.totals import group_totals
+from wattfold.plans.settlement.own_records import open_settlement
 from wattfold.plans.settlement.reports import INITIAL, REPORTS, TRUE_UP, UTILITY, check_keys
-from wattfold.plans.settlement.run import Settlement, months_in
+from wattfold.plans.settlement.run import months_in
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
 from wattfold.sources.inputs import InputError, Inputs, Source, open_inputs
-from wattfold.sources.schemas import ACCOUNT_MONTH
+from wattfold.sources.schemas import ACCOUNT_MONTH, SCHEMAS
 from wattfold.sources.workspace import new_folder
 
 
@@ -31,18 +32,22 @@ def completed_reports(spark: SparkSession, output_dir: str, *, year: int, month:
     return [report.name for report in REPORTS if label in report.table(spark, output_dir)]
 
 
-def _close(spark: SparkSession, inputs: Inputs, months: Sequence[date], output_dir: str, revision: int) -> None:
+def _close(
+    spark: SparkSession, inputs: Inputs, months: Sequence[date], output_dir: str, revision: int, own_records: str | None
+) -> None:
     """Publish whichever of the months each report still lacks."""
     pending = {}
     for report in REPORTS:
         done = report.table(spark, output_dir).labels()
         if missing := [month for month in months if _label(month, revision) not in done]:
             pending[report] = missing
-    all_months = Settlement(inputs, months)
-    if pending:
-        check_keys(all_months, *REPORTS)
+    if not pending:
+        return
+    inputs.require_schemas(SCHEMAS)
+    all_months = open_settlement(spark, inputs, months, own_records)
+    check_keys(all_months, *REPORTS)
     for report, missing in pending.items():
-        run = all_months if missing == all_months.months else Settlement(inputs, missing)
+        run = all_months if missing == all_months.months else open_settlement(spark, inputs, missing, own_records)
         report.publish(run, report.table(spark, output_dir), [_label(month, revision) for month in missing])
 
 
@@ -54,15 +59,17 @@ def month_close(
     year: int = DEFAULT_YEAR,
     month: int = DEFAULT_MONTH,
     revision: int = 1,
+    own_records: str | None = None,
 ) -> DataFrame:
     """Validate and publish a month's three reports, and return their control totals per zone.
 
-    Running it again only finishes what is missing. To settle a closed month anew, raise
-    ``revision``.
+    A missing or mistyped column, or a repeated key, stops it before anything is published. Running
+    it again only finishes what is missing. To settle a closed month anew, raise ``revision``.
+    ``own_records`` names a folder of records that replace the defaults, as for a single report.
     """
     output_dir = output_dir or new_folder(spark, "reports")
     months = [date(year, month, 1)]
-    _close(spark, open_inputs(spark, source), months, output_dir, revision)
+    _close(spark, open_inputs(spark, source), months, output_dir, revision, own_records)
     published = (
         report.table(spark, output_dir)
         .read(months)
@@ -81,7 +88,13 @@ def month_close(
 
 
 def settlement_backfill(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, revision: int = 1, months_per_pass: int = 6
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    revision: int = 1,
+    months_per_pass: int = 6,
+    own_records: str | None = None,
 ) -> DataFrame:
     """Close every billed month, and return each account's three amounts per month.
 
@@ -94,7 +107,7 @@ def settlement_backfill(
     if not months:
         raise InputError("market_bills holds no month to settle")
     for start in range(0, len(months), months_per_pass):
-        _close(spark, inputs, months[start : start + months_per_pass], output_dir, revision)
+        _close(spark, inputs, months[start : start + months_per_pass], output_dir, revision, own_records)
 
     amounts = {"initial_amount": INITIAL, "true_up_amount": TRUE_UP, "utility_amount": UTILITY}
     published = (

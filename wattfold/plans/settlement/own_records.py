@@ -1,0 +1,44 @@
+"""Settling with an organisation's own records in place of the library's defaults.
+
+They lie in one folder as ``<name>.parquet``, and any of them may be absent:
+
+* ``active``, ``capacity_fractions`` and ``zone_totals``, as :class:`Settlement` describes them;
+* ``special_losses``, the dated records of ``derive_special_loss``. The factors derived from them
+  replace those of ``account_factors``, whose surcharges stay.
+"""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wattfold.functions.dates import shift_month
+from wattfold.operators.losses import derive_special_loss
+from wattfold.plans.settlement.run import Settlement
+from wattfold.sources import assembly
+from wattfold.sources.files import Folder
+from wattfold.sources.inputs import InputError, Source, open_inputs
+from wattfold.sources.workspace import materialize_as_table
+
+RECORD_NAMES = ("active", "capacity_fractions", "special_losses", "zone_totals")
+
+
+def read_own_records(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The records in a folder by name. Any other entry is refused, lest a typo bring back a default."""
+    known = {f"{name}.parquet": name for name in RECORD_NAMES}
+    files = Folder(spark, str(folder)).names()
+    if not files or not set(files) <= known.keys():
+        raise InputError(f"{folder} should hold one or more of {list(known)} and nothing else, but holds {files}")
+    return {known[file]: spark.read.parquet(f"{folder}/{file}") for file in files}
+
+
+def open_settlement(spark: SparkSession, source: Source, months: Sequence[date], own_records: str | None) -> Settlement:
+    """The settlement of some bill months, with the records of the folder ``own_records`` if one is named."""
+    inputs = open_inputs(spark, source)
+    records = read_own_records(spark, own_records) if own_records else {}
+    if "special_losses" in records:
+        last_day = shift_month(max(months), 1) - timedelta(1)
+        derived = derive_special_loss(records.pop("special_losses"), until=last_day, since=min(months))
+        surcharges = inputs.for_months(months).account_factors.drop("special_loss_factor")
+        inputs = inputs.replace(account_factors=materialize_as_table(assembly.account_factors(derived, surcharges)))
+    return Settlement(inputs, months, **records)

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.operators.capacity import capacity_group_sql, with_capacity_rate
+from wattfold.operators.joins import heavy_keys, join_accounts
+from wattfold.operators.sizing import fits_broadcast
 from wattfold.plans.settlement.run import Settlement
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR, SETTLED_UTILITIES
 from wattfold.sources.inputs import Source, open_inputs
+from wattfold.sources.workspace import materialize
 
 PEAK_COLUMNS = ["account_id", "peak_date", "peak_hour", "peak_kw", "date_start", "date_end", "import_id"]
 
@@ -49,12 +52,12 @@ def peak_capacity(
 def register_peak_capacity(spark: SparkSession, source: Source) -> None:
     """Make ``peak_capacity(year, month, utility, start, end, rate)`` a table in this session's SQL.
 
-    It reads the views ``peak_capacity_accounts`` and ``peak_capacity_peaks``. Spark inlines the
-    function, so its arguments reach the scans as filters.
+    It reads the view ``peak_capacity_peaks``, in which peaks meet their accounts by a join that one
+    account's many peaks cannot unbalance. Spark inlines the function, so its arguments reach the
+    scans as filters.
     """
     inputs = open_inputs(spark, source)
-    inputs.accounts.createOrReplaceTempView("peak_capacity_accounts")
-    inputs.peaks.createOrReplaceTempView("peak_capacity_peaks")
+    join_accounts(inputs.peaks, inputs.accounts).createOrReplaceTempView("peak_capacity_peaks")
     first_day = "make_date(`year`, `month`, 1)"
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION peak_capacity(
@@ -63,7 +66,7 @@ def register_peak_capacity(spark: SparkSession, source: Source) -> None:
         RETURN
             SELECT {", ".join(PEAK_COLUMNS)}, {capacity_group_sql(first_day)} AS capacity_group,
                 rate * peak_kw AS cost, zone_id
-            FROM peak_capacity_accounts JOIN peak_capacity_peaks USING (account_id)
+            FROM peak_capacity_peaks
             WHERE utility_id = utility
                 AND go_live_date <= last_day({first_day}) AND (cancel_date IS NULL OR cancel_date >= {first_day})
                 AND date_start = `start` AND date_end = `end`
@@ -77,15 +80,23 @@ def peak_capacity_sql_function(
     months: tuple[tuple[date, date, date, float], ...] = MONTHS_AROUND_REGROUPING,
 ) -> DataFrame:
     """Named accounts' peak capacity in several months, produced by SQL that calls the function."""
-    register_peak_capacity(spark, source)
+    inputs = open_inputs(spark, source)
+    register_peak_capacity(spark, inputs)
     calls = " UNION ALL ".join(
         f"SELECT DATE '{month}' AS bill_month, * "
         f"FROM peak_capacity({month.year}, {month.month}, {utility}, DATE '{start}', DATE '{end}', {float(rate)}D)"
         for month, start, end, rate in months
         for utility in SETTLED_UTILITIES
     )
-    return spark.sql(f"""
-        SELECT capacity.*, accounts.account_name
-        FROM ({calls}) AS capacity
-        JOIN peak_capacity_accounts AS accounts ON accounts.account_id = capacity.account_id
-    """)
+    capacity, accounts = spark.sql(calls), inputs.accounts.select("account_id", "account_name")
+
+    def named(rows: DataFrame, names: DataFrame) -> DataFrame:
+        statement = "SELECT c.*, a.account_name FROM {rows} AS c JOIN {names} AS a ON a.account_id = c.account_id"
+        return spark.sql(statement, rows=rows, names=names)
+
+    if fits_broadcast(accounts):
+        return named(capacity, F.broadcast(accounts))
+    capacity = materialize(capacity)
+    crowded = heavy_keys(capacity, ["account_id"])
+    heavy = named(capacity, F.broadcast(accounts.join(crowded, "account_id", "semi")))
+    return heavy.unionByName(named(capacity.join(crowded, "account_id", "anti"), accounts))

@@ -13,12 +13,12 @@ from wattfold.functions.dates import shift_month
 from wattfold.functions.numbers import add_present, or_one, or_zero, ratio
 from wattfold.operators import accounts, allocation, capacity, losses, market_cost, supply_cost, ufe, usage
 from wattfold.operators.bills import energy_lines
-from wattfold.operators.joins import join_accounts
+from wattfold.operators.joins import join_accounts, narrow_to_accounts
 from wattfold.operators.sizing import broadcast_if_small
 from wattfold.operators.totals import group_totals
 from wattfold.rules import INITIAL_BILL, TRUE_UP_BILL
 from wattfold.session import HOURLY_JOIN_SETTINGS, lend_settings
-from wattfold.sources.inputs import Inputs, Source, open_inputs
+from wattfold.sources.inputs import Inputs, Source, cut_to_months, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH, ZONE_MONTH
 from wattfold.sources.workspace import materialize_as_table
 
@@ -76,10 +76,16 @@ class Settlement:
     ):
         self.history = inputs
         self._months = None if months is None else sorted({month.replace(day=1) for month in months})
-        self.inputs = inputs if self._months is None else inputs.for_months(self._months)
+        if self._months is not None:
+            inputs = inputs.for_months(self._months)
+            active, capacity_fractions, zone_totals = (
+                None if rows is None else cut_to_months(rows, self._months)
+                for rows in (active, capacity_fractions, zone_totals)
+            )
+        self.inputs = inputs
         self._active = active
         self._active_rule = None if active is None else F.array_contains("active_months", F.col("bill_month"))
-        self._capacity_fractions = capacity_fractions
+        self.capacity_fractions = capacity_fractions
         self._zone_totals = zone_totals
 
     @classmethod
@@ -92,6 +98,13 @@ class Settlement:
         """Settle one month of a folder or :class:`Inputs`."""
         return cls(open_inputs(spark, source), [date(year, month, 1)])
 
+    @classmethod
+    def of_utilities(cls, spark: SparkSession, source: Source, utilities: list[int]) -> Settlement:
+        """Settle all months for some utilities' accounts, which suits steps that never mix utilities."""
+        inputs = open_inputs(spark, source)
+        chosen = inputs.accounts.where(F.col("utility_id").isin(utilities))
+        return cls(inputs.replace(accounts=chosen, meter_readings=narrow_to_accounts(inputs.meter_readings, chosen)))
+
     @cached_property
     def months(self) -> list[date]:
         """The bill months being settled."""
@@ -109,11 +122,11 @@ class Settlement:
 
     def _keep_active(self, account_months: DataFrame) -> DataFrame:
         active = accounts.keep_active(account_months, self._active_rule)
-        if self._capacity_fractions is None:
+        if self.capacity_fractions is None:
             return active
         return (
             active.drop("capacity_fraction")
-            .join(self._capacity_fractions.select(*ACCOUNT_MONTH, "capacity_fraction"), ACCOUNT_MONTH, "left")
+            .join(self.capacity_fractions.select(*ACCOUNT_MONTH, "capacity_fraction"), ACCOUNT_MONTH, "left")
             .withColumn("capacity_fraction", or_one("capacity_fraction"))
         )
 

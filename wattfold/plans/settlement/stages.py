@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattfold.operators import accounts, losses, supply_cost, ufe, usage
 from wattfold.plans.settlement.run import Settlement
-from wattfold.rules import DAY_AHEAD_UTILITIES
+from wattfold.rules import DAY_AHEAD_UTILITIES, HOURLY_UFE_UTILITIES
 from wattfold.sources.inputs import Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH, HOUR
 
@@ -75,7 +75,7 @@ def special_loss_derivation(spark: SparkSession, source: Source) -> DataFrame:
 
 def zone_hourly_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Loss-adjusted usage per utility, zone and hour, beside that hour's unaccounted-for energy."""
-    run = Settlement.of_all_months(spark, source)
+    run = Settlement.of_utilities(spark, source, HOURLY_UFE_UTILITIES)
     account_count = F.count_distinct("account_id").alias("account_count")
     return ufe.zone_hourly_totals(run.adjusted, run.inputs.subzone_prices, account_count)
 
@@ -92,16 +92,8 @@ def settle_with_zone_totals(spark: SparkSession, source: Source, zone_totals: Da
     ``zone_totals`` has a row per utility, zone and hour, or one per account and hour; repeats
     count once. ``pair_count`` is the number of hourly rows that found a total.
     """
-    adjusted = Settlement.of_all_months(spark, source).adjusted
-    return (
-        ufe.allocate_hourly_ufe(adjusted, ufe.distinct_zone_totals(zone_totals))
-        .groupBy(ACCOUNT_MONTH)
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.sum("adjusted_kwh").alias("adjusted_kwh"),
-            F.sum("settled_kwh").alias("settled_kwh"),
-        )
-    )
+    adjusted = Settlement.of_utilities(spark, source, HOURLY_UFE_UTILITIES).adjusted
+    return ufe.settled_months(adjusted, ufe.distinct_zone_totals(zone_totals))
 
 
 def subzone_energy_cost(spark: SparkSession, source: Source) -> DataFrame:
@@ -138,7 +130,7 @@ def tariff_energy_cost(spark: SparkSession, source: Source) -> DataFrame:
 
 def day_ahead_energy_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Each day-ahead account's loss-adjusted month at its zone's hourly day-ahead prices."""
-    run = Settlement.of_all_months(spark, source)
+    run = Settlement.of_utilities(spark, source, DAY_AHEAD_UTILITIES)
     tables = run.inputs
     return supply_cost.day_ahead_energy_cost(run.distinct_billable, tables.day_ahead_prices, tables.loss_factors)
 

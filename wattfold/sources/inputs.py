@@ -20,6 +20,19 @@ class InputError(ValueError):
     """The input tables cannot be settled as they are."""
 
 
+def cut_to_months(rows: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The rows of an hourly or monthly table that lie in the given bill months; all rows of any other.
+
+    The filters reach the scans, and skip whole folders of tables divided by ``bill_month`` or
+    ``reading_date``.
+    """
+    if "bill_month" in rows.columns:
+        rows = rows.where(F.col("bill_month").isin(list(months)))
+    if "reading_date" in rows.columns:
+        rows = rows.where(in_months("reading_date", months))
+    return rows
+
+
 class Inputs:
     """The input tables as attributes, such as ``inputs.accounts``. Each is opened on first use.
 
@@ -65,21 +78,8 @@ class Inputs:
         return Inputs(swapped(self._load), swapped(self._inspect))
 
     def for_months(self, months: Sequence[date]) -> Inputs:
-        """The same inputs with every hourly and monthly table cut to the given bill months.
-
-        The filters reach the scans, and skip whole folders of tables divided by ``bill_month`` or
-        ``reading_date``.
-        """
-
-        def load(name: str) -> DataFrame:
-            rows = self._load(name)
-            if "bill_month" in rows.columns:
-                rows = rows.where(F.col("bill_month").isin(list(months)))
-            if "reading_date" in rows.columns:
-                rows = rows.where(in_months("reading_date", months))
-            return rows
-
-        return Inputs(load, self._inspect)
+        """The same inputs with every hourly and monthly table cut to the given bill months."""
+        return Inputs(lambda name: cut_to_months(self._load(name), months), self._inspect)
 
     def require_schemas(self, tables: Iterable[str]) -> None:
         """Fail if a table lacks a declared column or stores it with another type.

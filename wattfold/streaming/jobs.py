@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattfold.session import lend_settings
+from wattfold.sources.files import Folder
 from wattfold.sources.inputs import Inputs, Source, open_inputs
 from wattfold.sources.schemas import SCHEMAS, ddl
 from wattfold.sources.tables import VersionedTable
@@ -64,6 +65,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 hour"``, or else until all that has arrived is processed."""
+        self._require_progress()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(*streams)
@@ -103,6 +105,12 @@ class StreamJob(ABC):
             raise ValueError(f"{type(self).__name__} needs the input tables as its source")
         return open_inputs(self.spark, self.source)
 
+    def _require_progress(self) -> None:
+        """Without its progress a stream numbers batches from 0 again, which the tables would skip as done."""
+        folder = Folder(self.spark, self.folder)
+        if not folder.has("progress") and any(self.table(name).version for name in folder.names()):
+            raise FileNotFoundError(f"{self.folder} holds tables but no progress; restore it or use a new folder")
+
 
 def add_to_totals(
     table: VersionedTable, rows: DataFrame, label: str, keys: Sequence[str], **aggregates: Callable[[str], Column]
