@@ -15,9 +15,9 @@ CLUSTER_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A plain session. Its time zone has daylight saving, which no result may notice."""
+    """A session that retries a failed task. Its time zone has daylight saving, which no result may notice."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")

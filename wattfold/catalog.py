@@ -3,6 +3,7 @@
 from wattfold.models import load_shapes, meter_faults, missing_readings, usage_estimate, zone_forecast
 from wattfold.plans.analytics import loads, portfolio, prices
 from wattfold.plans.audits import inputs as input_audits
+from wattfold.plans.audits import market_data
 from wattfold.plans.audits import reports as report_audits
 from wattfold.plans.audits import usage as usage_audits
 from wattfold.plans.metering import balancing, lineage, quality, upsert
@@ -33,7 +34,6 @@ QUERIES = {
         stages.capacity_charge,
         stages.billable_usage,
         stages.loss_adjusted_usage,
-        stages.special_loss_derivation,
         stages.zone_hourly_usage,
         stages.settled_usage,
         stages.subzone_energy_cost,
@@ -57,6 +57,9 @@ QUERIES = {
         balances.price_volume_bridge,
         export.ordered_report_export,
         input_audits.input_validation,
+        market_data.peak_exceptions,
+        market_data.missing_rate_hours,
+        market_data.ufe_exceptions,
         report_audits.bill_reconciliation,
         report_audits.dropped_account_audit,
         usage_audits.unpriced_usage_audit,

@@ -56,23 +56,6 @@ def loss_adjusted_usage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def special_loss_derivation(spark: SparkSession, source: Source) -> DataFrame:
-    """Each account's monthly special loss factor, weighted by the days on which it applied.
-
-    A factor in ``account_factors`` is read as a record for the days of its month on which the
-    account was in service. Records with dates of their own go straight to ``derive_special_loss``.
-    Either result can settle a month by way of ``assembly.account_factors``.
-    """
-    inputs = open_inputs(spark, source)
-    records = inputs.account_factors.join(inputs.accounts.dropna(subset="go_live_date"), "account_id").select(
-        "account_id",
-        F.greatest("bill_month", "go_live_date").alias("valid_from"),
-        F.least(F.last_day("bill_month"), "cancel_date").alias("valid_to"),
-        F.col("special_loss_factor").alias("loss_factor"),
-    )
-    return losses.derive_special_loss(records)
-
-
 def zone_hourly_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Loss-adjusted usage per utility, zone and hour, beside that hour's unaccounted-for energy."""
     run = Settlement.of_utilities(spark, source, HOURLY_UFE_UTILITIES)
