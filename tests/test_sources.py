@@ -120,6 +120,17 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path, values):
     assert table.read([APRIL]).inputFiles() == april
 
 
+@pytest.mark.parametrize("divided_by", ["bill_month", None])
+def test_compacting_keeps_rows_and_labels_in_fewer_files(spark, tmp_path, values, divided_by):
+    table, dates = VersionedTable(spark, tmp_path, divided_by), [MAY] if divided_by else None
+    for batch in range(3):
+        table.append(values((APRIL, batch), (MAY, batch), (MAY, None)), [f"batch {batch}"])
+    table.compact(dates, cluster_by=["value"] if divided_by else [])
+    assert_same_rows(table.read(), table.read(version=3))
+    assert len(table.read(dates).inputFiles()) == 1
+    assert table.added_by("batch 2").count() == 3
+
+
 def test_a_version_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "ä")

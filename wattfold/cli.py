@@ -9,7 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfold.catalog import QUERIES, STREAMS
-from wattfold.session import build_session
+from wattfold.operators.sizing import stored_bytes
+from wattfold.session import build_session, lend_settings, shuffle_settings
+from wattfold.sources.files import Folder
 from wattfold.sources.inputs import InputError, Inputs
 from wattfold.sources.meter_files import read_meter_lines
 from wattfold.sources.tables import VersionedTable
@@ -66,9 +68,24 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def _run_query(spark: SparkSession, query: Callable, source: str, table: list | None, **options) -> DataFrame:
+def _show(result: DataFrame) -> None:
+    result.show(50, truncate=40)
+
+
+def _run_query(
+    spark: SparkSession, query: Callable, source: str, table: list | None, save: str | None, **options
+) -> None:
     stored = {name: VersionedTable(spark, path).read() for name, path in table or ()}
-    return query(spark, Inputs.from_folder(spark, source).replace(**stored), **options)
+    inputs = Inputs.from_folder(spark, source).replace(**stored)
+    settings = {}
+    if "meter_readings" in stored or Folder(spark, source).has("meter_readings.parquet"):
+        settings = shuffle_settings(stored_bytes(inputs.meter_readings), spark.sparkContext.defaultParallelism)
+    with lend_settings(spark, settings):
+        result = query(spark, inputs, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            _show(result)
 
 
 def _run_stream(
@@ -80,7 +97,7 @@ def _run_stream(
     files_per_batch: int | None,
     every: str | None,
     prices: str | None = None,
-) -> DataFrame:
+) -> None:
     if job is MeterFileIngest:
         streams = [read_meter_lines(spark, landing, files_per_batch)]
     else:
@@ -89,22 +106,18 @@ def _run_stream(
         streams.append(read_landed(spark, prices, "day_ahead_prices", files_per_batch))
     running = job(spark, folder, source)
     running.start(*streams, every=every).awaitTermination()
-    return running.result()
+    _show(running.result())
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Inputs that cannot be settled end it with their description."""
     options = vars(build_parser().parse_args(arguments))
-    command, save = options.pop("command"), options.pop("save", None)
+    command = options.pop("command")
     spark = SparkSession.getActiveSession() or build_session()
     try:
         if command in QUERIES:
-            result = _run_query(spark, QUERIES[command], **options)
+            _run_query(spark, QUERIES[command], **options)
         else:
-            result = _run_stream(spark, STREAMS[command], **options)
+            _run_stream(spark, STREAMS[command], **options)
     except (InputError, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(f"wattfold: {error}") from error
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(50, truncate=40)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,17 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Readings compress so well that this much Parquet is a few million rows, which a task holds in memory.
+STORED_BYTES_PER_PARTITION = 16 * 1024 * 1024
+# Beyond this many partitions, tracking the shuffle's blocks costs more than letting tasks spill.
+MOST_PARTITIONS = 100_000
+
+
+def shuffle_settings(stored_bytes: int, cores: int) -> dict[str, str]:
+    """Enough shuffle partitions for readings of this stored size. Spark merges those that turn out small."""
+    partitions = max(cores, min(ceil(stored_bytes / STORED_BYTES_PER_PARTITION), MOST_PARTITIONS))
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the settings above and any further ones."""

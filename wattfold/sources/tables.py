@@ -83,6 +83,16 @@ class VersionedTable:
             dates = self.dates_in(changes)
             self.replace(combine(self.read(dates), changes), dates, labels)
 
+    def compact(self, dates: Sequence[date] | None = None, cluster_by: Sequence[str] = ()) -> None:
+        """Rewrite divisions (default: all) that many appends have left in small files. No row changes.
+
+        Rows that agree in ``cluster_by`` end up together, so that filters on it skip most files.
+        """
+        keys = [name for name in (self.divided_by, *cluster_by) if name]
+        # Unlike ``repartition``, this hint splits a key that is too large for one task.
+        rows = self.read(dates).hint("rebalance", *keys)
+        self.replace(rows.sortWithinPartitions(keys) if keys else rows, dates)
+
     def dates_in(self, rows: DataFrame) -> list[date] | None:
         """The divisions into which rows fall. The calendar bounds their number."""
         if self.divided_by is None:
