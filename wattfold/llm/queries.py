@@ -11,9 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattfold.llm.embedding_dedup import embedding_near_duplicates
+from wattfold.llm.jaccard_join import jaccard_join
 from wattfold.llm.language_id import identify_language, learn_dictionaries
+from wattfold.llm.licenses import find_licenses
 from wattfold.llm.packing import ID_TYPE, pack_documents
 from wattfold.llm.piece_codec import PieceCodec
+from wattfold.llm.pitman_yor import score_documents
+from wattfold.llm.quality import assess_quality
 from wattfold.llm.sharding import assign_shards
 from wattfold.llm.text import digest_of
 
@@ -58,6 +63,27 @@ def sentencepiece_round_trip(spark: SparkSession, sf_dir: str, *, tokenizer_dir:
     )
 
 
+def pitman_yor_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a language model learned from six sevenths of them."""
+    return score_documents(read_documents(spark, sf_dir), is_held_out(7))
+
+
+def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles overlap by 80% or more, directly or through others."""
+    return jaccard_join(read_documents(spark, sf_dir), count_links=False)
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the license notices in every document."""
+    return find_licenses(read_documents(spark, sf_dir))
+
+
+def embedding_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the embeddings with a cosine of 0.95 or more, keeping the least id of each group."""
+    groups = embedding_near_duplicates(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Put every document into one of 24 shards of nearly equal bytes, keeping equal texts together."""
     text = F.coalesce("text", F.lit(""))
@@ -72,6 +98,11 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sharded.drop("digest").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def divergence_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure every document, and say whether it reads like prose of its language."""
+    return assess_quality(read_documents(spark, sf_dir), carry=["doc_id"])
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack every document into sequences of 4096 tokens: where each piece lies, and the CRC-32 of its ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
