@@ -6,19 +6,22 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Reading a decimal as a double, and scaling that, change it by less than this part.
+SCALING_ERROR = 1e-15
+
 
 def round_to(value: Column, places: int) -> Column:
-    """Round a double, ties away from zero.
+    """Round a double as its decimal text would be, ties away from zero: 1.005 becomes 1.01.
 
-    ``F.round`` takes every double through its decimal text, which is several times slower than
-    this on hourly rows.
+    ``F.round`` does that by way of the text, which is slow on hourly rows. So it gets only the values
+    that lie too near a tie for binary arithmetic to decide.
     """
     scale = 10.0**places
     scaled = value * scale
     nearest = F.rint(scaled)
-    away = F.when(F.abs(scaled - nearest) == 0.5, scaled + F.signum(scaled) * 0.5).otherwise(nearest)
+    clear = F.abs(scaled - nearest) + SCALING_ERROR * F.abs(scaled) < 0.5
     # Adding zero turns a negative zero into a plain one.
-    return away / scale + 0.0
+    return F.when(clear, nearest / scale).otherwise(F.round(value, places)) + 0.0
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

@@ -25,6 +25,6 @@ WITH charged AS (
     ) USING (bill_type)
 )
 SELECT bill_type, charge, zone_id, coalesce(amount, 0) AS billed, coalesce(passed_on, 0) AS allocated,
-    round(billed - allocated, 2) AS unallocated
+    round((billed - allocated)::TEXT::DECIMAL(38, 22), 2)::DOUBLE AS unallocated
 FROM compared
 WHERE bill_month = DATE '2014-05-01'

@@ -1,7 +1,7 @@
 -- uses: estimated_usage, prorated_capacity, energy_lines, pool_lines
 WITH shares AS (
     SELECT *, sum(usage_kwh) OVER (PARTITION BY bill_month, zone_id) AS zone_usage_kwh,
-        round(usage_kwh / nullif(zone_usage_kwh, 0), 8) AS zone_share,
+        round((usage_kwh / nullif(zone_usage_kwh, 0))::TEXT::DECIMAL(38, 22), 8)::DOUBLE AS zone_share,
         sum(usage_kwh) OVER (PARTITION BY bill_month) AS total_usage_kwh,
         usage_kwh / nullif(total_usage_kwh, 0) AS usage_share
     FROM estimated_usage

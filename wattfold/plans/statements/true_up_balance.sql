@@ -7,7 +7,7 @@ SELECT account_id,
     END AS presence,
     coalesce(sum(amount) FILTER (report = 'initial_settlement'), 0) AS initial_amount,
     coalesce(sum(amount) FILTER (report = 'true_up_settlement'), 0) AS true_up_amount,
-    round(true_up_amount - initial_amount, 2) AS balance_due
+    round((true_up_amount - initial_amount)::TEXT::DECIMAL(38, 22), 2)::DOUBLE AS balance_due
 FROM report_amounts
 WHERE bill_month = DATE '2014-05-01' AND report <> 'utility_cost'
 GROUP BY account_id
