@@ -19,7 +19,8 @@ def missing_reading_model(spark: SparkSession, source: Source, *, held_back_day:
 
     The model is a meter's trimmed mean for that hour on weekdays or weekends of that month, shrunk
     towards its profile over all months. Lacking both, it falls back to the meter's hour, the meter,
-    and the portfolio's hour.
+    and the portfolio's hour. Trimming drops the lowest and the highest value, so one or two values
+    give their plain mean.
 
     Readings on ``held_back_day`` of every month are hidden from it and predicted too, so that
     ``actual_kwh`` and ``baseline_kwh``, the meter's monthly mean, measure its error.

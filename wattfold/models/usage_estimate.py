@@ -2,12 +2,13 @@
 
 The starting point is persistence: last month's daily rate times the days in service. A ridge
 regression, trained on every earlier pair of successive months, corrects it by what the utility
-reported, by the typical day, by the latest week and by days billed after cancellation.
+reported, by the typical day, by the latest week and by days billed after cancellation. Its Huber
+loss keeps spikes from deciding the fit, so no value has to be clipped.
 """
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,12 @@ from wattfold.sources.inputs import Inputs, Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_MONTH
 from wattfold.sources.workspace import materialize
 
-# No signal or outcome counts as more than this multiple of the daily rate, which disarms spikes.
-GREATEST_MULTIPLE = 3.0
+# Besides the plain daily rate of a month, these measures of it serve as signals.
+OTHER_RATES = ("reported_rate", "typical_rate", "recent_rate")
 RIDGE = 0.01
-FEWEST_EXAMPLES = 20
+# A miss beyond this part of an account's rate counts in proportion, not squared.
+HUBER_MISS = 0.1
+REWEIGHTINGS = 4
 
 
 def usage_estimate_model(
@@ -41,8 +44,7 @@ def usage_estimate_model(
     history = materialize(_monthly_rates(inputs, before=run.months[0]))
     weights = _fit(history)
 
-    rates = ["bill_month", "rate", "reported_rate", "typical_rate", "recent_rate"]
-    latest = history.groupBy("account_id").agg(F.max(F.struct(*rates)).alias("past"))
+    latest = history.groupBy("account_id").agg(F.max(F.struct("bill_month", "rate", *OTHER_RATES)).alias("past"))
     accounts = materialize(run.active.join(latest, "account_id", "left"))
     known = F.col("past").isNotNull().cast("int")
     by_class = with_group_totals(accounts, ["service_class"], class_sum="past.rate", class_count=known)
@@ -107,41 +109,40 @@ def _monthly_rates(inputs: Inputs, before: date) -> DataFrame:
     )
 
 
-def _multiple(rate: Column) -> Column:
-    return F.when(rate.isNotNull(), F.least(F.greatest(ratio(rate, "past.rate"), F.lit(0.0)), F.lit(GREATEST_MULTIPLE)))
-
-
 def _signals(horizon: Column) -> dict[str, Column]:
     """What is known ahead of a month, in multiples of running at the past rate until ``horizon``."""
     first_day, length = F.greatest("go_live_date", "bill_month"), _days("bill_month", horizon)
     in_service = _days(first_day, F.least("cancel_date", horizon)) / length
-    departures = {
-        name: or_zero(_multiple(F.col(f"past.{name}_rate")) - 1) * in_service
-        for name in ("reported", "typical", "recent")
-    }
+    departures = {name: or_zero(ratio(f"past.{name}", "past.rate") - 1) * in_service for name in OTHER_RATES}
     return {"in_service": in_service, "after_service": _days(first_day, horizon) / length - in_service, **departures}
 
 
 def _fit(history: DataFrame) -> dict[str, float]:
-    """The weight of each signal in the departure from persistence; none if history is too short or uniform."""
+    """The weight of each signal in the departure from persistence; none if no two outcomes differ."""
     past = history.select(F.add_months("bill_month", 1).alias("bill_month"), "account_id", F.struct("*").alias("past"))
-    signals = _signals(F.col("horizon"))
-    outcome = _multiple(F.col("billed_kwh") / _days("bill_month", "horizon"))
+    signals, days = _signals(F.col("horizon")), _days("bill_month", "horizon")
+    departure = F.col("billed_kwh") / days / F.col("past.rate") - signals["in_service"]
+    # An example is measured in its greatest rate, so rates that disagree wildly give it no leverage.
+    unit = F.greatest("past.rate", *(F.abs(f"past.{name}") for name in OTHER_RATES)) / F.col("past.rate")
     examples = materialize(
         history.where(F.col("billed_kwh").isNotNull())
         .join(past, ACCOUNT_MONTH)
         .select(
-            *(signal.alias(name) for name, signal in signals.items()),
-            (outcome - signals["in_service"]).alias("label"),
+            array_to_vector(F.array(*(signal / unit for signal in signals.values()))).alias("features"),
+            (departure / unit).alias("label"),
             # Large accounts matter more, but must not decide the fit alone.
-            F.sqrt(F.col("past.rate") * _days("bill_month", "horizon")).alias("weight"),
+            F.sqrt(F.col("past.rate") * days).alias("size"),
         )
     )
-    size, spread = examples.agg(F.count("*"), F.stddev("label")).first()
-    if size < FEWEST_EXAMPLES or spread < 1e-6:
+    if not examples.agg(F.stddev("label") > 1e-6).first()[0]:
         return {}
     regression = LinearRegression(
         weightCol="weight", fitIntercept=False, regParam=RIDGE, standardization=False, solver="normal"
     )
-    model = regression.fit(VectorAssembler(inputCols=list(signals), outputCol="features").transform(examples))
+    # Reweighted least squares approaches the Huber fit, here starting from plain persistence.
+    predicted = examples.withColumn("prediction", F.lit(0.0))
+    for _ in range(REWEIGHTINGS):
+        miss = F.greatest(F.abs(F.col("label") - F.col("prediction")) / HUBER_MISS, F.lit(1.0))
+        model = regression.fit(predicted.select("features", "label", (F.col("size") / miss).alias("weight")))
+        predicted = model.transform(examples)
     return dict(zip(signals, map(float, model.coefficients)))
