@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.portfolios import MAY, awkward_portfolio, reading, rows_of, worked_example, write_table
+from tests.portfolios import MAY, ODD_NAMES, awkward_portfolio, reading, rows_of, worked_example, write_table
 from tests.stopping import stopped_at_commit
+from wattfold import Inputs
 from wattfold.cli import main
-from wattfold.sources.meter_files import read_meter_lines
+from wattfold.sources.meter_files import read_meter_lines, write_meter_files
 from wattfold.streaming.costs import EnergyCostAccrual, PriceMatch
 from wattfold.streaming.deduplication import DistinctReadings
 from wattfold.streaming.ingest import MeterFileIngest
@@ -209,3 +210,13 @@ def test_meter_files_are_loaded_once_and_bad_lines_set_aside(spark, store, tmp_p
         ]
     (files / "second.csv").write_text(next(iter(outcomes)))
     assert job.catch_up(read_meter_lines(spark, files)).agg(F.sum("line_count")).first()[0] == len(outcomes) + 1
+
+
+def test_ids_with_line_breaks_quotes_and_commas_stay_one_line_each(spark, store, tmp_path):
+    ids = [*ODD_NAMES[1:], "\n", "A1\r", "%0A", "100%25", "\ufeffA1", "A\0"]
+    source = store(worked_example() | {"meter_readings": [reading(id_, MAY, 1, 1.0) for id_ in ids]})
+    write_meter_files(Inputs.from_folder(spark, source).meter_readings.repartition(20), tmp_path / "files")
+    job = MeterFileIngest(spark, tmp_path / "job", source)
+    (row,) = job.catch_up(read_meter_lines(spark, tmp_path / "files")).collect()
+    assert (row.outcome, row.line_count) == ("unknown_account", len(ids))
+    assert sorted(row.account_id for row in job.table("quarantine").read().collect()) == sorted(ids)

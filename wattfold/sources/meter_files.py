@@ -1,6 +1,8 @@
 """The CSV files in which utilities deliver hourly readings: one reading per line, no header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.sources.schemas import SCHEMAS
@@ -10,10 +12,25 @@ DATE_FORMAT = "M/d/yyyy"
 # Blanks are part of an account id, and quotes are doubled.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# In an account id, these characters are percent-encoded. That keeps every reading on one line, so large
+# files can be split, and protects the characters that readers drop.
+ID_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\0": "%00", "\N{ZERO WIDTH NO-BREAK SPACE}": "%EF%BB%BF"}
+
 # Fields are read as text and typed one by one, so that a bad one does not hide the others.
 LINE_SCHEMA = ", ".join(f"{name} string" for name in [*SCHEMAS["meter_readings"], "misshapen"])
 
 
+def write_meter_files(readings: DataFrame, folder: str) -> None:
+    """Write readings to a new folder as a utility would deliver them, with ``n/a`` for a missing value."""
+    as_delivered = {
+        "account_id": _replace_in_turn(F.col("account_id"), ID_ESCAPES.items()),
+        "reading_date": F.concat_ws("/", F.month("reading_date"), F.day("reading_date"), F.year("reading_date")),
+        "received_at": F.col("received_at").cast("string"),
+    }
+    lines = readings.select(*SCHEMAS["meter_readings"]).withColumns(as_delivered)
+    lines.write.options(**DIALECT, nullValue="n/a").csv(str(folder))
+
+
 def read_meter_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the meter files that land in a folder, as a stream with the column ``line``."""
     limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
@@ -28,9 +45,10 @@ def parse_meter_lines(lines: DataFrame) -> DataFrame:
     """
     fields = F.from_csv("line", LINE_SCHEMA, {**DIALECT, "columnNameOfCorruptRecord": "misshapen"})
     usage = F.col("fields.usage_kwh").try_cast("double")
+    unescapes = [(escape, character) for character, escape in reversed(ID_ESCAPES.items())]
     typed = lines.withColumn("fields", fields).select(
         "line",
-        F.coalesce("fields.account_id", F.lit("")).alias("account_id"),
+        _replace_in_turn(F.coalesce("fields.account_id", F.lit("")), unescapes).alias("account_id"),
         F.col("fields.meter_id").try_cast("bigint").alias("meter_id"),
         F.try_to_date("fields.reading_date", DATE_FORMAT).alias("reading_date"),
         F.col("fields.reading_hour").try_cast("int").alias("reading_hour"),
@@ -40,3 +58,9 @@ def parse_meter_lines(lines: DataFrame) -> DataFrame:
     )
     identified = F.col("meter_id").isNotNull() & F.col("reading_date").isNotNull() & F.col("received_at").isNotNull()
     return typed.withColumn("well_formed", F.col("well_formed") & identified)
+
+
+def _replace_in_turn(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
