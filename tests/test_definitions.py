@@ -12,6 +12,7 @@ from wattfold.definitions import definition, definition_files
 from wattfold.sources.inputs import InputError
 
 DEFINED = [name for name in QUERIES if name in definition_files()]
+NEED_BILLS = ["settlement_backfill", "reports_in_sql"]
 
 
 def run_selected(request, spark, folder):
@@ -56,12 +57,13 @@ def test_on_odd_rows_without_broadcasting_accounts(on_odd_rows, awkward, name):
     assert_same_rows(on_odd_rows[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "settlement_backfill"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_BILLS])
 def test_empty_tables_give_empty_results(on_nothing, name):
     always_there = {"input_validation": 19, "agency_statement": 1}
     assert on_nothing[name].result().num_rows == always_there.get(name, 0)
 
 
-def test_a_backfill_needs_a_billed_month(spark, store):
+@pytest.mark.parametrize("job", NEED_BILLS)
+def test_a_backfill_needs_a_billed_month(spark, store, job):
     with pytest.raises(InputError):
-        QUERIES["settlement_backfill"](spark, store({}))
+        QUERIES[job](spark, store({}))

@@ -18,8 +18,9 @@ from wattfold.definitions import definition
 from wattfold.plans.audits.inputs import input_validation
 from wattfold.plans.metering.upsert import merge_delivery, meter_reading_upsert, split_by_arrival
 from wattfold.plans.settlement.closing import completed_reports, month_close, settlement_backfill
-from wattfold.plans.settlement.reports import REPORTS, TRUE_UP, UTILITY, utility_cost
+from wattfold.plans.settlement.reports import REPORTS, TRUE_UP, UTILITY, initial_settlement, true_up_settlement, utility_cost
 from wattfold.plans.settlement.revisions import comparison_values_merge, true_up_restatement
+from wattfold.plans.settlement.sql_access import reports_in_sql
 from wattfold.plans.statements.balances import superseded_reading_impact
 from wattfold.plans.statements.export import ordered_report_export
 from wattfold.sources.inputs import InputError, Inputs
@@ -41,13 +42,28 @@ def test_a_report_is_sorted_and_a_rerun_replaces_only_its_month(spark, awkward,
     may = utility_cost(spark, store(worked_example()), output_dir=output).collect()
     assert len(may) == 3
     assert set(UTILITY.table(spark, output).read().collect()) == {*april, *may}
+    plain = spark.read.parquet(f"{output}/utility_cost").select(*may[0].asDict())
+    assert_same_rows(plain, UTILITY.table(spark, output).read())
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("utility_cost/**/*.parquet")) == plain.count()
+
+
+def test_another_session_reads_the_current_reports_with_sql_alone(spark, store, tmp_path):
+    tables, output, client = worked_example(), str(tmp_path), spark.newSession()
+    assert reports_in_sql(spark, store(tables), output, database="default").count() == 9
+    for statement in (tmp_path / "reports.sql").read_text().splitlines():
+        client.sql(statement)
+    both = "SELECT count(*) FROM utility_cost JOIN default.true_up_settlement USING (bill_month, account_id)"
+    assert client.sql(both).first()[0] == 3
+    month_close(spark, store(tables | {"accounts": tables["accounts"][:2]}), output, revision=3)
+    assert client.sql(both).first()[0] == 2
 
 
 def test_a_stopped_close_resumes_with_the_unfinished_reports(spark, awkward, tmp_path):
     output = str(tmp_path)
     with stopped_at_commit(2, after=False):
         month_close(spark, awkward, output)
-    assert list(tmp_path.glob("true_up_settlement/*/bill_month=2014-05-01"))
+    assert list(tmp_path.glob("_history/true_up_settlement/**/bill_month=2014-05-01"))
+    assert not (tmp_path / "true_up_settlement").exists()
     assert completed_reports(spark, output, year=2014, month=5) == ["initial_settlement"]
 
     for _ in range(2):
@@ -67,12 +83,13 @@ def test_a_close_publishes_nothing_if_the_last_reports_input_is_bad(spark, store
     assert not list(tmp_path.iterdir())
 
 
-def test_a_close_publishes_nothing_if_a_column_is_missing(spark, store, tmp_path):
+@pytest.mark.parametrize("job", [month_close, initial_settlement, true_up_settlement, utility_cost, true_up_restatement])
+def test_nothing_is_published_if_a_column_is_missing(spark, store, tmp_path, job):
     source = store(worked_example())
     path = f"{source}/meter_readings.parquet"
     pq.write_table(pq.read_table(path).drop_columns("usage_kwh"), path)
     with pytest.raises(InputError, match="meter_readings.usage_kwh should be double but is missing"):
-        month_close(spark, source, str(tmp_path))
+        job(spark, source, output_dir=str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
@@ -215,8 +232,15 @@ def test_the_command_line_reads_a_table_that_another_job_stored(spark, store, tm
     assert result.where(F.col("bill_month") == MAY).first().usage_kwh == 1501
 
 
-def test_the_command_line_explains_bad_input(spark, store):
+@pytest.mark.parametrize("command", ["utility_cost", "month_close", "ordered_report_export", "agency_statement"])
+def test_a_command_that_publishes_needs_an_output_folder(capsys, command):
+    with pytest.raises(SystemExit):
+        main([command, "input", "--year", "2014", "--month", "5"])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
+def test_the_command_line_explains_bad_input(spark, store, tmp_path):
     tables = worked_example()
     tables["zones"] *= 2
     with pytest.raises(SystemExit, match="repeated key .* in zones"):
-        main(["month_close", store(tables), "--year", "2014", "--month", "5"])
+        main(["month_close", store(tables), "--year", "2014", "--month", "5", "--output-dir", str(tmp_path)])

@@ -4,16 +4,18 @@ import csv
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.portfolios import MAY, ODD_NAMES
 from tests.stopping import stopped_at_commit
-from wattfold import Inputs, VersionedTable
+from wattfold import Inputs, PublishedTable, VersionedTable
 from wattfold.plans.settlement.peaks import peak_capacity
 from wattfold.sources.csv_reports import read_csv, write_ordered_csv
 from wattfold.sources.files import Folder
@@ -131,6 +133,51 @@ def test_compacting_keeps_rows_and_labels_in_fewer_files(spark, tmp_path, values
     assert table.added_by("batch 2").count() == 3
 
 
+def test_a_plain_read_of_a_versioned_table_fails_instead_of_adding_up_its_versions(spark, tmp_path, values):
+    VersionedTable(spark, tmp_path).append(values((MAY, 1)))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_labels_need_not_pile_up(spark, tmp_path, values):
+    table = VersionedTable(spark, tmp_path, latest_labels_only=True)
+    for batch in range(3):
+        table.append(values((MAY, batch)), [f"batch {batch}"])
+    table.compact()
+    assert table.labels() == {"batch 2": 3} and contents(table.added_by("batch 2")) == [(MAY, 2)]
+
+
+def test_a_published_table_shows_each_current_row_once_and_keeps_its_history(spark, tmp_path, values):
+    table = PublishedTable(spark, tmp_path, "report")
+    table.replace(values((APRIL, 1), (MAY, 2)))
+    table.replace(values((MAY, 3)), [MAY])
+    assert contents(spark.read.parquet(table.location)) == [(1, APRIL), (3, MAY)]
+    assert contents(table.read(version=1)) == [(APRIL, 1), (MAY, 2)]
+    table.replace(values())
+    assert contents(spark.read.parquet(table.location)) == contents(table.read()) == []
+    assert contents(table.read(version=2)) == [(APRIL, 1), (MAY, 3)]
+
+
+@pytest.mark.parametrize(("renames", "shown"), [(0, [(APRIL, 1), (MAY, 2)]), (1, [(APRIL, 1)])])
+def test_a_publication_that_stops_between_its_renames_is_finished_later(spark, tmp_path, values, renames, shown):
+    table, move, allowed = PublishedTable(spark, tmp_path, "report"), Folder.move, iter(range(renames))
+
+    def plain():
+        return contents(spark.read.parquet(table.location).select("bill_month", "value"))
+
+    def move_or_stop(*arguments):
+        next(allowed)
+        move(*arguments)
+
+    table.replace(values((APRIL, 1), (MAY, 2)))
+    with patch.object(Folder, "move", move_or_stop), pytest.raises(StopIteration):
+        table.replace(values((MAY, 3)), [MAY])
+    assert plain() == shown and not table.is_showing_latest()
+    assert contents(table.read([MAY], version=1)) == [(MAY, 2)]
+    table.show_latest()
+    assert plain() == contents(table.read()) == [(APRIL, 1), (MAY, 3)]
+
+
 def test_a_version_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "ä")

@@ -2,6 +2,7 @@
 
 from wattfold.plans.settlement.run import Settlement
 from wattfold.sources.inputs import Inputs
+from wattfold.sources.published import PublishedTable
 from wattfold.sources.tables import VersionedTable
 
-__all__ = ["Inputs", "Settlement", "VersionedTable"]
+__all__ = ["Inputs", "PublishedTable", "Settlement", "VersionedTable"]

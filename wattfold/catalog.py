@@ -7,7 +7,7 @@ from wattfold.plans.audits import market_data
 from wattfold.plans.audits import reports as report_audits
 from wattfold.plans.audits import usage as usage_audits
 from wattfold.plans.metering import balancing, lineage, quality, upsert
-from wattfold.plans.settlement import allocations, closing, peaks, reports, revisions, stages
+from wattfold.plans.settlement import allocations, closing, peaks, reports, revisions, sql_access, stages
 from wattfold.plans.statements import alternatives, balances, export
 from wattfold.streaming.costs import EnergyCostAccrual, PriceMatch
 from wattfold.streaming.deduplication import DistinctReadings
@@ -25,6 +25,7 @@ QUERIES = {
         peaks.peak_capacity_sql_function,
         closing.month_close,
         closing.settlement_backfill,
+        sql_access.reports_in_sql,
         revisions.true_up_restatement,
         revisions.comparison_values_merge,
         stages.active_accounts,

@@ -30,6 +30,8 @@ OPTION_KINDS = {
     timedelta: {"type": lambda days: timedelta(float(days)), "metavar": "DAYS"},
     tuple[date, date] | None: {"type": date.fromisoformat, "nargs": 2, "metavar": ("START", "END")},
 }
+# A command never guesses its month, nor publishes to a folder that nobody would find again.
+REQUIRED_OPTIONS = ("year", "month", "output_dir")
 
 SOURCE_HELP = "folder that holds the input tables as <table>.parquet"
 TABLE_HELP = "take one input from a table that another job stores, such as ingested meter_readings"
@@ -52,7 +54,7 @@ def build_parser() -> ArgumentParser:
         for parameter in inspect.signature(query).parameters.values():
             if kind := OPTION_KINDS.get(parameter.annotation):
                 flag = "--" + parameter.name.replace("_", "-")
-                if parameter.name in ("year", "month"):
+                if parameter.name in REQUIRED_OPTIONS:
                     command.add_argument(flag, **kind, required=True)
                 else:
                     command.add_argument(flag, **kind, default=SUPPRESS, help=f"default: {parameter.default}")

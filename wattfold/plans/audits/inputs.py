@@ -15,7 +15,7 @@ from wattfold.operators.validation import UNIQUE_KEYS, key_columns
 from wattfold.rules import SETTLED_UTILITIES
 from wattfold.sources.inputs import Inputs, Source, open_inputs
 from wattfold.sources.schemas import METER_DAY, METER_HOUR, SCHEMAS
-from wattfold.sources.workspace import materialize, new_folder
+from wattfold.sources.workspace import materialize, output_folder
 
 CHECKED_KEYS = {
     "accounts": UNIQUE_KEYS["accounts"],
@@ -99,7 +99,7 @@ def input_validation(spark: SparkSession, source: Source, *, output_dir: str | N
         [_failing_rows(inputs, table, checks) for table, checks in row_checks.items()]
         + [_repeated_rows(inputs, table) for table in CHECKED_KEYS],
     )
-    path = output_dir or new_folder(spark, "findings")
+    path = output_folder(spark, output_dir, "findings")
     findings.write.partitionBy("table_name").parquet(path)
 
     def checks_of(table: str) -> DataFrame:

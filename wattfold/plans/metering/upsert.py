@@ -14,7 +14,7 @@ from wattfold.operators.sizing import has_few_rows
 from wattfold.sources.inputs import Source, open_inputs
 from wattfold.sources.schemas import METER_DAY
 from wattfold.sources.tables import VersionedTable
-from wattfold.sources.workspace import materialize, new_folder
+from wattfold.sources.workspace import materialize, output_folder
 
 
 def _with_month(readings: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def meter_reading_upsert(
     A meter's hour holds the row received last, even if its usage is null; among rows received
     together, the greatest usage. After a stop, the same call goes on with the next delivery.
     """
-    table = VersionedTable(spark, f"{output_dir or new_folder(spark, 'readings')}/current_readings")
+    table = VersionedTable(spark, f"{output_folder(spark, output_dir, 'readings')}/current_readings")
     for name, delivery in split_by_arrival(open_inputs(spark, source).meter_readings, deliveries):
         merge_delivery(table, delivery, name)
     return table.read().drop("bill_month")

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from wattfold.functions.numbers import or_zero
 from wattfold.operators.totals import group_totals
 from wattfold.plans.settlement.own_records import open_settlement
-from wattfold.plans.settlement.reports import INITIAL, REPORTS, TRUE_UP, UTILITY, check_keys
+from wattfold.plans.settlement.reports import INITIAL, REPORTS, TRUE_UP, UTILITY, check_inputs
 from wattfold.plans.settlement.run import months_in
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
 from wattfold.sources.inputs import InputError, Inputs, Source, open_inputs
-from wattfold.sources.schemas import ACCOUNT_MONTH, SCHEMAS
-from wattfold.sources.workspace import new_folder
+from wattfold.sources.schemas import ACCOUNT_MONTH
+from wattfold.sources.workspace import output_folder
 
 
 def _label(month: date, revision: int) -> str:
@@ -29,7 +29,8 @@ def _label(month: date, revision: int) -> str:
 def completed_reports(spark: SparkSession, output_dir: str, *, year: int, month: int, revision: int = 1) -> list[str]:
     """The names of the reports that are published in full for a month."""
     label = _label(date(year, month, 1), revision)
-    return [report.name for report in REPORTS if label in report.table(spark, output_dir)]
+    tables = (report.table(spark, output_dir) for report in REPORTS)
+    return [table.name for table in tables if label in table and table.is_showing_latest()]
 
 
 def _close(
@@ -38,14 +39,15 @@ def _close(
     """Publish whichever of the months each report still lacks."""
     pending = {}
     for report in REPORTS:
-        done = report.table(spark, output_dir).labels()
+        table = report.table(spark, output_dir)
+        table.show_latest()
+        done = table.labels()
         if missing := [month for month in months if _label(month, revision) not in done]:
             pending[report] = missing
     if not pending:
         return
-    inputs.require_schemas(SCHEMAS)
     all_months = open_settlement(spark, inputs, months, own_records)
-    check_keys(all_months, *REPORTS)
+    check_inputs(all_months, *REPORTS)
     for report, missing in pending.items():
         run = all_months if missing == all_months.months else open_settlement(spark, inputs, missing, own_records)
         report.publish(run, report.table(spark, output_dir), [_label(month, revision) for month in missing])
@@ -67,7 +69,7 @@ def month_close(
     it again only finishes what is missing. To settle a closed month anew, raise ``revision``.
     ``own_records`` names a folder of records that replace the defaults, as for a single report.
     """
-    output_dir = output_dir or new_folder(spark, "reports")
+    output_dir = output_folder(spark, output_dir, "reports")
     months = [date(year, month, 1)]
     _close(spark, open_inputs(spark, source), months, output_dir, revision, own_records)
     published = (
@@ -102,7 +104,7 @@ def settlement_backfill(
     cost. Months that :func:`month_close` has already published are left alone.
     """
     inputs = open_inputs(spark, source)
-    output_dir = output_dir or new_folder(spark, "reports")
+    output_dir = output_folder(spark, output_dir, "reports")
     months = months_in(inputs.market_bills)
     if not months:
         raise InputError("market_bills holds no month to settle")

@@ -9,13 +9,13 @@ from wattfold.functions.dates import shift_month
 from wattfold.functions.numbers import or_zero, round_to
 from wattfold.operators.totals import group_totals
 from wattfold.operators.usage import daily_usage
-from wattfold.plans.settlement.reports import TRUE_UP, check_keys
+from wattfold.plans.settlement.reports import TRUE_UP, check_inputs
 from wattfold.plans.settlement.run import Settlement, true_up_amount
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
 from wattfold.sources.inputs import Source, open_inputs
+from wattfold.sources.published import PublishedTable
 from wattfold.sources.schemas import ACCOUNT_MONTH, MONEY
-from wattfold.sources.tables import VersionedTable
-from wattfold.sources.workspace import materialize, new_folder
+from wattfold.sources.workspace import materialize, output_folder
 
 # Two sums of the same doubles, added in a different order, differ by less than this part.
 SUMMATION_NOISE = 1e-12
@@ -41,9 +41,10 @@ def true_up_restatement(
     cutoff = datetime.combine(shift_month(months[0], 1), time()) + grace
     on_time = inputs.meter_readings.where(F.col("received_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
     complete = Settlement(inputs, months)
-    check_keys(complete, TRUE_UP)
+    check_inputs(complete, TRUE_UP)
     received, latest = complete.inputs.meter_readings.agg(F.count("*"), F.max("received_at")).first()
-    table = TRUE_UP.table(spark, output_dir or new_folder(spark, "reports"))
+    table = TRUE_UP.table(spark, output_folder(spark, output_dir, "reports"))
+    table.show_latest()
 
     def publish(run: Settlement, readings: str, after_version: int = 0) -> int:
         label = f"{months[0]:%Y-%m} settled with {readings}"
@@ -78,9 +79,9 @@ def comparison_values_merge(
     """
     inputs = open_inputs(spark, source)
     run = Settlement.of_month(spark, inputs, year=year, month=month)
-    table = VersionedTable(spark, f"{output_dir or new_folder(spark, 'comparison')}/comparison_values")
+    table = PublishedTable(spark, output_folder(spark, output_dir, "comparison"), "comparison_values")
     if table.version == 0:
-        table.append(inputs.comparison_values)
+        table.replace(inputs.comparison_values)
 
     metered = daily_usage(run.inputs.meter_readings, inputs.accounts).select(*ACCOUNT_MONTH, "usage_kwh")
     booked = run.initial_settlement.select(

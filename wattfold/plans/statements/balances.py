@@ -11,9 +11,9 @@ from wattfold.operators.totals import group_totals
 from wattfold.plans.settlement.run import TRUE_UP_CHARGES, Settlement, true_up_amount
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
 from wattfold.sources.inputs import Source
+from wattfold.sources.published import PublishedTable
 from wattfold.sources.schemas import ACCOUNT_MONTH
-from wattfold.sources.tables import VersionedTable
-from wattfold.sources.workspace import materialize, materialize_as_table, new_folder
+from wattfold.sources.workspace import materialize, materialize_as_table, output_folder
 
 
 def _true_up_by_account(run: Settlement, name: str) -> DataFrame:
@@ -111,7 +111,7 @@ def agency_statement(
         .unionByName(subtotals(zones, "all"), allowMissingColumns=True)
         .withColumns({"total_cost": true_up_amount(), "bill_month": F.lit(run.months[0])})
     )
-    table = VersionedTable(spark, f"{output_dir or new_folder(spark, 'reports')}/agency_statement")
+    table = PublishedTable(spark, output_folder(spark, output_dir, "reports"), "agency_statement")
     table.replace(statements, run.months)
     return table.read(run.months).drop("bill_month")
 

@@ -8,7 +8,7 @@ from wattfold.plans.settlement.run import Settlement
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
 from wattfold.sources.csv_reports import read_csv, write_ordered_csv
 from wattfold.sources.inputs import Source
-from wattfold.sources.workspace import new_folder
+from wattfold.sources.workspace import output_folder
 
 
 def ordered_report_export(
@@ -25,6 +25,6 @@ def ordered_report_export(
     """
     report = Settlement.of_month(spark, source, year=year, month=month).utility_cost.drop("bill_month")
     numbered = with_position(report, [], REPORT_ORDER, "line_number").select("line_number", *report.columns)
-    path = output_dir or new_folder(spark, "export")
+    path = output_folder(spark, output_dir, "export")
     write_ordered_csv(numbered, path, "line_number")
     return read_csv(spark, path, numbered.schema)

@@ -20,6 +20,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def full_path(self) -> str:
+        """The folder's path with its file system, which means the same from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         """Whether an entry exists."""
         return self._files.exists(self._path_type(self._path, name))
@@ -43,3 +47,10 @@ class Folder:
         target = self._path_type(self._path, name)
         if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    def move(self, name: str, target: str) -> None:
+        """Give an entry a new path on the same file system. An existing target is an error."""
+        destination = self._path_type(target)
+        self._files.mkdirs(destination.getParent())
+        if self._files.exists(destination) or not self._files.rename(self._path_type(self._path, name), destination):
+            raise FileExistsError(target)

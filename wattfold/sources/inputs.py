@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cache
 from os import PathLike
@@ -81,14 +82,17 @@ class Inputs:
         """The same inputs with every hourly and monthly table cut to the given bill months."""
         return Inputs(lambda name: cut_to_months(self._load(name), months), self._inspect)
 
-    def require_schemas(self, tables: Iterable[str]) -> None:
+    def require_schemas(self, tables: Sequence[str]) -> None:
         """Fail if a table lacks a declared column or stores it with another type.
 
         Reading with a declared schema would otherwise fill a missing column with nulls.
         """
+        # Each look at stored files is a small job, so they run side by side.
+        with ThreadPoolExecutor() as pool:
+            found = dict(zip(tables, pool.map(lambda name: self._inspect(name).dtypes, tables)))
         problems = []
-        for name in tables:
-            stored = {column.lower(): kind for column, kind in self._inspect(name).dtypes}
+        for name, columns in found.items():
+            stored = {column.lower(): kind for column, kind in columns}
             problems += [
                 f"{name}.{column} should be {kind} but is {stored.get(column, 'missing')}"
                 for column, kind in SCHEMAS[name].items()

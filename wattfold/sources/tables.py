@@ -18,18 +18,24 @@ def _file_name(version: int) -> str:
 class VersionedTable:
     """A Parquet table, usually divided by a date column, with one writer at a time.
 
-    Spark writes each change to a folder of its own, ``write=<id>/<column>=<date>/``. One small
+    Spark writes each change to a folder of its own, ``_data/write=<id>/<column>=<date>/``. One small
     file in ``_versions/`` then names the folders that make up the table. A job that stops before
-    that file exists has changed nothing, and no file is ever overwritten or removed.
+    that file exists has changed nothing, and no file is ever overwritten or removed. Both folders
+    are hidden, so a plain read fails instead of adding up every version.
 
     A change may carry labels, such as a batch number. They are recorded in the same file as the
-    data, so ``label in table`` tells a restarted job exactly which work is done.
+    data, so ``label in table`` tells a restarted job exactly which work is done. With
+    ``latest_labels_only`` they replace the earlier labels instead of piling up.
     """
 
-    def __init__(self, spark: SparkSession, path: str, divided_by: str | None = "bill_month"):
+    def __init__(
+        self, spark: SparkSession, path: str, divided_by: str | None = "bill_month", *, latest_labels_only: bool = False
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.divided_by = divided_by
+        self._latest_labels_only = latest_labels_only
+        self._data = f"{self.path}/_data"
         self._versions = Folder(spark, f"{self.path}/_versions")
         self._version = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
 
@@ -101,8 +107,8 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The folders that only earlier versions or stopped jobs need. Ask while no job is writing."""
-        written = {folder for write in Folder(self.spark, self.path).names() for folder in self._folders_in(write)}
-        return [f"{self.path}/{folder}" for folder in sorted(written - set(self._record(self.version)["folders"]))]
+        written = {folder for write in Folder(self.spark, self._data).names() for folder in self._folders_in(write)}
+        return [f"{self._data}/{folder}" for folder in sorted(written - set(self._record(self.version)["folders"]))]
 
     def _record(self, version: int) -> dict:
         if version == 0:
@@ -121,26 +127,30 @@ class VersionedTable:
         """Record the version after ``base``; this fails if another writer has done so meanwhile."""
         before = self._record(base)
         kept = set(before["folders"]) - self._folders_of(before["folders"], replaced)
+        labels = dict.fromkeys(labels, base + 1)
         record = {
             "schema": rows.schema.jsonValue(),
             "folders": sorted(kept | written),
-            "labels": before["labels"] | dict.fromkeys(labels, base + 1),
+            "labels": labels if labels and self._latest_labels_only else before["labels"] | labels,
         }
         self._versions.create_text(_file_name(base + 1), json.dumps(record))
 
     def _write(self, rows: DataFrame) -> set[str]:
         write = f"write=w{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.divided_by)
+        rows.write.parquet(f"{self._data}/{write}", partitionBy=self.divided_by)
         return self._folders_in(write)
 
     def _folders_in(self, write: str) -> set[str]:
         if self.divided_by is None:
             return {write}
-        return {f"{write}/{division}" for division in Folder(self.spark, f"{self.path}/{write}").names()}
+        return {f"{write}/{division}" for division in Folder(self.spark, f"{self._data}/{write}").names()}
 
     def _scan(self, record: dict, folders: set[str]) -> DataFrame:
+        return self._scan_under(self._data, record, folders)
+
+    def _scan_under(self, base: str, record: dict, folders: set[str]) -> DataFrame:
         if record["schema"] is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(record["schema"]).toNullable()
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
+        paths = [f"{base}/{folder}" for folder in sorted(folders)]
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(schema.names)

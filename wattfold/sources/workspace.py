@@ -1,5 +1,6 @@
 """The shared folder in which jobs keep intermediate results."""
 
+import logging
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
@@ -32,6 +33,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    """The folder that the caller named for a job's output, or for a trial run a new one that is logged."""
+    if output_dir is None:
+        output_dir = new_folder(spark, purpose)
+        logging.getLogger(__name__).warning("no output_dir given: writing to the scratch folder %s", output_dir)
+    return str(output_dir)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
