@@ -214,4 +214,11 @@ def awkward_portfolio(seed: int = 1) -> Tables:
         ),
         "zones": rows_of("zones", (1, "West"), (2, None), (4, "West"), (8, "")),
         "market_bills": rows_of("market_bills", *bills),
+        "special_loss_records": rows_of(
+            "special_loss_records",
+            *(
+                (id_, maybe(chance.choice(days)), maybe(chance.choice(days), 0.3), chance.choice([0, amount(1, 1.1)]))
+                for id_ in [*ids, *ids, "unknown", *["big"] * 60]
+            ),
+        ),
     }

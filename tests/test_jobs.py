@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.portfolios import MAY, account, awkward_portfolio, reading, worked_example
+from tests.portfolios import MAY, account, awkward_portfolio, reading, rows_of, worked_example
 from tests.stopping import stopped_at_commit
 from wattfold import VersionedTable
 from wattfold.cli import main
@@ -244,3 +244,24 @@ def test_the_command_line_explains_bad_input(spark, store, tmp_path):
     tables["zones"] *= 2
     with pytest.raises(SystemExit, match="repeated key .* in zones"):
         main(["month_close", store(tables), "--year", "2014", "--month", "5", "--output-dir", str(tmp_path)])
+
+
+def test_special_losses_from_dated_records_on_the_command_line(spark, store, tmp_path):
+    records = rows_of(
+        "special_loss_records",
+        ("A", date(2012, 1, 22), date(2012, 2, 10), 1.31),
+        *[("A", date(2012, 2, 6), date(2012, 2, 8), 1.02)] * 2,
+        ("A", date(2012, 2, 6), date(2012, 2, 6), 1.05),
+        ("A", date(2012, 2, 28), None, 1.1),
+        ("A", date(2012, 2, 29), None, 0.0),
+        ("A", date(2012, 2, 20), date(2012, 2, 15), 9.0),
+        ("A", None, None, 9.0),
+        ("A ", date(2012, 1, 1), None, 9.0),
+    )
+    source = store({"accounts": [account("A")], "special_loss_records": records})
+    main(["special_loss_derivation", source, "--until", "2012-03-31", "--save", f"{tmp_path}/result"])
+    assert sorted(tuple(row)[1:] for row in spark.read.parquet(f"{tmp_path}/result").collect()) == [
+        (date(2012, 1, 1), 10, 31, approx(1.1)),
+        (date(2012, 2, 1), 12, 29, approx((7 * 1.31 + 1.05 + 2 * 1.02 + 17 + 2 * 1.1) / 29)),
+        (date(2012, 3, 1), 31, 31, approx(1.1)),
+    ]

@@ -27,6 +27,7 @@ OPTION_KINDS = {
     float | None: {"type": float},
     str | None: {"type": str},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     timedelta: {"type": lambda days: timedelta(float(days)), "metavar": "DAYS"},
     tuple[date, date] | None: {"type": date.fromisoformat, "nargs": 2, "metavar": ("START", "END")},
 }

@@ -63,22 +63,33 @@ def derive_special_loss(records: DataFrame, until: date | None = None, since: da
 
     A record has ``account_id``, ``valid_from``, ``valid_to`` (both days included) and
     ``loss_factor``. A day without a record has the multiplier 1. Where records overlap, the one
-    that starts last applies, then the higher factor. Only the days from ``since`` to ``until``
-    count; the latter must be given if any record is open-ended.
+    that starts last applies, then the higher factor. Records without a start or a positive factor,
+    or that end before they start, are ignored. Only the days from ``since`` to ``until`` count; the
+    latter must be given if any record is open-ended.
     """
     end = F.coalesce(F.least("valid_to", F.lit(until)), F.raise_error("open-ended loss records need an end date"))
     start = F.greatest("valid_from", F.lit(since))
-    usable = records.dropna(subset=["valid_from", "loss_factor"]).where(start <= end)
-    days = usable.withColumn("day", F.explode(F.sequence(start, end)))
-    daily = days.groupBy("account_id", "day").agg(F.max(F.struct("valid_from", "loss_factor")).alias("record"))
-    return (
-        daily.withColumn("bill_month", month_of("day"))
+    usable = records.where(F.col("valid_from").isNotNull() & (F.col("loss_factor") > 0)).where(start <= end)
+    first_day = F.day(F.greatest(start, "bill_month")).alias("first_day")
+    last_day = F.day(F.least(end, F.last_day("bill_month"))).alias("last_day")
+    # A month has fewer than 500 stretches of days, so an account's list stays short however many records it has.
+    months = (
+        usable.withColumn("bill_month", F.explode(F.sequence(month_of(start), end, F.expr("INTERVAL 1 MONTH"))))
+        .groupBy(*ACCOUNT_MONTH, first_day, last_day)
+        .agg(F.max(F.struct("valid_from", "loss_factor")).alias("record"))
         .groupBy(ACCOUNT_MONTH)
-        .agg(F.count("*").cast("int").alias("covered_days"), F.sum(F.col("record.loss_factor") - 1).alias("excess"))
-        .select(
-            *ACCOUNT_MONTH,
-            "covered_days",
-            days_in_month("bill_month").alias("days_in_month"),
-            (1 + F.col("excess") / days_in_month("bill_month")).alias("special_loss_factor"),
-        )
+        .agg(F.collect_list(F.struct("record", "first_day", "last_day")).alias("stretches"))
+    )
+
+    def factor_on(day: Column) -> Column:
+        covering = F.filter("stretches", lambda stretch: day.between(stretch["first_day"], stretch["last_day"]))
+        return F.array_max(covering)["record"]["loss_factor"]
+
+    length = days_in_month("bill_month")
+    total = F.aggregate("factors", F.lit(0.0), lambda so_far, factor: so_far + or_one(factor))
+    return months.withColumn("factors", F.transform(F.sequence(F.lit(1), length), factor_on)).select(
+        *ACCOUNT_MONTH,
+        F.size(F.array_compact("factors")).alias("covered_days"),
+        length.alias("days_in_month"),
+        (total / length).alias("special_loss_factor"),
     )

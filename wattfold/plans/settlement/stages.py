@@ -1,5 +1,7 @@
 """Each step of a settlement as a query over all months, for inspection and for other reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,23 @@ def billable_usage(spark: SparkSession, source: Source) -> DataFrame:
     return billable.select(*ACCOUNT_MONTH, "meter_id", *usage.ACCOUNT_ATTRIBUTES, *HOUR, "usage_kwh")
 
 
+def special_loss_derivation(
+    spark: SparkSession, source: Source, *, since: date | None = None, until: date | None = None
+) -> DataFrame:
+    """Each known account's monthly special loss factor, weighted by day from ``special_loss_records``.
+
+    There is a row for every month that a record touches. By default, open-ended records run to the end
+    of the month of the latest date that any record or bill names. The reports use such factors if the
+    records are given to them as ``special_losses``.
+    """
+    inputs = open_inputs(spark, source)
+    records = inputs.special_loss_records
+    if until is None:
+        named = inputs.market_bills.select("bill_month").union(records.select(F.greatest("valid_from", "valid_to")))
+        until = named.agg(F.last_day(F.max("bill_month"))).first()[0]
+    return losses.derive_special_loss(records, until, since).join(inputs.accounts, "account_id", "semi")
+
+
 def loss_adjusted_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct hourly usage, raised by the account's special and its voltage's standard losses."""
     place = ["utility_id", "zone_id", "voltage_level"]

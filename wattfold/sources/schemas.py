@@ -43,6 +43,12 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "special_loss_factor": "double",
         "surcharge": "double",
     },
+    "special_loss_records": {
+        "account_id": "string",
+        "valid_from": "date",
+        "valid_to": "date",
+        "loss_factor": "double",
+    },
     "utility_monthly_rates": {
         "utility_id": "int",
         "bill_month": "date",
