@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
+from tests.comparing import assert_same_rows
 from tests.portfolios import MAY, worked_example
+from wattfold.catalog import QUERIES
 from wattfold.cli import main
-from wattfold.plans.settlement.own_records import open_settlement, read_own_records
 from wattfold.plans.settlement.reports import INITIAL, TRUE_UP, UTILITY, initial_settlement
-from wattfold.sources.inputs import InputError
+from wattfold.sources.inputs import InputError, open_inputs, read_own_records
 
 APRIL = date(2014, 4, 1)
 
@@ -45,6 +46,37 @@ def test_a_close_from_the_command_line_follows_the_records(spark, store, records
     assert published(UTILITY, "cost").keys() == {"A1", "A2"}
 
 
+def test_a_restatement_statements_and_audits_agree_with_a_close_on_own_records(spark, store, records, tmp_path):
+    folder = records("active", account_id=["A1", "A3"], bill_month=[MAY, MAY])
+    source, output = store(worked_example()), str(tmp_path)
+    inputs, table = open_inputs(spark, source, folder), TRUE_UP.table(spark, output)
+    closed = QUERIES["true_up_settlement"](spark, inputs, output_dir=output).toArrow()
+    assert closed["capacity_cost"].to_pylist() == [240, 90]
+
+    with pytest.raises(InputError, match="cannot be restated"):
+        QUERIES["true_up_restatement"](spark, source, output_dir=output)
+    changes = QUERIES["true_up_restatement"](spark, source, output_dir=output, own_records=folder).collect()
+    assert {row.account_id: row.amount_change for row in changes} == {"A1": 0, "A3": 0}
+    assert_same_rows(table.read(), closed)
+
+    total = QUERIES["agency_statement"](spark, inputs, output_dir=output).where("total_level = 'all'").first()
+    assert (total.account_count, total.total_cost) == (2, approx(sum(row.restated_amount for row in changes)))
+    reconciled = QUERIES["bill_reconciliation"](spark, inputs).where("bill_type = '4Month'").collect()
+    assert sum(row.allocated for row in reconciled) == approx(total.total_cost)
+    outcomes = QUERIES["unpriced_usage_audit"](spark, inputs).where("account_id = 'A2'").collect()
+    assert {row.outcome for row in outcomes} == {"not_billable"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["peak_capacity", "peak_capacity_sql_function", "true_up_balance", "cent_exact_allocation", "coincident_peak"],
+)
+def test_an_account_that_the_own_list_leaves_out_appears_nowhere(spark, store, records, name):
+    folder = records("active", account_id=["A1", "A3"], bill_month=[MAY, MAY])
+    rows = QUERIES[name](spark, open_inputs(spark, store(worked_example()), folder)).collect()
+    assert {row.account_id for row in rows} == {"A1", "A3"}
+
+
 def test_dated_losses_replace_the_monthly_factors_and_keep_the_surcharges(spark, store, records):
     folder = records(
         "special_losses",
@@ -53,7 +85,7 @@ def test_dated_losses_replace_the_monthly_factors_and_keep_the_surcharges(spark,
         valid_to=[None, date(2014, 8, 1), None],
         loss_factor=[1.04, 1.31, 9.0],
     )
-    factors = open_settlement(spark, store(worked_example()), [MAY], folder).inputs.account_factors
+    factors = open_inputs(spark, store(worked_example()), folder).for_months([MAY]).account_factors
     assert sorted(map(tuple, factors.collect())) == [
         ("A1", MAY, None, 0.02),
         ("A2", MAY, approx(1.04), None),

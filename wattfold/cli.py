@@ -12,7 +12,7 @@ from wattfold.catalog import QUERIES, STREAMS
 from wattfold.operators.sizing import stored_bytes
 from wattfold.session import build_session, lend_settings, shuffle_settings
 from wattfold.sources.files import Folder
-from wattfold.sources.inputs import InputError, Inputs
+from wattfold.sources.inputs import RECORD_NAMES, InputError, open_inputs
 from wattfold.sources.meter_files import read_meter_lines
 from wattfold.sources.tables import VersionedTable
 from wattfold.streaming.costs import PriceMatch
@@ -35,6 +35,7 @@ OPTION_KINDS = {
 REQUIRED_OPTIONS = ("year", "month", "output_dir")
 
 SOURCE_HELP = "folder that holds the input tables as <table>.parquet"
+RECORDS_HELP = f"folder of own records that replace the defaults: {', '.join(RECORD_NAMES)}"
 TABLE_HELP = "take one input from a table that another job stores, such as ingested meter_readings"
 
 
@@ -51,9 +52,10 @@ def build_parser() -> ArgumentParser:
         command = _add_command(commands, name, query)
         command.add_argument("source", help=SOURCE_HELP)
         command.add_argument("--table", nargs=2, action="append", metavar=("NAME", "PATH"), help=TABLE_HELP)
+        command.add_argument("--own-records", metavar="FOLDER", help=RECORDS_HELP)
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
         for parameter in inspect.signature(query).parameters.values():
-            if kind := OPTION_KINDS.get(parameter.annotation):
+            if parameter.name != "own_records" and (kind := OPTION_KINDS.get(parameter.annotation)):
                 flag = "--" + parameter.name.replace("_", "-")
                 if parameter.name in REQUIRED_OPTIONS:
                     command.add_argument(flag, **kind, required=True)
@@ -66,6 +68,7 @@ def build_parser() -> ArgumentParser:
         command.add_argument("folder", help="shared folder for the job's tables and progress")
         if job is PriceMatch:
             command.add_argument("prices", help="folder in which files of day-ahead prices arrive")
+        command.add_argument("--own-records", metavar="FOLDER", help=RECORDS_HELP)
         command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
         command.add_argument("--every", help='keep running at this interval, such as "1 hour"')
     return parser
@@ -76,10 +79,16 @@ def _show(result: DataFrame) -> None:
 
 
 def _run_query(
-    spark: SparkSession, query: Callable, source: str, table: list | None, save: str | None, **options
+    spark: SparkSession,
+    query: Callable,
+    source: str,
+    table: list | None,
+    own_records: str | None,
+    save: str | None,
+    **options,
 ) -> None:
     stored = {name: VersionedTable(spark, path).read() for name, path in table or ()}
-    inputs = Inputs.from_folder(spark, source).replace(**stored)
+    inputs = open_inputs(spark, source, own_records).replace(**stored)
     settings = {}
     if "meter_readings" in stored or Folder(spark, source).has("meter_readings.parquet"):
         settings = shuffle_settings(stored_bytes(inputs.meter_readings), spark.sparkContext.defaultParallelism)
@@ -97,6 +106,7 @@ def _run_stream(
     source: str,
     landing: str,
     folder: str,
+    own_records: str | None,
     files_per_batch: int | None,
     every: str | None,
     prices: str | None = None,
@@ -107,7 +117,7 @@ def _run_stream(
         streams = [read_landed(spark, landing, "meter_readings", files_per_batch)]
     if prices:
         streams.append(read_landed(spark, prices, "day_ahead_prices", files_per_batch))
-    running = job(spark, folder, source)
+    running = job(spark, folder, source, own_records)
     running.start(*streams, every=every).awaitTermination()
     _show(running.result())
 

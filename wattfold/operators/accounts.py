@@ -23,20 +23,25 @@ def in_each_month(rows: DataFrame, months: Sequence[date]) -> DataFrame:
     return rows.withColumn("bill_month", month)
 
 
-def with_listed_months(accounts: DataFrame, listed: DataFrame, name: str) -> DataFrame:
+def with_listed_months(accounts: DataFrame, listed: DataFrame, name: str, how: str = "inner") -> DataFrame:
     """The accounts that a monthly table lists, with the array of their bill months there."""
-    return accounts.join(listed.groupBy("account_id").agg(F.collect_set("bill_month").alias(name)), "account_id")
+    months = listed.groupBy("account_id").agg(F.collect_set("bill_month").alias(name))
+    return accounts.join(months, "account_id", how)
 
 
-def keep_active(account_months: DataFrame, active: Column | None = None) -> DataFrame:
-    """The rows whose account is live by the end of ``bill_month`` and not cancelled before its start.
+def listed_or(rows: DataFrame, default: Column) -> Column:
+    """Whether a row's account is active in its ``bill_month``: by its ``active_months`` if rows have them."""
+    return F.array_contains("active_months", F.col("bill_month")) if "active_months" in rows.columns else default
+
+
+def keep_active(account_months: DataFrame) -> DataFrame:
+    """The rows whose account is listed as active, or by default in service on any day of ``bill_month``.
 
     Adds ``active_days``, ``days_in_month`` and ``capacity_fraction``, the part of the month for
-    which the account owes capacity. ``active`` replaces the activity rule.
+    which the account owes capacity.
     """
     first_day, last_day = F.col("bill_month"), F.last_day("bill_month")
-    if active is None:
-        active = (F.col("go_live_date") <= last_day) & not_cancelled_before(first_day)
+    active = listed_or(account_months, (F.col("go_live_date") <= last_day) & not_cancelled_before(first_day))
     span = F.datediff(F.least("cancel_date", last_day), F.greatest("go_live_date", first_day)) + 1
     days, length = F.greatest(span, F.lit(0)), days_in_month(first_day)
     return account_months.where(active).withColumns(

@@ -1,8 +1,9 @@
 """The readings that can be billed, at the grains that later steps need.
 
-A reading is billable from its account's go-live to the end of the month of cancellation. That
-depends on the account and the date alone, so readings are reduced as far as possible before they
-meet the accounts. Every result carries ``bill_month`` and all columns of ``accounts``.
+A reading is billable from its account's go-live to the end of the month of cancellation, or in the
+months of an own list. That depends on the account and the date alone, so readings are reduced as far
+as possible before they meet the accounts. Every result carries ``bill_month`` and all columns of
+``accounts``.
 """
 
 from functools import partial
@@ -20,30 +21,29 @@ ACCOUNT_ATTRIBUTES = ["utility_id", "zone_id", "voltage_level", "service_class"]
 EQUAL_READING = [*ACCOUNT_HOUR, "usage_kwh"]
 
 
-def is_billable(active: Column | None = None) -> Column:
-    """Whether a reading joined to its account is billed. ``active`` replaces the activity rule."""
-    if active is None:
-        active = not_cancelled_before(F.col("bill_month"))
+def is_billable(joined: DataFrame) -> Column:
+    """Whether each reading, joined to its account, is billed."""
+    active = listed_or(joined, not_cancelled_before(F.col("bill_month")))
     return (F.col("reading_date") >= F.col("go_live_date")) & active
 
 
-def _keep_billable(joined: DataFrame, active: Column | None = None) -> DataFrame:
-    return joined.withColumn("bill_month", month_of("reading_date")).where(is_billable(active))
+def _keep_billable(joined: DataFrame) -> DataFrame:
+    return joined.withColumn("bill_month", month_of("reading_date")).where(is_billable(joined))
 
 
-def billable_usage(readings: DataFrame, accounts: DataFrame, active: Column | None = None) -> DataFrame:
+def billable_usage(readings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every billable reading, repeats included."""
-    return _keep_billable(join_accounts(readings, accounts), active)
+    return _keep_billable(join_accounts(readings, accounts))
 
 
-def distinct_billable_usage(readings: DataFrame, accounts: DataFrame, active: Column | None = None) -> DataFrame:
+def distinct_billable_usage(readings: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per billable account, hour and usage value, whichever meter sent it.
 
     ``copies`` counts the readings behind a row, for the charges that bill every repeat.
     """
     # Spark infers this filter only for some later joins. Stating it lets them all share one shuffle.
     timed = readings.where(F.col("reading_hour").isNotNull())
-    return _keep_billable(join_accounts(timed, accounts, fold=_count_copies), active)
+    return _keep_billable(join_accounts(timed, accounts, fold=_count_copies))
 
 
 def _count_copies(readings: DataFrame) -> DataFrame:

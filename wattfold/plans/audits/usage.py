@@ -62,7 +62,7 @@ def unpriced_usage_audit(spark: SparkSession, source: Source) -> DataFrame:
     ufe = F.when(F.col("utility_id").isin(FLAT_UFE_UTILITIES), F.col("ufe_rate")).otherwise(F.col("ufe_mwh"))
     steps = {
         "unknown_account": F.col("known"),
-        "not_billable": is_billable(),
+        "not_billable": is_billable(readings),
         "unknown_utility": F.col("utility_id").isin(SETTLED_UTILITIES),
         "null_usage": F.col("usage_kwh").isNotNull(),
         "no_loss_factor": F.col("factor_count") > 0,

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_zero
 from wattfold.operators.totals import group_totals
-from wattfold.plans.settlement.own_records import open_settlement
 from wattfold.plans.settlement.reports import INITIAL, REPORTS, TRUE_UP, UTILITY, check_inputs
-from wattfold.plans.settlement.run import months_in
+from wattfold.plans.settlement.run import Settlement, months_in
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
 from wattfold.sources.inputs import InputError, Inputs, Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH
@@ -33,9 +32,7 @@ def completed_reports(spark: SparkSession, output_dir: str, *, year: int, month:
     return [table.name for table in tables if label in table and table.is_showing_latest()]
 
 
-def _close(
-    spark: SparkSession, inputs: Inputs, months: Sequence[date], output_dir: str, revision: int, own_records: str | None
-) -> None:
+def _close(spark: SparkSession, inputs: Inputs, months: Sequence[date], output_dir: str, revision: int) -> None:
     """Publish whichever of the months each report still lacks."""
     pending = {}
     for report in REPORTS:
@@ -46,10 +43,10 @@ def _close(
             pending[report] = missing
     if not pending:
         return
-    all_months = open_settlement(spark, inputs, months, own_records)
+    all_months = Settlement(inputs, months)
     check_inputs(all_months, *REPORTS)
     for report, missing in pending.items():
-        run = all_months if missing == all_months.months else open_settlement(spark, inputs, missing, own_records)
+        run = all_months if missing == all_months.months else Settlement(inputs, missing)
         report.publish(run, report.table(spark, output_dir), [_label(month, revision) for month in missing])
 
 
@@ -71,7 +68,7 @@ def month_close(
     """
     output_dir = output_folder(spark, output_dir, "reports")
     months = [date(year, month, 1)]
-    _close(spark, open_inputs(spark, source), months, output_dir, revision, own_records)
+    _close(spark, open_inputs(spark, source, own_records), months, output_dir, revision)
     published = (
         report.table(spark, output_dir)
         .read(months)
@@ -103,13 +100,13 @@ def settlement_backfill(
     Months of one pass share their scans and shuffles; ``months_per_pass`` limits what a stop can
     cost. Months that :func:`month_close` has already published are left alone.
     """
-    inputs = open_inputs(spark, source)
+    inputs = open_inputs(spark, source, own_records)
     output_dir = output_folder(spark, output_dir, "reports")
     months = months_in(inputs.market_bills)
     if not months:
         raise InputError("market_bills holds no month to settle")
     for start in range(0, len(months), months_per_pass):
-        _close(spark, inputs, months[start : start + months_per_pass], output_dir, revision, own_records)
+        _close(spark, inputs, months[start : start + months_per_pass], output_dir, revision)
 
     amounts = {"initial_amount": INITIAL, "true_up_amount": TRUE_UP, "utility_amount": UTILITY}
     published = (

@@ -59,6 +59,9 @@ def register_peak_capacity(spark: SparkSession, source: Source) -> None:
     inputs = open_inputs(spark, source)
     join_accounts(inputs.peaks, inputs.accounts).createOrReplaceTempView("peak_capacity_peaks")
     first_day = "make_date(`year`, `month`, 1)"
+    active = f"go_live_date <= last_day({first_day}) AND (cancel_date IS NULL OR cancel_date >= {first_day})"
+    if "active" in inputs.records:
+        active = f"array_contains(active_months, {first_day})"
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION peak_capacity(
             `year` INT, `month` INT, utility INT, `start` DATE, `end` DATE, rate DOUBLE)
@@ -67,9 +70,7 @@ def register_peak_capacity(spark: SparkSession, source: Source) -> None:
             SELECT {", ".join(PEAK_COLUMNS)}, {capacity_group_sql(first_day)} AS capacity_group,
                 rate * peak_kw AS cost, zone_id
             FROM peak_capacity_peaks
-            WHERE utility_id = utility
-                AND go_live_date <= last_day({first_day}) AND (cancel_date IS NULL OR cancel_date >= {first_day})
-                AND date_start = `start` AND date_end = `end`
+            WHERE utility_id = utility AND {active} AND date_start = `start` AND date_end = `end`
     """)
 
 

@@ -9,7 +9,7 @@ from wattfold.functions.dates import shift_month
 from wattfold.functions.numbers import or_zero, round_to
 from wattfold.operators.totals import group_totals
 from wattfold.operators.usage import daily_usage
-from wattfold.plans.settlement.reports import TRUE_UP, check_inputs
+from wattfold.plans.settlement.reports import TRUE_UP, check_inputs, require_same_records
 from wattfold.plans.settlement.run import Settlement, true_up_amount
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
 from wattfold.sources.inputs import Source, open_inputs
@@ -29,14 +29,16 @@ def true_up_restatement(
     month: int = DEFAULT_MONTH,
     grace: timedelta = timedelta(days=7),
     output_dir: str | None = None,
+    own_records: str | None = None,
 ) -> DataFrame:
     """Settle a month again once late readings are in, and return each account's change.
 
     The first settlement uses the readings received within ``grace`` of the month's end. The
     restatement replaces it as a new version of the true-up table, where the first stays readable.
-    Until more readings arrive, running this again writes nothing.
+    Until more readings arrive, running this again writes nothing. A month that was published with own
+    records must be restated with them, or the job stops before it writes.
     """
-    inputs = open_inputs(spark, source)
+    inputs = open_inputs(spark, source, own_records)
     months = [date(year, month, 1)]
     cutoff = datetime.combine(shift_month(months[0], 1), time()) + grace
     on_time = inputs.meter_readings.where(F.col("received_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
@@ -44,6 +46,7 @@ def true_up_restatement(
     check_inputs(complete, TRUE_UP)
     received, latest = complete.inputs.meter_readings.agg(F.count("*"), F.max("received_at")).first()
     table = TRUE_UP.table(spark, output_folder(spark, output_dir, "reports"))
+    require_same_records(complete, table)
     table.show_latest()
 
     def publish(run: Settlement, readings: str, after_version: int = 0) -> int:
@@ -70,6 +73,7 @@ def comparison_values_merge(
     year: int = DEFAULT_YEAR,
     month: int = DEFAULT_MONTH,
     output_dir: str | None = None,
+    own_records: str | None = None,
 ) -> DataFrame:
     """Record a month's metered usage and initial energy cost for the settlements that follow.
 
@@ -77,7 +81,7 @@ def comparison_values_merge(
     rewritten; a value that the month does not provide is kept. Returns the whole copy, with
     ``merge_action`` saying what this run did to each row.
     """
-    inputs = open_inputs(spark, source)
+    inputs = open_inputs(spark, source, own_records)
     run = Settlement.of_month(spark, inputs, year=year, month=month)
     table = PublishedTable(spark, output_folder(spark, output_dir, "comparison"), "comparison_values")
     if table.version == 0:

@@ -18,7 +18,7 @@ from wattfold.operators.sizing import broadcast_if_small
 from wattfold.operators.totals import group_totals
 from wattfold.rules import INITIAL_BILL, TRUE_UP_BILL
 from wattfold.session import HOURLY_JOIN_SETTINGS, lend_settings
-from wattfold.sources.inputs import Inputs, Source, cut_to_months, open_inputs
+from wattfold.sources.inputs import Inputs, Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH, ZONE_MONTH
 from wattfold.sources.workspace import materialize_as_table
 
@@ -56,37 +56,14 @@ class Settlement:
     same result as one at a time. Without ``months``, the hourly steps cover all readings and the
     others all billed months. ``inputs`` holds the tables cut to those months, ``history`` all of them.
 
-    Three relations have defaults that an organisation may replace with its own records:
-
-    * ``active`` (account_id, bill_month): by default, accounts in service on any day of the month.
-    * ``capacity_fractions`` (account_id, bill_month, capacity_fraction): by default, the days in
-      service over the days of the month. An account missing from a supplied relation owes it all.
-    * ``zone_totals`` (utility_id, zone_id, reading_date, reading_hour, optionally account_id,
-      zone_total_kwh, ufe_mwh): by default, the portfolio's own loss-adjusted usage.
+    Own records come with the inputs, or as ``records``, which :meth:`Inputs.with_records` describes.
     """
 
-    def __init__(
-        self,
-        inputs: Inputs,
-        months: Iterable[date] | None = None,
-        *,
-        active: DataFrame | None = None,
-        capacity_fractions: DataFrame | None = None,
-        zone_totals: DataFrame | None = None,
-    ):
-        self.history = inputs
+    def __init__(self, inputs: Inputs, months: Iterable[date] | None = None, **records: DataFrame):
+        self.history = inputs.with_records(**records)
         self._months = None if months is None else sorted({month.replace(day=1) for month in months})
-        if self._months is not None:
-            inputs = inputs.for_months(self._months)
-            active, capacity_fractions, zone_totals = (
-                None if rows is None else cut_to_months(rows, self._months)
-                for rows in (active, capacity_fractions, zone_totals)
-            )
-        self.inputs = inputs
-        self._active = active
-        self._active_rule = None if active is None else F.array_contains("active_months", F.col("bill_month"))
-        self.capacity_fractions = capacity_fractions
-        self._zone_totals = zone_totals
+        self.inputs = self.history if months is None else self.history.for_months(self._months)
+        self.capacity_fractions = self.inputs.records.get("capacity_fractions")
 
     @classmethod
     def of_all_months(cls, spark: SparkSession, source: Source) -> Settlement:
@@ -110,18 +87,12 @@ class Settlement:
         """The bill months being settled."""
         return months_in(self.inputs.market_bills) if self._months is None else self._months
 
-    @cached_property
-    def _accounts(self) -> DataFrame:
-        if self._active is None:
-            return self.inputs.accounts
-        return accounts.with_listed_months(self.inputs.accounts, self._active, "active_months")
-
     @cached_property
     def _accounts_with_losses(self) -> DataFrame:
-        return losses.with_special_losses(self._accounts, self.inputs.account_factors)
+        return losses.with_special_losses(self.inputs.accounts, self.inputs.account_factors)
 
     def _keep_active(self, account_months: DataFrame) -> DataFrame:
-        active = accounts.keep_active(account_months, self._active_rule)
+        active = accounts.keep_active(account_months)
         if self.capacity_fractions is None:
             return active
         return (
@@ -133,7 +104,7 @@ class Settlement:
     @cached_property
     def active(self) -> DataFrame:
         """Each month's active accounts."""
-        return self._keep_active(accounts.in_each_month(self._accounts, self.months))
+        return self._keep_active(accounts.in_each_month(self.inputs.accounts, self.months))
 
     @cached_property
     def estimates(self) -> DataFrame:
@@ -144,7 +115,7 @@ class Settlement:
 
     def billed_peaks(self, bounds: tuple[date, date] | None = None, *, distinct: bool = False) -> DataFrame:
         """The active accounts' peaks of each month's capability year, or with the given bounds."""
-        held = join_accounts(self.inputs.peaks, self._accounts, fold=capacity.distinct_peaks if distinct else None)
+        held = join_accounts(self.inputs.peaks, self.inputs.accounts, fold=capacity.distinct_peaks if distinct else None)
         return capacity.keep_billed_peaks(self._keep_active(accounts.in_each_month(held, self.months)), bounds)
 
     @cached_property
@@ -161,7 +132,7 @@ class Settlement:
     @cached_property
     def capacity_charges(self) -> DataFrame:
         """The utility's charge for each peak, repeats included, in the months it reported on the account."""
-        compared = accounts.with_listed_months(self._accounts, self.inputs.comparison_values, "compared_months")
+        compared = accounts.with_listed_months(self.inputs.accounts, self.inputs.comparison_values, "compared_months")
         held = join_accounts(self.inputs.peaks, compared).withColumn("bill_month", F.explode("compared_months"))
         billed = capacity.keep_billed_peaks(self._keep_active(held))
         return capacity.charge_capacity(billed, self.inputs.utility_monthly_rates)
@@ -169,12 +140,12 @@ class Settlement:
     @cached_property
     def billable(self) -> DataFrame:
         """Every billable reading."""
-        return usage.billable_usage(self.inputs.meter_readings, self._accounts, self._active_rule)
+        return usage.billable_usage(self.inputs.meter_readings, self.inputs.accounts)
 
     @cached_property
     def distinct_billable(self) -> DataFrame:
         """Billable readings with equal ones folded together, and their account's special losses."""
-        return usage.distinct_billable_usage(self.inputs.meter_readings, self._accounts_with_losses, self._active_rule)
+        return usage.distinct_billable_usage(self.inputs.meter_readings, self._accounts_with_losses)
 
     @cached_property
     def adjusted(self) -> DataFrame:
@@ -185,8 +156,8 @@ class Settlement:
     @cached_property
     def zone_totals(self) -> DataFrame:
         """The hourly totals by which unaccounted-for energy is spread."""
-        if self._zone_totals is not None:
-            return ufe.distinct_zone_totals(self._zone_totals)
+        if "zone_totals" in self.inputs.records:
+            return ufe.distinct_zone_totals(self.inputs.records["zone_totals"])
         prices = self.inputs.subzone_prices
         return broadcast_if_small(ufe.zone_hourly_totals(self.adjusted, prices), bounded_by=prices)
 

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
-from functools import cache
+from datetime import date, timedelta
+from functools import cache, cached_property
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.functions.dates import in_months
+from wattfold.functions.dates import in_months, shift_month
+from wattfold.operators.accounts import with_listed_months
+from wattfold.operators.losses import derive_special_loss
+from wattfold.sources import assembly
+from wattfold.sources.files import Folder
 from wattfold.sources.schemas import SCHEMAS, ddl
+from wattfold.sources.workspace import materialize_as_table
 
 TableLoader = Callable[[str], DataFrame]
 
+RECORD_NAMES = ("active", "capacity_fractions", "special_losses", "zone_totals")
+
 
 class InputError(ValueError):
     """The input tables cannot be settled as they are."""
@@ -38,12 +45,20 @@ class Inputs:
     """The input tables as attributes, such as ``inputs.accounts``. Each is opened on first use.
 
     ``load`` opens a table by name. ``inspect`` opens it with the schema it was stored with, if
-    ``load`` imposes another.
+    ``load`` imposes another. ``records`` and ``months`` are set by :meth:`with_records` and :meth:`for_months`.
     """
 
-    def __init__(self, load: TableLoader, inspect: TableLoader | None = None):
+    def __init__(
+        self,
+        load: TableLoader,
+        inspect: TableLoader | None = None,
+        records: Mapping[str, DataFrame] | None = None,
+        months: Sequence[date] | None = None,
+    ):
         self._load = cache(load)
         self._inspect = inspect or self._load
+        self.records = dict(records or {})
+        self._months = months
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | PathLike) -> Inputs:
@@ -68,6 +83,26 @@ class Inputs:
             raise AttributeError(name)
         return self.table(name)
 
+    @cached_property
+    def accounts(self) -> DataFrame:
+        """The accounts, and with an own list of active ones their ``active_months``."""
+        if "active" not in self.records:
+            return self.table("accounts")
+        return with_listed_months(self.table("accounts"), self.records["active"], "active_months", "left")
+
+    @cached_property
+    def account_factors(self) -> DataFrame:
+        """The monthly factors, and with own special losses those derived from them."""
+        stored = self.table("account_factors")
+        if "special_losses" not in self.records:
+            return stored
+        days = self._months or self.meter_readings.agg(F.min("reading_date"), F.max("reading_date")).dropna().first()
+        if not days:
+            return stored
+        since, until = min(days).replace(day=1), shift_month(max(days), 1) - timedelta(1)
+        derived = derive_special_loss(self.records["special_losses"], until, since)
+        return materialize_as_table(assembly.account_factors(derived, stored.drop("special_loss_factor")))
+
     def replace(self, **tables: DataFrame) -> Inputs:
         """The same inputs with some tables swapped for the given DataFrames."""
         if unknown := tables.keys() - SCHEMAS.keys():
@@ -76,11 +111,29 @@ class Inputs:
         def swapped(fallback: TableLoader) -> TableLoader:
             return lambda name: tables[name] if name in tables else fallback(name)
 
-        return Inputs(swapped(self._load), swapped(self._inspect))
+        return Inputs(swapped(self._load), swapped(self._inspect), self.records, self._months)
+
+    def with_records(self, **records: DataFrame) -> Inputs:
+        """The same inputs with an organisation's own records in place of defaults, for every job that gets them.
+
+        * ``active`` (account_id, bill_month): by default, accounts in service on any day of the month.
+        * ``capacity_fractions`` (account_id, bill_month, capacity_fraction): by default, the days in
+          service over the days of the month. An account missing from a supplied relation owes it all.
+        * ``special_losses`` (as ``special_loss_records``): by default, the monthly factors of
+          ``account_factors``, whose surcharges stay.
+        * ``zone_totals`` (utility_id, zone_id, reading_date, reading_hour, optionally account_id,
+          zone_total_kwh, ufe_mwh): by default, the portfolio's own loss-adjusted usage.
+        """
+        if unknown := records.keys() - set(RECORD_NAMES):
+            raise InputError(f"not kinds of records: {sorted(unknown)}")
+        if self._months is not None:
+            records = {name: cut_to_months(rows, self._months) for name, rows in records.items()}
+        return Inputs(self._load, self._inspect, self.records | records, self._months)
 
     def for_months(self, months: Sequence[date]) -> Inputs:
         """The same inputs with every hourly and monthly table cut to the given bill months."""
-        return Inputs(lambda name: cut_to_months(self._load(name), months), self._inspect)
+        cut = Inputs(lambda name: cut_to_months(self._load(name), months), self._inspect, months=months)
+        return cut.with_records(**self.records)
 
     def require_schemas(self, tables: Sequence[str]) -> None:
         """Fail if a table lacks a declared column or stores it with another type.
@@ -105,6 +158,16 @@ class Inputs:
 Source = str | PathLike | Inputs
 
 
-def open_inputs(spark: SparkSession, source: Source) -> Inputs:
-    """Accept either a folder of Parquet tables or ready :class:`Inputs`."""
-    return source if isinstance(source, Inputs) else Inputs.from_folder(spark, source)
+def read_own_records(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The records stored in a folder as ``<name>.parquet``. Anything else is refused, lest a typo restore a default."""
+    known = {f"{name}.parquet": name for name in RECORD_NAMES}
+    files = Folder(spark, str(folder)).names()
+    if not files or not set(files) <= known.keys():
+        raise InputError(f"{folder} should hold one or more of {list(known)} and nothing else, but holds {files}")
+    return {known[file]: spark.read.parquet(f"{folder}/{file}") for file in files}
+
+
+def open_inputs(spark: SparkSession, source: Source, own_records: str | None = None) -> Inputs:
+    """Accept a folder of Parquet tables or ready :class:`Inputs`, and add the records of the folder ``own_records``."""
+    inputs = source if isinstance(source, Inputs) else Inputs.from_folder(spark, source)
+    return inputs.with_records(**read_own_records(spark, own_records)) if own_records else inputs

@@ -54,14 +54,15 @@ def remember_only(batch: DataFrame) -> None:
 class StreamJob(ABC):
     """A job over a stream of readings that keeps its tables and its progress in ``folder``.
 
-    ``source`` holds the tables at rest. A folder is opened anew for every batch, so the job sees
-    accounts and rates as they change.
+    ``source`` holds the tables at rest, and ``own_records`` any records that replace defaults. Folders
+    are opened anew for every batch, so the job sees accounts and rates as they change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, source: Source | None = None):
+    def __init__(self, spark: SparkSession, folder: str, source: Source | None = None, own_records: str | None = None):
         self.spark = spark
         self.folder = str(folder)
         self.source = source
+        self.own_records = own_records
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 hour"``, or else until all that has arrived is processed."""
@@ -103,7 +104,7 @@ class StreamJob(ABC):
         """The tables at rest, as they are now."""
         if self.source is None:
             raise ValueError(f"{type(self).__name__} needs the input tables as its source")
-        return open_inputs(self.spark, self.source)
+        return open_inputs(self.spark, self.source, self.own_records)
 
     def _require_progress(self) -> None:
         """Without its progress a stream numbers batches from 0 again, which the tables would skip as done."""
