@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,11 @@ from wattfold.sources.workspace import materialize
 
 # A key is heavy if this many of its size would overfill an average shuffle partition.
 HEAVY_KEYS_PER_PARTITION = 4
+# The 64-bit words of a filter of accounts. With ten million accounts in it, one other in seven passes.
+FILTER_WORDS = 1 << 20
 
 Fold = Callable[[DataFrame], DataFrame]
+HeavyKeyFinder = Callable[[], DataFrame]
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,13 +31,21 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", *, small: bool, fold: Fold | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    *,
+    small: bool,
+    fold: Fold | None = None,
+    find_heavy: HeavyKeyFinder | None = None,
 ) -> DataFrame:
     """Join rows of which one key may hold any share to a lookup with one row per key.
 
     ``small`` is the outcome of a size check on the lookup, which is then broadcast. Otherwise only
     the lookup rows of the heavy keys are broadcast, so that their rows stay spread over the
-    cluster, and all other rows are shuffled by key.
+    cluster, and all other rows are shuffled by key. ``find_heavy`` gives those keys where they are
+    known already, or can be counted on something cheaper than the rows.
 
     ``fold`` aggregates the rows first, by the keys and further columns. It shares the join's
     shuffle, so no row is shuffled twice.
@@ -42,24 +53,43 @@ def join_skewed(
     if small:
         return (fold(rows) if fold else rows).join(F.broadcast(lookup), keys, how)
 
-    crowded = heavy_keys(rows, keys)
-    heavy, light = rows.join(crowded, keys, "semi"), rows.join(crowded, keys, "anti")
+    crowded = find_heavy() if find_heavy else heavy_keys(rows, keys)
+    heavy, light = (rows.join(crowded, crowded.columns, side) for side in ("semi", "anti"))
     if fold:
         heavy, light = fold(heavy), fold(light.repartition(*keys))
-    heavy_lookup = F.broadcast(lookup.join(crowded, keys, "semi"))
+    heavy_lookup = F.broadcast(lookup.join(crowded, crowded.columns, "semi"))
     return heavy.join(heavy_lookup, keys, how).union(light.join(lookup, keys, how))
 
 
-def join_accounts(readings: DataFrame, accounts: DataFrame, how: str = "inner", fold: Fold | None = None) -> DataFrame:
+def heavy_accounts_of(rows: DataFrame) -> HeavyKeyFinder:
+    """Finds a table's heavy accounts when first asked, and remembers them for further joins."""
+    return cache(lambda: heavy_keys(rows, ["account_id"]))
+
+
+def join_accounts(
+    readings: DataFrame,
+    accounts: DataFrame,
+    how: str = "inner",
+    fold: Fold | None = None,
+    find_heavy: HeavyKeyFinder | None = None,
+) -> DataFrame:
     """Join meter data, much of which may belong to one account, to a table with a row per account."""
-    return join_skewed(readings, accounts, ["account_id"], how, small=fits_broadcast(accounts), fold=fold)
+    small = fits_broadcast(accounts)
+    return join_skewed(readings, accounts, ["account_id"], how, small=small, fold=fold, find_heavy=find_heavy)
 
 
 def narrow_to_accounts(readings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Drop the readings of other accounts ahead of a shuffle, unless that would take a shuffle itself."""
-    if not fits_broadcast(accounts):
-        return readings
-    return readings.join(F.broadcast(accounts.select("account_id")), "account_id", "semi")
+    """Drop all or most readings of other accounts, without a shuffle, ahead of the exact join.
+
+    Accounts that are too many to broadcast are sent as a Bloom filter with one hash and a fixed size.
+    """
+    if fits_broadcast(accounts):
+        return readings.join(F.broadcast(accounts.select("account_id")), "account_id", "semi")
+    hashed = F.xxhash64("account_id")
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS)), F.pmod(hashed, F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    words = F.broadcast(accounts.groupBy(word.alias("filter_word")).agg(bits.alias("filter_bits")))
+    return readings.join(words, (word == F.col("filter_word")) & (F.getbit("filter_bits", bit) == 1), "semi")
 
 
 def mark_unknown_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattfold.sources.workspace import materialize_as_table
+
 # The stored size up to which a table of rates, prices or bills is sent to every executor.
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
 # A table up to this many times that size is cheap to count, in case only a few of its months are read.
@@ -33,6 +35,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return stored_bytes(table) <= _broadcast_threshold(table)
 
 
+def at_own_size(lookup: DataFrame) -> DataFrame:
+    """A filtered and projected lookup, stored by itself if the files behind it are too large to broadcast."""
+    return lookup if fits_broadcast(lookup) or _broadcast_threshold(lookup) < 0 else materialize_as_table(lookup)
+
+
 def are_few(rows: DataFrame) -> bool:
     """Whether narrow rows that are cheap to count, such as totals per zone, may be broadcast."""
     return rows.count() <= FEW_ROWS

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
 from wattfold.functions.numbers import ratio
+from wattfold.operators.joins import HeavyKeyFinder, join_skewed
 from wattfold.operators.sizing import broadcast_if_small
 from wattfold.operators.totals import group_totals
 from wattfold.rules import FLAT_UFE_UTILITIES, HOURLY_UFE_UTILITIES, KWH_PER_MWH
@@ -31,8 +32,14 @@ def zone_hourly_totals(adjusted: DataFrame, subzone_prices: DataFrame, *extra: C
 
 
 def distinct_zone_totals(supplied: DataFrame) -> DataFrame:
-    """Zone totals from an outside source, per hour or per account and hour, without repeats."""
-    return supplied.select(*_total_keys(supplied), "zone_total_kwh", "ufe_mwh").distinct()
+    """Zone totals from an outside source, per hour or per account and hour, without repeats.
+
+    An hour has one total, or a few if the source contradicts itself. Grouping by the hour alone
+    leaves the totals partitioned as the join after this needs them.
+    """
+    keys = _total_keys(supplied)
+    differing = F.collect_set(F.struct(*((F.col(name) + 0.0).alias(name) for name in ("zone_total_kwh", "ufe_mwh"))))
+    return supplied.groupBy(keys).agg(differing.alias("totals")).select(*keys, F.inline("totals"))
 
 
 def allocate_hourly_ufe(adjusted: DataFrame, zone_totals: DataFrame) -> DataFrame:
@@ -57,26 +64,25 @@ def settled_months(adjusted: DataFrame, zone_totals: DataFrame) -> DataFrame:
     return group_totals(settled, ACCOUNT_MONTH, **sums)
 
 
-def with_settled_kwh(adjusted: DataFrame, monthly_rates: DataFrame, zone_totals: DataFrame) -> DataFrame:
+def with_settled_kwh(
+    adjusted: DataFrame, monthly_rates: DataFrame, zone_totals: DataFrame, find_heavy: HeavyKeyFinder | None = None
+) -> DataFrame:
     """Add ``settled_kwh`` by each utility's own method, and ``settles``: whether one applies.
 
     A flat-rate utility adds its month's ``ufe_rate``, and settles to null if it has none. The
-    others are treated as in :func:`allocate_hourly_ufe`.
+    others are treated as in :func:`allocate_hourly_ufe`. With totals per account, the hours of an
+    account with very many meters stay spread; ``find_heavy`` may give those account-hours.
     """
     flat = F.col("utility_id").isin(FLAT_UFE_UTILITIES)
     hourly = F.col("utility_id").isin(HOURLY_UFE_UTILITIES) & F.col("has_total")
     settled = F.when(flat, F.col("adjusted_kwh") * (1 + F.col("ufe_rate"))).when(hourly, _with_hourly_share())
-    return (
-        adjusted.join(broadcast_if_small(monthly_rates.select(*UTILITY_MONTH, "ufe_rate")), UTILITY_MONTH, "left")
-        .join(zone_totals.withColumn("has_total", F.lit(True)), _total_keys(zone_totals), "left")
-        .withColumns({"settled_kwh": settled, "settles": flat | hourly})
-        .drop("has_total")
-    )
-
-
-def settle_usage(adjusted: DataFrame, monthly_rates: DataFrame, zone_totals: DataFrame) -> DataFrame:
-    """The hours that some method settles, with ``settled_kwh``, from one pass over all utilities."""
-    return with_settled_kwh(adjusted, monthly_rates, zone_totals).where("settles").drop("settles")
+    rated = adjusted.join(broadcast_if_small(monthly_rates.select(*UTILITY_MONTH, "ufe_rate")), UTILITY_MONTH, "left")
+    totals, keys = zone_totals.withColumn("has_total", F.lit(True)), _total_keys(zone_totals)
+    if "account_id" in keys:
+        joined = join_skewed(rated, totals, keys, "left", small=False, find_heavy=find_heavy)
+    else:
+        joined = rated.join(totals, keys, "left")
+    return joined.withColumns({"settled_kwh": settled, "settles": flat | hourly}).drop("has_total")
 
 
 def _total_keys(zone_totals: DataFrame) -> list[str]:

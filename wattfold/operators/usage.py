@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
 from wattfold.operators.accounts import not_cancelled_before
-from wattfold.operators.joins import join_accounts
+from wattfold.operators.joins import HeavyKeyFinder, join_accounts
 from wattfold.operators.totals import group_totals
 from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_HOUR, ACCOUNT_MONTH
 
@@ -31,19 +31,21 @@ def _keep_billable(joined: DataFrame) -> DataFrame:
     return joined.withColumn("bill_month", month_of("reading_date")).where(is_billable(joined))
 
 
-def billable_usage(readings: DataFrame, accounts: DataFrame) -> DataFrame:
+def billable_usage(readings: DataFrame, accounts: DataFrame, find_heavy: HeavyKeyFinder | None = None) -> DataFrame:
     """Every billable reading, repeats included."""
-    return _keep_billable(join_accounts(readings, accounts))
+    return _keep_billable(join_accounts(readings, accounts, find_heavy=find_heavy))
 
 
-def distinct_billable_usage(readings: DataFrame, accounts: DataFrame) -> DataFrame:
+def distinct_billable_usage(
+    readings: DataFrame, accounts: DataFrame, find_heavy: HeavyKeyFinder | None = None
+) -> DataFrame:
     """One row per billable account, hour and usage value, whichever meter sent it.
 
     ``copies`` counts the readings behind a row, for the charges that bill every repeat.
     """
     # Spark infers this filter only for some later joins. Stating it lets them all share one shuffle.
     timed = readings.where(F.col("reading_hour").isNotNull())
-    return _keep_billable(join_accounts(timed, accounts, fold=_count_copies))
+    return _keep_billable(join_accounts(timed, accounts, fold=_count_copies, find_heavy=find_heavy))
 
 
 def _count_copies(readings: DataFrame) -> DataFrame:

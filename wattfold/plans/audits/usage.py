@@ -13,7 +13,7 @@ from wattfold.operators.readings import extra_readings_per_day
 from wattfold.operators.sizing import broadcast_if_small
 from wattfold.operators.supply_cost import on_tariff, price_at_tariff
 from wattfold.operators.totals import group_totals
-from wattfold.operators.ufe import with_settled_kwh, zone_ufe
+from wattfold.operators.ufe import zone_ufe
 from wattfold.operators.usage import billable_totals, daily_usage, is_billable, monthly_usage
 from wattfold.plans.settlement.run import Settlement
 from wattfold.rules import FLAT_UFE_UTILITIES, SETTLED_UTILITIES
@@ -167,8 +167,7 @@ def usage_waterfall(spark: SparkSession, source: Source) -> DataFrame:
     run = Settlement.of_all_months(spark, source)
     inputs = run.inputs
     subzones = _count_values(market_subzone_prices(inputs.subzone_prices), UTILITY_ZONE_HOUR, "subzone_id", "subzones")
-    hours = with_settled_kwh(run.adjusted, inputs.utility_monthly_rates, run.zone_totals)
-    later_steps = hours.join(subzones, UTILITY_ZONE_HOUR, "left").select(
+    later_steps = run.settling.join(subzones, UTILITY_ZONE_HOUR, "left").select(
         *UTILITY_ZONE_MONTH,
         F.col("usage_kwh").alias("matched_kwh"),
         "special_kwh",

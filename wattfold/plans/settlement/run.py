@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,13 @@ from wattfold.functions.dates import shift_month
 from wattfold.functions.numbers import add_present, or_one, or_zero, ratio
 from wattfold.operators import accounts, allocation, capacity, losses, market_cost, supply_cost, ufe, usage
 from wattfold.operators.bills import energy_lines
-from wattfold.operators.joins import join_accounts, narrow_to_accounts
-from wattfold.operators.sizing import broadcast_if_small
+from wattfold.operators.joins import Fold, heavy_accounts_of, heavy_keys, join_accounts, narrow_to_accounts
+from wattfold.operators.sizing import at_own_size, broadcast_if_small
 from wattfold.operators.totals import group_totals
 from wattfold.rules import INITIAL_BILL, TRUE_UP_BILL
 from wattfold.session import HOURLY_JOIN_SETTINGS, lend_settings
 from wattfold.sources.inputs import Inputs, Source, open_inputs
-from wattfold.sources.schemas import ACCOUNT_MONTH, ZONE_MONTH
+from wattfold.sources.schemas import ACCOUNT_HOUR, ACCOUNT_MONTH, ZONE_MONTH
 from wattfold.sources.workspace import materialize_as_table
 
 INITIAL_COLUMNS = (
@@ -64,6 +64,7 @@ class Settlement:
         self._months = None if months is None else sorted({month.replace(day=1) for month in months})
         self.inputs = self.history if months is None else self.history.for_months(self._months)
         self.capacity_fractions = self.inputs.records.get("capacity_fractions")
+        self._heavy_accounts = cache(lambda table: heavy_accounts_of(self.inputs.table(table)))
 
     @classmethod
     def of_all_months(cls, spark: SparkSession, source: Source) -> Settlement:
@@ -88,8 +89,17 @@ class Settlement:
         return months_in(self.inputs.market_bills) if self._months is None else self._months
 
     @cached_property
-    def _accounts_with_losses(self) -> DataFrame:
-        return losses.with_special_losses(self.inputs.accounts, self.inputs.account_factors)
+    def rate_terms(self) -> DataFrame:
+        """All that hourly steps need to know of each account, including its special losses."""
+        unnamed = self.inputs.accounts.drop("account_name", "agency_code")
+        return at_own_size(losses.with_special_losses(unnamed, self.inputs.account_factors))
+
+    def _heavy_hours(self) -> DataFrame:
+        readings = self.inputs.meter_readings.join(self._heavy_accounts("meter_readings")(), "account_id", "semi")
+        return heavy_keys(readings, ACCOUNT_HOUR)
+
+    def _with_peaks(self, holders: DataFrame, fold: Fold | None = None) -> DataFrame:
+        return join_accounts(self.inputs.peaks, holders, fold=fold, find_heavy=self._heavy_accounts("peaks"))
 
     def _keep_active(self, account_months: DataFrame) -> DataFrame:
         active = accounts.keep_active(account_months)
@@ -115,7 +125,7 @@ class Settlement:
 
     def billed_peaks(self, bounds: tuple[date, date] | None = None, *, distinct: bool = False) -> DataFrame:
         """The active accounts' peaks of each month's capability year, or with the given bounds."""
-        held = join_accounts(self.inputs.peaks, self.inputs.accounts, fold=capacity.distinct_peaks if distinct else None)
+        held = self._with_peaks(self.inputs.accounts, capacity.distinct_peaks if distinct else None)
         return capacity.keep_billed_peaks(self._keep_active(accounts.in_each_month(held, self.months)), bounds)
 
     @cached_property
@@ -133,19 +143,25 @@ class Settlement:
     def capacity_charges(self) -> DataFrame:
         """The utility's charge for each peak, repeats included, in the months it reported on the account."""
         compared = accounts.with_listed_months(self.inputs.accounts, self.inputs.comparison_values, "compared_months")
-        held = join_accounts(self.inputs.peaks, compared).withColumn("bill_month", F.explode("compared_months"))
+        held = self._with_peaks(compared).withColumn("bill_month", F.explode("compared_months"))
         billed = capacity.keep_billed_peaks(self._keep_active(held))
         return capacity.charge_capacity(billed, self.inputs.utility_monthly_rates)
 
     @cached_property
     def billable(self) -> DataFrame:
-        """Every billable reading."""
-        return usage.billable_usage(self.inputs.meter_readings, self.inputs.accounts)
+        """Every billable reading, with its account's rate terms."""
+        return usage.billable_usage(self.inputs.meter_readings, self.rate_terms, self._heavy_accounts("meter_readings"))
 
     @cached_property
     def distinct_billable(self) -> DataFrame:
         """Billable readings with equal ones folded together, and their account's special losses."""
-        return usage.distinct_billable_usage(self.inputs.meter_readings, self._accounts_with_losses)
+        find_heavy = self._heavy_accounts("meter_readings")
+        return usage.distinct_billable_usage(self.inputs.meter_readings, self.rate_terms, find_heavy)
+
+    def store_hours(self) -> Settlement:
+        """Store :attr:`distinct_billable` now, ahead of several jobs that would each shuffle the readings."""
+        self.distinct_billable = materialize_as_table(self.distinct_billable)
+        return self
 
     @cached_property
     def adjusted(self) -> DataFrame:
@@ -161,10 +177,24 @@ class Settlement:
         prices = self.inputs.subzone_prices
         return broadcast_if_small(ufe.zone_hourly_totals(self.adjusted, prices), bounded_by=prices)
 
+    @cached_property
+    def settling(self) -> DataFrame:
+        """Every loss-adjusted hour, with ``settled_kwh`` and whether a method ``settles`` it."""
+        rates = self.inputs.utility_monthly_rates
+        return ufe.with_settled_kwh(self.adjusted, rates, self.zone_totals, self._heavy_hours)
+
     @cached_property
     def settled(self) -> DataFrame:
-        """Hourly usage with losses and unaccounted-for energy."""
-        return ufe.settle_usage(self.adjusted, self.inputs.utility_monthly_rates, self.zone_totals)
+        """Hourly usage with losses and unaccounted-for energy, from one pass over all utilities."""
+        return self.settling.where("settles").drop("settles")
+
+    def months_settled_with(self, zone_totals: DataFrame) -> DataFrame:
+        """Each account's month when unaccounted-for energy is spread by totals from outside.
+
+        ``zone_totals`` has a row per utility, zone and hour, or one per account and hour; repeats
+        count once. ``pair_count`` is the number of hourly rows that found a total.
+        """
+        return ufe.settled_months(self.adjusted, ufe.distinct_zone_totals(zone_totals))
 
     @cached_property
     def priced(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattfold.operators import accounts, losses, supply_cost, ufe, usage
 from wattfold.plans.settlement.run import Settlement
-from wattfold.rules import DAY_AHEAD_UTILITIES, HOURLY_UFE_UTILITIES
+from wattfold.rules import DAY_AHEAD_UTILITIES, HOURLY_UFE_UTILITIES, TARIFF_UTILITIES
 from wattfold.sources.inputs import Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH, HOUR
 
@@ -88,16 +88,6 @@ def settled_usage(spark: SparkSession, source: Source) -> DataFrame:
     return settled.select(*ACCOUNT_MONTH, "utility_id", "zone_id", *HOUR, "adjusted_kwh", "settled_kwh")
 
 
-def settle_with_zone_totals(spark: SparkSession, source: Source, zone_totals: DataFrame) -> DataFrame:
-    """Each account's month when unaccounted-for energy is spread by totals from outside.
-
-    ``zone_totals`` has a row per utility, zone and hour, or one per account and hour; repeats
-    count once. ``pair_count`` is the number of hourly rows that found a total.
-    """
-    adjusted = Settlement.of_utilities(spark, source, HOURLY_UFE_UTILITIES).adjusted
-    return ufe.settled_months(adjusted, ufe.distinct_zone_totals(zone_totals))
-
-
 def subzone_energy_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Every settled hour at its market subzone's price, in thousandths of the currency unit."""
     return Settlement.of_all_months(spark, source).priced.select(
@@ -115,7 +105,7 @@ def account_usage_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 def hourly_tariff_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Every billable reading that an hourly tariff covers, with and without the merchant charge."""
-    run = Settlement.of_all_months(spark, source)
+    run = Settlement.of_utilities(spark, source, TARIFF_UTILITIES)
     return supply_cost.price_at_tariff(run.billable, run.inputs.utility_hourly_rates).select(
         *ACCOUNT_MONTH, *HOUR, "usage_kwh", "rate_per_mwh", "base_cost", "tariff_cost"
     )
@@ -123,11 +113,9 @@ def hourly_tariff_cost(spark: SparkSession, source: Source) -> DataFrame:
 
 def tariff_energy_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Each tariff account's monthly energy cost, including its special losses."""
-    inputs = open_inputs(spark, source)
-    with_losses = losses.with_special_losses(inputs.accounts, inputs.account_factors)
+    run = Settlement.of_utilities(spark, source, TARIFF_UTILITIES)
     # Tariffs bill every repeat, so the shuffle that folds equal readings together is not needed.
-    billable = usage.billable_usage(inputs.meter_readings, with_losses).withColumn("copies", F.lit(1))
-    return supply_cost.tariff_energy_cost(billable, inputs.utility_hourly_rates)
+    return supply_cost.tariff_energy_cost(run.billable.withColumn("copies", F.lit(1)), run.inputs.utility_hourly_rates)
 
 
 def day_ahead_energy_cost(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,18 +6,19 @@ from math import ceil
 
 from pyspark.sql import SparkSession
 
-HOURLY_JOIN_SETTINGS = {
-    # Nearly every reading has an account and a price, so runtime Bloom filters remove nothing. On
-    # large tables they also make the two passes over the hours differ, which repeats their shuffle.
-    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+JOIN_SETTINGS = {
     # Join hours to accounts without sorting them, once every partition of accounts is seen to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Lent only to the step that passes over the hours twice. Nearly every reading has an account and a price, so
+# runtime Bloom filters would remove nothing, but would make the passes differ and so repeat their shuffle.
+HOURLY_JOIN_SETTINGS = {**JOIN_SETTINGS, "spark.sql.optimizer.runtime.bloomFilter.enabled": "false"}
+
 SETTINGS = {
-    **HOURLY_JOIN_SETTINGS,
+    **JOIN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
