@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from wattfold import VersionedTable
 from wattfold.cli import main
 from wattfold.definitions import definition
 from wattfold.plans.audits.inputs import input_validation
+from wattfold.plans.metering import upsert
 from wattfold.plans.metering.upsert import merge_delivery, meter_reading_upsert, split_by_arrival
 from wattfold.plans.settlement.closing import completed_reports, month_close, settlement_backfill
 from wattfold.plans.settlement.reports import REPORTS, TRUE_UP, UTILITY, initial_settlement, true_up_settlement, utility_cost
@@ -199,7 +201,7 @@ def test_a_stopped_upsert_resumes_with_the_next_delivery(spark, awkward, tmp_pat
 
 
 @pytest.mark.parametrize(
-    ("rows_per_day", "sizes"), [([90, 2, 1, 1], [90, 2, 2]), ([1, 1, 1, 90], [2, 1, 90]), ([5, 5], [5, 5])]
+    ("rows_per_day", "sizes"), [([90, 2, 1, 1], [90, 2, 2]), ([1, 1, 1, 90], [2, 1, 90]), ([5, 5], [5, 5, 0])]
 )
 def test_a_day_with_most_arrivals_does_not_swallow_a_delivery(spark, store, rows_per_day, sizes):
     rows = [reading("x", MAY, 1, 1.0, delay=day) for day, count in enumerate(rows_per_day) for _ in range(count)]
@@ -207,6 +209,27 @@ def test_a_day_with_most_arrivals_does_not_swallow_a_delivery(spark, store, rows
     assert [delivery.count() for _, delivery in split_by_arrival(readings, 3)] == sizes
 
 
+def test_the_arrivals_of_one_day_are_cut_by_their_time(spark, store):
+    rows = [reading("x", MAY, hour, 1.0, delay=1 + hour / 24) for hour in range(1, 10)]
+    readings = Inputs.from_folder(spark, store({"meter_readings": rows})).meter_readings
+    assert [delivery.count() for _, delivery in split_by_arrival(readings, 3)] == [3, 3, 3]
+
+
+def test_a_later_run_merges_only_the_days_that_are_new_or_have_grown(spark, store, tmp_path):
+    def merged_rows(rows):
+        source = store({"meter_readings": rows})
+        with patch.object(upsert, "merge_delivery", wraps=merge_delivery) as merges:
+            result = meter_reading_upsert(spark, source, output_dir=str(tmp_path))
+        assert_same_rows(result, run_sql(source, definition("meter_reading_upsert")))
+        return sum(merge.args[1].count() for merge in merges.call_args_list)
+
+    rows = [reading("x", MAY + timedelta(day), hour, 1.0) for day in range(21) for hour in (1, 2)]
+    assert merged_rows(rows[:-2]) == 40
+    assert merged_rows(rows) == 2
+    assert merged_rows(rows) == 0
+    assert merged_rows([*rows, reading("x", MAY, 1, 7.0, delay=5)]) == 3
+
+
 def test_deliveries_may_be_merged_backwards_and_twice(spark, awkward, tmp_path, as_on_a_cluster):
     deliveries = list(split_by_arrival(Inputs.from_folder(spark, awkward).meter_readings, 5))
     table = VersionedTable(spark, tmp_path)

@@ -139,6 +139,16 @@ def test_a_correction_takes_back_exactly_what_it_replaces(landing):
     assert load(reading("A1", MAY, 1, -2.0, delay=5)) == (2, -1.9)
 
 
+def test_any_finite_reading_is_summed_and_taken_back_across_restarts(landing):
+    stream, values = landing(CorrectedZoneLoad), [3.4e38, -1.7e308, 5e-324, 1e-15]
+    rows = stream.after(*(reading("A1", MAY, hour, value) for hour, value in enumerate(values)))
+    assert [row.usage_kwh for row in rows] == values
+    stream.land([reading("A1", MAY, hour, 0.1, meter=2) for hour in range(4)])
+    rows = stream.after(*(reading("A1", MAY, hour, 2.0, delay=5) for hour in range(4)))
+    assert [(row.reading_count, row.usage_kwh) for row in rows] == [(2, 2.1)] * 4
+    assert stream.job.table("zone_loads").labels() == {"batch 2": 3}
+
+
 def test_an_alert_is_raised_by_a_second_meter_and_withdrawn_by_a_third(landing):
     stream = landing(PeakAlerts)
     assert stream.after(reading("A1", MAY, 3, 10.0), reading("A1", MAY, 3, 4.0, delay=9)) == []

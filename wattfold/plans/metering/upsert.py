@@ -1,11 +1,9 @@
 """A stored table of current readings, kept up by merging one delivery after another."""
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from datetime import date, timedelta
-from itertools import accumulate
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
@@ -30,7 +28,7 @@ def _upsert(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return _with_month(current_readings(touched.unionByName(delivery))).unionByName(untouched)
 
 
-def merge_delivery(table: VersionedTable, delivery: DataFrame, name: str) -> None:
+def merge_delivery(table: VersionedTable, delivery: DataFrame, name: str, *more_labels: str) -> None:
     """Insert a delivery's new hours and update those it corrects, wholly or not at all.
 
     The table is divided by ``bill_month`` or ``reading_date``, and only the divisions that the
@@ -38,33 +36,42 @@ def merge_delivery(table: VersionedTable, delivery: DataFrame, name: str) -> Non
     rows under another name changes nothing.
     """
     if table.version == 0:
-        table.append(_with_month(current_readings(delivery)), [name])
+        table.append(_with_month(current_readings(delivery)), [name, *more_labels])
     elif name not in table:
-        table.merge(_with_month(delivery), _upsert, [name])
+        table.merge(_with_month(delivery), _upsert, [name, *more_labels])
 
 
-def _even_stretches(rows_per_day: dict[date, int], parts: int) -> Iterator[list[date]]:
-    """Exactly ``parts`` runs of days, however much one day holds, unless there are fewer days."""
-    days = sorted(rows_per_day)
-    for parts_left in range(min(parts, len(days)), 0, -1):
-        running = list(accumulate(rows_per_day[day] for day in days))
-        length = min(bisect_left(running, running[-1] / parts_left) + 1, len(days) - parts_left + 1)
-        yield days[:length]
-        days = days[length:]
+def _instant(moment: date | datetime) -> Column:
+    # By way of text, since a plain literal would pass through the session's time zone.
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def split_by_arrival(readings: DataFrame, parts: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut readings into named deliveries of whole arrival days and about equal size."""
+    """Cut readings at times of arrival into exactly ``parts`` named deliveries of about equal size.
+
+    Rows received together stay together, so deliveries are empty only if there are fewer times than parts.
+    """
     if parts < 1:
         raise ValueError("readings need at least one delivery")
-    rows_per_day = dict(readings.groupBy(F.col("received_at").cast("date")).count().collect())
-    if not rows_per_day:
-        yield "no rows received", readings
-    for days in _even_stretches(rows_per_day, parts):
-        since, until = (F.lit(day).cast("timestamp_ntz") for day in (days[0], days[-1] + timedelta(1)))
-        # With the count in its name, a delivery that has grown since the last run is merged again.
-        name = f"{sum(rows_per_day[day] for day in days)} rows received {days[0]} to {days[-1]}"
-        yield name, readings.where((F.col("received_at") >= since) & (F.col("received_at") < until))
+    arrival = F.col("received_at")
+    rows, first, last = readings.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+    latest = [moment for (moment,) in readings.select(arrival).distinct().orderBy(arrival.desc()).take(parts)]
+    for done in range(parts):
+        left, delivery = min(parts, len(latest)) - done, readings
+        if left > 1:
+            # One moment may hold most rows, so the cut also leaves a moment for each later delivery.
+            cut = min(readings.agg(F.percentile_approx(arrival, 1 / left)).first()[0], latest[left - 1])
+            delivery, readings = readings.where(arrival <= _instant(cut)), readings.where(arrival > _instant(cut))
+        else:
+            cut, readings = last, readings.limit(0)
+        yield f"{rows} rows received {first} to {last}, part {done + 1} of {parts}, up to {cut}", delivery
+
+
+def _unmerged_days(table: VersionedTable, readings: DataFrame) -> dict[date, str]:
+    """The days of arrival that are new or have grown, each with the label that will mark it as merged."""
+    counts, merged = readings.groupBy(F.col("received_at").cast("date")).count().collect(), table.labels()
+    labels = {day: f"all {rows} rows received on {day}" for day, rows in counts}
+    return {day: label for day, label in labels.items() if label not in merged}
 
 
 def meter_reading_upsert(
@@ -73,9 +80,16 @@ def meter_reading_upsert(
     """Bring the table of current readings up to date with everything received, and return it.
 
     A meter's hour holds the row received last, even if its usage is null; among rows received
-    together, the greatest usage. After a stop, the same call goes on with the next delivery.
+    together, the greatest usage. Only the days of arrival that are new, or have grown since the last
+    run, are merged, in ``deliveries`` steps. After a stop, the same call goes on with the next step.
     """
     table = VersionedTable(spark, f"{output_folder(spark, output_dir, 'readings')}/current_readings")
-    for name, delivery in split_by_arrival(open_inputs(spark, source).meter_readings, deliveries):
-        merge_delivery(table, delivery, name)
+    readings = open_inputs(spark, source).meter_readings
+    if days := _unmerged_days(table, readings):
+        arrival = F.col("received_at")
+        new = readings.where((arrival >= _instant(min(days))) & arrival.cast("date").isin(list(days)))
+        for number, (name, delivery) in enumerate(split_by_arrival(new, deliveries), 1):
+            merge_delivery(table, delivery, name, *(days.values() if number == deliveries else ()))
+    elif table.version == 0:
+        merge_delivery(table, readings, "no rows received")
     return table.read().drop("bill_month")

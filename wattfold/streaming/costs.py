@@ -70,6 +70,8 @@ class PriceMatch(StreamJob):
         arrived = batch.where(~F.col("is_price")).select(*METER_HOUR, "usage_kwh")
         accounts = self.inputs().accounts.where(F.col("zone_id").isNotNull())
         readings = billable_usage(arrived, accounts).select("bill_month", *METER, *ZONE_HOUR, "usage_kwh")
+        # The readings are needed twice, to be priced and to be kept waiting.
+        readings = materialize(readings)
         if waiting.version:
             readings = readings.unionByName(waiting.read(months))
         known = broadcast_if_small(prices.read(months).drop("bill_month"))

@@ -2,7 +2,7 @@
 
 Readings arrive up to months late and none may be dropped, so there are no watermarks. Totals
 therefore live in tables divided by month instead of in executor state, and a batch rewrites only
-the months it has rows for. Each table records the batches it holds together with their data, which
+the months it has rows for. Each table records its latest batch together with the data, which
 makes a batch that Spark delivers again after a stop harmless.
 """
 
@@ -97,8 +97,8 @@ class StreamJob(ABC):
         """What the stored tables hold so far."""
 
     def table(self, name: str, divided_by: str | None = "bill_month") -> VersionedTable:
-        """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", divided_by)
+        """One of the job's tables. Spark repeats only the latest batch, so no earlier label is kept."""
+        return VersionedTable(self.spark, f"{self.folder}/{name}", divided_by, latest_labels_only=True)
 
     def inputs(self) -> Inputs:
         """The tables at rest, as they are now."""

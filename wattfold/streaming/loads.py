@@ -1,11 +1,16 @@
 """Hourly loads that later readings can revise.
 
-Both jobs keep an append-only log of readings and look up only the days that a batch touches.
+Both jobs keep an append-only log of readings, ordered by date and bucket of accounts, and read
+only the parts of it that a batch touches.
 """
 
 from datetime import date
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
@@ -14,25 +19,69 @@ from wattfold.operators.capacity import ACCOUNT_YEAR, capability_year
 from wattfold.operators.joins import join_accounts, join_skewed
 from wattfold.operators.readings import reading_version
 from wattfold.operators.sizing import has_few_rows
+from wattfold.operators.totals import group_totals
+from wattfold.session import lend_settings
 from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_HOUR, HOUR, METER_HOUR, UTILITY_ZONE_HOUR
 from wattfold.sources.tables import VersionedTable
 from wattfold.sources.workspace import materialize
 from wattfold.streaming.jobs import StreamJob, add_to_totals
 
-# Sums of this type are exact, so taking back even a wildly wrong value leaves no trace.
-EXACT_KWH = "decimal(38,12)"
+# The log's rows lie in order of their shelf: their date, then one of this many buckets of accounts.
+ACCOUNT_BUCKETS = 256
+# A scan skips whole Parquet pages, so the log keeps them short.
+LOG_SETTINGS = {"parquet.page.row.count.limit": "1000"}
+# A lookup is pushed to the scan as at most this many ranges of shelves. The join after it is exact.
+SHELF_RANGES = 64
+
+# Values are summed as decimals, so taking back even a wildly wrong one leaves no trace. Each is first
+# divided by the nearest power of this unit, and each power has its own sum, so every finite double fits.
+MAGNITUDE_UNIT = 2.0**26
+SCALED_KWH = "decimal(38,21)"
+
+
+def _shelf() -> Column:
+    bucket = F.pmod(F.hash("account_id"), F.lit(ACCOUNT_BUCKETS))
+    return (F.unix_date("reading_date").cast("long") * ACCOUNT_BUCKETS + bucket).alias("shelf")
+
+
+def _add_to_log(log: VersionedTable, readings: DataFrame, label: str) -> None:
+    # Further keys let the shelf of an account with very many meters span several tasks.
+    shelved = readings.select("*", _shelf()).repartitionByRange("shelf", "meter_id", "reading_hour")
+    with lend_settings(readings.sparkSession, LOG_SETTINGS):
+        log.append(shelved.sortWithinPartitions("bill_month", "shelf"), [label])
+
+
+def _covering(shelves: list[int]) -> Column:
+    """A condition of a few ranges that holds for all the sorted shelves, and skips the widest gaps between them."""
+    if not shelves:
+        return F.lit(False)
+    gaps = [(before, after) for before, after in pairwise(shelves) if after > before + 1]
+    widest = nlargest(SHELF_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = [shelves[0], *chain.from_iterable(sorted(widest)), shelves[-1]]
+    return reduce(or_, map(F.col("shelf").between, ends[::2], ends[1::2]))
 
 
 def _logged_on(log: VersionedTable, days: DataFrame) -> tuple[DataFrame, list[date]]:
     """The logged readings of some materialized account-days, with those days' columns, and their months."""
-    dates = [day for (day,) in days.select("reading_date").distinct().collect()]
-    months = sorted({day.replace(day=1) for day in dates})
-    readings = log.read(months).drop("bill_month").where(F.col("reading_date").isin(dates))
+    # The calendar bounds the number of shelves.
+    touched = days.groupBy(month_of("reading_date")).agg(F.collect_set(_shelf())).collect()
+    months, shelves = sorted(month for month, _ in touched), sorted(shelf for _, own in touched for shelf in own)
+    readings = log.read(months).where(_covering(shelves)).drop("bill_month", "shelf")
     return join_skewed(readings, days, ACCOUNT_DAY, small=has_few_rows(days)), months
 
 
+def _step(kwh: Column, readings: Column) -> Column:
+    """What a value adds to a zone's hour: its magnitude, its size within that, and a number of readings."""
+    magnitude = or_zero(F.rint(F.log(MAGNITUDE_UNIT, F.abs(kwh))).try_cast("int"))
+    scaled = or_zero((kwh / F.pow(MAGNITUDE_UNIT, magnitude)).try_cast(SCALED_KWH))
+    return F.struct(magnitude.alias("magnitude"), scaled.alias("scaled_kwh"), readings.cast("long").alias("readings"))
+
+
 class CorrectedZoneLoad(StreamJob):
-    """Each zone's hourly load from current readings: a correction takes back what it replaces."""
+    """Each zone's hourly load from current readings: a correction takes back what it replaces.
+
+    Usage that is null or not finite counts as 0.
+    """
 
     def apply(self, batch: DataFrame, label: str) -> None:
         log = self.table("reading_changes")
@@ -41,17 +90,13 @@ class CorrectedZoneLoad(StreamJob):
             if log.version:
                 logged, _ = _logged_on(log, materialize(batch.select(ACCOUNT_DAY).distinct()))
                 rows = rows.union(logged.select(*batch.columns, F.lit(True)))
-            log.append(self._changes(rows), [label])
-
-        steps = join_accounts(log.added_by(label), self.inputs().accounts).withColumns(
-            {
-                "reading_count": F.col("is_first").cast("long"),
-                "added_kwh": or_zero("usage_kwh").cast(EXACT_KWH),
-                "taken_back_kwh": F.col("replaced_kwh").cast(EXACT_KWH),
-            }
-        )
-        totals = dict.fromkeys(["reading_count", "added_kwh", "taken_back_kwh"], F.sum)
-        add_to_totals(self.table("zone_loads"), steps, label, ["bill_month", *UTILITY_ZONE_HOUR], **totals)
+            _add_to_log(log, self._changes(rows), label)
+
+        added, taken_back = _step(F.col("usage_kwh"), F.col("is_first")), _step(-F.col("replaced_kwh"), F.lit(0))
+        both = F.when(F.isnull("replaced_kwh"), F.array(added)).otherwise(F.array(added, taken_back))
+        steps = join_accounts(log.added_by(label), self.inputs().accounts).select("*", F.inline(both))
+        keys = ["bill_month", *UTILITY_ZONE_HOUR, "magnitude"]
+        add_to_totals(self.table("zone_loads"), steps, label, keys, readings=F.sum, scaled_kwh=F.sum)
 
     @staticmethod
     def _changes(rows: DataFrame) -> DataFrame:
@@ -71,8 +116,9 @@ class CorrectedZoneLoad(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        usage = (F.col("added_kwh") - or_zero("taken_back_kwh")).cast("double")
-        return self.table("zone_loads").read().select(*UTILITY_ZONE_HOUR, "reading_count", usage.alias("usage_kwh"))
+        usage = F.col("scaled_kwh").cast("double") * F.pow(MAGNITUDE_UNIT, "magnitude")
+        loads = self.table("zone_loads").read()
+        return group_totals(loads, UTILITY_ZONE_HOUR, reading_count="readings", usage_kwh=usage)
 
 
 class PeakAlerts(StreamJob):
@@ -87,8 +133,8 @@ class PeakAlerts(StreamJob):
         if label in alerts:
             return
         if label not in log:
-            measured = batch.where(F.col("usage_kwh").isNotNull())
-            log.append(measured.select(month_of("reading_date").alias("bill_month"), *METER_HOUR, "usage_kwh"), [label])
+            greatest = batch.dropna(subset="usage_kwh").groupBy(METER_HOUR).agg(F.max("usage_kwh").alias("usage_kwh"))
+            _add_to_log(log, greatest.withColumn("bill_month", month_of("reading_date")), label)
 
         peaks = self.inputs().peaks.where(F.col("peak_kw") > 0)
         days = materialize(
