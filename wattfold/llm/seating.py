@@ -74,7 +74,8 @@ class Prior:
         mean = appeal * (1 - gap**discount)
         variance = mean - customers * gap / (1 - discount * (1 - gap))
         further = np.clip(mean - gap**discount, 1e-12, customers - 1)
-        trials = np.ceil(further / np.clip(1 - variance / further, 1e-6, 1)).astype(np.int64)
+        trials = np.rint(further / np.clip(1 - variance / further, 1e-6, 1))
+        trials = np.maximum(trials, np.ceil(further)).astype(np.int64)
         return np.minimum(1 + random.binomial(trials, further / trials), customers)
 
 
