@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
-from wattfold.operators.accounts import not_cancelled_before
+from wattfold.operators.accounts import listed_or, not_cancelled_before
 from wattfold.operators.joins import HeavyKeyFinder, join_accounts
 from wattfold.operators.totals import group_totals
 from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_HOUR, ACCOUNT_MONTH
