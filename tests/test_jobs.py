@@ -14,13 +14,14 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.portfolios import MAY, account, awkward_portfolio, reading, rows_of, worked_example
 from tests.stopping import stopped_at_commit
 from wattfold import VersionedTable
+from wattfold.catalog import QUERIES
 from wattfold.cli import main
 from wattfold.definitions import definition
 from wattfold.plans.audits.inputs import input_validation
 from wattfold.plans.metering import upsert
 from wattfold.plans.metering.upsert import merge_delivery, meter_reading_upsert, split_by_arrival
 from wattfold.plans.settlement.closing import completed_reports, month_close, settlement_backfill
-from wattfold.plans.settlement.reports import REPORTS, TRUE_UP, UTILITY, initial_settlement, true_up_settlement, utility_cost
+from wattfold.plans.settlement.reports import REPORTS, TRUE_UP, UTILITY, utility_cost
 from wattfold.plans.settlement.revisions import comparison_values_merge, true_up_restatement
 from wattfold.plans.settlement.sql_access import reports_in_sql
 from wattfold.plans.statements.balances import superseded_reading_impact
@@ -85,13 +86,13 @@ def test_a_close_publishes_nothing_if_the_last_reports_input_is_bad(spark, store
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("job", [month_close, initial_settlement, true_up_settlement, utility_cost, true_up_restatement])
+@pytest.mark.parametrize("job", ["month_close", "true_up_restatement", *(report.name for report in REPORTS)])
 def test_nothing_is_published_if_a_column_is_missing(spark, store, tmp_path, job):
     source = store(worked_example())
     path = f"{source}/meter_readings.parquet"
     pq.write_table(pq.read_table(path).drop_columns("usage_kwh"), path)
     with pytest.raises(InputError, match="meter_readings.usage_kwh should be double but is missing"):
-        job(spark, source, output_dir=str(tmp_path))
+        QUERIES[job](spark, source, output_dir=str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pytest import approx
 
+from tests.editing import EditableTables
 from tests.portfolios import MAY, account, worked_example
 from wattfold import Inputs, Settlement
 from wattfold.plans.settlement.peaks import peak_capacity, register_peak_capacity
@@ -12,33 +13,13 @@ from wattfold.plans.settlement.reports import initial_settlement, true_up_settle
 from wattfold.sources.inputs import InputError
 
 
-class Example:
+class Example(EditableTables):
     """The worked example, with ways to change it and to read one column of a report."""
 
     def __init__(self, spark, store):
-        self.spark, self.store = spark, store
-        self.tables = worked_example()
+        super().__init__(spark, store, worked_example())
         self.zone_totals = {(u, z, MAY, hour): 10_000.0 for u, z in ((2, 1), (3, 2)) for hour in (1, 2)}
 
-    def find(self, table, **values):
-        rows = [row for row in self.tables[table] if values.items() <= row.items()]
-        assert rows
-        return rows
-
-    def remove(self, table, **values):
-        for row in self.find(table, **values):
-            self.tables[table].remove(row)
-
-    def repeat(self, table, **values):
-        self.tables[table] += self.find(table, **values)
-
-    def update(self, table, changes, **values):
-        for row in self.find(table, **values):
-            row.update(changes)
-
-    def folder(self):
-        return self.store(self.tables)
-
     def report(self, name, **supplied):
         totals = self.spark.createDataFrame(
             [(*key, total, 0.2) for key, total in self.zone_totals.items()],

@@ -89,6 +89,7 @@ QUERIES = {
         prices.carried_price_cost,
         prices.price_exposure_fit,
         prices.top_cost_hours,
+        prices.agency_budget_risk,
         load_shapes.load_shape_clusters,
         load_shapes.service_class_model,
         meter_faults.meter_fault_scores,

@@ -2,7 +2,8 @@
 WITH loads AS (
     FROM hourly_loads WHERE reading_hour BETWEEN 1 AND 24
 ), peak_hours AS (
-    SELECT bill_month, reading_date AS peak_date, reading_hour AS peak_hour, round(sum(kwh)::TEXT::DECIMAL(38, 22), 3)::DOUBLE AS portfolio_kwh
+    SELECT bill_month, reading_date AS peak_date, reading_hour AS peak_hour,
+        round(sum(kwh)::TEXT::DECIMAL(38, 22), 3)::DOUBLE AS portfolio_kwh
     FROM loads
     GROUP BY bill_month, reading_date, reading_hour
     QUALIFY row_number() OVER (PARTITION BY bill_month ORDER BY portfolio_kwh DESC, reading_date, reading_hour) = 1

@@ -9,9 +9,10 @@ from wattfold.operators.sizing import broadcast_if_small
 from wattfold.operators.totals import group_totals
 from wattfold.operators.usage import billable_usage, hourly_usage
 from wattfold.plans.settlement.run import Settlement
-from wattfold.rules import DAY_AHEAD_UTILITIES, KWH_PER_MWH
+from wattfold.rules import DAY_AHEAD_UTILITIES, DEFAULT_MONTH, DEFAULT_YEAR, KWH_PER_MWH
 from wattfold.sources.inputs import Inputs, Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH, HOUR, ZONE_HOUR
+from wattfold.sources.workspace import materialize_as_table
 
 
 def _known_prices(inputs: Inputs) -> DataFrame:
@@ -120,3 +121,45 @@ def top_cost_hours(spark: SparkSession, source: Source, *, hours: int = 5) -> Da
         .select(*ACCOUNT_MONTH, F.row_number().over(dearest_first).alias("cost_rank"), *HOUR, "energy_cost")
         .where(F.col("cost_rank") <= hours)
     )
+
+
+def agency_budget_risk(
+    spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
+) -> DataFrame:
+    """Each agency's mean, 95th percentile and worst energy cost if a month's load met any stretch of past prices.
+
+    A scenario starts on each date of the day-ahead history, which wraps around at its end. A missing
+    price becomes the mean of its zone and hour, and usage without such a mean drops out. The row of
+    ``total_level`` ``all`` is the whole portfolio, whose risk is less than the sum of the agencies'.
+    Readings are summed per agency, zone and hour before they are repeated for the scenarios.
+    """
+    run = Settlement.of_month(spark, source, year=year, month=month)
+    history, zone_and_hour = run.history.day_ahead_prices, ["zone_id", "reading_hour"]
+    # The calendar bounds the dates, and with them the scenarios gathered for each agency below.
+    dates = sorted(day for (day,) in history.select("reading_date").distinct().collect())
+    prices = materialize_as_table(
+        _known_prices(run.history)
+        .groupBy(zone_and_hour)
+        .agg(F.avg("price_per_mwh").alias("usual"))
+        .select("*", F.posexplode(F.lit(dates).cast("array<date>")).alias("date_number", "reading_date"))
+        .join(history, ZONE_HOUR, "left")
+        .select(*zone_and_hour, "date_number", F.coalesce("price_per_mwh", "usual").alias("price"))
+    )
+    measured = billable_usage(run.inputs.meter_readings.dropna(subset="usage_kwh"), run.inputs.accounts)
+    scenarios = (
+        group_totals(measured, ["agency_code", *ZONE_HOUR], usage_kwh="usage_kwh")
+        .join(broadcast_if_small(prices), zone_and_hour)
+        .withColumn("scenario", F.pmod(F.col("date_number") - F.day("reading_date") + 1, F.lit(len(dates))))
+        .groupingSets([["scenario", "agency_code"], ["scenario"]], "scenario", "agency_code")
+        .agg(
+            F.when(F.grouping("agency_code") == 1, "all").otherwise("agency").alias("total_level"),
+            F.sum("usage_kwh").alias("usage_kwh"),
+            (F.sum(F.col("usage_kwh") * F.col("price")) / KWH_PER_MWH).alias("cost"),
+        )
+    )
+    return scenarios.groupBy("total_level", "agency_code").agg(
+        F.max("usage_kwh").alias("usage_kwh"),
+        F.avg("cost").alias("mean_cost"),
+        F.get(F.sort_array(F.collect_list("cost")), (95 * len(dates) - 1) // 100).alias("cost_p95"),
+        F.max("cost").alias("worst_cost"),
+    )

@@ -4,7 +4,8 @@ SELECT bill_month, account_id,
         AS cost_rank,
     reading_date, reading_hour, cost / 1000 AS energy_cost
 FROM (
-    SELECT bill_month, account_id, reading_date, reading_hour, round(sum(hour_cost)::TEXT::DECIMAL(38, 22), 2)::DOUBLE AS cost
+    SELECT bill_month, account_id, reading_date, reading_hour,
+        round(sum(hour_cost)::TEXT::DECIMAL(38, 22), 2)::DOUBLE AS cost
     FROM subzone_energy_cost
     WHERE hour_cost IS NOT NULL
     GROUP BY ALL

@@ -9,6 +9,10 @@ SELECT bill_month, account_id, utility_id, metered_kwh, original_usage_kwh AS re
         ELSE 'agrees'
     END AS finding
 FROM active_accounts
-LEFT JOIN (SELECT bill_month, account_id, round(sum(usage_kwh)::TEXT::DECIMAL(38, 22), 3)::DOUBLE AS metered_kwh FROM billable_usage GROUP BY ALL)
+LEFT JOIN (
+    SELECT bill_month, account_id, round(sum(usage_kwh)::TEXT::DECIMAL(38, 22), 3)::DOUBLE AS metered_kwh
+    FROM billable_usage
+    GROUP BY ALL
+)
     USING (bill_month, account_id)
 LEFT JOIN comparison_values USING (bill_month, account_id)

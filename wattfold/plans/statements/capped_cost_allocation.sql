@@ -4,7 +4,9 @@ WITH RECURSIVE members AS (
     SELECT account_id, zone_id, usage_kwh, zone_energy_bill::DOUBLE AS bill,
         if(initial_energy_cost > 0, 1.25 * initial_energy_cost::DOUBLE, NULL) AS cost_cap
     FROM (
-        SELECT bill_month, account_id, zone_id, round(sum(usage_kwh)::TEXT::DECIMAL(38, 22), 3)::DOUBLE AS usage_kwh FROM billable_usage GROUP BY ALL
+        SELECT bill_month, account_id, zone_id, round(sum(usage_kwh)::TEXT::DECIMAL(38, 22), 3)::DOUBLE AS usage_kwh
+        FROM billable_usage
+        GROUP BY ALL
     )
     JOIN energy_lines USING (bill_month, zone_id)
     LEFT JOIN comparison_values USING (bill_month, account_id)
