@@ -13,7 +13,7 @@ from pytest import approx
 from tests.comparing import assert_same_rows, run_sql
 from tests.portfolios import MAY, account, awkward_portfolio, reading, rows_of, worked_example
 from tests.stopping import stopped_at_commit
-from wattfold import VersionedTable
+from wattfold import PublishedTable, VersionedTable
 from wattfold.catalog import QUERIES
 from wattfold.cli import main
 from wattfold.definitions import definition
@@ -154,7 +154,7 @@ def test_a_restatement_picks_up_an_account_whose_readings_all_came_late(spark, s
 
 
 def test_merging_comparison_values_again_changes_no_stored_value(spark, awkward, tmp_path, configure):
-    table = VersionedTable(spark, f"{tmp_path}/comparison_values")
+    table = PublishedTable(spark, tmp_path, "comparison_values")
     actions = comparison_values_merge(spark, awkward, output_dir=str(tmp_path)).select("merge_action").distinct()
     assert {row.merge_action for row in actions.collect()} == {"kept", "updated", "inserted"}
     stored = set(table.read().collect())
