@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from wattfold.llm.word_cache import WordCache
+from wattfold.llm.word_cache import WordCache, encode_by_word
 
 Piece = ModelProto.SentencePiece
 
@@ -51,7 +51,7 @@ class PieceModel:
         # Spaces become the model's symbol. A real space then marks where a run of symbols starts a word.
         for old, new in ((" ", SPACE), (SPACE, " " + SPACE), (SPACE + " ", SPACE)):
             prefixed = pc.replace_substring(prefixed, old, new)
-        return self._words.encode(pc.split_pattern(prefixed, " "))
+        return encode_by_word(pc.split_pattern(prefixed, " "), self._words.look_up)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Null lists are empty; null and unknown ids count as the unknown piece."""

@@ -12,6 +12,13 @@ CACHE_BYTES = 64 * 1024 * 1024
 WORDS_PER_CALL = 4096
 
 
+def encode_by_word(texts: pa.ListArray, encode_distinct: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
+    """The ids of texts that are given as lists of words, from the ids of their distinct words."""
+    words = texts.flatten().dictionary_encode()
+    ids = encode_distinct(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(texts.offsets), ids.values)
+
+
 class WordCache:
     """Encodes each distinct word once, for tokenizers whose tokens never cross a word's ends.
 
@@ -24,13 +31,8 @@ class WordCache:
         self._capacity = capacity
         self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], IDS)})
 
-    def encode(self, texts: pa.ListArray) -> pa.ListArray:
-        """The ids of each text, which is given as its list of words."""
-        words = texts.flatten().dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(texts.offsets), ids.values)
-
-    def _look_up(self, words: pa.StringArray) -> pa.ListArray:
+    def look_up(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each of some distinct words."""
         if self._known.nbytes > self._capacity:
             self._known = self._known.slice(0, len(self._known) // 2)
         # Probing the few wanted words with the many known ones keeps the hash table small.
