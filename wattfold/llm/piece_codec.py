@@ -18,9 +18,7 @@ class PieceCodec:
 
     def __init__(self, spark: SparkSession, model_path: str):
         prepare_workers(spark)
-        model = PieceModel(model_path)
-        self._begin_id, self._end_id = model.begin_id, model.end_id
-        self._model = spark.sparkContext.broadcast(model)
+        self._model = spark.sparkContext.broadcast(PieceModel(model_path))
 
     def encode(self, text: Column | str, *, begin_and_end: bool = True) -> Column:
         """The ids of a whole text, as ``array<int>``. A null text is empty, and has only begin and end ids."""
@@ -28,10 +26,9 @@ class PieceCodec:
 
         @F.arrow_udf("array<int>")
         def encode_pieces(texts: pa.Array) -> pa.Array:
-            return model.value.encode(texts)
+            return model.value.encode(texts, begin_and_end)
 
-        ids = encode_pieces(whole_text(text))
-        return F.concat(F.lit([self._begin_id]), ids, F.lit([self._end_id])) if begin_and_end else ids
+        return encode_pieces(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; empty for a null array. Ids outside the vocabulary show as unknown."""
@@ -42,3 +39,14 @@ class PieceCodec:
             return model.value.decode(rows)
 
         return decode_pieces(ids)
+
+    def round_trip(self, text: Column | str, *, begin_and_end: bool = True) -> Column:
+        """A struct of a text's ``ids`` and the text ``decoded`` from them, which takes one Python worker, not two."""
+        model = self._model
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = model.value.encode(texts, begin_and_end)
+            return pa.StructArray.from_arrays([ids, model.value.decode(ids)], ["ids", "decoded"])
+
+        return encode_and_decode(whole_text(text))

@@ -37,21 +37,27 @@ class PieceModel:
         model = ModelProto.FromString(Path(path).read_bytes())
         _require_supported(model)
         numbered = list(enumerate(model.pieces))
-        self.begin_id, self.end_id = model.trainer_spec.bos_id, model.trainer_spec.eos_id
+        self._begin_id, self._end_id = model.trainer_spec.bos_id, model.trainer_spec.eos_id
         self._unknown_id = model.trainer_spec.unk_id
         self._ids = {piece.piece: number for number, piece in numbered if piece.type == Piece.NORMAL}
         self._scores = {piece.piece: piece.score for piece in model.pieces if piece.type == Piece.NORMAL}
         self._byte_ids = {_byte_of(piece): number for number, piece in numbered if piece.type == Piece.BYTE}
         self._surfaces = np.array([_surface(piece, model.trainer_spec) for piece in model.pieces], dtype=object)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, without begin and end ids."""
+    def encode(self, texts: pa.Array, begin_and_end: bool = True) -> pa.ListArray:
+        """The ids of each text."""
         texts = texts.cast(pa.string())
         prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
         # Spaces become the model's symbol. A real space then marks where a run of symbols starts a word.
         for old, new in ((" ", SPACE), (SPACE, " " + SPACE), (SPACE + " ", SPACE)):
             prefixed = pc.replace_substring(prefixed, old, new)
-        return encode_by_word(pc.split_pattern(prefixed, " "), self._words.look_up)
+        ids = encode_by_word(pc.split_pattern(prefixed, " "), self._words.look_up)
+        if not begin_and_end:
+            return ids
+        offsets = ids.offsets.to_numpy()
+        marks = np.tile([self._begin_id, self._end_id], len(ids))
+        framed = np.insert(ids.values.to_numpy(), np.repeat(offsets, 2)[1:-1], marks)
+        return pa.ListArray.from_arrays(offsets + 2 * np.arange(len(offsets)), framed)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Null lists are empty; null and unknown ids count as the unknown piece."""

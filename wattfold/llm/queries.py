@@ -4,12 +4,13 @@ The operators return ids, pieces and texts. These queries reduce them to counts
 are easy to compare between runs.
 """
 
-import hashlib
 import os
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from wattfold.llm.embedding_dedup import embedding_near_duplicates
 from wattfold.llm.jaccard_join import jaccard_join
@@ -28,6 +29,7 @@ END_OF_DOCUMENT = 2
 SHARDS = 24
 # What a shard file spends on a record besides its text.
 RECORD_BYTES = 8
+DIGESTS = pa.struct({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()})
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,18 +51,14 @@ def sentencepiece_round_trip(spark: SparkSession, sf_dir: str, *, tokenizer_dir:
     """Encode every text and decode it again: the number of ids, and SHA-256 of the ids and of the decoded text."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
 
-    @F.arrow_udf("string")
-    def sha256_of_ids(ids: pa.Array) -> pa.Array:
-        rows = ids.to_numpy(zero_copy_only=False)
-        return pa.array([hashlib.sha256(row.astype(ID_TYPE)).hexdigest() for row in rows], pa.string())
+    @F.arrow_udf(from_arrow_type(DIGESTS))
+    def digests(trips: pa.Array) -> pa.Array:
+        rows = zip(trips.field("ids").to_numpy(zero_copy_only=False), trips.field("decoded"))
+        hashes = ((len(ids), sha256(ids.astype(ID_TYPE)), sha256(text.as_buffer())) for ids, text in rows)
+        return pa.array([(count, ids.hexdigest(), text.hexdigest()) for count, ids, text in hashes], DIGESTS)
 
-    encoded = read_documents(spark, sf_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        sha256_of_ids("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    digested = read_documents(spark, sf_dir).select("doc_id", digests(codec.round_trip("text")).alias("digests"))
+    return digested.select("doc_id", "digests.*")
 
 
 def pitman_yor_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
