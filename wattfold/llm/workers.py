@@ -1,13 +1,13 @@
 """What a session needs before Python functions of this package run in its tasks."""
 
-from functools import cache
+import os
 from pathlib import Path
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Texts vary too much in length for a row count to bound the memory that a batch takes.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+LIBRARY_HOME = str(Path(__file__).resolve().parents[2])
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -18,10 +18,7 @@ def prepare_workers(spark: SparkSession) -> None:
     for key, value in BATCH_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        _share_library(spark.sparkContext)
-
-
-@cache
-def _share_library(context: SparkContext) -> None:
-    context.addFile(str(Path(__file__).resolve().parents[1]), recursive=True)
+    context = spark.sparkContext
+    paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.partition("[")[0] == "local" and LIBRARY_HOME not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, LIBRARY_HOME]))
