@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,8 +14,10 @@ from wattfold.llm.word_cache import IDS, WordCache, encode_by_word
 
 # Latin letters, perhaps followed by a full stop or a comma.
 PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ž]+[.,]?$"
-# Shows whether a tokenizer drops white space, ignores case and splits off punctuation.
-PROBE = " One  TWO,\tthree's\n\n4 5\r\n(six)\x0b7\x0cEight. Neuvième, etc. "
+# A word of these letters alone needs no normalizing or splitting, which take most of the library's time.
+SMALL_LETTERS = ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+# Shows whether a tokenizer drops white space, ignores case, splits off punctuation and leaves such words whole.
+PROBE = f" One  TWO,\tthree's\n\n4 5\r\n(six)\x0b7\x0cEight. Neuvième, {SMALL_LETTERS} "
 
 
 class TextEncoder:
@@ -25,7 +28,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without special tokens around it."""
-        if self._is_wordwise:
+        if self.is_wordwise:
             return self._encode_wordwise(texts)
         return pa.array(self._encode_each(texts.to_pylist()), IDS)
 
@@ -36,15 +39,31 @@ class TextEncoder:
     def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
         return (encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+        for word in words:
+            if word.strip(SMALL_LETTERS):
+                yield from self._encode_each([word])
+            else:
+                yield [token.id for token in tokenize(word if word.isascii() else word.translate(self._spellings))]
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """How each small letter reaches the tokenizer's model, for instance as symbols for its bytes."""
+        if (splitter := self._tokenizer.pre_tokenizer) is None:
+            return {}
+        return {ord(small): "".join(part for part, _ in splitter.pre_tokenize_str(small)) for small in SMALL_LETTERS}
+
     @cached_property
-    def _is_wordwise(self) -> bool:
+    def is_wordwise(self) -> bool:
+        """Whether encoding word by word gives this tokenizer's own ids."""
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = [PROBE, *(f"{token} {token.swapcase()} {token}." for token in added)]
         return self._encode_wordwise(pa.array(probes)).to_pylist() == list(self._encode_each(probes))
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_each)
+        return WordCache(self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
