@@ -8,6 +8,7 @@ references come from the whole corpus, in which a group of exact or near copies
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import log
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from wattfold.llm.text import WORD, whole_text, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 # Small and caseless letters with their marks, and white space: nearly all of a text, and its first two classes.
-ORDINARY = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+ORDINARY = r"[\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# The bulk of those, which a pattern that lists them removes much faster.
+PLAINEST = f"[{ascii_lowercase} ]+"
 # Capitals, digits, punctuation of sentences, and exclamations. All other characters form a last class.
 MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[\p{P}&&[^!?#*%&@/\\_]]", "[!?]")
 UNLABELLED = "und"
@@ -99,7 +102,9 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
     """For each label, the words of letters alone that the most documents use."""
-    used = texts.select("label", F.explode(F.array_distinct("words")).alias("word")).groupBy("label", "word").count()
+    used = texts.select("label", F.explode(F.array_distinct("words")).alias("word"))
+    # A cheap test keeps most other words out of the shuffle, and the full one sees only frequent words.
+    used = used.where(~F.col("word").endswith(".") & ~F.col("word").endswith(",")).groupBy("label", "word").count()
     used = used.where(F.when(F.col("count") >= rules.min_reference_docs, F.col("word").rlike(r"^[\p{L}\p{M}]+\z")))
     # Spark cuts each partition to the top ranks before it brings a label's words together.
     rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("count"), "word"))
@@ -112,28 +117,24 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> dict[str, list[str]]
 
 def _measure(texts: DataFrame, word_lists: Mapping[str, Sequence[str]], rules: QualityRules) -> DataFrame:
     """Count everything that needs the text. Arrays used more than once are columns, so that they are built once."""
-    words, windows, common = F.col("words"), F.col("windows"), F.col("common")
+    words, windows = F.col("words"), F.col("windows")
     n_words, n_windows = F.size(words), F.greatest(F.size(words) - 2, F.lit(0))
     all_common = sorted({word for listed in word_lists.values() for word in listed})
     parts = texts.withColumns(
         {
-            "windows": F.transform(
-                F.slice(words, 1, n_windows), lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2])
-            ),
+            "windows": F.sort_array(F.transform(F.slice(words, 1, n_windows), _tagged_window)),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-            "marked": F.regexp_replace("text", ORDINARY, ""),
+            "marked": F.regexp_replace(F.regexp_replace("text", PLAINEST, ""), ORDINARY, ""),
             "common": F.filter(words, lambda word: word.isin(all_common)),
             "word_chars": F.length(F.array_join(words, "")),
         }
     )
     parts = parts.withColumns(
         {
-            "sorted": F.when(
-                F.size(F.array_distinct(windows)) < F.size(windows),
-                F.sort_array(F.arrays_zip(windows.alias("words"), F.sequence(F.lit(1), F.size(windows)).alias("at"))),
-            ),
+            "suspects": F.sort_array(F.transform(_in_runs(windows, _same_hash), _spelled_window)),
             "marked_counts": F.array(*(F.regexp_count("marked", F.lit(pattern)) for pattern in MARKED_CLASSES)),
             "reference_lang": _best_covering(word_lists),
+            "spaced": _between_spaces(F.array_join("common", "  ")),
         }
     )
     listed = _look_up(word_lists, "reference_lang", "array<string>")
@@ -142,8 +143,8 @@ def _measure(texts: DataFrame, word_lists: Mapping[str, Sequence[str]], rules: Q
             "n_words": n_words,
             "n_symbols": F.regexp_count("marked", F.lit(SYMBOLS)),
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-            "n_repeat_words": F.coalesce(_words_in_repeats(F.col("sorted")), F.lit(0)),
-            "listed_counts": F.transform(listed, lambda word: F.size(common) - F.size(F.array_remove(common, word))),
+            "n_repeat_words": _words_covered(_in_runs(F.col("suspects"), _same_words)),
+            "listed_counts": F.transform(listed, lambda word: _occurrences(F.col("spaced"), _between_spaces(word))),
         }
     )
     ordinary = F.array(F.col("word_chars") - F.length("marked"), F.length("text") - F.col("word_chars"))
@@ -155,20 +156,49 @@ def _measure(texts: DataFrame, word_lists: Mapping[str, Sequence[str]], rules: Q
         _with_rest(F.concat(ordinary, "marked_counts"), F.length("text")).alias("char_counts"),
         _with_rest(F.col("listed_counts"), F.col("n_words")).alias("word_counts"),
         # Near copies mostly share their least window hash.
-        F.array_min(F.transform(windows, lambda window: F.xxhash64(window))).alias("family"),
+        F.shiftright(F.get(windows, 0), 32).alias("family"),
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
 
 
-def _words_in_repeats(ordered: Column) -> Column:
-    """How many words the windows cover that equal a neighbour in sorted order."""
+def _tagged_window(word: Column, at: Column) -> Column:
+    """A window of three words as one number, its hash above its position.
+
+    Numbers sort far faster than texts. Only the windows that share a hash are then compared in full.
+    """
+    return F.shiftleft(F.xxhash64(word, F.col("words")[at + 1], F.col("words")[at + 2]), 32).bitwiseOR(at)
+
+
+def _spelled_window(tagged: Column) -> Column:
+    at = tagged.bitwiseAND(0xFFFFFFFF).cast("int")
+    return F.struct(F.array_join(F.slice("words", at + 1, 3), " ").alias("words"), at.alias("at"))
+
+
+def _in_runs(ordered: Column, if_alike: Callable[[Column, Column], Column]) -> Column:
+    """The distinct numbers that ``if_alike`` gives for neighbours in a sorted array."""
+    pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), if_alike)
+    return F.array_distinct(F.flatten(F.array_compact(pairs)))
+
+
+def _same_hash(first: Column, second: Column) -> Column:
+    return F.when(F.shiftright(first.bitwiseXOR(second), 32) == 0, F.array(first, second))
+
+
+def _same_words(first: Column, second: Column) -> Column:
+    return F.when(first["words"] == second["words"], F.array(first["at"], second["at"]))
+
+
+def _words_covered(starts: Column) -> Column:
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+
+
+def _between_spaces(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
 
-    def repeated(window: Column, place: Column) -> Column:
-        return window["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
 
-    covered = F.transform(F.filter(ordered, repeated)["at"], lambda at: F.array(at, at + 1, at + 2))
-    return F.array_size(F.array_distinct(F.flatten(covered)))
+def _occurrences(text: Column, part: Column) -> Column:
+    return ((F.octet_length(text) - F.octet_length(F.replace(text, part))) / F.octet_length(part)).cast("int")
 
 
 def _best_covering(word_lists: Mapping[str, Sequence[str]]) -> Column:
