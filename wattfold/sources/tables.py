@@ -153,4 +153,5 @@ class VersionedTable:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(record["schema"]).toNullable()
         paths = [f"{base}/{folder}" for folder in sorted(folders)]
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(schema.names)
+        options = {"basePath": base} if paths else {}
+        return self.spark.read.schema(schema).options(**options).parquet(*paths).select(schema.names)
