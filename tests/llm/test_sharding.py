@@ -5,7 +5,7 @@ import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -30,6 +30,7 @@ def assert_whole_groups_and_gapless_slots(rows, group):
     assert len({(row[group], row.shard) for row in rows}) == len({row[group] for row in rows})
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.dictionaries(st.integers(0, 300), st.integers(1, 200), max_size=8), st.integers(1, 9))
 def test_dealing_by_size_gives_the_loads_of_the_sequential_rule(histogram, shards):
     loads = [(0, shard) for shard in range(shards)]

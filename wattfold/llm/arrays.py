@@ -23,18 +23,45 @@ def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The positions of keys from the least to the greatest, ties in their given order.
+
+    numpy sorts values several times faster than it finds their order. So each key's position is put
+    into the low bits of a value, and keys too wide for that are sorted in two steps, low bits first.
+    """
+    order = np.arange(len(keys))
+    if (keys[1:] >= keys[:-1]).all():
+        return order
+    rest, places = (keys - keys.min()).view(np.uint64), order.view(np.uint64)
+    key_bits, place_bits = int(rest.max()).bit_length(), len(keys).bit_length()
+    if key_bits <= 16:
+        return np.argsort(rest.astype(np.uint16), kind="stable")
+    for shift in range(0, key_bits, 64 - place_bits):
+        tagged = np.sort(rest[order] >> shift << place_bits | places)
+        order = order[tagged.view(np.int64) & ((1 << place_bits) - 1)]
+    return order
+
+
+def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key, from the least on, first occurs, and which of them each key is."""
+    order = stable_order(keys)
+    ordered, is_new = keys[order], np.ones(len(keys), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(is_new) - 1
+    return order[is_new], which
+
+
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The sorted distinct rows of non-negative columns, and which of them each given row is."""
     keys = np.zeros(len(columns[0]), np.int64)
     for column in columns:
         width = int(column.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * width >= 2**63:
-            keys = np.unique(keys, return_inverse=True)[1]
+            keys = factorize(keys)[1]
         keys = keys * width + column
-    distinct, which = np.unique(keys, return_inverse=True)
-    example = np.empty(len(distinct), np.int64)
-    example[which] = np.arange(len(which))
-    return [column[example] for column in columns], which
+    firsts, which = factorize(keys)
+    return [column[firsts] for column in columns], which
 
 
 def sum_by(groups: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattfold.llm.arrays import hash_rows, pack, unpack
+from wattfold.llm.arrays import hash_rows, pack, stable_order, unpack
 
 PACKET_FIELDS = pa.schema({"address": pa.int64(), "origin": pa.int64(), "payload": pa.binary()})
 PACKETS = from_arrow_schema(PACKET_FIELDS)
@@ -53,7 +53,7 @@ class Route:
 
     def _split(self, origin: int, spread: int, columns: list[np.ndarray]) -> pa.Table:
         addresses = columns[0] if spread >= self.receivers else hash_rows(columns[:1]) % spread
-        order = np.argsort(addresses, kind="stable")
+        order = stable_order(addresses)
         starts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
         parts = (order[start:end] for start, end in pairwise([*starts, len(order)]))
         payloads = [pack(*(column[part] for column in columns)) for part in parts]
@@ -63,7 +63,7 @@ class Route:
 def receive(packets: pa.Table) -> list[np.ndarray]:
     """The sender of every record that has arrived, then the records' columns, ordered by sender."""
     _, senders, *columns = _open(packets)
-    order = np.argsort(senders, kind="stable")
+    order = stable_order(senders)
     return [column[order] for column in (senders, *columns)]
 
 
@@ -71,7 +71,7 @@ def receive_answers(packets: pa.Table, asked: np.ndarray, width: int) -> np.ndar
     """The ``width`` columns of answers to records that were sent to ``asked``, in the order of those records."""
     answers = np.empty((width, len(asked)), np.int64)
     if len(asked):
-        answers[:, np.argsort(asked, kind="stable")] = receive(packets)[1:]
+        answers[:, stable_order(asked)] = receive(packets)[1:]
     return answers
 
 

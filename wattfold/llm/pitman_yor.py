@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattfold.llm.arrays import distinct_rows, hash_rows, pack, ranges, sum_by, unpack
+from wattfold.llm.arrays import distinct_rows, factorize, hash_rows, pack, ranges, sum_by, unpack
 from wattfold.llm.blocks import BLOCK_BYTES, Blocks, Words, hashed_words
 from wattfold.llm.franchise import Franchise, Root, Seating, is_root_dish
 from wattfold.llm.packets import PACKET_FIELDS, PACKETS, Route, receive, receive_answers
@@ -139,7 +139,7 @@ class _Model:
     def number_words(self, bucket: int, packets: pa.Table) -> pa.Table:
         """Answer with each word's id and count. Common words get low ids, which compress well."""
         blocks, hashes, counts = receive(packets)
-        which = np.unique(hashes, return_inverse=True)[1]
+        which = factorize(hashes)[1]
         counts = sum_by(which, counts)
         ids = START_ID + 1 + bucket + np.argsort(np.argsort(-counts, kind="stable")) * self.outward.receivers
         answers = self.homeward.send(bucket, blocks, ids[which], counts[which])
@@ -172,9 +172,9 @@ class _Model:
     def add_counters(self, bucket: int, packets: pa.Table) -> pa.Table:
         """Answer with the total of each counter in each sample, after reseating the root's dishes."""
         shards, keys, *changes = receive(packets)
-        keys, which = np.unique(keys, return_inverse=True)
+        firsts, which = factorize(keys)
         totals = _from_changes(np.array([sum_by(which, column) for column in changes]))
-        root, dishes = self._root(self.roots[-1]), is_root_dish(keys)
+        root, dishes = self._root(self.roots[-1]), is_root_dish(keys[firsts])
         # The root is one restaurant, so every bucket draws the same paces for it.
         shared, own = (np.random.default_rng([self.seed, self.step, *stream]) for stream in ([1], [2, bucket]))
         for customers, tables in totals:
