@@ -1,6 +1,7 @@
 """The sampler against enumerated seatings, and the model against its laws and held-out text."""
 
 from collections import Counter, defaultdict
+from functools import partial
 from math import log10
 
 import numpy as np
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.llm.corpora import ODD_TEXTS, documents, lowered_words, prose, with_clashes
-from wattfold.llm import seating
+from wattfold.llm import blocks, seating
 from wattfold.llm.arrays import distinct_rows, sum_by
-from wattfold.llm.franchise import Franchise, Root, is_root_dish
+from wattfold.llm.franchise import Franchise, Root, is_root_dish, lay_out
+from wattfold.llm.packets import Route
 from wattfold.llm.pitman_yor import BIGRAM_PRIORS, score_documents
 from wattfold.llm.queries import pitman_yor_scores
 from wattfold.llm.seating import Prior
@@ -61,7 +63,7 @@ def test_a_trigram_model_spread_over_shards_sums_to_one_in_every_context():
     ngrams = np.indices([words] * 3).reshape(3, -1)
     counts = random.geometric(0.1, words**3) * random.integers(2, size=words**3) * (ngrams[2] > 0)
     homes = (ngrams[1] + ngrams[2]) % 3
-    shards = [Franchise(list(ngrams[:, homes == home]), counts[homes == home], TRIGRAM_PRIORS) for home in range(3)]
+    shards = [Franchise(lay_out(ngrams[:, homes == home]), counts[homes == home], TRIGRAM_PRIORS) for home in range(3)]
     keys = np.unique(np.concatenate([shard.keys for shard in shards]))
     places, seatings = [np.searchsorted(keys, shard.keys) for shard in shards], [s.first_seating() for s in shards]
     for _ in range(3):
@@ -104,7 +106,7 @@ def test_a_corpus_that_allows_one_seating_scores_as_worked_by_hand(spark):
     )
 
 
-def test_a_longer_context_is_used_and_partitioning_changes_nothing(spark):
+def test_a_longer_context_is_used_and_neither_partitions_nor_relays_change_a_score(spark, monkeypatch):
     texts = ["a x b " * 5, "c x d " * 5] * 20 + ["a x b", "a x d"]
 
     def scores(docs):
@@ -113,6 +115,7 @@ def test_a_longer_context_is_used_and_partitioning_changes_nothing(spark):
 
     together = scores(documents(spark, texts, 1))
     assert together[40] > together[41] + 1
+    monkeypatch.setattr(blocks, "Route", partial(Route, fan_out=2))
     assert scores(documents(spark, texts).repartition(7)) == together
 
 

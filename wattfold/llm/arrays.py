@@ -23,6 +23,11 @@ def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def is_rising(values: np.ndarray) -> bool:
+    """Whether no value is less than the one before."""
+    return bool((values[1:] >= values[:-1]).all())
+
+
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """The positions of keys from the least to the greatest, ties in their given order.
 
@@ -30,7 +35,7 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     into the low bits of a value, and keys too wide for that are sorted in two steps, low bits first.
     """
     order = np.arange(len(keys))
-    if (keys[1:] >= keys[:-1]).all():
+    if is_rising(keys):
         return order
     rest, places = (keys - keys.min()).view(np.uint64), order.view(np.uint64)
     key_bits, place_bits = int(rest.max()).bit_length(), len(keys).bit_length()
@@ -81,10 +86,10 @@ def pack(*columns: np.ndarray) -> bytes:
     for column in columns:
         column = np.asarray(column, np.int64)
         base = int(column.min()) if len(column) else 0
-        rising = bool((column[1:] >= column[:-1]).all())
+        rising = is_rising(column)
         rest = (np.diff(column, prepend=base) if rising else column - base).view("<u8")
         width = (int(rest.max(initial=0)).bit_length() + 7) // 8
-        planes = [compressor.compress(rest.view(np.uint8)[byte::8].tobytes()) for byte in range(width)]
+        planes = [compressor.compress(np.ascontiguousarray(rest.view(np.uint8)[byte::8])) for byte in range(width)]
         packed.append((len(column), base, rising, planes))
     return pickle.dumps(packed)
 

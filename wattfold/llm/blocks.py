@@ -5,6 +5,7 @@ when the answers arrive. A key is thereby combined within its block before any s
 common it is, and stored blocks keep their numbers when an executor is lost.
 """
 
+import pickle
 from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
@@ -20,20 +21,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattfold.llm.arrays import factorize, pack, unpack
 from wattfold.llm.packets import PACKETS, Route
 from wattfold.llm.scratch import Scratch
 from wattfold.llm.text import whole_text
 from wattfold.llm.workers import prepare_workers
 
-BLOCK_FIELDS = pa.schema({"block": pa.int64(), "weight": pa.int64(), "content": pa.binary()})
+BLOCK_FIELDS = pa.schema({"block": pa.int64(), "weight": pa.int64(), "docs": pa.binary(), "words": pa.binary()})
 # About a million words.
 BLOCK_BYTES = 6 * 1024 * 1024
 # What a document weighs besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 32
 
 
+class Block(NamedTuple):
+    """Some documents and their words, split at ASCII white space and with A to Z in lower case."""
+
+    number: int
+    # The documents' columns other than the text.
+    docs: pa.Table
+    # A 64-bit hash of each distinct word.
+    vocabulary: np.ndarray
+    # Every word of every document in turn, as a position in the vocabulary.
+    stream: np.ndarray
+    # The number of words in each document.
+    lengths: np.ndarray
+
+
 class Blocks:
-    """Documents, with a ``text`` and any narrow columns, cut into blocks. No document is divided."""
+    """Documents, with a ``text`` and some narrow columns, cut into blocks. No document is divided."""
 
     def __init__(self, docs: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES):
         prepare_workers(docs.sparkSession)
@@ -45,59 +61,42 @@ class Blocks:
         self.outward = Route(ceil((weight or 1) / block_bytes))
         self.homeward = Route(count)
 
-    def ask(self, question: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-        """The packets that a function makes of each block's number and documents."""
+    def ask(self, question: Callable[[Block], pa.Table]) -> DataFrame:
+        """The packets that a function makes of each block."""
 
         def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for number, content in zip(batch["block"], batch["content"]):
-                    yield from question(number.as_py(), _open(content)).to_batches()
+                for row in batch.to_pylist():
+                    yield from question(_open(row)).to_batches()
 
         return self.table.mapInArrow(each_block, PACKETS)
 
-    def meet(
-        self, answers: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: StructType
-    ) -> DataFrame:
-        """The rows that a function makes of each block's number, documents and delivered packets."""
+    def meet(self, answers: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: StructType) -> DataFrame:
+        """The rows that a function makes of each block and the packets delivered to it."""
 
         def with_answers(block: pa.Table, packets: pa.Table) -> pa.Table:
-            return work(block["block"][0].as_py(), _open(block["content"][0]), packets)
+            return work(_open(*block.to_pylist()), packets)
 
         return self.table.groupBy("block").cogroup(answers.groupBy("address")).applyInArrow(with_answers, schema)
 
 
-class Words(NamedTuple):
-    """The words of a block, with A to Z in lower case."""
-
-    # A 64-bit hash of each distinct word.
-    vocabulary: np.ndarray
-    # Every word of every document in turn, as a position in the vocabulary.
-    stream: np.ndarray
-    # The number of words in each document.
-    lengths: np.ndarray
+def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for number, parts in enumerate(_gather(batches, block_bytes), TaskContext.get().partitionId() << 32):
+        docs = pa.concat_batches(parts)
+        stored = pickle.dumps(pa.table(docs.drop_columns("text"))), pack(*_hashed_words(docs["text"]))
+        yield pa.record_batch([[value] for value in (number, _weights(docs).sum(), *stored)], BLOCK_FIELDS)
 
 
-def hashed_words(texts: pa.ChunkedArray) -> Words:
-    """Split texts at ASCII white space."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.combine_chunks()))
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vocabulary, stream and lengths of a block. The vocabulary is sorted, which makes it pack smaller."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     real = pc.not_equal(split.flatten(), "")
     words = split.flatten().filter(real).dictionary_encode()
     spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return Words(
-        np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64),
-        words.indices.to_numpy(),
-        np.bincount(pc.list_parent_indices(split).filter(real).to_numpy(), minlength=len(texts)),
-    )
-
-
-def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    for number, parts in enumerate(_gather(batches, block_bytes), TaskContext.get().partitionId() << 32):
-        sink = pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-        with pa.ipc.new_stream(sink, parts[0].schema, options=options) as writer:
-            writer.write_batch(pa.concat_batches(parts))
-        weight = sum(_weights(part).sum() for part in parts)
-        yield pa.record_batch([[number], [weight], [sink.getvalue().to_pybytes()]], BLOCK_FIELDS)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
+    firsts, places = factorize(hashes)
+    lengths = np.bincount(pc.list_parent_indices(split).filter(real).to_numpy(), minlength=len(texts))
+    return hashes[firsts], places[words.indices.to_numpy()], lengths
 
 
 def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
@@ -119,5 +118,5 @@ def _weights(batch: pa.RecordBatch) -> np.ndarray:
     return pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
 
 
-def _open(content: pa.BinaryScalar) -> pa.Table:
-    return pa.ipc.open_stream(content.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+def _open(row: dict) -> Block:
+    return Block(row["block"], pickle.loads(row["docs"]), *unpack(row["words"]))

@@ -9,6 +9,7 @@ that it shares, followed by those of every root dish.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
@@ -42,19 +43,29 @@ def is_root_dish(keys: np.ndarray) -> np.ndarray:
     return keys % 2 == 0
 
 
+def lay_out(ngrams: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Arrange sorted distinct n-grams, given as columns of word ids from the oldest on, into restaurants.
+
+    Each level gives its restaurants' keys, and each dish's restaurant and parent. Last come the root dishes' keys.
+    """
+    layout = []
+    while len(ngrams) > 1:
+        contexts, restaurant = distinct_rows(ngrams[:-1])
+        ngrams, parent = distinct_rows(ngrams[1:])
+        layout += [2 * (contexts[0] if len(contexts) == 1 else hash_rows(contexts)) + 1, restaurant, parent]
+    return [*layout, 2 * ngrams[0]]
+
+
 class Franchise:
-    """Distinct n-grams, as columns of word ids from the oldest on, with their counts in training."""
+    """N-grams as :func:`lay_out` arranges them, with their counts in training."""
 
-    def __init__(self, ngrams: Sequence[np.ndarray], counts: np.ndarray, priors: Sequence[Prior]):
+    def __init__(self, layout: Sequence[np.ndarray], counts: np.ndarray, priors: Sequence[Prior]):
         self._counts = counts
-        self._levels, keys = [], []
-        while len(ngrams) > 1:
-            contexts, restaurant = distinct_rows(ngrams[:-1])
-            ngrams, parent = distinct_rows(ngrams[1:])
-            self._levels.append(_Level(priors[len(contexts)], restaurant + sum(map(len, keys)), parent))
-            keys.append(2 * (contexts[0] if len(contexts) == 1 else hash_rows(contexts)) + 1)
-        self._root_dishes = slice(sum(map(len, keys)), None)
-        self.keys = np.concatenate([*keys, 2 * ngrams[0]])
+        self.keys = np.concatenate(layout[::3])
+        *starts, root_start, _ = accumulate(map(len, layout[::3]), initial=0)
+        levels = zip(reversed(priors), starts, layout[1::3], layout[2::3])
+        self._levels = [_Level(prior, start + restaurant, parent) for prior, start, restaurant, parent in levels]
+        self._root_dishes = slice(root_start, None)
 
     def first_seating(self) -> Seating:
         """A start near the prior, under which tables grow as customers to the power of the discount."""

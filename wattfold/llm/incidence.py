@@ -4,10 +4,9 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 
 from wattfold.llm.arrays import hash_rows, ranges
-from wattfold.llm.blocks import hashed_words
+from wattfold.llm.blocks import Block
 
 # A column that adds to more than one in this many cells of the product is cheaper to multiply densely.
 DENSE_ONE_IN = 256
@@ -15,16 +14,15 @@ DENSE_COLUMNS_PER_STEP = 2048
 SPARSE_PRODUCTS_PER_STEP = 1_000_000
 
 
-def shingle_matrix(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingle_matrix(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted hashes of a block's distinct shingles, and the row and column of each non-zero cell in order.
 
     A text of fewer than ``width`` words is one shingle, and a text without words has none.
     """
-    vocabulary, stream, lengths = hashed_words(texts)
-    padded = np.where(lengths > 0, np.maximum(lengths, width), 0)
+    padded = np.where(block.lengths > 0, np.maximum(block.lengths, width), 0)
     starts = np.cumsum(padded) - padded
     words = np.zeros(padded.sum() + width, np.int64)
-    words[ranges(starts, lengths)] = vocabulary[stream]
+    words[ranges(starts, block.lengths)] = block.vocabulary[block.stream]
     counts = np.maximum(padded - width + 1, 0)
     hashes = hash_rows([words[step : step - width] for step in range(width)])[ranges(starts, counts)]
     shingles, columns = np.unique(hashes, return_inverse=True)

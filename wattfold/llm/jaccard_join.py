@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattfold.llm.arrays import pack, ranges, sum_by, unpack
-from wattfold.llm.blocks import BLOCK_BYTES, Blocks
+from wattfold.llm.blocks import BLOCK_BYTES, Block, Blocks
 from wattfold.llm.incidence import Tile, overlaps, shingle_matrix, spans
 from wattfold.llm.linking import FOUND, classes_of, label_rows, summarize_links, with_roots
 from wattfold.llm.packets import PACKETS, Route, receive, receive_answers
@@ -112,11 +112,11 @@ class _Join:
     outward: Route
     homeward: Route
 
-    def ask_rarity(self, block: int, docs: pa.Table) -> pa.Table:
+    def ask_rarity(self, block: Block) -> pa.Table:
         # Half of a hash picks the bucket and the other half is sent. Shingles that are thereby
         # confused seem more common than they are, to every block alike, which loses no link.
-        shingles, _, columns = shingle_matrix(docs["text"], self.shingle_words)
-        return self.outward.send(block, self._buckets(shingles), shingles >> 32, np.bincount(columns))
+        shingles, _, columns = shingle_matrix(block, self.shingle_words)
+        return self.outward.send(block.number, self._buckets(shingles), shingles >> 32, np.bincount(columns))
 
     def answer_rarity(self, packets: pa.Table) -> pa.Table:
         """Tell each block the rounded-up log2 of how many documents have each shingle; 0 means only one."""
@@ -125,15 +125,15 @@ class _Join:
         grades = np.ceil(np.log2(sum_by(which, counts))).astype(np.int64)
         return self.homeward.send(packets["address"][0].as_py(), blocks, grades[which])
 
-    def reduce_rows(self, block: int, docs: pa.Table, packets: pa.Table) -> pa.Table:
+    def reduce_rows(self, block: Block, packets: pa.Table) -> pa.Table:
         """Each document's set size and, if it shares enough shingles to have a link, its sparse row."""
-        shingles, rows, columns = shingle_matrix(docs["text"], self.shingle_words)
+        shingles, rows, columns = shingle_matrix(block, self.shingle_words)
         grades = receive_answers(packets, self._buckets(shingles), 1)[0][columns]
-        sizes = np.bincount(rows, minlength=len(docs))
+        sizes = np.bincount(rows, minlength=len(block.docs))
         least_overlaps = (sizes * self.min_percent + 99) // 100
-        prefixes = np.bincount(rows[grades > 0], minlength=len(docs)) - least_overlaps + 1
+        prefixes = np.bincount(rows[grades > 0], minlength=len(block.docs)) - least_overlaps + 1
         ends = np.cumsum(sizes)
-        digests, anchors, lists = ([None] * len(docs) for _ in range(3))
+        digests, anchors, lists = ([None] * len(block.docs) for _ in range(3))
         for doc in np.flatnonzero((sizes > 0) & (prefixes > 0)):
             cells = slice(ends[doc] - sizes[doc], ends[doc])
             whole, grade = shingles[columns[cells]], grades[cells]
@@ -141,9 +141,8 @@ class _Join:
             digests[doc], lists[doc] = xxhash.xxh3_128_digest(whole), whole[order]
             # Near copies mostly agree on their least shingle of middling rarity, so it puts them side by side.
             anchors[doc] = whole[grade == grade[order[len(order) // 2]]][0]
-        carried = docs.drop_columns("text")
-        fields = pa.schema([*carried.schema, *ROW_FIELDS])
-        return pa.table([*carried.columns, sizes, digests, anchors, prefixes, lists], fields)
+        fields = pa.schema([*block.docs.schema, *ROW_FIELDS])
+        return pa.table([*block.docs.columns, sizes, digests, anchors, prefixes, lists], fields)
 
     def multiply(self, rows: DataFrame, classes: DataFrame, *, first_tiles_only: bool) -> DataFrame:
         """Find the links between classes, skipping blocks of the product in which all share a ``root``.

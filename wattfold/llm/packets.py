@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattfold.llm.arrays import hash_rows, pack, stable_order, unpack
+from wattfold.llm.arrays import hash_rows, is_rising, pack, stable_order, unpack
 
 PACKET_FIELDS = pa.schema({"address": pa.int64(), "origin": pa.int64(), "payload": pa.binary()})
 PACKETS = from_arrow_schema(PACKET_FIELDS)
@@ -34,7 +34,7 @@ class Route:
 
     def send(self, sender: int, receivers: np.ndarray, *columns: np.ndarray) -> pa.Table:
         """In a task: the packets that take each record, a row of the columns, to its receiver."""
-        return self._split(sender, self.fan_out, [receivers, np.full(len(receivers), sender), *columns])
+        return self._split(sender, self.fan_out, [receivers, np.array([sender]), *columns])
 
     def deliver(self, packets: DataFrame) -> DataFrame:
         """Pass packets on until each one's ``address`` is its receiver."""
@@ -52,29 +52,38 @@ class Route:
         return packets.groupBy("address", lane).applyInArrow(pass_on, PACKETS)
 
     def _split(self, origin: int, spread: int, columns: list[np.ndarray]) -> pa.Table:
-        addresses = columns[0] if spread >= self.receivers else hash_rows(columns[:1]) % spread
+        """Columns start with the receivers, which the last step leaves out. A column of one value is constant."""
+        if spread >= self.receivers:
+            addresses, *columns = columns
+        else:
+            addresses = hash_rows(columns[:1]) % spread
         order = stable_order(addresses)
         starts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
-        parts = (order[start:end] for start, end in pairwise([*starts, len(order)]))
-        payloads = [pack(*(column[part] for column in columns)) for part in parts]
+        ordered = [column[order] if len(column) > 1 else column for column in columns]
+        payloads = [
+            pack(*(column[start:end] if len(column) > 1 else column for column in ordered))
+            for start, end in pairwise([*starts, len(order)])
+        ]
         return pa.table([addresses[order[starts]], [origin] * len(starts), payloads], PACKET_FIELDS)
 
 
 def receive(packets: pa.Table) -> list[np.ndarray]:
     """The sender of every record that has arrived, then the records' columns, ordered by sender."""
-    _, senders, *columns = _open(packets)
-    order = stable_order(senders)
-    return [column[order] for column in (senders, *columns)]
+    columns = _open(packets)
+    if is_rising(columns[0]):
+        return columns
+    order = stable_order(columns[0])
+    return [column[order] for column in columns]
 
 
 def receive_answers(packets: pa.Table, asked: np.ndarray, width: int) -> np.ndarray:
     """The ``width`` columns of answers to records that were sent to ``asked``, in the order of those records."""
-    answers = np.empty((width, len(asked)), np.int64)
-    if len(asked):
-        answers[:, stable_order(asked)] = receive(packets)[1:]
+    answers, order = np.empty((width, len(asked)), np.int64), stable_order(asked)
+    for answer, arrived in zip(answers, receive(packets)[1:] if len(asked) else ()):
+        answer[order] = arrived
     return answers
 
 
 def _open(packets: pa.Table) -> list[np.ndarray]:
-    opened = [unpack(payload) for payload in packets.sort_by("origin")["payload"].to_pylist()]
+    opened = [np.broadcast_arrays(*unpack(payload)) for payload in packets.sort_by("origin")["payload"].to_pylist()]
     return [np.concatenate(parts) for parts in zip(*opened)]

@@ -24,8 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattfold.llm.arrays import distinct_rows, factorize, hash_rows, pack, ranges, sum_by, unpack
-from wattfold.llm.blocks import BLOCK_BYTES, Blocks, Words, hashed_words
-from wattfold.llm.franchise import Franchise, Root, Seating, is_root_dish
+from wattfold.llm.blocks import BLOCK_BYTES, Block, Blocks
+from wattfold.llm.franchise import Franchise, Root, Seating, is_root_dish, lay_out
 from wattfold.llm.packets import PACKET_FIELDS, PACKETS, Route, receive, receive_answers
 from wattfold.llm.scratch import Scratch
 from wattfold.llm.seating import Prior
@@ -131,10 +131,10 @@ class _Model:
     step: int = 0
     sweeps: int = 0
 
-    def ask_words(self, block: int, docs: pa.Table) -> pa.Table:
-        tokens = _tokens(docs)
-        counts = sum_by(tokens.stream, _in_training(docs, tokens))
-        return self.outward.send(block, tokens.vocabulary % self.outward.receivers, tokens.vocabulary, counts)
+    def ask_words(self, block: Block) -> pa.Table:
+        tokens = _with_ends(block)
+        counts = sum_by(tokens.stream, _in_training(tokens))
+        return self.outward.send(block.number, tokens.vocabulary % self.outward.receivers, tokens.vocabulary, counts)
 
     def number_words(self, bucket: int, packets: pa.Table) -> pa.Table:
         """Answer with each word's id and count. Common words get low ids, which compress well."""
@@ -145,10 +145,10 @@ class _Model:
         answers = self.homeward.send(bucket, blocks, ids[which], counts[which])
         return _with_tally(answers, [counts.sum(), np.count_nonzero(counts)])
 
-    def ask_ngrams(self, block: int, docs: pa.Table, packets: pa.Table) -> pa.Table:
-        tokens = _tokens(docs)
+    def ask_ngrams(self, block: Block, packets: pa.Table) -> pa.Table:
+        tokens = _with_ends(block)
         ngrams, which = self._ngrams(tokens, self._word_answers(tokens, packets)[0])
-        return self.outward.send(block, self._shards(ngrams), *ngrams, sum_by(which, _in_training(docs, tokens)))
+        return self.outward.send(block.number, self._shards(ngrams), *ngrams, sum_by(which, _in_training(tokens)))
 
     def reseat_shard(self, shard: pa.Table, inbox: pa.Table) -> pa.Table:
         """Sweep a shard, or seat it for the first time, and send out its counters for each new seating."""
@@ -180,7 +180,7 @@ class _Model:
         for customers, tables in totals:
             appeal = np.full(dishes.sum(), root.prior.draw_pace(root.totals[1], shared) * root.uniform)
             tables[dishes] = root.prior.draw_tables(customers[dishes], appeal, own)
-        answers = self.outward.send(bucket, shards, *_as_changes(totals)[:, which])
+        answers = self.outward.send(bucket, shards, *(column[which] for column in _as_changes(totals)))
         return _with_tally(answers, totals[:, :, dishes].sum(axis=2).ravel())
 
     def predict_shard(self, shard: pa.Table, inbox: pa.Table) -> pa.Table:
@@ -192,8 +192,8 @@ class _Model:
         bits = chances.astype(np.float32).view(np.int32)
         return self.homeward.send(shard["shard"][0].as_py(), blocks[asker], bits[ngram])
 
-    def score_block(self, block: int, docs: pa.Table, packets: pa.Table) -> pa.Table:
-        tokens = _tokens(docs)
+    def score_block(self, block: Block, packets: pa.Table) -> pa.Table:
+        tokens = _with_ends(block)
         ids, counts = self._word_answers(tokens, packets.filter(packets["of_words"]))
         ngrams, which = self._ngrams(tokens, ids)
         bits = receive_answers(packets.filter(pc.invert(packets["of_words"])), self._shards(ngrams), 1)[0]
@@ -202,14 +202,13 @@ class _Model:
         per_token = (np.sign(counts)[tokens.stream], base_logs[tokens.stream], logs[which])
         starts = np.cumsum(tokens.lengths) - tokens.lengths
         known, base_score, score = (np.add.reduceat(values, starts) for values in per_token)
-        named = docs.drop_columns("text")
-        columns = [*named.columns, tokens.lengths, known, np.full(len(docs), self.train_tokens), base_score, score]
-        return pa.table(columns, pa.schema([*named.schema, *SCORE_FIELDS]))
+        scores = [tokens.lengths, known, np.full(len(score), self.train_tokens), base_score, score]
+        return pa.table([*block.docs.columns, *scores], pa.schema([*block.docs.schema, *SCORE_FIELDS]))
 
-    def _word_answers(self, tokens: Words, packets: pa.Table) -> np.ndarray:
+    def _word_answers(self, tokens: Block, packets: pa.Table) -> np.ndarray:
         return receive_answers(packets, tokens.vocabulary % self.outward.receivers, 2)
 
-    def _ngrams(self, tokens: Words, ids: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    def _ngrams(self, tokens: Block, ids: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """The distinct n-grams of a block, and which of them ends at each token."""
         stream, place = ids[tokens.stream], ranges(np.zeros_like(tokens.lengths), tokens.lengths)
         steps_back = reversed(range(len(self.priors)))
@@ -222,8 +221,8 @@ class _Model:
         return hash_rows([franchise.keys]) % self.outward.receivers
 
     def _franchise(self, shard: pa.Table) -> Franchise:
-        *ngrams, counts = unpack(shard["ngrams"][0].as_py())
-        return Franchise(ngrams, counts, self.priors)
+        *layout, counts = unpack(shard["ngrams"][0].as_py())
+        return Franchise(layout, counts, self.priors)
 
     def _root(self, totals: tuple[int, int]) -> Root:
         return Root(self.priors[0], totals, 1 / (self.known_words + 1))
@@ -237,13 +236,14 @@ class _Model:
         return list(zip(seatings, _from_changes(changes), map(self._root, self.roots)))
 
 
-def _tokens(docs: pa.Table) -> Words:
-    vocabulary, stream, lengths = hashed_words(docs["text"])
-    return Words(np.append(vocabulary, END_HASH), np.insert(stream, np.cumsum(lengths), len(vocabulary)), lengths + 1)
+def _with_ends(block: Block) -> Block:
+    """A block in which an end token follows each document's words."""
+    stream = np.insert(block.stream, np.cumsum(block.lengths), len(block.vocabulary))
+    return block._replace(vocabulary=np.append(block.vocabulary, END_HASH), stream=stream, lengths=block.lengths + 1)
 
 
-def _in_training(docs: pa.Table, tokens: Words) -> np.ndarray:
-    return np.repeat(~docs["held_out"].to_numpy(), tokens.lengths)
+def _in_training(tokens: Block) -> np.ndarray:
+    return np.repeat(~tokens.docs["held_out"].to_numpy(), tokens.lengths)
 
 
 def _gather_ngrams(shard: int, packets: pa.Table) -> pa.Table:
@@ -252,7 +252,7 @@ def _gather_ngrams(shard: int, packets: pa.Table) -> pa.Table:
     ngrams, which = distinct_rows(ngrams)
     next_block = np.diff(blocks, prepend=-1) > 0
     askers = pack(blocks[next_block], (np.cumsum(next_block) - 1) * len(ngrams[0]) + which)
-    return pa.table([[shard], [pack(*ngrams, sum_by(which, counts))], [askers]], SHARD_FIELDS)
+    return pa.table([[shard], [pack(*lay_out(ngrams), sum_by(which, counts))], [askers]], SHARD_FIELDS)
 
 
 def _as_changes(counters: np.ndarray) -> np.ndarray:
