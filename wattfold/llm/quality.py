@@ -122,11 +122,11 @@ def _measure(texts: DataFrame, word_lists: Mapping[str, Sequence[str]], rules: Q
     all_common = sorted({word for listed in word_lists.values() for word in listed})
     parts = texts.withColumns(
         {
-            "windows": F.sort_array(F.transform(F.slice(words, 1, n_windows), _tagged_window)),
+            "windows": F.sort_array(F.slice(F.transform(words, _tagged_window), 1, n_windows)),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
             "marked": F.regexp_replace(F.regexp_replace("text", PLAINEST, ""), ORDINARY, ""),
             "common": F.filter(words, lambda word: word.isin(all_common)),
-            "word_chars": F.length(F.array_join(words, "")),
+            "joined": F.concat_ws("", words),
         }
     )
     parts = parts.withColumns(
@@ -141,19 +141,21 @@ def _measure(texts: DataFrame, word_lists: Mapping[str, Sequence[str]], rules: Q
     parts = parts.withColumns(
         {
             "n_words": n_words,
+            "word_chars": F.length("joined"),
+            "spaces": F.octet_length("text") - F.octet_length("joined"),
             "n_symbols": F.regexp_count("marked", F.lit(SYMBOLS)),
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
             "n_repeat_words": _words_covered(_in_runs(F.col("suspects"), _same_words)),
             "listed_counts": F.transform(listed, lambda word: _occurrences(F.col("spaced"), _between_spaces(word))),
         }
     )
-    ordinary = F.array(F.col("word_chars") - F.length("marked"), F.length("text") - F.col("word_chars"))
+    ordinary = F.array(F.col("word_chars") - F.length("marked"), "spaces")
     measured = parts.select(
         "row",
         "label",
         "reference_lang",
         *(F.col(name).cast("long") for name in MEASURES),
-        _with_rest(F.concat(ordinary, "marked_counts"), F.length("text")).alias("char_counts"),
+        _with_rest(F.concat(ordinary, "marked_counts"), F.col("word_chars") + F.col("spaces")).alias("char_counts"),
         _with_rest(F.col("listed_counts"), F.col("n_words")).alias("word_counts"),
         # Near copies mostly share their least window hash.
         F.shiftright(F.get(windows, 0), 32).alias("family"),
@@ -162,17 +164,21 @@ def _measure(texts: DataFrame, word_lists: Mapping[str, Sequence[str]], rules: Q
     return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
 
 
+def _next_two(at: Column) -> list[Column]:
+    return [F.get("words", at + 1), F.get("words", at + 2)]
+
+
 def _tagged_window(word: Column, at: Column) -> Column:
     """A window of three words as one number, its hash above its position.
 
     Numbers sort far faster than texts. Only the windows that share a hash are then compared in full.
     """
-    return F.shiftleft(F.xxhash64(word, F.col("words")[at + 1], F.col("words")[at + 2]), 32).bitwiseOR(at)
+    return F.shiftleft(F.xxhash64(word, *_next_two(at)), 32).bitwiseOR(at)
 
 
 def _spelled_window(tagged: Column) -> Column:
     at = tagged.bitwiseAND(0xFFFFFFFF).cast("int")
-    return F.struct(F.array_join(F.slice("words", at + 1, 3), " ").alias("words"), at.alias("at"))
+    return F.struct(F.concat_ws(" ", F.get("words", at), *_next_two(at)).alias("words"), at.alias("at"))
 
 
 def _in_runs(ordered: Column, if_alike: Callable[[Column, Column], Column]) -> Column:
