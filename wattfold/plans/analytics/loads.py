@@ -11,13 +11,13 @@ from wattfold.functions.dates import (
     hour_index,
     is_clock_hour,
     is_weekend,
-    month_of,
 )
 from wattfold.functions.numbers import or_zero, ratio, round_to
 from wattfold.operators.totals import group_totals
 from wattfold.operators.usage import billable_totals, billable_usage, daily_usage, hourly_usage
 from wattfold.sources.inputs import Source, open_inputs
-from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_MONTH, HOUR
+from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_MONTH
+from wattfold.sources.workspace import materialize
 
 CLASS_MONTH = ["bill_month", "utility_id", "service_class"]
 
@@ -53,24 +53,26 @@ def account_load_factor(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def coincident_peak(spark: SparkSession, source: Source) -> DataFrame:
-    """Each month's portfolio peak hour and every account's load in it, the basis of capacity tags."""
+    """Each month's portfolio peak hour and every account's load in it, the basis of capacity tags.
+
+    The readings are scanned once, into a row per account and day that holds its 24 loads.
+    """
     inputs = open_inputs(spark, source)
-    readings = _measured(inputs.meter_readings).where(is_clock_hour())
+    hours = range(1, HOURS_PER_DAY + 1)
+    loads = F.array(*(F.sum(F.when(F.col("reading_hour") == hour, F.col("usage_kwh"))) for hour in hours))
+    daily = _measured(inputs.meter_readings).where(is_clock_hour()).groupBy(ACCOUNT_DAY).agg(loads.alias("loads"))
+    days = materialize(billable_totals(daily, inputs.accounts).select("bill_month", *daily.columns))
     portfolio = (
-        billable_usage(readings, inputs.accounts)
-        .groupBy("bill_month", *HOUR)
+        days.select("*", F.posexplode("loads").alias("hours_before", "usage_kwh"))
+        .transform(_measured)
+        .groupBy("bill_month", "reading_date", (F.col("hours_before") + 1).alias("reading_hour"))
         .agg(round_to(F.sum("usage_kwh"), 3).alias("load_kwh"))
     )
     # One row per month.
     peaks = F.broadcast(_with_peak_hour(portfolio, ["bill_month"]).withColumnRenamed("peak_kwh", "portfolio_kwh"))
-    peak = ["peak_date", "peak_hour", "portfolio_kwh"]
-    in_peak = (F.col("reading_date") == F.col("peak_date")) & (F.col("reading_hour") == F.col("peak_hour"))
-    daily = group_totals(
-        readings.withColumn("bill_month", month_of("reading_date")).join(peaks, "bill_month"),
-        [*ACCOUNT_DAY, *peak],
-        account_kwh=or_zero(F.when(in_peak, F.col("usage_kwh"))),
-    )
-    monthly = group_totals(billable_totals(daily, inputs.accounts), [*ACCOUNT_MONTH, *peak], account_kwh="account_kwh")
+    in_peak = F.when(F.col("reading_date") == F.col("peak_date"), F.element_at("loads", F.col("peak_hour")))
+    keys = [*ACCOUNT_MONTH, "peak_date", "peak_hour", "portfolio_kwh"]
+    monthly = group_totals(days.join(peaks, "bill_month"), keys, account_kwh=or_zero(in_peak))
     return monthly.withColumn("peak_share", ratio("account_kwh", "portfolio_kwh"))
 
 
