@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from wattfold.llm.arrays import hash_rows, ranges
+from wattfold.llm.arrays import factorize, hash_rows, ranges
 from wattfold.llm.blocks import Block
 
 # A column that adds to more than one in this many cells of the product is cheaper to multiply densely.
@@ -25,10 +25,10 @@ def shingle_matrix(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np
     words[ranges(starts, block.lengths)] = block.vocabulary[block.stream]
     counts = np.maximum(padded - width + 1, 0)
     hashes = hash_rows([words[step : step - width] for step in range(width)])[ranges(starts, counts)]
-    shingles, columns = np.unique(hashes, return_inverse=True)
+    firsts, columns = factorize(hashes)
     cells = np.sort(np.repeat(np.arange(len(counts)) << 32, counts) | columns)
     cells = cells[np.diff(cells, prepend=-1) > 0]
-    return shingles, cells >> 32, cells & 0xFFFFFFFF
+    return hashes[firsts], cells >> 32, cells & 0xFFFFFFFF
 
 
 @dataclass

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattfold.llm.arrays import pack, ranges, sum_by, unpack
+from wattfold.llm.arrays import factorize, pack, ranges, sum_by, unpack
 from wattfold.llm.blocks import BLOCK_BYTES, Block, Blocks
 from wattfold.llm.incidence import Tile, overlaps, shingle_matrix, spans
 from wattfold.llm.linking import FOUND, classes_of, label_rows, summarize_links, with_roots
@@ -121,7 +121,7 @@ class _Join:
     def answer_rarity(self, packets: pa.Table) -> pa.Table:
         """Tell each block the rounded-up log2 of how many documents have each shingle; 0 means only one."""
         blocks, keys, counts = receive(packets)
-        which = np.unique(keys, return_inverse=True)[1]
+        which = factorize(keys)[1]
         grades = np.ceil(np.log2(sum_by(which, counts))).astype(np.int64)
         return self.homeward.send(packets["address"][0].as_py(), blocks, grades[which])
 
