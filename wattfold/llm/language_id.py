@@ -18,7 +18,7 @@ from wattfold.llm.text import whole_text
 from wattfold.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
-VERDICT = pa.struct({"lang": pa.string(), "margin": pa.float64(), "accepted": pa.bool_()})
+GUESS = pa.struct({"lang": pa.string(), "margin": pa.float64(), "accepted": pa.bool_()})
 PASSAGE_CHARS = 256
 STRETCH_BYTES = 2048
 COMPRESSION_LEVEL = 5
@@ -60,9 +60,9 @@ def identify_language(
     prepare_workers(spark)
     classifier = spark.sparkContext.broadcast(_Classifier(dict(dictionaries), min_margin))
 
-    @F.arrow_udf(from_arrow_type(VERDICT))
+    @F.arrow_udf(from_arrow_type(GUESS))
     def classify_by_compression(texts: pa.Array) -> pa.Array:
-        return pa.array(map(classifier.value.classify, texts.to_pylist()), VERDICT)
+        return pa.array(map(classifier.value.classify, texts.to_pylist()), GUESS)
 
     return classify_by_compression(whole_text(text))
 
