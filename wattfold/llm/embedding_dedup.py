@@ -64,13 +64,15 @@ def embedding_near_duplicates(
 
     distinct = classes.join(rows.select(F.col("row").alias("node"), vector), "node")
     distinct = scratch.store(distinct.select("node", "copies", vector, cells_of(vector).alias("cells")))
-    placed = distinct.select("*", F.posexplode("cells").alias("cutting", "cell"))
+    placed = distinct.select("node", "copies", vector, F.posexplode("cells").alias("cutting", "cell"))
     # A crowded cell is split into tiles, and each two of its tiles meet in a task of their own.
     crowded = placed.groupBy("cutting", "cell").agg(F.ceil(F.count("*") / (1.5 * cell_rows)).alias("tiles"))
     crowded = scratch.store(crowded.where(F.col("tiles") > 1))
     tiles = F.coalesce("tiles", F.lit(1))
     placed = join_skewed(placed, crowded, ["cutting", "cell"], "left", small=fits_broadcast(crowded)).select(
-        "*", F.pmod(F.xxhash64("node"), tiles).alias("tile"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other")
+        *placed.columns,
+        F.pmod(F.xxhash64("node"), tiles).alias("tile"),
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
     )
     found = [
         scratch.store(
@@ -102,11 +104,15 @@ class Search:
         cells = np.empty((len(lengths), self.cuttings), np.int64)
         for length in np.unique(lengths).tolist():
             units = _unit_vectors(embeddings.filter(lengths == length))
-            normals = np.random.default_rng([self.seed, 0]).normal(size=(length, self.cuttings * self.hyperplanes))
-            sides = (units @ normals > 0).reshape(len(units), self.cuttings, self.hyperplanes)
-            cells[lengths == length] = sides @ (1 << np.arange(self.hyperplanes)) + (length << self.hyperplanes)
+            cells[lengths == length] = self._sides(units, self.cuttings) + (length << self.hyperplanes)
         return pa.array(list(cells), pa.list_(pa.int64()))
 
+    def _sides(self, units: np.ndarray, cuttings: int) -> np.ndarray:
+        """For each vector and each of the first cuttings, its sides of that cutting's hyperplanes as bits."""
+        normals = np.random.default_rng([self.seed, 0]).normal(size=(cuttings * self.hyperplanes, units.shape[1]))
+        above = (units @ normals.T > 0).reshape(len(units), cuttings, self.hyperplanes)
+        return above @ (1 << np.arange(self.hyperplanes))
+
     def links(self, block: pa.Table) -> pa.Table:
         """The links within a tile, or between two tiles of a cell, that no earlier cutting has found."""
         tile, other = block["tile"].to_numpy(), block["other"].to_numpy()
@@ -114,17 +120,20 @@ class Search:
         queries, targets = np.flatnonzero(tile <= other), np.flatnonzero(tile >= other)
         projected = units @ np.random.default_rng([self.seed, 1]).normal(size=(units.shape[1], PROJECTIONS))
         frequent = count_collisions(projected[queries], projected[targets], self.window) >= self.min_collisions
-        left, right = np.nonzero(np.triu(frequent, 1) if tile[0] == other[0] else frequent)
-        left, right = queries[left], targets[right]
-
-        cells = block["cells"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-        for earlier in cells.T[: block["cutting"][0].as_py()]:
-            apart = earlier[left] != earlier[right]
-            left, right = left[apart], right[apart]
-
-        (lefts, row), (rights, column) = (np.unique(side, return_inverse=True) for side in (left, right))
-        near = (units[lefts] @ units[rights].T)[row, column] >= self.min_cosine
-        return summarize_links(block["node"].to_numpy(), block["copies"].to_numpy(), left[near], right[near])
+        if tile[0] == other[0]:
+            frequent = np.triu(frequent, 1)
+
+        rows, columns = frequent.any(axis=1), frequent.any(axis=0)
+        queries, targets = queries[rows], targets[columns]
+        near = frequent[rows][:, columns] & (units[queries] @ units[targets].T >= self.min_cosine)
+        # Earlier cells are worked out again here, because in a large table their list outweighs the vector.
+        earlier = (self._sides(units[side], block["cutting"][0].as_py()).T for side in (queries, targets))
+        for query_cells, target_cells in zip(*earlier):
+            near &= query_cells[:, None] != target_cells
+            if not near.any():
+                break
+        left, right = np.nonzero(near)
+        return summarize_links(block["node"].to_numpy(), block["copies"].to_numpy(), queries[left], targets[right])
 
 
 def calibrate(count: int, min_cosine: float, recall: float, cell_rows: int, seed: int) -> Search:
@@ -148,7 +157,8 @@ def count_collisions(queries: np.ndarray, targets: np.ndarray, window: float) ->
         first = np.searchsorted(values[order], centres - window).astype(rank_type)
         end = np.searchsorted(values[order], centres + window, side="right").astype(rank_type)
         # Ranks are unsigned, so one before the window wraps around to beyond it.
-        collisions += np.argsort(order).astype(rank_type) - first[:, None] < (end - first)[:, None]
+        inside = np.argsort(order).astype(rank_type) - first[:, None] < (end - first)[:, None]
+        collisions += inside.view(np.uint8)
     return collisions
 
 
