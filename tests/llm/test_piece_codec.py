@@ -1,5 +1,6 @@
 """Encoding by backtracking, and decoding, against the sentencepiece library."""
 
+import pickle
 import random
 from hashlib import sha256
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
@@ -63,6 +64,40 @@ def test_any_ids_get_the_librarys_text(model, library, ids):
     assert model.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]
 
 
+@pytest.mark.parametrize(
+    "changes", ["nfkc", "trim", "no_prefix", "no_prefix trim", "no_prefix nfkc", "no_bytes", "nfkc trim no_bytes"]
+)
+def test_models_with_other_rules_for_characters_and_spaces(tmp_path, changes):
+    other = ModelProto.FromString(Path(tokenizer_file(PIECE_MODEL)).read_bytes())
+    other.normalizer_spec.remove_extra_whitespaces = "trim" in changes
+    other.normalizer_spec.add_dummy_prefix = "no_prefix" not in changes
+    if "nfkc" in changes:
+        folding = ModelProto.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
+        other.normalizer_spec.precompiled_charsmap = folding.normalizer_spec.precompiled_charsmap
+    if "no_bytes" in changes:
+        other.trainer_spec.byte_fallback = False
+        del other.pieces[3:259]
+    (tmp_path / "other.model").write_bytes(other.SerializeToString())
+    model = pickle.loads(pickle.dumps(PieceModel(tmp_path / "other.model")))
+    library, chance = SentencePieceProcessor(model_proto=other.SerializeToString()), random.Random(2)
+
+    texts = [*ODD_TEXTS[1:], *("".join(chance.choices("  ▁\t\nabethﬁＡ①é𓀀𓀁", k=n % 20)) for n in range(2000))]
+    expected = library.encode(texts, add_bos=True, add_eos=True)
+    assert model.encode(pa.array(texts)).to_pylist() == expected
+    likely = [0, 1, 2, *library.piece_to_id(["▁", "▁▁", "▁the", "a"])]
+    rows = expected + [chance.choices(likely, k=1 + n % 6) for n in range(2000)]
+    assert model.decode(pa.array(rows, pa.list_(pa.int32()))).to_pylist() == library.decode(rows)
+
+
+def test_a_model_without_a_begin_id_only_ends_its_texts(tmp_path, library):
+    other = ModelProto.FromString(Path(tokenizer_file(PIECE_MODEL)).read_bytes())
+    other.trainer_spec.bos_id = -1
+    (tmp_path / "other.model").write_bytes(other.SerializeToString())
+    texts = ["one", "", "two three"]
+    found = PieceModel(tmp_path / "other.model").encode(pa.array(texts))
+    assert found.to_pylist() == library.encode(texts, add_eos=True)
+
+
 def test_other_kinds_of_model_are_refused(tmp_path):
     other = ModelProto.FromString(Path(tokenizer_file(PIECE_MODEL)).read_bytes())
     other.trainer_spec.model_type = TrainerSpec.UNIGRAM

@@ -8,7 +8,7 @@ position, so a position that failed once is never tried again and the time is li
 
 import re
 from functools import cached_property, lru_cache
-from itertools import pairwise
+from itertools import dropwhile, pairwise
 from math import inf
 from pathlib import Path
 
@@ -16,6 +16,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from wattfold.llm.word_cache import WordCache, encode_by_word
@@ -31,33 +32,41 @@ RAW_BYTES = re.compile("[\udc80-\udcff]+")
 
 
 class PieceModel:
-    """Encodes and decodes batches of texts as the sentencepiece library does, without sampling."""
+    """Encodes and decodes batches of texts as the sentencepiece library does, without sampling.
+
+    Characters that the vocabulary lacks become their bytes or, in a model without byte pieces, one
+    unknown piece for each run. Only a model's rules for normalizing text are left to the library.
+    """
 
     def __init__(self, path: str):
         model = ModelProto.FromString(Path(path).read_bytes())
         _require_supported(model)
         numbered = list(enumerate(model.pieces))
-        self._begin_id, self._end_id = model.trainer_spec.bos_id, model.trainer_spec.eos_id
+        # The begin and end ids. A model that lacks one gives it as -1.
+        self._marks = np.array([model.trainer_spec.bos_id, model.trainer_spec.eos_id])
         self._unknown_id = model.trainer_spec.unk_id
         self._ids = {piece.piece: number for number, piece in numbered if piece.type == Piece.NORMAL}
         self._scores = {piece.piece: piece.score for piece in model.pieces if piece.type == Piece.NORMAL}
         self._byte_ids = {_byte_of(piece): number for number, piece in numbered if piece.type == Piece.BYTE}
         self._surfaces = np.array([_surface(piece, model.trainer_spec) for piece in model.pieces], dtype=object)
+        rules = model.normalizer_spec
+        self._rules = ModelProto(normalizer_spec=rules).SerializeToString()
+        self._prefixes, self._trims = rules.add_dummy_prefix, rules.remove_extra_whitespaces
+        self._normalizes = self._trims or bool(rules.precompiled_charsmap)
 
     def encode(self, texts: pa.Array, begin_and_end: bool = True) -> pa.ListArray:
-        """The ids of each text."""
-        texts = texts.cast(pa.string())
-        prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
+        """The ids of each text, between such begin and end ids as the model has."""
+        texts = self._normalized(texts.cast(pa.string()))
         # Spaces become the model's symbol. A real space then marks where a run of symbols starts a word.
         for old, new in ((" ", SPACE), (SPACE, " " + SPACE), (SPACE + " ", SPACE)):
-            prefixed = pc.replace_substring(prefixed, old, new)
-        ids = encode_by_word(pc.split_pattern(prefixed, " "), self._words.look_up)
+            texts = pc.replace_substring(texts, old, new)
+        ids = encode_by_word(pc.split_pattern(texts, " "), self._words.look_up)
         if not begin_and_end:
             return ids
         offsets = ids.offsets.to_numpy()
-        marks = np.tile([self._begin_id, self._end_id], len(ids))
-        framed = np.insert(ids.values.to_numpy(), np.repeat(offsets, 2)[1:-1], marks)
-        return pa.ListArray.from_arrays(offsets + 2 * np.arange(len(offsets)), framed)
+        places, marks = np.repeat(offsets, 2)[1:-1], np.tile(self._marks, len(ids))
+        framed = np.insert(ids.values.to_numpy(), places[marks >= 0], marks[marks >= 0])
+        return pa.ListArray.from_arrays(offsets + np.sum(self._marks >= 0) * np.arange(len(offsets)), framed)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Null lists are empty; null and unknown ids count as the unknown piece."""
@@ -101,6 +110,22 @@ class PieceModel:
             parts[at] += parts.pop(at + 1)
         return parts
 
+    def _normalized(self, texts: pa.StringArray) -> pa.StringArray:
+        if self._normalizes:
+            return pa.array(map(self._normalizer.normalize, texts.to_pylist()), pa.string())
+        if self._prefixes:
+            return pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
+        return texts
+
+    @cached_property
+    def _normalizer(self) -> SentencePieceNormalizer:
+        return SentencePieceNormalizer(
+            model_proto=self._rules,
+            add_dummy_prefix=self._prefixes,
+            remove_extra_whitespaces=self._trims,
+            escape_whitespaces=True,
+        )
+
     @cached_property
     def _compatible(self):
         """Whether a token may follow another, or start a word if the other is empty."""
@@ -136,23 +161,27 @@ class PieceModel:
         for token in self.split(word):
             if token in self._ids:
                 ids.append(self._ids[token])
-            else:
+            elif self._byte_ids:
                 ids.extend(self._byte_ids[byte] for byte in token.encode())
+            elif ids[-1:] != [self._unknown_id]:
+                ids.append(self._unknown_id)
         return ids
 
     def _decode(self, ids: np.ndarray) -> str:
-        text = "".join(self._surfaces[ids].tolist()).lstrip(CONTROL_MARK).removeprefix(SPACE).replace(SPACE, " ")
-        return RAW_BYTES.sub(_characters, text).replace(CONTROL_MARK, "")
+        silent_at_start = (CONTROL_MARK, SPACE) if self._trims else (CONTROL_MARK,)
+        text = "".join(dropwhile(lambda surface: surface in silent_at_start, self._surfaces[ids].tolist()))
+        if self._prefixes or self._trims:
+            text = text.removeprefix(SPACE)
+        return RAW_BYTES.sub(_characters, text.replace(SPACE, " ")).replace(CONTROL_MARK, "")
 
 
 def _require_supported(model: ModelProto) -> None:
     trainer, normalizer = model.trainer_spec, model.normalizer_spec
     needs = {
         "be of the BPE type": trainer.model_type == TrainerSpec.BPE,
-        "fall back to bytes": trainer.byte_fallback,
-        "leave characters as they are": not normalizer.precompiled_charsmap,
-        "keep and escape all spaces": normalizer.escape_whitespaces and not normalizer.remove_extra_whitespaces,
-        "put a space before the text": normalizer.add_dummy_prefix and not trainer.treat_whitespace_as_suffix,
+        "leave decoded text as it is": not model.denormalizer_spec.precompiled_charsmap,
+        "have a piece for spaces": normalizer.escape_whitespaces and SPACE in (piece.piece for piece in model.pieces),
+        "put spaces before words": not trainer.treat_whitespace_as_suffix,
         "have no piece that spans two words": all(SPACE not in piece.piece.lstrip(SPACE) for piece in model.pieces),
         "have no user-defined or unused piece": all(
             piece.type not in (Piece.USER_DEFINED, Piece.UNUSED) for piece in model.pieces
