@@ -48,6 +48,9 @@ def test_spellings_of_a_url(spark):
         "https://guest@example.org:443/A%2fb?z=1&utm_source=x&&a=%c3%a4#top": "https://example.org/A%2Fb?a=%C3%A4&z=1",
         "https://example.org:80/100%?gclid=1": "https://example.org:80/100%",
         "http://[::1]:80?q": "http://[::1]/?q",
+        "http://example.org/%7euser/%41%2541%zz?%61=%26": "http://example.org/~user/A%2541%zz?a=%26",
+        "http://example.org/a/./b/../../../c//d/%2E%2e": "http://example.org/c//",
+        "http://example.org/a/.../.b/.?up=/../": "http://example.org/a/.../.b/?up=/../",
         "example.org/a": None,
         "": None,
         None: None,
@@ -141,6 +144,7 @@ def test_damaged_archives(spark):
         "noise": good + b"stray\nlines\nWARC/1.1\r\nContent-Length: many\r\n\r\nlost\n" + good,
         "cut": good[:-6],
         "broken gzip": gzip.compress(good) + gzip.compress(good)[:20],
+        "huge length": gzip.compress(good.replace(b"Length: 4", b"Length: 9999999999")),
         "empty": b"",
         "null": None,
     }
@@ -152,4 +156,5 @@ def test_damaged_archives(spark):
         ("cut", "resource", True, None),
         ("broken gzip", "resource", False, None),
         ("broken gzip", "malformed", None, None),
+        ("huge length", "resource", True, None),
     ]

@@ -14,6 +14,9 @@ from wattfold.operators.joins import join_skewed
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 URL_PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]+)([^?#]*)\??([^#]*)"
 DEFAULT_PORT = r"^(http://.*):80$|^(https://.*):443$"
+ESCAPE = r"%\p{XDigit}{2}"
+# Characters that mean the same whether or not they are escaped.
+UNRESERVED = "[A-Za-z0-9._~-]"
 # Query parameters that say where a visitor came from, and do not select content.
 TRACKING_PARAMETER = r"(?i)^(utm_\w+|gclid|fbclid|msclkid)(=|$)"
 # Headers that a 304 answer may not update: those of its own connection, and those that describe the stored body.
@@ -39,14 +42,15 @@ PROTECTED_HEADERS = (
 def canonical_url(url: Column | str) -> Column:
     """One spelling for equivalent URLs; null for anything without a scheme and host.
 
-    Scheme and host are lowered, and escapes raised. Credentials, default ports, fragments and tracking
-    parameters go, other parameters are sorted, and an empty path becomes a slash.
+    As in RFC 3986, section 6.2, scheme and host are lowered, needless escapes undone and the others
+    raised, ``.`` and ``..`` resolved, and an empty path becomes a slash. Credentials, default ports,
+    fragments and tracking parameters go, and other parameters are sorted.
     """
     scheme, host, path, query = (F.regexp_extract(F.trim(url), URL_PARTS, part) for part in (1, 2, 3, 4))
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), DEFAULT_PORT, "$1$2")
-    parameters = F.split(_with_raised_escapes(query), "&")
+    parameters = F.split(_with_plain_escapes(query), "&")
     wanted = F.array_join(F.sort_array(F.filter(parameters, lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER))), "&")
-    resource = F.concat(origin, F.regexp_replace(_with_raised_escapes(path), "^$", "/"))
+    resource = F.concat(origin, _resolved_path(_with_plain_escapes(path)))
     return F.when(host != "", F.concat_ws("?", resource, F.nullif(wanted, F.lit(""))))
 
 
@@ -173,6 +177,20 @@ def _values(headers: Column, name: str) -> Column:
     return F.filter(headers, lambda header: F.lower(header["name"]) == name)["value"]
 
 
-def _with_raised_escapes(text: Column) -> Column:
-    parts = F.split(text, r"(?=%\p{XDigit}{2})|(?<=%\p{XDigit}{2})")
-    return F.array_join(F.transform(parts, lambda p: F.when(p.rlike(r"^%\p{XDigit}{2}"), F.upper(p)).otherwise(p)), "")
+def _with_plain_escapes(text: Column) -> Column:
+    def respelled(part: Column) -> Column:
+        character = F.char(F.conv(F.substring(part, 2, 2), 16, 10).cast("int"))
+        plainest = F.when(character.rlike(UNRESERVED), character).otherwise(F.upper(part))
+        return F.when(part.rlike(f"^{ESCAPE}"), plainest).otherwise(part)
+
+    return F.array_join(F.transform(F.split(text, f"(?={ESCAPE})|(?<={ESCAPE})"), respelled), "")
+
+
+def _resolved_path(path: Column) -> Column:
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    # A path that ends in dots names a folder.
+    segments = F.split(F.substr(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), F.lit(2)), "/")
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/"))

@@ -83,7 +83,7 @@ def _record(stream: BinaryIO) -> dict | None:
     length = fields.get("content-length", "")
     if not re.fullmatch("[0-9]{1,10}", length):
         return None
-    block = stream.read(int(length))
+    block = b"".join(_parts(stream, int(length)))
     record = {
         "record_id": fields.get("warc-record-id"),
         "record_type": fields.get("warc-type", "").lower() or None,
@@ -101,6 +101,13 @@ def _record(stream: BinaryIO) -> dict | None:
     return record
 
 
+def _parts(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """The next bytes, a few MB at a time, so that a damaged length takes no more memory than what is there."""
+    while length and (part := stream.read(min(length, BATCH_BYTES))):
+        length -= len(part)
+        yield part
+
+
 def _header_fields(stream: BinaryIO) -> list[tuple[str, str]]:
     """Read ``name: value`` lines up to an empty line. An indented line continues the one before."""
     fields = []
