@@ -43,6 +43,12 @@ def test_an_edited_notice_matches_by_its_exact_containment(scan):
     assert [row[:5] for row in found] == [(0, "MIT", "grant", approx(containment), 120)] and containment < 0.95
 
 
+def test_tags_in_source_files(scan):
+    tagged = ["GPL-2.0-or-later", "BSD-3-Clause", "CC-BY-SA-4.0", "LicenseRef-House"]
+    found = scan([f"/* SPDX-License-Identifier: {name} */\n{prose(1)}" for name in tagged])
+    assert [row[:2] for row in found] == [(0, "GPL-2.0"), (1, "BSD-3-Clause"), (2, "CC-BY-SA-4.0")]
+
+
 def test_phrases_scattered_over_a_text_are_no_notice(scan):
     words = WORDINGS["ISC", "grant"].split()
     scattered = " ".join(" ".join([*words[at : at + 6], prose(at, 40)]) for at in range(0, len(words), 3))

@@ -32,6 +32,9 @@ CREATIVE_COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
+# Identifiers that source files commonly give in a tag. Those of Creative Commons read like their short names.
+TAGGED = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "EPL-2.0", "BSL-1.0", "Unlicense")
+SPDX_TAG = "SPDX-License-Identifier: {}"
 
 TEMPLATES = (
     Template("MIT", "name", "under the MIT License"),
@@ -71,6 +74,7 @@ TEMPLATES = (
     Template("Unlicense", "grant", "This is free and unencumbered software released into the public domain."),
     *(Template(spdx, "name", f"{name}, version {version}") for spdx, name, version in GNU_LICENSES),
     *(Template(spdx, "header", GNU_HEADER.format(name=name, version=version)) for spdx, name, version in GNU_LICENSES),
+    *(Template(spdx, "tag", SPDX_TAG.format(spdx)) for spdx in (*TAGGED, *(spdx for spdx, _, _ in GNU_LICENSES))),
     Template("CC0-1.0", "name", "CC0 1.0 Universal"),
     *(Template(f"CC-{short}-4.0", "short name", f"CC {short} 4.0") for short, _ in CREATIVE_COMMONS),
     *(Template(f"CC-{short}-4.0", "name", f"Creative Commons {name} 4.0") for short, name in CREATIVE_COMMONS),
