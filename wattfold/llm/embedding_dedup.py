@@ -30,7 +30,7 @@ PROJECTIONS = 32
 # A window reaches this many times the greatest linked distance to either side.
 WINDOW_RADII = 2.0
 # Each cutting shuffles the vectors once. This many share a job, which bounds the disk in use.
-CUTTINGS_PER_JOB = 8
+CUTTINGS_PER_JOB = 2
 
 
 def embedding_near_duplicates(
@@ -53,8 +53,9 @@ def embedding_near_duplicates(
     scratch = Scratch(vectors.sparkSession)
     vector = F.col("embedding")
     digest = F.when(_has_direction(vector), F.array(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
-    rows = vectors.select("vec_id", vector, digest.alias("digest"), F.monotonically_increasing_id().alias("row"))
-    rows = scratch.store(rows)
+    whole = vectors.select("vec_id", vector, digest.alias("digest"), F.monotonically_increasing_id().alias("row"))
+    whole = scratch.store(whole)
+    rows = scratch.store(whole.drop("embedding"))
     classes = scratch.store(classes_of(rows, "vec_id"))
     search = calibrate(classes.count(), min_cosine, recall, cell_rows, seed)
 
@@ -62,8 +63,9 @@ def embedding_near_duplicates(
     def cells_of(embeddings: pa.Array) -> pa.Array:
         return search.cells(embeddings)
 
-    distinct = classes.join(rows.select(F.col("row").alias("node"), vector), "node")
+    distinct = classes.join(whole.select(F.col("row").alias("node"), vector), "node")
     distinct = scratch.store(distinct.select("node", "copies", vector, cells_of(vector).alias("cells")))
+    scratch.release(whole)
     placed = distinct.select("node", "copies", vector, F.posexplode("cells").alias("cutting", "cell"))
     # A crowded cell is split into tiles, and each two of its tiles meet in a task of their own.
     crowded = placed.groupBy("cutting", "cell").agg(F.ceil(F.count("*") / (1.5 * cell_rows)).alias("tiles"))
@@ -83,7 +85,7 @@ def embedding_near_duplicates(
         for first in range(0, search.cuttings, CUTTINGS_PER_JOB)
     ]
     scratch.release(distinct, crowded)
-    labelled = label_rows(rows.drop("embedding"), "vec_id", classes, reduce(DataFrame.union, found))
+    labelled = label_rows(rows, "vec_id", classes, reduce(DataFrame.union, found))
     return labelled.select("vec_id", "n_links", "component_id", "kept")
 
 
