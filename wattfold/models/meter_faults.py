@@ -1,88 +1,88 @@
-"""A ranking of meters for inspection before the true-up."""
+"""A ranking of each month's meters for inspection before the true-up."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.functions.numbers import or_zero, ratio
+from wattfold.functions.dates import month_of
 from wattfold.operators.joins import join_accounts
 from wattfold.operators.ordering import with_position
-from wattfold.operators.readings import current_readings_by_meter
-from wattfold.operators.totals import with_group_totals
+from wattfold.operators.readings import METER_ORDER, current_readings_by_meter, per_meter
+from wattfold.operators.totals import group_totals, with_group_totals
 from wattfold.sources.inputs import Source, open_inputs
-from wattfold.sources.schemas import METER, METER_DAY
-from wattfold.sources.workspace import materialize
+from wattfold.sources.schemas import METER
+from wattfold.sources.workspace import materialize_as_table
 
-SYMPTOMS = ("no_value", "negative", "zero", "stuck", "spike", "level_drop")
+METER_MONTH = ["bill_month", *METER]
 
-STUCK_HOURS = 6
-SPIKE_FACTOR = 8
-RECENT_DAYS = 7
-# Every meter is credited this many healthy days, so that one bad day of two does not top the list.
-ASSUMED_HEALTHY_DAYS = 5
-# The least spread assumed among peers, so that a rare symptom does not score without bound.
-LEAST_SPREAD = 0.01
+# A day's highest value is a spike above this multiple of the meter's usual one.
+SPIKE_FACTOR = 4
+# The level has dropped when so many reporting days in a row stay below this part of it.
+DROP_DAYS, DROP_FACTOR = 7, 0.5
 
 
 def meter_fault_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank the meters of known accounts by how far their behaviour lies outside that of their peers.
+    """Rank each month's meters of known accounts by how far their behaviour lies outside the normal.
 
-    Five symptoms are shares of a meter's days: with a missing value, with negative usage, reading
-    only zero, stuck on one value, and with a spike. The sixth, ``level_drop``, is the part by which
-    its last days lie below its usual level, which is what a bypassed meter looks like.
+    Six symptoms are counted in hours: ``no_value``, ``negative``, ``zero`` all day, ``stuck`` on one
+    value all day, a ``spike``, and a lasting ``level_drop``, which is what a bypassed meter looks like.
 
-    What is normal is learned per service class. ``fault_score`` is the length of the vector of
-    standard deviations by which the symptoms exceed their class's mean, and ``main_symptom`` its
-    largest part.
+    What is normal is learned from the readings alone. Each meter has its own usual level. Zeros are
+    an outage, not a fault, on a day when most meters of the zone have them. And a symptom weighs the
+    logarithm of its rarity among the months of the service class, so next to nothing if all show it.
+    ``fault_score`` sums each weight times log2(1 + hours), ``main_symptom`` is its largest part, and
+    ``fault_rank`` counts from 1 in each month, with ties in the order of account and meter.
     """
     inputs = open_inputs(spark, source)
-    peers = inputs.accounts.select("account_id", F.upper("service_class").alias("service_class"))
-    meters = join_accounts(materialize(_symptoms(current_readings_by_meter(inputs.meter_readings))), peers)
-    moments = {f"{name}_{power}": F.col(name) ** power for name in SYMPTOMS for power in (1, 2)}
-    compared = with_group_totals(meters, ["service_class"], peers=F.lit(1), **moments)
+    peers = inputs.accounts.select("account_id", "zone_id", F.upper("service_class").alias("service_class"))
+    days = join_accounts(materialize_as_table(_meter_days(current_readings_by_meter(inputs.meter_readings))), peers)
+    days = with_group_totals(days, ["zone_id", "reading_date"], reporting=F.lit(1), dark=F.col("has_zero").cast("int"))
+    symptoms = _symptom_hours()
+    months = materialize_as_table(group_totals(days, [*METER_MONTH, "service_class"], days=F.lit(1), **symptoms))
+    affected = {f"with_{name}": F.sign(name) for name in symptoms}
+    compared = with_group_totals(months, ["service_class"], peers=F.lit(1), **affected)
 
-    excess = {}
-    for name in SYMPTOMS:
-        mean = F.col(f"{name}_1") / F.col("peers")
-        variance = F.greatest(F.col(f"{name}_2") / F.col("peers") - mean**2, F.lit(LEAST_SPREAD**2))
-        excess[name] = F.greatest((F.col(name) - mean) / F.sqrt(variance), F.lit(0.0))
-    worst = F.greatest(*(F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items()))
+    evidence = {}
+    for name in symptoms:
+        rarity = (F.col("peers") + 1) / F.greatest(f"with_{name}", F.lit(1))
+        evidence[name] = F.log(rarity) * F.log2(1 + F.col(name))
+    worst = F.greatest(*(F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in evidence.items()))
     scored = compared.select(
-        *METER,
-        "service_class",
-        "days",
-        *SYMPTOMS,
-        F.when(worst["excess"] > 1e-6, worst["name"]).alias("main_symptom"),
-        F.round(F.sqrt(sum(value**2 for value in excess.values())), 6).alias("fault_score"),
+        *months.columns,
+        F.when(worst["part"] > 0, worst["name"]).alias("main_symptom"),
+        F.round(sum(evidence.values()), 6).alias("fault_score"),
     )
-    return with_position(scored, [], [F.desc("fault_score"), *METER], "fault_rank")
+    return with_position(scored, ["bill_month"], [F.desc("fault_score"), *METER], "fault_rank")
 
 
-def _symptoms(readings: DataFrame) -> DataFrame:
-    """One row per meter. What it gathers holds one entry per day, so the calendar bounds it."""
-    usage, low, high = F.col("usage_kwh"), F.col("low"), F.col("high")
-    days = readings.groupBy(METER_DAY).agg(
+def _meter_days(readings: DataFrame) -> DataFrame:
+    """One row per meter and day, compared with the meter's other days. The calendar bounds the windows."""
+    usage, high = F.col("usage_kwh"), F.col("high")
+    days = readings.groupBy(*METER_ORDER, "reading_date").agg(
         F.count(usage).alias("values"),
-        F.bool_or(usage.isNull()).alias("no_value"),
-        F.min(usage).alias("low"),
+        F.count_if(usage.isNull()).alias("no_value"),
+        F.count_if(usage < 0).alias("negative"),
+        F.bool_or(usage == 0).alias("has_zero"),
+        (F.min(usage) == F.max(usage)).alias("flat"),
         F.max(usage).alias("high"),
     )
-    latest_first = F.sort_array(F.collect_list(F.when(high > 0, F.struct("reading_date", high))), asc=False)
-    meters = days.groupBy(METER).agg(
-        F.count("*").alias("days"),
-        F.count_if("no_value").alias("no_value"),
-        F.count_if(low < 0).alias("negative"),
-        F.count_if((low == 0) & (high == 0)).alias("zero"),
-        F.count_if((low == high) & (high != 0) & (F.col("values") >= STUCK_HOURS)).alias("stuck"),
-        F.median(F.when(high > 0, high)).alias("usual_high"),
-        latest_first["high"].alias("highs"),
-    )
-    recent = F.sort_array(F.slice("highs", 1, RECENT_DAYS))
-    recent_high = F.get(recent, (F.size(recent) / 2).cast("int"))
-    counts = {name: F.col(name) for name in ("no_value", "negative", "zero", "stuck")}
-    counts["spike"] = F.size(F.filter("highs", lambda value: value > SPIKE_FACTOR * F.col("usual_high")))
-    return meters.select(
-        *METER,
-        "days",
-        *((count / (F.col("days") + ASSUMED_HEALTHY_DAYS)).alias(name) for name, count in counts.items()),
-        F.greatest(or_zero(1 - ratio(recent_high, "usual_high")), F.lit(0.0)).alias("level_drop"),
-    )
+    usual_high = F.median(F.when(high > 0, high)).over(per_meter())
+    lately = per_meter().orderBy("reading_date").rowsBetween(1 - DROP_DAYS, 0)
+    stays_low = (F.max(high).over(lately) < DROP_FACTOR * usual_high) & (F.count_if(high > 0).over(lately) == DROP_DAYS)
+    return days.withColumns(
+        {"bill_month": month_of("reading_date"), "spiked": high > SPIKE_FACTOR * usual_high, "stays_low": stays_low}
+    ).drop("high")
+
+
+def _symptom_hours() -> dict[str, Column]:
+    """How many of a day's hours show each symptom."""
+    values, flat, has_zero = F.col("values"), F.col("flat"), F.col("has_zero")
+    # A meter that is alone in its zone cannot make an outage.
+    outage = 2 * F.col("dark") > F.col("reporting") + 1
+    return {
+        "no_value": F.col("no_value"),
+        "negative": F.col("negative"),
+        "zero": F.when(flat & has_zero & ~outage, values).otherwise(0),
+        "stuck": F.when(flat & ~has_zero, values - 1).otherwise(0),
+        "spike": F.when(F.col("spiked"), 1).otherwise(0),
+        "level_drop": F.when(F.col("stays_low"), values).otherwise(0),
+    }
