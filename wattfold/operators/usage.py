@@ -6,12 +6,10 @@ as possible before they meet the accounts. Every result carries ``bill_month`` a
 ``accounts``.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattfold.functions.dates import month_of
+from wattfold.functions.dates import HOURS_PER_DAY, month_of
 from wattfold.operators.accounts import listed_or, not_cancelled_before
 from wattfold.operators.joins import HeavyKeyFinder, join_accounts
 from wattfold.operators.totals import group_totals
@@ -60,10 +58,31 @@ def billable_totals(totals: DataFrame, accounts: DataFrame) -> DataFrame:
     return _keep_billable(totals.join(accounts, "account_id"))
 
 
+def load_curves(readings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per billable account and day, the ``loads`` of 24 hours from ``first_hour`` on; null where none was measured.
+
+    Labels outside 1 to 24 get further rows. One scan is enough for any portfolio, and shuffles carry days.
+    """
+    hour = F.col("reading_hour").cast("long")
+    placed = readings.where(F.col("usage_kwh").isNotNull()).withColumn("place", F.pmod(hour - 1, F.lit(HOURS_PER_DAY)))
+    loads = F.array(*(F.sum(F.when(F.col("place") == place, F.col("usage_kwh"))) for place in range(HOURS_PER_DAY)))
+    days = placed.groupBy(*ACCOUNT_DAY, (hour - F.col("place")).alias("first_hour")).agg(loads.alias("loads"))
+    return billable_totals(days, accounts)
+
+
+def hours_of(curves: DataFrame) -> DataFrame:
+    """A row with ``reading_hour`` and ``usage_kwh`` for each measured hour of :func:`load_curves`."""
+    return (
+        curves.select("*", F.posexplode("loads").alias("place", "usage_kwh"))
+        .where(F.col("usage_kwh").isNotNull())
+        .withColumn("reading_hour", (F.col("first_hour") + F.col("place")).try_cast("int"))
+        .drop("first_hour", "loads", "place")
+    )
+
+
 def hourly_usage(readings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Billable ``usage_kwh`` summed per account, date and hour."""
-    per_hour = partial(group_totals, keys=ACCOUNT_HOUR, usage_kwh="usage_kwh")
-    return _keep_billable(join_accounts(readings, accounts, fold=per_hour))
+    """Billable ``usage_kwh`` summed per account, date and hour. An hour without a measured value has no row."""
+    return hours_of(load_curves(readings, accounts))
 
 
 def daily_usage(readings: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from wattfold.functions.dates import (
 )
 from wattfold.functions.numbers import or_zero, ratio, round_to
 from wattfold.operators.totals import group_totals
-from wattfold.operators.usage import billable_totals, billable_usage, daily_usage, hourly_usage
+from wattfold.operators.usage import billable_usage, daily_usage, hourly_usage, hours_of, load_curves
 from wattfold.sources.inputs import Source, open_inputs
-from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_MONTH
+from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_MONTH, HOUR
 from wattfold.sources.workspace import materialize
 
 CLASS_MONTH = ["bill_month", "utility_id", "service_class"]
@@ -41,7 +41,7 @@ def _with_peak_hour(loads: DataFrame, keys: list[str], *extra: Column) -> DataFr
 def account_load_factor(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's own monthly peak hour, and its usage as a part of running at that peak all month."""
     inputs = open_inputs(spark, source)
-    hours = hourly_usage(_measured(inputs.meter_readings).where(is_clock_hour()), inputs.accounts)
+    hours = hourly_usage(inputs.meter_readings.where(is_clock_hour()), inputs.accounts)
     months = _with_peak_hour(
         hours.withColumn("load_kwh", round_to(F.col("usage_kwh"), 3)),
         ACCOUNT_MONTH,
@@ -58,16 +58,9 @@ def coincident_peak(spark: SparkSession, source: Source) -> DataFrame:
     The readings are scanned once, into a row per account and day that holds its 24 loads.
     """
     inputs = open_inputs(spark, source)
-    hours = range(1, HOURS_PER_DAY + 1)
-    loads = F.array(*(F.sum(F.when(F.col("reading_hour") == hour, F.col("usage_kwh"))) for hour in hours))
-    daily = _measured(inputs.meter_readings).where(is_clock_hour()).groupBy(ACCOUNT_DAY).agg(loads.alias("loads"))
-    days = materialize(billable_totals(daily, inputs.accounts).select("bill_month", *daily.columns))
-    portfolio = (
-        days.select("*", F.posexplode("loads").alias("hours_before", "usage_kwh"))
-        .transform(_measured)
-        .groupBy("bill_month", "reading_date", (F.col("hours_before") + 1).alias("reading_hour"))
-        .agg(round_to(F.sum("usage_kwh"), 3).alias("load_kwh"))
-    )
+    curves = load_curves(inputs.meter_readings.where(is_clock_hour()), inputs.accounts)
+    days = materialize(curves.select("bill_month", *ACCOUNT_DAY, "first_hour", "loads"))
+    portfolio = hours_of(days).groupBy("bill_month", *HOUR).agg(round_to(F.sum("usage_kwh"), 3).alias("load_kwh"))
     # One row per month.
     peaks = F.broadcast(_with_peak_hour(portfolio, ["bill_month"]).withColumnRenamed("peak_kwh", "portfolio_kwh"))
     in_peak = F.when(F.col("reading_date") == F.col("peak_date"), F.element_at("loads", F.col("peak_hour")))
@@ -81,7 +74,7 @@ def class_load_shapes(spark: SparkSession, source: Source) -> DataFrame:
     inputs = open_inputs(spark, source)
     profile = [*CLASS_MONTH, "day_type"]
     return (
-        hourly_usage(_measured(inputs.meter_readings).where(is_clock_hour()), inputs.accounts)
+        hourly_usage(inputs.meter_readings.where(is_clock_hour()), inputs.accounts)
         .withColumn("day_type", F.when(is_weekend(), "weekend").otherwise("weekday"))
         .groupBy(*profile, "reading_hour")
         .agg(F.count("*").alias("load_count"), F.sum("usage_kwh").alias("hour_kwh"))

@@ -25,7 +25,7 @@ def load_weighted_price(spark: SparkSession, source: Source) -> DataFrame:
     zone_month = Window.partitionBy("zone_id", month_of("reading_date"))
     prices = _known_prices(inputs).withColumn("zone_mean_price", F.avg("price_per_mwh").over(zone_month))
     return (
-        billable_usage(inputs.meter_readings.where(F.col("usage_kwh") > 0), inputs.accounts)
+        hourly_usage(inputs.meter_readings.where(F.col("usage_kwh") > 0), inputs.accounts)
         .join(broadcast_if_small(prices), ZONE_HOUR)
         .groupBy(ACCOUNT_MONTH)
         .agg(
@@ -87,7 +87,7 @@ def price_exposure_fit(spark: SparkSession, source: Source) -> DataFrame:
     inputs = open_inputs(spark, source)
     load, price = F.col("load_kwh"), F.col("price_per_mwh")
     return (
-        hourly_usage(inputs.meter_readings.where(F.col("usage_kwh").isNotNull()), inputs.accounts)
+        hourly_usage(inputs.meter_readings, inputs.accounts)
         .withColumn("load_kwh", round_to(F.col("usage_kwh"), 3))
         .join(broadcast_if_small(_known_prices(inputs)), ZONE_HOUR)
         .groupBy("account_id")
