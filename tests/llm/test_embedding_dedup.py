@@ -24,10 +24,12 @@ def by_brute_force(matrix):
     return [(n, links, least, n == least) for n, (links, least) in enumerate(groups)]
 
 
-@pytest.mark.parametrize("targets", [0, 255, 256])
-def test_collisions_in_sorted_projections_equal_a_direct_count(targets):
-    queries, others = np.split(np.random.default_rng(1).integers(-9, 9, (40 + targets, 12)).astype(float), [40])
-    assert (count_collisions(queries, others, 2.0) == (abs(queries[:, None] - others) <= 2).sum(axis=2)).all()
+@pytest.mark.parametrize("targets", [0, 1, 64, 255, 256])
+@pytest.mark.parametrize(("projections", "window"), [(12, 2.0), (1, 2.0), (32, 15.0)])
+def test_collisions_in_sorted_projections_equal_a_direct_count(targets, projections, window):
+    points = np.random.default_rng(1).integers(-9, 9, (40 + targets, projections)).astype(float)
+    queries, others = np.split(points, [40])
+    assert (count_collisions(queries, others, window) == (abs(queries[:, None] - others) <= window).sum(axis=2)).all()
 
 
 def test_crowded_cells_and_many_cuttings_count_every_link_once(spark):

@@ -151,19 +151,35 @@ def calibrate(count: int, min_cosine: float, recall: float, cell_rows: int, seed
 
 
 def count_collisions(queries: np.ndarray, targets: np.ndarray, window: float) -> np.ndarray:
-    """For each query and target, on how many projections the target lies in the window around the query."""
+    """For each query and target, on how many projections the target lies in the window around the query.
+
+    Each binary digit of the counts is an array of its own, so that one machine word counts for 64 targets.
+    """
+    digits = []
+    for seen, (centres, values) in enumerate(zip(queries.T, targets.T), 1):
+        carry = _in_windows(centres, values, window)
+        for place, digit in enumerate(digits):
+            digits[place], carry = digit ^ carry, digit & carry
+        if seen.bit_length() > len(digits):
+            digits.append(carry)
     collisions = np.zeros((len(queries), len(targets)), np.uint8)
-    rank_type = np.min_scalar_type(len(targets))
-    for centres, values in zip(queries.T, targets.T):
-        order = np.argsort(values)
-        first = np.searchsorted(values[order], centres - window).astype(rank_type)
-        end = np.searchsorted(values[order], centres + window, side="right").astype(rank_type)
-        # Ranks are unsigned, so one before the window wraps around to beyond it.
-        inside = np.argsort(order).astype(rank_type) - first[:, None] < (end - first)[:, None]
-        collisions += inside.view(np.uint8)
+    for digit in reversed(digits):
+        collisions += collisions
+        collisions += np.unpackbits(digit.view(np.uint8), axis=1, count=len(targets), bitorder="little")
     return collisions
 
 
+def _in_windows(centres: np.ndarray, values: np.ndarray, window: float) -> np.ndarray:
+    """For each centre, a bit for every value in its window: the difference of two prefixes of the sorted values."""
+    order = np.argsort(values)
+    prefixes = np.zeros((len(values) + 1, len(values) // 64 + 1), "<i8")
+    prefixes[np.arange(1, len(prefixes)), order >> 6] = 1 << (order & 63)
+    np.bitwise_or.accumulate(prefixes, out=prefixes)
+    first = np.searchsorted(values[order], centres - window)
+    end = np.searchsorted(values[order], centres + window, side="right")
+    return prefixes.take(first, axis=0) ^ prefixes.take(end, axis=0)
+
+
 def _has_direction(vector: Column) -> Column:
     # Spark orders NaN above infinity, and a null component makes the whole test null.
     return F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
