@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
 from wattfold.functions.numbers import ratio, round_to
-from wattfold.operators.sizing import broadcast_if_small
+from wattfold.operators.sizing import broadcast_if_small, fits_broadcast
 from wattfold.operators.totals import group_totals
 from wattfold.operators.usage import billable_usage, hourly_usage
 from wattfold.plans.settlement.run import Settlement
@@ -24,8 +24,10 @@ def load_weighted_price(spark: SparkSession, source: Source) -> DataFrame:
     inputs = open_inputs(spark, source)
     zone_month = Window.partitionBy("zone_id", month_of("reading_date"))
     prices = _known_prices(inputs).withColumn("zone_mean_price", F.avg("price_per_mwh").over(zone_month))
+    # Both give the same sums. Readings that can meet their accounts where they lie need no shuffle at all.
+    billed = billable_usage if fits_broadcast(inputs.accounts) else hourly_usage
     return (
-        hourly_usage(inputs.meter_readings.where(F.col("usage_kwh") > 0), inputs.accounts)
+        billed(inputs.meter_readings.where(F.col("usage_kwh") > 0), inputs.accounts)
         .join(broadcast_if_small(prices), ZONE_HOUR)
         .groupBy(ACCOUNT_MONTH)
         .agg(
