@@ -284,8 +284,8 @@ def test_special_losses_from_dated_records_on_the_command_line(spark, store, tmp
     )
     source = store({"accounts": [account("A")], "special_loss_records": records})
     main(["special_loss_derivation", source, "--until", "2012-03-31", "--save", f"{tmp_path}/result"])
-    assert sorted(tuple(row)[1:] for row in spark.read.parquet(f"{tmp_path}/result").collect()) == [
-        (date(2012, 1, 1), 10, 31, approx(1.1)),
-        (date(2012, 2, 1), 12, 29, approx((7 * 1.31 + 1.05 + 2 * 1.02 + 17 + 2 * 1.1) / 29)),
-        (date(2012, 3, 1), 31, 31, approx(1.1)),
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/result").collect())) == [
+        (date(2012, 1, 1), "A", 31, 10, approx(1.1)),
+        (date(2012, 2, 1), "A", 29, 12, approx((7 * 1.31 + 1.05 + 2 * 1.02 + 17 + 2 * 1.1) / 29)),
+        (date(2012, 3, 1), "A", 31, 31, approx(1.1)),
     ]

@@ -14,10 +14,11 @@ from tests.comparing import assert_same_rows, largest_partition_share
 from wattfold.operators import joins, sizing
 from wattfold.operators.apportionment import split_in_whole_units, split_under_caps
 from wattfold.operators.components import connected_components
-from wattfold.operators.losses import derive_special_loss
+from wattfold.operators.losses import derive_special_loss, special_loss_in
 from wattfold.operators.ordering import with_position, with_rank, with_totals_before
 from wattfold.operators.readings import extra_readings_per_day
 from wattfold.operators.totals import with_group_totals
+from wattfold.plans.settlement.stages import special_loss_derivation
 from wattfold.sources.inputs import Inputs
 from wattfold.sources.workspace import materialize
 
@@ -166,11 +167,22 @@ def test_special_loss_is_weighted_by_days_and_later_records_win(spark):
         ("c", date(2012, 2, 1), date(2012, 2, 9), None),
     ]
     frame = spark.createDataFrame(records, "account_id string, valid_from date, valid_to date, loss_factor double")
-    january, february = sorted(derive_special_loss(frame).collect())
-    assert tuple(january)[2:] == approx((10, 31, 1.1))
+    january, february, march = sorted(derive_special_loss(frame, date(2012, 3, 5)).collect())
+    assert tuple(january)[2:] == approx((31, 10, 1.1))
     assert tuple(february)[2:] == approx((29, 29, (24 * 1.31 + 5 * 1.02) / 29))
+    assert tuple(march)[2:] == (31, 0, 1)
+    assert derive_special_loss(frame, date(2012, 2, 1), since=date(2012, 2, 9)).collect() == [february]
+    assert special_loss_in(frame, [date(2012, 2, 1), date(9999, 12, 1)]).collect() == [february]
 
     open_ended = frame.where("account_id = 'b'").withColumn("valid_to", F.lit(None).cast("date"))
-    assert sorted(row.covered_days for row in derive_special_loss(open_ended, date(2012, 3, 5)).collect()) == [5, 28]
-    with pytest.raises(Exception, match="need an end date"):
-        derive_special_loss(open_ended).collect()
+    assert sorted(row.covered_days for row in derive_special_loss(open_ended, date(2012, 3, 5)).collect()) == [28, 31]
+
+
+def test_no_loss_record_however_distant_changes_another_accounts_rows(spark, awkward):
+    inputs = Inputs.from_folder(spark, awkward)
+    far = [("unknown", date.min, date.max, 1.5), ("big", date.min, date.max, 1.5), ("7", date.max, None, 1.5)]
+    records = inputs.special_loss_records.union(spark.createDataFrame(far, inputs.special_loss_records.schema))
+    before, after = (special_loss_derivation(spark, s) for s in (inputs, inputs.replace(special_loss_records=records)))
+    assert_same_rows(after.where("account_id != 'big'"), before.where("account_id != 'big'"))
+    assert after.where("account_id = 'big' AND covered_days = days_in_month").count() == 2013 * 12 + 5
+    assert special_loss_derivation(spark, inputs.replace(market_bills=inputs.market_bills.limit(0))).isEmpty()

@@ -1,5 +1,6 @@
 """Line losses: the energy that has to be bought on top of what reaches the meter."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.dates import days_in_month, month_of
 from wattfold.functions.numbers import or_one
+from wattfold.operators.accounts import in_each_month
 from wattfold.operators.sizing import broadcast_if_small
 from wattfold.sources.schemas import ACCOUNT_MONTH, VOLTAGE_MONTH
 
@@ -58,24 +60,50 @@ def apply_standard_loss(usage: DataFrame, loss_factors: DataFrame) -> DataFrame:
     return factored.withColumn("adjusted_kwh", F.col("adjustment_factor") * F.col("special_kwh"))
 
 
-def derive_special_loss(records: DataFrame, until: date | None = None, since: date | None = None) -> DataFrame:
+def derive_special_loss(records: DataFrame, until: date, since: date | None = None) -> DataFrame:
     """Turn dated loss records into one day-weighted multiplier per account and month.
 
-    A record has ``account_id``, ``valid_from``, ``valid_to`` (both days included) and
-    ``loss_factor``. A day without a record has the multiplier 1. Where records overlap, the one
-    that starts last applies, then the higher factor. Records without a start or a positive factor,
-    or that end before they start, are ignored. Only the days from ``since`` to ``until`` count; the
-    latter must be given if any record is open-ended.
+    A record has ``account_id``, ``valid_from``, ``valid_to`` (both days included; null never ends) and
+    ``loss_factor``. A day without a record has the multiplier 1. Where records overlap, the one that
+    starts last applies, then the higher factor. Records without a start or a positive factor, or that
+    end before they start, are ignored.
+
+    An account has a row for every month, covered or not, from that of its first record, or of ``since``
+    if that is later, through that of ``until``. No record can move this end, or add rows to another account.
     """
-    end = F.coalesce(F.least("valid_to", F.lit(until)), F.raise_error("open-ended loss records need an end date"))
-    start = F.greatest("valid_from", F.lit(since))
-    usable = records.where(F.col("valid_from").isNotNull() & (F.col("loss_factor") > 0)).where(start <= end)
-    first_day = F.day(F.greatest(start, "bill_month")).alias("first_day")
-    last_day = F.day(F.least(end, F.last_day("bill_month"))).alias("last_day")
+    usable = _usable(records)
+    # A record without a factor gives way to every other, and brings the months that none covers.
+    blanks = usable.groupBy("account_id").agg(F.min("valid_from").alias("valid_from"))
+    first, last = month_of(F.greatest("valid_from", F.lit(since))), month_of(F.least("valid_to", F.lit(until)))
+    steps = F.explode(F.sequence(F.lit(0), F.months_between(last, first).cast("int")))
+    reaching = usable.unionByName(blanks, allowMissingColumns=True).where(first <= last)
+    return _weigh_by_day(reaching.withColumn("step", steps).withColumn("bill_month", F.add_months(first, "step")))
+
+
+def special_loss_in(records: DataFrame, months: Sequence[date]) -> DataFrame:
+    """As :func:`derive_special_loss`, for those of the given months in which an account has a covered day."""
+    return _weigh_by_day(in_covered_months(records, months))
+
+
+def in_covered_months(records: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Each usable loss record, once for every given ``bill_month`` of which it covers a day."""
+    started = F.col("valid_from") <= F.last_day("bill_month")
+    lasting = F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("bill_month"))
+    return in_each_month(_usable(records), months).where(started & lasting)
+
+
+def _usable(records: DataFrame) -> DataFrame:
+    ordered = F.col("valid_from") <= F.coalesce("valid_to", "valid_from")
+    usable = records.where(ordered & (F.col("loss_factor") > 0))
+    return usable.select("account_id", "valid_from", "valid_to", "loss_factor")
+
+
+def _weigh_by_day(record_months: DataFrame) -> DataFrame:
+    first_day = F.day(F.greatest("valid_from", "bill_month")).alias("first_day")
+    last_day = F.day(F.least("valid_to", F.last_day("bill_month"))).alias("last_day")
     # A month has fewer than 500 stretches of days, so an account's list stays short however many records it has.
     months = (
-        usable.withColumn("bill_month", F.explode(F.sequence(month_of(start), end, F.expr("INTERVAL 1 MONTH"))))
-        .groupBy(*ACCOUNT_MONTH, first_day, last_day)
+        record_months.groupBy(*ACCOUNT_MONTH, first_day, last_day)
         .agg(F.max(F.struct("valid_from", "loss_factor")).alias("record"))
         .groupBy(ACCOUNT_MONTH)
         .agg(F.collect_list(F.struct("record", "first_day", "last_day")).alias("stretches"))
@@ -89,7 +117,7 @@ def derive_special_loss(records: DataFrame, until: date | None = None, since: da
     total = F.aggregate("factors", F.lit(0.0), lambda so_far, factor: so_far + or_one(factor))
     return months.withColumn("factors", F.transform(F.sequence(F.lit(1), length), factor_on)).select(
         *ACCOUNT_MONTH,
-        F.size(F.array_compact("factors")).alias("covered_days"),
         length.alias("days_in_month"),
+        F.size(F.array_compact("factors")).alias("covered_days"),
         (total / length).alias("special_loss_factor"),
     )

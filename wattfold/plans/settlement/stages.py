@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.operators import accounts, losses, supply_cost, ufe, usage
-from wattfold.plans.settlement.run import Settlement
+from wattfold.operators.joins import join_accounts
+from wattfold.plans.settlement.run import Settlement, months_in
 from wattfold.rules import DAY_AHEAD_UTILITIES, HOURLY_UFE_UTILITIES, TARIFF_UTILITIES
 from wattfold.sources.inputs import Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH, HOUR
@@ -55,16 +56,14 @@ def special_loss_derivation(
 ) -> DataFrame:
     """Each known account's monthly special loss factor, weighted by day from ``special_loss_records``.
 
-    There is a row for every month that a record touches. By default, open-ended records run to the end
-    of the month of the latest date that any record or bill names. The reports use such factors if the
-    records are given to them as ``special_losses``.
+    An account's rows run from the month of its first record, or of ``since``, through the latest billed
+    month, or that of ``until``. With neither a bill nor ``until`` there are none. The reports use such
+    factors if the records are given to them as ``special_losses``.
     """
     inputs = open_inputs(spark, source)
-    records = inputs.special_loss_records
-    if until is None:
-        named = inputs.market_bills.select("bill_month").union(records.select(F.greatest("valid_from", "valid_to")))
-        until = named.agg(F.last_day(F.max("bill_month"))).first()[0]
-    return losses.derive_special_loss(records, until, since).join(inputs.accounts, "account_id", "semi")
+    known = join_accounts(inputs.special_loss_records, inputs.accounts.select("account_id"), "semi")
+    until = until or max(months_in(inputs.market_bills), default=None)
+    return losses.derive_special_loss(known if until else known.limit(0), until or date.max, since)
 
 
 def loss_adjusted_usage(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, timedelta
+from datetime import date
 from functools import cache, cached_property
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.functions.dates import in_months, shift_month
+from wattfold.functions.dates import in_months, month_of
 from wattfold.operators.accounts import with_listed_months
-from wattfold.operators.losses import derive_special_loss
+from wattfold.operators.losses import special_loss_in
 from wattfold.sources import assembly
 from wattfold.sources.files import Folder
-from wattfold.sources.schemas import SCHEMAS, ddl
+from wattfold.sources.schemas import RECORD_SCHEMAS, SCHEMAS, ddl
 from wattfold.sources.workspace import materialize_as_table
 
 TableLoader = Callable[[str], DataFrame]
 
-RECORD_NAMES = ("active", "capacity_fractions", "special_losses", "zone_totals")
+RECORD_NAMES = tuple(RECORD_SCHEMAS)
 
 
 class InputError(ValueError):
@@ -46,6 +46,7 @@ class Inputs:
 
     ``load`` opens a table by name. ``inspect`` opens it with the schema it was stored with, if
     ``load`` imposes another. ``records`` and ``months`` are set by :meth:`with_records` and :meth:`for_months`.
+    ``paths`` says where those tables are stored that are nothing but the rows of their files.
     """
 
     def __init__(
@@ -54,18 +55,22 @@ class Inputs:
         inspect: TableLoader | None = None,
         records: Mapping[str, DataFrame] | None = None,
         months: Sequence[date] | None = None,
+        paths: Mapping[str, str] | None = None,
     ):
         self._load = cache(load)
         self._inspect = inspect or self._load
         self.records = dict(records or {})
         self._months = months
+        self.paths = dict(paths or {})
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | PathLike) -> Inputs:
         """Parquet files or folders named ``<table>.parquet``, read with the declared schemas."""
+        paths = {name: f"{folder}/{name}.parquet" for name in SCHEMAS}
         return cls(
-            lambda name: spark.read.schema(ddl(name)).parquet(f"{folder}/{name}.parquet"),
-            lambda name: spark.read.parquet(f"{folder}/{name}.parquet"),
+            lambda name: spark.read.schema(ddl(name)).parquet(paths[name]),
+            lambda name: spark.read.parquet(paths[name]),
+            paths=paths,
         )
 
     @classmethod
@@ -96,11 +101,9 @@ class Inputs:
         stored = self.table("account_factors")
         if "special_losses" not in self.records:
             return stored
-        days = self._months or self.meter_readings.agg(F.min("reading_date"), F.max("reading_date")).dropna().first()
-        if not days:
-            return stored
-        since, until = min(days).replace(day=1), shift_month(max(days), 1) - timedelta(1)
-        derived = derive_special_loss(self.records["special_losses"], until, since)
+        metered = self.meter_readings.select(month_of("reading_date")).dropna().distinct()
+        months = self._months or [month for (month,) in metered.collect()]
+        derived = special_loss_in(self.records["special_losses"], months)
         return materialize_as_table(assembly.account_factors(derived, stored.drop("special_loss_factor")))
 
     def replace(self, **tables: DataFrame) -> Inputs:
@@ -111,7 +114,8 @@ class Inputs:
         def swapped(fallback: TableLoader) -> TableLoader:
             return lambda name: tables[name] if name in tables else fallback(name)
 
-        return Inputs(swapped(self._load), swapped(self._inspect), self.records, self._months)
+        paths = {name: path for name, path in self.paths.items() if name not in tables}
+        return Inputs(swapped(self._load), swapped(self._inspect), self.records, self._months, paths)
 
     def with_records(self, **records: DataFrame) -> Inputs:
         """The same inputs with an organisation's own records in place of defaults, for every job that gets them.
@@ -128,7 +132,7 @@ class Inputs:
             raise InputError(f"not kinds of records: {sorted(unknown)}")
         if self._months is not None:
             records = {name: cut_to_months(rows, self._months) for name, rows in records.items()}
-        return Inputs(self._load, self._inspect, self.records | records, self._months)
+        return Inputs(self._load, self._inspect, self.records | records, self._months, self.paths)
 
     def for_months(self, months: Sequence[date]) -> Inputs:
         """The same inputs with every hourly and monthly table cut to the given bill months."""

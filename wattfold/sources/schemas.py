@@ -108,6 +108,22 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# What an organisation may supply in place of a default. Zone totals may do without the account.
+RECORD_SCHEMAS: dict[str, dict[str, str]] = {
+    "active": {"account_id": "string", "bill_month": "date"},
+    "capacity_fractions": {"account_id": "string", "bill_month": "date", "capacity_fraction": "double"},
+    "special_losses": SCHEMAS["special_loss_records"],
+    "zone_totals": {
+        "utility_id": "int",
+        "zone_id": "bigint",
+        "reading_date": "date",
+        "reading_hour": "int",
+        "account_id": "string",
+        "zone_total_kwh": "double",
+        "ufe_mwh": "double",
+    },
+}
+
 HOUR = ["reading_date", "reading_hour"]
 METER = ["account_id", "meter_id"]
 METER_DAY = [*METER, "reading_date"]
