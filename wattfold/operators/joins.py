@@ -7,11 +7,10 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattfold.operators.crowds import most_heavy_keys
 from wattfold.operators.sizing import fits_broadcast, has_few_rows
 from wattfold.sources.workspace import materialize
 
-# A key is heavy if this many of its size would overfill an average shuffle partition.
-HEAVY_KEYS_PER_PARTITION = 4
 # The 64-bit words of a filter of accounts. With ten million accounts in it, one other in seven passes.
 FILTER_WORDS = 1 << 20
 
@@ -24,10 +23,9 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Each holds a fixed share of all rows, so there are at most a few for every partition.
     """
-    most = HEAVY_KEYS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(*keys).count()
     total = counts.agg(F.sum("count")).scalar()
-    return F.broadcast(materialize(counts.where(F.col("count") > total / most).select(*keys)))
+    return F.broadcast(materialize(counts.where(F.col("count") > total / most_heavy_keys(rows)).select(*keys)))
 
 
 def join_skewed(
@@ -61,6 +59,25 @@ def join_skewed(
     return heavy.join(heavy_lookup, keys, how).union(light.join(lookup, keys, how))
 
 
+def join_in_lanes(
+    rows: DataFrame, lookup: DataFrame, heavy: DataFrame, spread_by: Sequence[str], fold: Fold | None = None
+) -> DataFrame:
+    """An inner join to a large lookup that scans and shuffles the rows once, however heavy a key is.
+
+    ``heavy`` has the join's keys and their number of ``lanes``. The rows of such a key are dealt over
+    its lanes by the columns ``spread_by``, and its lookup row is copied to each. ``fold`` aggregates
+    the rows first, within the join's shuffle; it must group by the keys, ``spread_by`` and ``lane``.
+    """
+    keys = heavy.drop("lanes").columns
+    lane = F.coalesce(F.pmod(F.hash(*spread_by), "lanes"), F.lit(0))
+    every_lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
+    dealt = rows.join(heavy, keys, "left").withColumn("lane", lane).drop("lanes")
+    copied = lookup.join(heavy, keys, "left").withColumn("lane", every_lane).drop("lanes")
+    if fold:
+        dealt = fold(dealt.repartition(*keys, "lane"))
+    return dealt.join(copied, [*keys, "lane"]).drop("lane")
+
+
 def heavy_accounts_of(rows: DataFrame) -> HeavyKeyFinder:
     """Finds a table's heavy accounts when first asked, and remembers them for further joins."""
     return cache(lambda: heavy_keys(rows, ["account_id"]))

@@ -6,12 +6,16 @@ as possible before they meet the accounts. Every result carries ``bill_month`` a
 ``accounts``.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import HOURS_PER_DAY, month_of
 from wattfold.operators.accounts import listed_or, not_cancelled_before
-from wattfold.operators.joins import HeavyKeyFinder, join_accounts
+from wattfold.operators.crowds import Crowds
+from wattfold.operators.joins import Fold, join_accounts, join_in_lanes
+from wattfold.operators.sizing import fits_broadcast
 from wattfold.operators.totals import group_totals
 from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_HOUR, ACCOUNT_MONTH
 
@@ -29,25 +33,35 @@ def _keep_billable(joined: DataFrame) -> DataFrame:
     return joined.withColumn("bill_month", month_of("reading_date")).where(is_billable(joined))
 
 
-def billable_usage(readings: DataFrame, accounts: DataFrame, find_heavy: HeavyKeyFinder | None = None) -> DataFrame:
-    """Every billable reading, repeats included."""
-    return _keep_billable(join_accounts(readings, accounts, find_heavy=find_heavy))
+def reading_crowds(readings: DataFrame) -> Crowds:
+    """The accounts, the hours of accounts and the equal readings that hold a large share of all readings."""
+    return Crowds(readings, ["account_id"], ACCOUNT_HOUR, EQUAL_READING)
+
+
+def _with_account(readings: DataFrame, accounts: DataFrame, crowds: Crowds, fold: Fold | None = None) -> DataFrame:
+    # Equal readings share a lane. If they are a crowd by themselves, heavy accounts get a scan of their own.
+    if fits_broadcast(accounts) or crowds.any_at(EQUAL_READING):
+        return join_accounts(readings, accounts, fold=fold, find_heavy=partial(crowds.keys_at, ["account_id"]))
+    return join_in_lanes(readings, accounts, crowds.lanes_at(["account_id"]), EQUAL_READING[1:], fold)
+
+
+def billable_usage(readings: DataFrame, accounts: DataFrame, crowds: Crowds | None = None) -> DataFrame:
+    """Every billable reading, repeats included. Several steps may share one :func:`reading_crowds`."""
+    return _keep_billable(_with_account(readings, accounts, crowds or reading_crowds(readings)))
 
 
-def distinct_billable_usage(
-    readings: DataFrame, accounts: DataFrame, find_heavy: HeavyKeyFinder | None = None
-) -> DataFrame:
+def distinct_billable_usage(readings: DataFrame, accounts: DataFrame, crowds: Crowds | None = None) -> DataFrame:
     """One row per billable account, hour and usage value, whichever meter sent it.
 
     ``copies`` counts the readings behind a row, for the charges that bill every repeat.
     """
     # Spark infers this filter only for some later joins. Stating it lets them all share one shuffle.
-    timed = readings.where(F.col("reading_hour").isNotNull())
-    return _keep_billable(join_accounts(timed, accounts, fold=_count_copies, find_heavy=find_heavy))
+    timed = readings.where(F.col("reading_hour").isNotNull()).select(EQUAL_READING)
+    return _keep_billable(_with_account(timed, accounts, crowds or reading_crowds(readings), _count_copies))
 
 
 def _count_copies(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(EQUAL_READING).agg(F.count("*").alias("copies"))
+    return readings.groupBy(readings.columns).agg(F.count("*").alias("copies"))
 
 
 def billable_totals(totals: DataFrame, accounts: DataFrame) -> DataFrame:

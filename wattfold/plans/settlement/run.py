@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
-from functools import cache, cached_property
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from wattfold.functions.dates import shift_month
 from wattfold.functions.numbers import add_present, or_one, or_zero, ratio
 from wattfold.operators import accounts, allocation, capacity, losses, market_cost, supply_cost, ufe, usage
 from wattfold.operators.bills import energy_lines
-from wattfold.operators.joins import Fold, heavy_accounts_of, heavy_keys, join_accounts, narrow_to_accounts
+from wattfold.operators.crowds import Crowds
+from wattfold.operators.joins import Fold, HeavyKeyFinder, heavy_accounts_of, join_accounts, narrow_to_accounts
 from wattfold.operators.sizing import at_own_size, broadcast_if_small
 from wattfold.operators.totals import group_totals
 from wattfold.rules import INITIAL_BILL, TRUE_UP_BILL
@@ -64,7 +65,6 @@ class Settlement:
         self._months = None if months is None else sorted({month.replace(day=1) for month in months})
         self.inputs = self.history if months is None else self.history.for_months(self._months)
         self.capacity_fractions = self.inputs.records.get("capacity_fractions")
-        self._heavy_accounts = cache(lambda table: heavy_accounts_of(self.inputs.table(table)))
 
     @classmethod
     def of_all_months(cls, spark: SparkSession, source: Source) -> Settlement:
@@ -94,12 +94,16 @@ class Settlement:
         unnamed = self.inputs.accounts.drop("account_name", "agency_code")
         return at_own_size(losses.with_special_losses(unnamed, self.inputs.account_factors))
 
-    def _heavy_hours(self) -> DataFrame:
-        readings = self.inputs.meter_readings.join(self._heavy_accounts("meter_readings")(), "account_id", "semi")
-        return heavy_keys(readings, ACCOUNT_HOUR)
+    @cached_property
+    def _crowds(self) -> Crowds:
+        return usage.reading_crowds(self.inputs.meter_readings)
+
+    @cached_property
+    def _heavy_peak_holders(self) -> HeavyKeyFinder:
+        return heavy_accounts_of(self.inputs.peaks)
 
     def _with_peaks(self, holders: DataFrame, fold: Fold | None = None) -> DataFrame:
-        return join_accounts(self.inputs.peaks, holders, fold=fold, find_heavy=self._heavy_accounts("peaks"))
+        return join_accounts(self.inputs.peaks, holders, fold=fold, find_heavy=self._heavy_peak_holders)
 
     def _keep_active(self, account_months: DataFrame) -> DataFrame:
         active = accounts.keep_active(account_months)
@@ -150,13 +154,12 @@ class Settlement:
     @cached_property
     def billable(self) -> DataFrame:
         """Every billable reading, with its account's rate terms."""
-        return usage.billable_usage(self.inputs.meter_readings, self.rate_terms, self._heavy_accounts("meter_readings"))
+        return usage.billable_usage(self.inputs.meter_readings, self.rate_terms, self._crowds)
 
     @cached_property
     def distinct_billable(self) -> DataFrame:
         """Billable readings with equal ones folded together, and their account's special losses."""
-        find_heavy = self._heavy_accounts("meter_readings")
-        return usage.distinct_billable_usage(self.inputs.meter_readings, self.rate_terms, find_heavy)
+        return usage.distinct_billable_usage(self.inputs.meter_readings, self.rate_terms, self._crowds)
 
     def store_hours(self) -> Settlement:
         """Store :attr:`distinct_billable` now, ahead of several jobs that would each shuffle the readings."""
@@ -181,7 +184,7 @@ class Settlement:
     def settling(self) -> DataFrame:
         """Every loss-adjusted hour, with ``settled_kwh`` and whether a method ``settles`` it."""
         rates = self.inputs.utility_monthly_rates
-        return ufe.with_settled_kwh(self.adjusted, rates, self.zone_totals, self._heavy_hours)
+        return ufe.with_settled_kwh(self.adjusted, rates, self.zone_totals, lambda: self._crowds.keys_at(ACCOUNT_HOUR))
 
     @cached_property
     def settled(self) -> DataFrame:
