@@ -62,7 +62,7 @@ def as_on_a_cluster(configure):
 def sample():
     """A realistic portfolio of 240 accounts."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
+        pytest.fail("TEST_DATA_DIR must name the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from wattfold.catalog import QUERIES, STREAMS
+from wattfold.catalog import QUERIES, STREAMS, UPKEEP
 from wattfold.operators.sizing import stored_bytes
 from wattfold.session import build_session, lend_settings, shuffle_settings
 from wattfold.sources.files import Folder
@@ -19,12 +19,15 @@ from wattfold.streaming.costs import PriceMatch
 from wattfold.streaming.ingest import MeterFileIngest
 from wattfold.streaming.jobs import StreamJob, read_landed
 
+BATCH_JOBS = QUERIES | UPKEEP
+
 # How a query's parameters of each type are given as options. Others can be set only from Python.
 OPTION_KINDS = {
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
     float | None: {"type": float},
+    str: {"type": str},
     str | None: {"type": str},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -48,7 +51,7 @@ def build_parser() -> ArgumentParser:
     """The parser, with each query's named parameters as its options."""
     parser = ArgumentParser(prog="wattfold", description="Electricity settlement and cost allocation on PySpark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, query in QUERIES.items():
+    for name, query in BATCH_JOBS.items():
         command = _add_command(commands, name, query)
         command.add_argument("source", help=SOURCE_HELP)
         command.add_argument("--table", nargs=2, action="append", metavar=("NAME", "PATH"), help=TABLE_HELP)
@@ -128,8 +131,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        if command in QUERIES:
-            _run_query(spark, QUERIES[command], **options)
+        if command in BATCH_JOBS:
+            _run_query(spark, BATCH_JOBS[command], **options)
         else:
             _run_stream(spark, STREAMS[command], **options)
     except (InputError, FileNotFoundError, AnalysisException) as error:

@@ -1,10 +1,10 @@
 """Restartable jobs that publish all three reports, for one month or for every billed month.
 
-A report's month is complete once its table carries the month's label. Data and label appear
-together, so a job that was stopped resumes with exactly the work that is missing.
+Each published month is stored with fingerprints of its inputs and with the revision of its close.
+So a job that was stopped resumes with exactly the work that is missing, and one that finds other
+inputs settles again what depends on them.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -13,41 +13,21 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.numbers import or_zero
 from wattfold.operators.totals import group_totals
-from wattfold.plans.settlement.reports import INITIAL, REPORTS, TRUE_UP, UTILITY, check_inputs
-from wattfold.plans.settlement.run import Settlement, months_in
+from wattfold.plans.settlement.publication import MONTHS_PER_PASS, Publication, current_bases
+from wattfold.plans.settlement.reports import INITIAL, REPORTS, TRUE_UP, UTILITY
+from wattfold.plans.settlement.run import months_in
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
-from wattfold.sources.inputs import InputError, Inputs, Source, open_inputs
+from wattfold.sources.inputs import InputError, Source, open_inputs
 from wattfold.sources.schemas import ACCOUNT_MONTH
 from wattfold.sources.workspace import output_folder
 
 
-def _label(month: date, revision: int) -> str:
-    return f"{month:%Y-%m} closed, revision {revision}"
-
-
-def completed_reports(spark: SparkSession, output_dir: str, *, year: int, month: int, revision: int = 1) -> list[str]:
-    """The names of the reports that are published in full for a month."""
-    label = _label(date(year, month, 1), revision)
-    tables = (report.table(spark, output_dir) for report in REPORTS)
-    return [table.name for table in tables if label in table and table.is_showing_latest()]
-
-
-def _close(spark: SparkSession, inputs: Inputs, months: Sequence[date], output_dir: str, revision: int) -> None:
-    """Publish whichever of the months each report still lacks."""
-    pending = {}
-    for report in REPORTS:
-        table = report.table(spark, output_dir)
-        table.show_latest()
-        done = table.labels()
-        if missing := [month for month in months if _label(month, revision) not in done]:
-            pending[report] = missing
-    if not pending:
-        return
-    all_months = Settlement(inputs, months)
-    check_inputs(all_months, *REPORTS)
-    for report, missing in pending.items():
-        run = all_months if missing == all_months.months else Settlement(inputs, missing)
-        report.publish(run, report.table(spark, output_dir), [_label(month, revision) for month in missing])
+def completed_reports(spark: SparkSession, output_dir: str, *, year: int, month: int) -> list[str]:
+    """The names of the reports that a month's latest close has published in full, or had no need to."""
+    publication, first_day = Publication(spark, output_dir), date(year, month, 1)
+    state = publication.states([first_day])[first_day]
+    shown = (table.name for table in publication.tables.values() if first_day not in table.months_not_shown())
+    return [name for name in shown if state.editions[name].revision and name not in state.unfinished]
 
 
 def month_close(
@@ -63,12 +43,14 @@ def month_close(
     """Validate and publish a month's three reports, and return their control totals per zone.
 
     A missing or mistyped column, or a repeated key, stops it before anything is published. Running
-    it again only finishes what is missing. To settle a closed month anew, raise ``revision``.
+    it again finishes what is missing and replaces the reports whose tables or own records have changed.
+    Reports below ``revision`` are settled anew even if nothing has.
     ``own_records`` names a folder of records that replace the defaults, as for a single report.
     """
     output_dir = output_folder(spark, output_dir, "reports")
-    months = [date(year, month, 1)]
-    _close(spark, open_inputs(spark, source, own_records), months, output_dir, revision)
+    inputs, months = open_inputs(spark, source, own_records), [date(year, month, 1)]
+    bases = current_bases(inputs, dict.fromkeys(months, REPORTS))
+    Publication(spark, output_dir).update(inputs, bases, least_revision=revision)
     published = (
         report.table(spark, output_dir)
         .read(months)
@@ -92,21 +74,21 @@ def settlement_backfill(
     output_dir: str | None = None,
     *,
     revision: int = 1,
-    months_per_pass: int = 6,
+    months_per_pass: int = MONTHS_PER_PASS,
     own_records: str | None = None,
 ) -> DataFrame:
     """Close every billed month, and return each account's three amounts per month.
 
     Months of one pass share their scans and shuffles; ``months_per_pass`` limits what a stop can
-    cost. Months that :func:`month_close` has already published are left alone.
+    cost. Months that are already published from the same inputs, at ``revision`` or later, are left alone.
     """
     inputs = open_inputs(spark, source, own_records)
     output_dir = output_folder(spark, output_dir, "reports")
     months = months_in(inputs.market_bills)
     if not months:
         raise InputError("market_bills holds no month to settle")
-    for start in range(0, len(months), months_per_pass):
-        _close(spark, inputs, months[start : start + months_per_pass], output_dir, revision)
+    bases = current_bases(inputs, dict.fromkeys(months, REPORTS))
+    Publication(spark, output_dir).update(inputs, bases, least_revision=revision, months_per_pass=months_per_pass)
 
     amounts = {"initial_amount": INITIAL, "true_up_amount": TRUE_UP, "utility_amount": UTILITY}
     published = (

@@ -1,6 +1,8 @@
 """Jobs that revise stored results after a month has been settled."""
 
+import json
 from datetime import date, datetime, time, timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +11,11 @@ from wattfold.functions.dates import shift_month
 from wattfold.functions.numbers import or_zero, round_to
 from wattfold.operators.totals import group_totals
 from wattfold.operators.usage import daily_usage
-from wattfold.plans.settlement.reports import TRUE_UP, check_inputs, require_same_records
+from wattfold.plans.settlement.basis import fingerprint_inputs
+from wattfold.plans.settlement.reports import TRUE_UP, check_inputs, editions_of
 from wattfold.plans.settlement.run import Settlement, true_up_amount
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
-from wattfold.sources.inputs import Source, open_inputs
+from wattfold.sources.inputs import InputError, Source, open_inputs
 from wattfold.sources.published import PublishedTable
 from wattfold.sources.schemas import ACCOUNT_MONTH, MONEY
 from wattfold.sources.workspace import materialize, output_folder
@@ -35,32 +38,34 @@ def true_up_restatement(
 
     The first settlement uses the readings received within ``grace`` of the month's end. The
     restatement replaces it as a new version of the true-up table, where the first stays readable.
-    Until more readings arrive, running this again writes nothing. A month that was published with own
-    records must be restated with them, or the job stops before it writes.
+    Until an input changes, running this again writes nothing. A month must be restated with the very
+    own records that it was published with, or the job stops before it writes: to change them, close it again.
     """
-    inputs = open_inputs(spark, source, own_records)
-    months = [date(year, month, 1)]
-    cutoff = datetime.combine(shift_month(months[0], 1), time()) + grace
-    on_time = inputs.meter_readings.where(F.col("received_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
-    complete = Settlement(inputs, months)
+    inputs, first_day = open_inputs(spark, source, own_records), date(year, month, 1)
+    cutoff = F.lit((datetime.combine(shift_month(first_day, 1), time()) + grace).isoformat()).cast("timestamp_ntz")
+    complete = Settlement(inputs, [first_day])
+    on_time = inputs.replace(meter_readings=complete.inputs.meter_readings.where(F.col("received_at") < cutoff))
     check_inputs(complete, TRUE_UP)
-    received, latest = complete.inputs.meter_readings.agg(F.count("*"), F.max("received_at")).first()
+    found = fingerprint_inputs(inputs, TRUE_UP.reads(first_day))
+    basis = TRUE_UP.basis(first_day, found)
+    first_basis = TRUE_UP.basis(first_day, found | fingerprint_inputs(on_time, [("meter_readings", first_day)]))
+
     table = TRUE_UP.table(spark, output_folder(spark, output_dir, "reports"))
-    require_same_records(complete, table)
+    published = editions_of(table).get(first_day)
+    if published and (other := [name for name in published.changes(basis) if name in TRUE_UP.records]):
+        raise InputError(f"{table.name} of {first_day:%Y-%m} cannot be restated with other own records: {other}")
     table.show_latest()
-
-    def publish(run: Settlement, readings: str, after_version: int = 0) -> int:
-        label = f"{months[0]:%Y-%m} settled with {readings}"
-        if table.labels().get(label, 0) <= after_version:
-            TRUE_UP.publish(run, table, [label])
-        return table.labels()[label]
+    first = f"{first_day:%Y-%m} first settled from {sha256(json.dumps(first_basis).encode()).hexdigest()}"
+    if first not in table:
+        TRUE_UP.publish_alone(Settlement(on_time, [first_day]), table, first_basis, [first])
+    if editions_of(table)[first_day].changes(basis):
+        TRUE_UP.publish_alone(complete, table, basis)
 
     def amounts(name: str, version: int) -> DataFrame:
-        return table.read(months, version).select("account_id", or_zero(true_up_amount()).alias(name))
+        return table.read([first_day], version).select("account_id", or_zero(true_up_amount()).alias(name))
 
-    first = publish(Settlement(inputs.replace(meter_readings=on_time), months), f"readings before {cutoff}")
-    restated = publish(complete, f"{received} readings up to {latest}", after_version=first)
-    both = amounts("first", first).unionByName(amounts("restated", restated), allowMissingColumns=True)
+    before, after = amounts("first", table.labels()[first]), amounts("restated", table.version)
+    both = before.unionByName(after, allowMissingColumns=True)
     return group_totals(both, ["account_id"], first_amount="first", restated_amount="restated").withColumn(
         "amount_change", round_to(or_zero("restated_amount") - or_zero("first_amount"), 2)
     )

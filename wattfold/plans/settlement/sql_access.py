@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattfold.plans.settlement.closing import month_close, settlement_backfill
+from wattfold.plans.settlement.publication import Publication, current_bases
 from wattfold.plans.settlement.reports import REPORTS
 from wattfold.plans.settlement.run import TRUE_UP_CHARGES, months_in
 from wattfold.sources.files import Folder
-from wattfold.sources.inputs import Source, open_inputs
+from wattfold.sources.inputs import InputError, Source, open_inputs
 from wattfold.sources.workspace import output_folder
 
 VIEWS_FILE = "reports.sql"
@@ -41,21 +41,22 @@ def register_reports(spark: SparkSession, output_dir: str, database: str | None
 
 
 def reports_in_sql(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    *,
-    revision: int = 2,
-    database: str | None = None,
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, database: str | None = None
 ) -> DataFrame:
     """Publish every billed month for SQL clients, and return each report line as plain SQL reads it.
 
-    Months that are already published stay. The latest one, whose inputs may still be changing, is
-    settled again as ``revision``.
+    Earlier months are replaced only where their inputs have changed. The latest one is then always
+    published again: a call finishes the revision that a stopped one began, or else makes the next.
     """
     inputs, output_dir = open_inputs(spark, source), output_folder(spark, output_dir, "reports")
-    settlement_backfill(spark, inputs, output_dir)
-    latest = months_in(inputs.market_bills)[-1]
-    month_close(spark, inputs, output_dir, year=latest.year, month=latest.month, revision=revision)
+    months = months_in(inputs.market_bills)
+    if not months:
+        raise InputError("market_bills holds no month to settle")
+    publication, latest = Publication(spark, output_dir), months[-1]
+    bases = current_bases(inputs, dict.fromkeys(months, REPORTS))
+    # A month's first revision is its first publication, so publishing it again starts with the second.
+    revision = max(publication.states([latest])[latest].next_revision, 2)
+    publication.update(inputs, bases)
+    publication.update(inputs, {latest: bases[latest]}, least_revision=revision)
     register_reports(spark, output_dir, database)
     return spark.sql(REPORT_LINES, accounts=inputs.accounts)

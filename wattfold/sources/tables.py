@@ -1,7 +1,7 @@
 """Parquet tables whose changes appear all at once and whose earlier versions stay readable."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from uuid import uuid4
 
@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from wattfold.sources.files import Folder
 
+Notes = Mapping[date, dict]
+
 
 def _file_name(version: int) -> str:
     return f"{version:010}.json"
@@ -25,7 +27,8 @@ class VersionedTable:
 
     A change may carry labels, such as a batch number. They are recorded in the same file as the
     data, so ``label in table`` tells a restarted job exactly which work is done. With
-    ``latest_labels_only`` they replace the earlier labels instead of piling up.
+    ``latest_labels_only`` they replace the earlier labels instead of piling up. A division may likewise
+    carry a note, which lasts until the division is replaced.
     """
 
     def __init__(
@@ -51,6 +54,10 @@ class VersionedTable:
         """Every recorded label, with the version that brought it."""
         return self._record(self.version)["labels"]
 
+    def notes(self) -> dict[date, dict]:
+        """The note of every division that has one."""
+        return {date.fromisoformat(day): note for day, note in self._record(self.version).get("notes", {}).items()}
+
     def __contains__(self, label: str) -> bool:
         return label in self.labels()
 
@@ -67,14 +74,20 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, labels: Iterable[str] = ()) -> None:
         """Add rows."""
-        self._commit(self.version, rows, self._write(rows), [], labels)
-
-    def replace(self, rows: DataFrame, dates: Sequence[date] | None = None, labels: Iterable[str] = ()) -> None:
+        self._commit(self.version, rows, self._write(rows), [], labels, {})
+
+    def replace(
+        self,
+        rows: DataFrame,
+        dates: Sequence[date] | None = None,
+        labels: Iterable[str] = (),
+        notes: Notes | None = None,
+    ) -> None:
         """Swap the given divisions (default: all) for ``rows``. One without rows becomes empty."""
         base, written = self.version, self._write(rows)
         if strays := written - self._folders_of(written, dates):
             raise ValueError(f"rows lie outside the divisions being replaced: {sorted(strays)}")
-        self._commit(base, rows, written, dates, labels)
+        self._commit(base, rows, written, dates, labels, notes or {})
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], labels: Iterable[str] = ()
@@ -97,7 +110,7 @@ class VersionedTable:
         keys = [name for name in (self.divided_by, *cluster_by) if name]
         # Unlike ``repartition``, this hint splits a key that is too large for one task.
         rows = self.read(dates).hint("rebalance", *keys)
-        self.replace(rows.sortWithinPartitions(keys) if keys else rows, dates)
+        self.replace(rows.sortWithinPartitions(keys) if keys else rows, dates, notes=self.notes())
 
     def dates_in(self, rows: DataFrame) -> list[date] | None:
         """The divisions into which rows fall. The calendar bounds their number."""
@@ -122,16 +135,24 @@ class VersionedTable:
         return {folder for folder in folders if folder.endswith(divisions)}
 
     def _commit(
-        self, base: int, rows: DataFrame, written: set[str], replaced: Sequence[date] | None, labels: Iterable[str]
+        self,
+        base: int,
+        rows: DataFrame,
+        written: set[str],
+        replaced: Sequence[date] | None,
+        labels: Iterable[str],
+        notes: Notes,
     ) -> None:
         """Record the version after ``base``; this fails if another writer has done so meanwhile."""
         before = self._record(base)
         kept = set(before["folders"]) - self._folders_of(before["folders"], replaced)
         labels = dict.fromkeys(labels, base + 1)
+        lasting = {day: note for day, note in self.notes().items() if replaced is not None and day not in replaced}
         record = {
             "schema": rows.schema.jsonValue(),
             "folders": sorted(kept | written),
             "labels": labels if labels and self._latest_labels_only else before["labels"] | labels,
+            "notes": {day.isoformat(): note for day, note in {**lasting, **notes}.items()},
         }
         self._versions.create_text(_file_name(base + 1), json.dumps(record))
 
