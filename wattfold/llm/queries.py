@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wattfold.llm.embedding_dedup import embedding_near_duplicates
+from wattfold.llm.fill_in_middle import fill_in_middle, restore_text
 from wattfold.llm.jaccard_join import jaccard_join
 from wattfold.llm.language_id import identify_language, learn_dictionaries
 from wattfold.llm.licenses import find_licenses
@@ -21,11 +22,16 @@ from wattfold.llm.piece_codec import PieceCodec
 from wattfold.llm.pitman_yor import score_documents
 from wattfold.llm.quality import assess_quality
 from wattfold.llm.sharding import assign_shards
-from wattfold.llm.text import digest_of
+from wattfold.llm.text import digest_of, whole_text
+from wattfold.llm.token_counts import count_tokens
+from wattfold.llm.whitening import fit_whitening
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+CONTEXT_TOKENS = 4096
+# Embeddings are whitened as fixed-point codes: so many steps to the unit, counted from this origin.
+CODE_STEPS, CODE_ORIGIN = 64, 1_000_000
 SHARDS = 24
 # What a shard file spends on a record besides its text.
 RECORD_BYTES = 8
@@ -120,3 +126,52 @@ def compression_language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("verdict.margin").alias("score"),
         "verdict.accepted",
     )
+
+
+def token_counts(spark: SparkSession, sf_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count every document's bytes and tokens, and say whether it is longer than a context of 4096."""
+    counted = count_tokens(read_documents(spark, sf_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    n_bytes = F.octet_length(whole_text("text")).cast("long").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def embedding_whitening(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whiten the fixed-point codes of all embeddings: a row for each usable vector and each of 32 components.
+
+    ``deviation`` is the vector's squared distance from the mean times the square of their number ``n``.
+    It is exact, or null if it does not fit a long. An entry too large for a code counts as not finite.
+    """
+
+    def code(entry: Column) -> Column:
+        steps = entry.cast("double") * CODE_STEPS
+        return F.when(F.abs(steps) < 2.0**63 - 2 * CODE_ORIGIN, F.floor(steps) + CODE_ORIGIN)
+
+    stored = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    codes = stored.select("vec_id", F.transform("embedding", code).alias("embedding"))
+    model = fit_whitening(codes)
+    n, sums = F.lit(model.count).cast("long"), F.lit(model.sums).cast("array<long>")
+    offsets = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    measured = codes.withColumn("deviation", deviation)
+    return measured.select("*", F.posexplode(model.whiten(spark)).alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error(codes)).alias("identity_error"),
+    )
+
+
+def fill_in_middle_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rearrange nine documents in ten for infilling: the cuts, and SHA-256 of the output and of the text restored."""
+    return fill_in_middle(read_documents(spark, sf_dir).select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
