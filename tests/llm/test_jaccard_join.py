@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, groups_by_brute_force, lowered_words, prose, with_clashes
 from wattfold.llm import incidence, queries
 from wattfold.llm.incidence import Tile, overlaps
-from wattfold.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from wattfold.llm.jaccard_join import _Join, drop_near_duplicates, jaccard_join
 
 
 def shingles(text, width):
@@ -64,6 +64,20 @@ def test_small_blocks_and_tiles_lose_no_link(spark, tangle, count_links):
     assert sorted(map(tuple, result.collect())) == [row[: 4 + count_links] for row in expected]
 
 
+def test_pages_that_share_a_template_are_paired_only_with_the_tile_of_a_page_they_can_reach(spark, monkeypatch):
+    def counted_meetings(*arguments):
+        pairs.append(meetings(*arguments).select("tile", "other_tile").distinct().count() // 2)
+        return meetings(*arguments)
+
+    pairs, meetings = [], _Join.meetings
+    monkeypatch.setattr(_Join, "meetings", counted_meetings)
+    # Pages have 85 of their 100 shingles from one of two templates. The first template is also a page by itself.
+    texts = [prose(0, 89), *(f"{prose(n % 2, 89)} {n} {prose(n + 2, 14)}" for n in range(120))]
+    result = jaccard_join(documents(spark, texts), tile_rows=4)
+    assert sorted(map(tuple, result.collect())) == by_brute_force(texts)
+    assert result.where("NOT kept").count() == 60 and 15 <= sum(pairs) <= 20
+
+
 def test_other_shingles_and_thresholds(spark):
     chance = random.Random(2)
     texts = [" ".join(chance.choices("abcdef", k=chance.randint(0, 9))) for _ in range(150)]

@@ -7,12 +7,17 @@ with similarity t share at least t times the size of either, which bounds the wo
 - With shingles ordered rarest first, similar sets meet within a prefix of (1 - t) of their size.
   The rows are cut into tiles, and two tiles are multiplied only for rows whose prefixes meet.
   Common lines and passages come last in that order, so they bring no tiles together.
-- Tiles are skipped where their sets differ too much in size.
+- Two sets share no more than what either has left from their first common shingle on. That limits
+  the size of a partner, the shingle's reach. Tiles are paired only within each other's reach, so
+  pages that share a template and little else are never paired, however many they are.
 
 Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +34,7 @@ from wattfold.llm.linking import FOUND, classes_of, label_rows, summarize_links,
 from wattfold.llm.packets import PACKETS, Route, receive, receive_answers
 from wattfold.llm.scratch import Scratch
 from wattfold.llm.text import digest_of
+from wattfold.llm.workers import spread_by
 from wattfold.operators.ordering import with_totals_before
 
 ROW_FIELDS = pa.schema(
@@ -43,6 +49,8 @@ ROW_FIELDS = pa.schema(
 FACTOR_FIELDS = pa.schema({"low": pa.int64(), "high": pa.int64(), "rows": pa.binary()})
 # A row weighs its shingles and this much more, which bounds both the cells and the rows of a tile.
 ROW_WEIGHT = 512
+# The partner under which a tile's own rows are sorted, ahead of its meetings with real ones.
+OWN_ROWS = -1
 
 
 def jaccard_join(
@@ -64,8 +72,9 @@ def jaccard_join(
     already known to be connected are not multiplied, and the components are the same.
 
     Words are split at ASCII white space, with A to Z in lower case. A text shorter than a shingle is
-    one shingle. Null and blank texts link with nothing. Rows are compared by text alone, so
-    repeated rows link with each other, and a null id names a component only if it has no other.
+    one shingle, and a very long one counts in full. Null and blank texts link with nothing. Rows are
+    compared by text alone, so repeated rows link with each other, a null id names a component only if
+    it has no other, and further columns are ignored. An empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive and min_percent from 1 to 100")
@@ -159,31 +168,59 @@ class _Join:
         sparse = rows.where(F.col("digest").isNotNull()).select(F.col("row").alias("node"), "prefix", "shingles")
         tiles = scratch.store(tiled.join(sparse, "node"))
 
-        in_prefix = F.explode(F.slice("shingles", 1, F.col("prefix").cast("int")))
-        stats = (F.min("n_shingles"), F.max("n_shingles"), F.min("root"), F.max("root"))
-        holders = tiles.select("tile", "root", "n_shingles", in_prefix.alias("shingle")).groupBy("shingle", "tile")
-        holders = holders.agg(*stats).toDF("shingle", "tile", "smallest", "largest", "low_root", "high_root")
-        holders = scratch.store(holders)
-        meetings = self._meetings(holders, first_tiles_only).groupBy("own_tile")
-
-        factors = tiles.groupBy("tile").cogroup(meetings).applyInArrow(_factors, from_arrow_schema(FACTOR_FIELDS))
+        holders = scratch.store(self._holders(tiles))
+        member = F.struct("node", "copies", "n_shingles", "prefix", "root", "shingles").alias("member")
+        members = tiles.select("tile", F.lit(OWN_ROWS).cast("long").alias("other_tile"), member)
+        inputs = members.unionByName(self.meetings(holders, first_tiles_only), allowMissingColumns=True)
+        inputs = spread_by(inputs, "tile").sortWithinPartitions("tile", "other_tile")
+        factors = spread_by(inputs.mapInArrow(_factors, from_arrow_schema(FACTOR_FIELDS)), "low", "high")
         found = scratch.store(factors.groupBy("low", "high").applyInArrow(lambda pair: self._links(pair), FOUND))
         scratch.release(tiles, holders)
         return found
 
-    def _meetings(self, holders: DataFrame, first_tiles_only: bool) -> DataFrame:
+    def _holders(self, tiles: DataFrame) -> DataFrame:
+        """For each prefix shingle and tile, bounds on the rows that hold it.
+
+        The smaller set of a link must reach at least its own size: it leads. A ``family`` is the root
+        that all those rows share, or else peculiar to the tile.
+        """
+        cells = F.posexplode(F.slice("shingles", 1, F.col("prefix").cast("int"))).alias("place", "shingle")
+        size, left = F.col("n_shingles"), (F.col("listed") - F.col("place")).cast("long")
+        reach = F.floor(left * (100 + self.min_percent) / self.min_percent) - size
+        return (
+            tiles.withColumn("listed", F.size("shingles"))
+            .select("tile", "root", "n_shingles", "listed", cells)
+            .groupBy("shingle", "tile")
+            .agg(
+                F.min(size).alias("smallest"),
+                F.max(F.least(size, reach)).alias("largest_leader"),
+                F.min(F.when(reach >= size, size)).alias("lead_size"),
+                F.max(F.when(reach >= size, reach)).alias("lead_reach"),
+                F.when(F.min("root") == F.max("root"), F.min("root")).otherwise(-1 - F.col("tile")).alias("family"),
+            )
+        )
+
+    def meetings(self, holders: DataFrame, first_tiles_only: bool) -> DataFrame:
         """For both tiles of each block that may hold a new link: the prefix shingles in which they meet."""
-        earlier = holders.select("shingle", F.struct(*holders.columns[1:]).alias("earlier"))
-        if first_tiles_only:
-            earlier = earlier.groupBy("shingle").agg(F.min("earlier").alias("earlier"))
-        blocks = holders.join(earlier, "shingle").where(
-            (F.col("earlier.tile") < F.col("tile"))
-            & (F.col("earlier.largest") * 100 >= F.col("smallest") * self.min_percent)
-            & (F.col("largest") * 100 >= F.col("earlier.smallest") * self.min_percent)
-            & (F.least("low_root", "earlier.low_root") < F.greatest("high_root", "earlier.high_root"))
+        bounds = ["lead_size", "lead_reach"]
+        named = F.col("tile").alias("lead_tile"), F.col("family").alias("lead_family")
+        leaders = holders.dropna(subset="lead_size").select("shingle", *named, *bounds)
+        followers = holders.drop(*bounds)
+        may_link = (
+            (F.col("family") != F.col("lead_family"))
+            & (F.col("lead_size") <= F.col("largest_leader"))
+            & (F.col("smallest") <= F.col("lead_reach"))
         )
-        both_ways = F.stack(F.lit(2), "tile", "earlier.tile", "earlier.tile", "tile")
-        return blocks.select(both_ways.alias("own_tile", "other_tile"), "shingle")
+        if first_tiles_only:
+            first = leaders.groupBy("shingle").agg(F.min(F.struct(leaders.columns[1:])).alias("first"))
+            blocks = followers.join(first.select("shingle", "first.*"), "shingle")
+        else:
+            # Families are tried before their tiles, so the tiles of one connected group are not paired even in passing.
+            families = leaders.groupBy("shingle", "lead_family").agg(F.min("lead_size"), F.max("lead_reach"))
+            hopeful = followers.join(families.toDF("shingle", "lead_family", *bounds), "shingle").where(may_link)
+            blocks = hopeful.drop(*bounds).join(leaders, ["shingle", "lead_family"])
+        both_ways = F.stack(F.lit(2), "tile", "lead_tile", "lead_tile", "tile")
+        return blocks.where(may_link).select(both_ways.alias("tile", "other_tile"), "shingle")
 
     def _links(self, factors: pa.Table) -> pa.Table:
         """Multiply one block, of a tile with itself or with another, and keep the overlaps that are large enough."""
@@ -199,15 +236,32 @@ class _Join:
         return (shingles & 0xFFFFFFFF) % self.outward.receivers
 
 
-def _factors(rows: pa.Table, meetings: pa.Table) -> pa.Table:
-    """A tile's part in every block: all its rows for the diagonal, and elsewhere the rows that meet the other tile."""
-    number, listed = rows["tile"][0].as_py(), rows["shingles"].combine_chunks()
-    nodes, copies, sizes, prefixes = (rows[name].to_numpy() for name in ("node", "copies", "n_shingles", "prefix"))
-    tile = Tile(nodes, copies, sizes, listed.value_lengths().to_numpy(), prefixes, listed.flatten().to_numpy())
-    factors = [(number, number, pack(*astuple(tile)))] if len(rows["root"].unique()) > 1 else []
-    shingles, holders = tile.cells(tile.prefixes)
-    met = meetings.group_by("other_tile", use_threads=False).aggregate([("shingle", "list")])
-    for other, shared in zip(met["other_tile"].to_pylist(), met["shingle_list"].to_numpy()):
-        part = tile.select(np.unique(holders[ranges(*spans(shingles, shared))]))
-        factors.append((min(number, other), max(number, other), pack(*astuple(part))))
-    return pa.Table.from_struct_array(pa.array(factors, pa.struct(FACTOR_FIELDS)))
+def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each tile's part in every block: all its rows for the diagonal, and elsewhere the rows that meet the other tile.
+
+    A tile's rows arrive before its meetings, and its parts leave one by one, however many partners it has.
+    """
+    for (number, other), slices in groupby(_slices(batches), itemgetter(0)):
+        arrived = pa.concat_batches([part for _, part in slices])
+        if other == OWN_ROWS:
+            *columns, roots, listed = arrived["member"].flatten()
+            nodes, copies, sizes, prefixes = (column.to_numpy() for column in columns)
+            tile = Tile(nodes, copies, sizes, listed.value_lengths().to_numpy(), prefixes, listed.flatten().to_numpy())
+            shingles, holders = tile.cells(tile.prefixes)
+            if len(roots.unique()) > 1:
+                yield _factor(number, number, tile)
+        else:
+            met = spans(shingles, np.unique(arrived["shingle"].to_numpy()))
+            yield _factor(number, other, tile.select(np.unique(holders[ranges(*met)])))
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    for batch in batches:
+        keys = np.array([batch["tile"].to_numpy(), batch["other_tile"].to_numpy()])
+        starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield keys[:, start].tolist(), batch.slice(start, end - start)
+
+
+def _factor(number: int, other: int, part: Tile) -> pa.RecordBatch:
+    return pa.record_batch([[min(number, other)], [max(number, other)], [pack(*astuple(part))]], FACTOR_FIELDS)

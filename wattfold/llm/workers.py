@@ -3,7 +3,7 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Texts vary too much in length for a row count to bound the memory that a batch takes.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
@@ -22,3 +22,10 @@ def prepare_workers(spark: SparkSession) -> None:
     paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
     if context.master.partition("[")[0] == "local" and LIBRARY_HOME not in paths:
         context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, LIBRARY_HOME]))
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are small for the work they cause. Left to itself, Spark would merge them into few tasks."""
+    spark = rows.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *keys)
