@@ -3,9 +3,10 @@
 Prose in one language has a steady mix of character classes and of common words. Menus, shouting,
 symbol noise and keyword lists do not, and their Jensen-Shannon distance from that mix shows it. The
 references come from the whole corpus, in which a group of exact or near copies counts about once.
+Labels serve only to find the common words: which reference a document meets depends on its text alone.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import log
 from string import ascii_lowercase
@@ -13,7 +14,7 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattfold.llm.scratch import store
+from wattfold.llm.scratch import Scratch
 from wattfold.llm.text import WORD, whole_text, words_of
 
 SYMBOLS = "[#*$%&|<>]"
@@ -23,7 +24,10 @@ ORDINARY = r"[\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 PLAINEST = f"[{ascii_lowercase} ]+"
 # Capitals, digits, punctuation of sentences, and exclamations. All other characters form a last class.
 MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[\p{P}&&[^!?#*%&@/\\_]]", "[!?]")
+CHAR_CLASSES = 2 + len(MARKED_CLASSES) + 1
 UNLABELLED = "und"
+# The flags of a filter that lets all common words through, and few others.
+SIEVE_SLOTS = 1 << 14
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FINDINGS = (*MEASURES, "base_failed", "kept", "reference_lang", "char_distance", "word_distance")
 
@@ -44,7 +48,12 @@ class QualityRules:
     common_words: int = 20
     # A common word, and a language's reference, must rest on this many documents.
     min_reference_docs: int = 8
-    max_languages: int = 256
+    # A common word must also be in this share of all documents. Its inverse bounds the languages that are broadcast.
+    min_reference_share: float = 1e-4
+    # A language fits a text if its common words make up this much of it.
+    min_cover_percent: int = 20
+    # A reference whose characters are farther than this from the pooled ones describes junk and not a language.
+    max_language_distance: float = 0.3
 
 
 def assess_quality(
@@ -57,13 +66,15 @@ def assess_quality(
     - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier
       line) and ``n_repeat_words`` (words inside a three-word window that occurs more than once).
     - ``base_failed``: too few words, or too many repeated ones.
-    - ``reference_lang``: the language whose common words cover most of the text, so a wrong label does
-      no harm. Ties go to the document's own label, then to the last in the alphabet.
-    - ``char_distance`` and ``word_distance`` from that language. They are null, and reject nothing, if
-      the text is too short or its language too rare to have a reference.
+    - ``reference_lang``: the language whose common words cover most of the text; ties go to the more used
+      one, then to the last in the alphabet. It is null if none fits. The text then meets the pooled reference
+      of all languages, and its own most frequent words are compared with theirs rank by rank.
+    - ``char_distance`` and ``word_distance`` from that reference. They are null only if the text is too
+      short, or if no document at all passes the base rules.
     - ``kept``: no rule failed.
 
-    A null text is empty and fails. A null ``lang`` counts as the label ``und``. Repeated rows stay.
+    A null text is empty and fails, and a very long one is measured in full. Labels may be null, wrong or
+    ever so many. Repeated rows stay, and an empty table gives no rows.
     """
     carry = ["*"] if carry is None else carry
     texts = docs.select(
@@ -71,19 +82,18 @@ def assess_quality(
         F.coalesce(F.col("lang").cast("string"), F.lit(UNLABELLED)).alias("label"),
         whole_text("text").alias("text"),
     ).withColumn("words", words_of("text"))
-    word_lists = _common_words(texts, rules)
-    measured = store(_measure(texts, word_lists, rules))
-
-    typical = measured.where(~F.col("base_failed") & (F.col("label") == F.col("reference_lang")))
-    judged, kept = measured, ~F.col("base_failed")
-    for name, counts, average, shortest, limit in (
-        # The median ignores junk. For single words it would be 0 wherever texts are short.
-        ("char_distance", "char_counts", _median, rules.min_histogram_chars, rules.max_char_distance),
-        ("word_distance", "word_counts", F.avg, rules.min_histogram_words, rules.max_word_distance),
+    scratch = Scratch(docs.sparkSession)
+    word_lists = scratch.store(_common_words(texts, rules))
+    measured = scratch.store(_measure(texts, word_lists, rules))
+    scratch.release(word_lists)
+
+    judged, kept = _with_reference(measured, scratch.store(_references(measured, rules)), rules), ~F.col("base_failed")
+    for name, counts, reference, shortest, limit in (
+        ("char_distance", "char_counts", "reference.chars", rules.min_histogram_chars, rules.max_char_distance),
+        ("word_distance", "word_counts", "reference.words", rules.min_histogram_words, rules.max_word_distance),
     ):
-        reference = _look_up(_references(typical, counts, average, rules), "reference_lang", "array<double>")
         length = _total(F.col(counts))
-        distance = jensen_shannon_distance(_shares(F.col(counts)), reference)
+        distance = jensen_shannon_distance(_shares(F.col(counts)), F.col(reference))
         judged = judged.withColumn(name, F.when(length >= max(shortest, 1), distance))
         by_chance = (F.size(counts) - 1) / (8 * log(2) * F.greatest(length, F.lit(1)))
         kept &= F.coalesce(F.col(name) ** 2 <= limit**2 + rules.chance_allowance * by_chance, F.lit(True))
@@ -100,32 +110,28 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(_total(F.zip_with(first, second, lambda p, q: surprise(p, q) + surprise(q, p))) / 2))
 
 
-def _common_words(texts: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
-    """For each label, the words of letters alone that the most documents use."""
+def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each label, the ``words`` of letters alone that the most documents use, and the first one's ``use``."""
+    least = max(rules.min_reference_docs, rules.min_reference_share * texts.count())
     used = texts.select("label", F.explode(F.array_distinct("words")).alias("word"))
     # A cheap test keeps most other words out of the shuffle, and the full one sees only frequent words.
     used = used.where(~F.col("word").endswith(".") & ~F.col("word").endswith(",")).groupBy("label", "word").count()
-    used = used.where(F.when(F.col("count") >= rules.min_reference_docs, F.col("word").rlike(r"^[\p{L}\p{M}]+\z")))
+    used = used.where(F.when(F.col("count") >= least, F.col("word").rlike(r"^[\p{L}\p{M}]{1,32}\z")))
     # Spark cuts each partition to the top ranks before it brings a label's words together.
     rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("count"), "word"))
     top = used.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
-    lists = top.groupBy("label").agg(F.sort_array(F.collect_list("word"))).take(rules.max_languages + 1)
-    if len(lists) > rules.max_languages:
-        raise ValueError(f"lang has more than max_languages={rules.max_languages} values")
-    return dict(sorted(lists))
+    return top.groupBy("label").agg(F.max("count").alias("use"), F.sort_array(F.collect_list("word")).alias("words"))
 
 
-def _measure(texts: DataFrame, word_lists: Mapping[str, Sequence[str]], rules: QualityRules) -> DataFrame:
+def _measure(texts: DataFrame, word_lists: DataFrame, rules: QualityRules) -> DataFrame:
     """Count everything that needs the text. Arrays used more than once are columns, so that they are built once."""
     words, windows = F.col("words"), F.col("windows")
     n_words, n_windows = F.size(words), F.greatest(F.size(words) - 2, F.lit(0))
-    all_common = sorted({word for listed in word_lists.values() for word in listed})
-    parts = texts.withColumns(
+    parts = _with_word_counts(texts, word_lists, rules).withColumns(
         {
             "windows": F.sort_array(F.slice(F.transform(words, _tagged_window), 1, n_windows)),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
             "marked": F.regexp_replace(F.regexp_replace("text", PLAINEST, ""), ORDINARY, ""),
-            "common": F.filter(words, lambda word: word.isin(all_common)),
             "joined": F.concat_ws("", words),
         }
     )
@@ -133,11 +139,8 @@ def _measure(texts: DataFrame, word_lists: Mapping[str, Sequence[str]], rules: Q
         {
             "suspects": F.sort_array(F.transform(_in_runs(windows, _same_hash), _spelled_window)),
             "marked_counts": F.array(*(F.regexp_count("marked", F.lit(pattern)) for pattern in MARKED_CLASSES)),
-            "reference_lang": _best_covering(word_lists),
-            "spaced": _between_spaces(F.array_join("common", "  ")),
         }
     )
-    listed = _look_up(word_lists, "reference_lang", "array<string>")
     parts = parts.withColumns(
         {
             "n_words": n_words,
@@ -146,17 +149,15 @@ def _measure(texts: DataFrame, word_lists: Mapping[str, Sequence[str]], rules: Q
             "n_symbols": F.regexp_count("marked", F.lit(SYMBOLS)),
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
             "n_repeat_words": _words_covered(_in_runs(F.col("suspects"), _same_words)),
-            "listed_counts": F.transform(listed, lambda word: _occurrences(F.col("spaced"), _between_spaces(word))),
         }
     )
     ordinary = F.array(F.col("word_chars") - F.length("marked"), "spaces")
     measured = parts.select(
         "row",
-        "label",
         "reference_lang",
         *(F.col(name).cast("long") for name in MEASURES),
         _with_rest(F.concat(ordinary, "marked_counts"), F.col("word_chars") + F.col("spaces")).alias("char_counts"),
-        _with_rest(F.col("listed_counts"), F.col("n_words")).alias("word_counts"),
+        "word_counts",
         # Near copies mostly share their least window hash.
         F.shiftright(F.get(windows, 0), 32).alias("family"),
     )
@@ -199,45 +200,89 @@ def _words_covered(starts: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
 
-def _between_spaces(text: Column) -> Column:
-    return F.concat(F.lit(" "), text, F.lit(" "))
-
-
-def _occurrences(text: Column, part: Column) -> Column:
-    return ((F.octet_length(text) - F.octet_length(F.replace(text, part))) / F.octet_length(part)).cast("int")
-
+def _with_word_counts(texts: DataFrame, word_lists: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add the language that fits, and ``word_counts``: of its common words or else the text's own, then of the rest."""
+
+    def slot(word: Column) -> Column:
+        return F.hash(word).bitwiseAND(SIEVE_SLOTS - 1)
+
+    def claim(language: Column) -> Column:
+        counts = F.transform(language["words"], lambda word: F.coalesce(F.try_element_at("tally", word), F.lit(0)))
+        return F.struct(language["use"].alias("use"), language["label"].alias("lang"), counts.alias("counts"))
+
+    def with_cover(own: Column) -> Column:
+        return F.struct(_total(own["counts"]).alias("cover"), own.alias("claim"))
+
+    taken = word_lists.select(F.explode(F.transform("words", slot)).alias("id"), F.lit(True).alias("on")).distinct()
+    flags = texts.sparkSession.range(SIEVE_SLOTS, numPartitions=1).join(F.broadcast(taken), "id", "left").fillna(False)
+    sieve = flags.agg(F.sort_array(F.collect_list(F.struct("id", "on")))["on"]).scalar()
+    languages = word_lists.agg(F.collect_list(F.struct("*"))).scalar()
+    distinct = F.transform("ends", lambda end: F.get("common", end))
+    best = F.array_max(F.transform(F.transform("languages", claim), with_cover))
+    fits = 100 * F.col("best.cover") >= rules.min_cover_percent * F.size("words")
+    fitted = F.col("reference_lang").isNotNull()
+    counts = F.when(fitted, F.col("best.claim.counts")).otherwise(F.sort_array(_run_lengths("own_ends"), asc=False))
+    padded = F.slice(F.concat(counts, F.array_repeat(F.lit(0), rules.common_words)), 1, rules.common_words)
+    return (
+        texts.withColumns({"sieve": sieve, "languages": languages})
+        .withColumn("common", F.sort_array(F.filter("words", lambda word: F.get("sieve", slot(word)))))
+        .withColumn("ends", _run_ends("common"))
+        .withColumn("tally", F.map_from_arrays(distinct, _run_lengths("ends")))
+        .withColumn("best", F.when(F.size("tally") > 0, best))
+        .withColumn("reference_lang", F.when(fits, F.col("best.claim.lang")))
+        .withColumn("own", F.when(~fitted, F.sort_array("words")))
+        .withColumn("own_ends", _run_ends("own"))
+        .select(*texts.columns, "reference_lang", _with_rest(padded, F.size("words")).alias("word_counts"))
+    )
 
-def _best_covering(word_lists: Mapping[str, Sequence[str]]) -> Column:
-    def claim(lang: str) -> Column:
-        covered = F.size(F.filter("common", lambda word: word.isin(word_lists[lang])))
-        return F.struct(covered.alias("covered"), (F.col("label") == lang).alias("own"), F.lit(lang).alias("lang"))
 
-    if not word_lists:
-        return F.lit(None).cast("string")
-    return F.when(F.col("label").isin(*word_lists, UNLABELLED), F.array_max(F.array(*map(claim, word_lists)))["lang"])
+def _run_ends(ordered: str) -> Column:
+    """The last position of each distinct value in a sorted array."""
+    ends = F.transform(ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at))
+    return F.array_compact(ends)
 
 
-def _references(
-    typical: DataFrame, counts: str, average: Callable[[str], Column], rules: QualityRules
-) -> dict[str, list[float]]:
-    """The usual shares of a histogram's bins, for each language with enough families of documents."""
-    bins = typical.select("label", "family", F.posexplode(_shares(F.col(counts))).alias("bin", "share"))
-    families = bins.groupBy("label", "bin", "family").agg(F.avg("share").alias("share"))
-    usual = families.groupBy("label", "bin").agg(average("share").alias("share"), F.count("share").alias("families"))
-    references = {}
-    for row in sorted(usual.where(F.col("families") >= rules.min_reference_docs).collect()):
-        references.setdefault(row.label, []).append(row.share)
-    return {lang: [share / sum(shares) for share in shares] for lang, shares in references.items() if sum(shares)}
+def _run_lengths(ends: str) -> Column:
+    return F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
 
 
-def _median(share: str) -> Column:
-    # Rounding bounds the distinct values that the exact median has to count.
-    return F.median(F.round(share, 4))
+def _comparable_word_counts(rules: QualityRules) -> Column:
+    """Words mean nothing across languages, so for the pooled reference their counts are put in falling order."""
+    counts = F.col("word_counts")
+    by_rank = F.array_append(F.sort_array(F.slice(counts, 1, rules.common_words), False), counts[rules.common_words])
+    return F.when(F.isnull("reference_lang"), by_rank).otherwise(counts)
 
 
-def _look_up(lists: Mapping[str, Sequence], key: str, list_type: str) -> Column:
-    entries = [F.lit(part) for entry in lists.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries), key) if entries else F.lit(None).cast(list_type)
+def _references(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """The usual shares in each language, and under a null language those of all ``fitted`` texts and of all others."""
+    histograms = F.min(F.struct("char_counts", "word_counts")).alias("first")
+    families = measured.where(~F.col("base_failed")).groupBy("reference_lang", "family").agg(histograms)
+    pools = F.explode(F.array_distinct(F.array("reference_lang", F.lit(None)))).alias("reference_lang")
+    shares = families.select(F.col("reference_lang").isNotNull().alias("fitted"), "first.*", "reference_lang")
+    shares = shares.select("fitted", "char_counts", "word_counts", pools).withColumns(
+        {"chars": _shares(F.col("char_counts")), "words": _shares(_comparable_word_counts(rules))}
+    )
+    # The median ignores junk, and rounding bounds the values that it counts. For single words it would often be 0.
+    chars = F.array(*(F.median(F.round(F.col("chars")[place], 4)) for place in range(CHAR_CLASSES)))
+    words = F.array(*(F.avg(F.col("words")[place]) for place in range(rules.common_words + 1)))
+    usual = shares.groupBy("fitted", "reference_lang").agg(
+        F.count("*").alias("families"), chars.alias("chars"), words.alias("words")
+    )
+    reference = F.struct(_shares(F.col("chars")).alias("chars"), "words").alias("reference")
+    return usual.select("fitted", "reference_lang", "families", reference)
+
+
+def _with_reference(measured: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add the ``reference`` of each text's language. Where that has no sound one, the text meets the pooled one."""
+    sound, is_pool = F.col("fitted") & (F.col("families") >= rules.min_reference_docs), F.isnull("reference_lang")
+    pooled = references.where(is_pool).agg(F.max_by("reference", F.struct(sound, "families", "fitted"))).scalar()
+    like_prose = jensen_shannon_distance(F.col("reference.chars"), F.col("pooled.chars")) <= rules.max_language_distance
+    languages = references.withColumn("pooled", pooled).where(sound & like_prose).select("reference_lang", "reference")
+    return (
+        measured.join(F.broadcast(languages), "reference_lang", "left")
+        .withColumn("reference_lang", F.when(F.col("reference").isNotNull(), F.col("reference_lang")))
+        .withColumns({"reference": F.coalesce("reference", pooled), "word_counts": _comparable_word_counts(rules)})
+    )
 
 
 def _total(values: Column) -> Column:
