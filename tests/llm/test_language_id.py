@@ -1,6 +1,8 @@
 """Language identification by held-out accuracy, and its rules for unclear texts."""
 
 import pytest
+import zstandard
+from pytest import approx
 
 from tests.llm.corpora import LANGUAGES, documents, prose, with_clashes
 from wattfold.llm.language_id import PASSAGE_CHARS, identify_language, learn_dictionaries
@@ -52,12 +54,40 @@ def test_copies_nulls_and_partitioning_do_not_change_the_sample(spark, dictionar
     assert learn_dictionaries(documents(spark, [])) == {}
 
 
-def test_the_sample_and_the_number_of_languages_are_bounded(spark):
+def test_the_sample_is_bounded_per_label_and_in_all(spark):
     docs = documents(spark, TRAINING)
     samples = learn_dictionaries(docs, passages=3).values()
-    assert all(len(sample.decode()) <= 3 * (PASSAGE_CHARS + 1) for sample in samples)
-    with pytest.raises(ValueError, match="max_languages"):
-        learn_dictionaries(docs, max_languages=1)
+    assert len(samples) == 2 and all(len(sample.decode()) <= 3 * (PASSAGE_CHARS + 1) for sample in samples)
+    assert len(b"".join(learn_dictionaries(docs, total_passages=9).values()).decode()) <= 9 * (PASSAGE_CHARS + 1)
+
+
+def test_stray_labels_and_other_spellings_get_no_dictionary_but_a_rare_language_does(spark, dictionaries):
+    strays = [(n, prose(1000 + n, 60), f"stray {n}") for n in range(300)]
+    respelled = [(n, prose(2000 + n, 200), "XA") for n in range(35)]
+    rare = (0, prose(3000, 200).lower().translate({code: code + 975 for code in range(ord("a"), ord("z"))}), "xc")
+    learned = learn_dictionaries(documents(spark, [*TRAINING, *strays, *respelled, rare]))
+    assert learned == dictionaries | {"xc": learned["xc"]}
+
+
+def test_guesses_and_margins_agree_with_compressing_every_stretch_afresh(dictionaries, verdicts):
+    frames = {"format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": False}
+    longest = max(map(len, dictionaries.values()))
+    settings = zstandard.ZstdCompressionParameters.from_level(5, source_size=2048, dict_size=longest, **frames)
+
+    def size(data, sample):
+        dictionary = sample and zstandard.ZstdCompressionDict(sample, zstandard.DICT_TYPE_RAWCONTENT)
+        first = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress(data[:2048])
+        return len(first) + (size(data[2048:], sample) if data[2048:] else 0)
+
+    def by_brute_force(text):
+        data = text.lower().encode()
+        (best, lang), (second, _) = sorted((size(data, sample), lang) for lang, sample in dictionaries.items())
+        margin = max(1 - best / min(second, size(data, None)), 0)
+        return lang, approx(margin), margin >= 0.01
+
+    texts = [prose(100 + n, 20 * n) + prose(200 + n, 600 - 20 * n, "xb") for n in range(31)] + ["Выдуманный текст."]
+    found = verdicts(dictionaries, *texts)
+    assert found == list(map(by_brute_force, texts)) and {accepted for *_, accepted in found} == {True, False}
 
 
 def test_held_out_accuracy(spark, sample):

@@ -5,7 +5,7 @@ the language whose dictionary compresses it best. Texts are compressed in short
 a long one would soon find its matches in itself instead of in the dictionary.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 import pyarrow as pa
@@ -22,14 +22,21 @@ GUESS = pa.struct({"lang": pa.string(), "margin": pa.float64(), "accepted": pa.b
 PASSAGE_CHARS = 256
 STRETCH_BYTES = 2048
 COMPRESSION_LEVEL = 5
+MIN_MARGIN = 0.01
+# A label's sample is tried on each of this many parts of itself, with the other parts as the dictionary.
+FOLDS = 8
 
 
-def learn_dictionaries(docs: DataFrame, *, passages: int = 512, max_languages: int = 256) -> dict[str, bytes]:
-    """A dictionary for each non-null ``lang`` that has letters in its ``text``, the most used language first.
+def learn_dictionaries(docs: DataFrame, *, passages: int = 512, total_passages: int = 131_072) -> dict[str, bytes]:
+    """A dictionary for each language that ``lang`` names among the ``text`` values, the most used first.
 
-    The sample is bounded: at most ``passages`` passages of 256 characters per language, chosen from
-    all texts by their hash, so that copies count once and neither order nor partitioning matters.
-    More than ``max_languages`` labels are an error.
+    The sample is bounded: at most ``passages`` passages of 256 characters per label and ``total_passages``
+    in all, of which the labels with the most text are served first. They are chosen from all texts by
+    their hash, so that copies count once and neither order nor partitioning matters.
+
+    There may be any number of labels. One whose texts an earlier dictionary compresses as well as its own
+    would, such as another spelling or a stray value, gets none: it would only narrow that language's margins.
+    Null labels, texts without letters and further columns are ignored, and an empty table gives no dictionary.
     """
     cut = F.regexp_extract_all(whole_text("text"), F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     pool = docs.where(F.col("lang").isNotNull()).select("lang", F.explode(cut).alias("passage"))
@@ -37,25 +44,41 @@ def learn_dictionaries(docs: DataFrame, *, passages: int = 512, max_languages: i
     chosen = pool.groupBy("lang", F.pmod("draw", F.lit(passages))).agg(
         F.min(F.struct("draw", "passage")).alias("chosen"), F.count("*").alias("seen")
     )
-    samples = chosen.groupBy("lang").agg(
+    served = chosen.orderBy(F.desc("seen"), "lang", "chosen.draw").limit(total_passages)
+    samples = served.groupBy("lang").agg(
         F.array_join(F.sort_array(F.collect_list("chosen"))["passage"], " ").alias("sample"),
         F.sum("seen").alias("seen"),
     )
-    found = samples.take(max_languages + 1)
-    if len(found) > max_languages:
-        raise ValueError(f"lang has more than max_languages={max_languages} values")
-    return {row.lang: _folded(row.sample) for row in sorted(found, key=lambda row: (-row.seen, row.lang))}
+    found = sorted(samples.collect(), key=lambda row: (-row.seen, row.lang))
+    return _distinct_languages({row.lang: _folded(row.sample) for row in found})
+
+
+def _distinct_languages(samples: Mapping[str, bytes]) -> dict[str, bytes]:
+    """Leave out each sample that, on unseen parts of itself, does not clearly beat a dictionary kept before it."""
+    longest, kept = max(map(len, samples.values()), default=0), {}
+    plain = _compressor(b"", longest)
+    for lang, sample in samples.items():
+        step = len(sample) // FOLDS + 1
+        starts = range(0, len(sample), step)
+        parts = [sample[start : start + step] for start in starts]
+        rests = (_compressor(sample[:start] + sample[start + step :], longest) for start in starts)
+        unaided = _size(plain, parts)
+        known = min((_size(codec, parts) for codec in kept.values()), default=unaided)
+        if known >= unaided or sum(_size(rest, [part]) for rest, part in zip(rests, parts)) < (1 - MIN_MARGIN) * known:
+            kept[lang] = _compressor(sample, longest)
+    return {lang: samples[lang] for lang in kept}
 
 
 def identify_language(
-    spark: SparkSession, dictionaries: Mapping[str, bytes], text: Column | str, *, min_margin: float = 0.01
+    spark: SparkSession, dictionaries: Mapping[str, bytes], text: Column | str, *, min_margin: float = MIN_MARGIN
 ) -> Column:
     """A struct of ``lang``, ``margin`` and ``accepted`` for a whole text.
 
     ``margin``, from 0 to 1, is the share of bytes that the best dictionary saves over the next best,
     or over none at all. Below ``min_margin`` the guess stands but is not accepted: the text is too
     short to tell, mixes languages or is in none of them. Ties go to the earlier dictionary. A text
-    that is null or has no letter, and any text if there is no dictionary, is ``und`` and rejected.
+    that is null or has no letter, and any text if there is no dictionary, is ``und`` and rejected. A
+    very long text is compressed to its end, and equal texts get equal results.
     """
     prepare_workers(spark)
     classifier = spark.sparkContext.broadcast(_Classifier(dict(dictionaries), min_margin))
@@ -75,29 +98,37 @@ class _Classifier:
     def classify(self, text: str) -> tuple[str, float, bool]:
         if not self._dictionaries or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
-        data = _folded(text)
-        stretches = [data[start : start + STRETCH_BYTES] for start in range(0, len(data), STRETCH_BYTES)]
-        sizes = {lang: sum(map(len, map(codec.compress, stretches))) for lang, codec in self._compressors.items()}
+        data = [_folded(text)]
+        sizes = {lang: _size(codec, data) for lang, codec in self._compressors.items()}
         lang = min(self._dictionaries, key=sizes.get)
         margin = max(0.0, 1 - sizes.pop(lang) / min(sizes.values()))
         return lang, margin, margin >= self._min_margin
 
     @cached_property
     def _compressors(self) -> dict[str | None, zstandard.ZstdCompressor]:
-        # All languages get the same settings, and frames carry nothing that is not needed to count bytes.
-        settings = zstandard.ZstdCompressionParameters.from_level(
-            COMPRESSION_LEVEL,
-            source_size=STRETCH_BYTES,
-            dict_size=max(map(len, self._dictionaries.values())),
-            format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-            write_content_size=False,
-        )
-        compressors = {None: zstandard.ZstdCompressor(compression_params=settings)}
-        for lang, sample in self._dictionaries.items():
-            dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(compression_params=settings)
-            compressors[lang] = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-        return compressors
+        longest = max(map(len, self._dictionaries.values()))
+        return {lang: _compressor(sample, longest) for lang, sample in {None: b"", **self._dictionaries}.items()}
+
+
+def _compressor(sample: bytes, longest: int) -> zstandard.ZstdCompressor:
+    # All languages get the same settings, and frames carry nothing that is not needed to count bytes.
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        COMPRESSION_LEVEL,
+        source_size=STRETCH_BYTES,
+        dict_size=longest,
+        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_content_size=False,
+    )
+    if not sample:
+        return zstandard.ZstdCompressor(compression_params=settings)
+    dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+
+
+def _size(codec: zstandard.ZstdCompressor, texts: Iterable[bytes]) -> int:
+    stretches = [data[at : at + STRETCH_BYTES] for data in texts for at in range(0, len(data), STRETCH_BYTES)]
+    return sum(map(len, map(codec.compress, stretches)))
 
 
 def _folded(text: str) -> bytes:
