@@ -1,8 +1,10 @@
 """The sampler against enumerated seatings, and the model against its laws and held-out text."""
 
+import random
 from collections import Counter, defaultdict
 from functools import partial
-from math import log10
+from itertools import pairwise
+from math import lgamma, log10
 
 import numpy as np
 import pytest
@@ -10,13 +12,14 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.llm.corpora import ODD_TEXTS, documents, lowered_words, prose, with_clashes
-from wattfold.llm import blocks, seating
+from wattfold.llm import blocks
 from wattfold.llm.arrays import distinct_rows, sum_by
 from wattfold.llm.franchise import Franchise, Root, is_root_dish, lay_out
 from wattfold.llm.packets import Route
 from wattfold.llm.pitman_yor import BIGRAM_PRIORS, score_documents
 from wattfold.llm.queries import pitman_yor_scores
 from wattfold.llm.seating import Prior
+from wattfold.llm.stirling import log_scaled_stirling, log_stirling_table
 
 TRIGRAM_PRIORS = (*BIGRAM_PRIORS, Prior(0.8, 1.0))
 
@@ -39,23 +42,36 @@ def test_the_chain_settles_on_the_exact_posterior_of_a_restaurant():
     prior, customers, parent, chains = Prior(0.6, 2.0), [4, 3, 1], [0.5, 0.1, 0.2], 40_000
     random, tables = np.random.default_rng(1), np.ones((chains, 3), np.int64)
     for _ in range(15):
-        appeal = prior.draw_pace(tables.sum(axis=1), random)[:, None] * parent
+        appeal = prior.draw_pace(tables.sum(axis=1), random.integers(2**63, size=chains))[:, None] * parent
         tables = prior.draw_tables(np.tile(customers, chains), appeal.ravel(), random).reshape(chains, 3)
     seen = Counter(map(tuple, tables.tolist()))
     for combination, chance in posterior_by_enumeration(prior, customers, parent).items():
         assert seen[combination] / chains == approx(chance, abs=0.01)
 
 
+@pytest.mark.parametrize("discount", [0.01, 0.5, 0.85, 0.99])
+def test_the_integral_gives_the_stirling_numbers_of_the_recurrence(discount):
+    for customers in (257, 700):
+        found = log_scaled_stirling(discount, np.array([customers]), np.arange(1, customers + 1)) + lgamma(customers)
+        assert np.abs(found - log_stirling_table(discount, 700)[customers, 1 : customers + 1]).max() < 1e-8
+
+
 @pytest.mark.parametrize("discount", [0.3, 0.85])
-@pytest.mark.parametrize("appeal", [1e-9, 0.5, 30, 300, 1e7])
-def test_crowded_dishes_are_seated_as_the_exact_table_would_seat_them(monkeypatch, discount, appeal):
-    draw = Prior(discount, 1.0).draw_tables
-    exact = draw(np.full(5000, 256), np.full(5000, appeal), np.random.default_rng(1))
-    monkeypatch.setattr(seating, "TABULATED", 128)
-    crowded = draw(np.full(5000, 256), np.full(5000, appeal), np.random.default_rng(2))
-    assert crowded.mean() == approx(exact.mean(), rel=0.03)
-    assert crowded.std() == approx(exact.std(), rel=0.1, abs=0.1)
-    assert 1 <= crowded.min() and crowded.max() <= 256
+@pytest.mark.parametrize("customers", [256, 300, 3000])
+@pytest.mark.parametrize("appeal", [1e-9, 0.5, 30, 300, 3000, 1e7])
+def test_dishes_of_any_size_are_seated_by_the_exact_posterior(discount, customers, appeal):
+    draws, logs = 5000, log_stirling_table(discount, 3000)[customers, : customers + 1]
+    tables = Prior(discount, 1).draw_tables(np.full(draws, customers), np.full(draws, appeal), np.random.default_rng(1))
+    logs = np.logaddexp.accumulate(logs + np.arange(customers + 1) * np.log(discount * appeal))
+    seen = np.cumsum(np.bincount(tables, minlength=customers + 1)) / draws
+    # The Kolmogorov-Smirnov limit at a level of one in a thousand.
+    assert np.abs(seen - np.exp(logs - logs[-1])).max() < 1.95 / draws**0.5
+
+
+def test_a_trillion_customers_are_seated_at_once():
+    # So far from having a table each, their number of tables is all but a Poisson count with the appeal as its mean.
+    tables = Prior(0.85, 1).draw_tables(np.full(2000, 10**12), np.full(2000, 1e6), np.random.default_rng(1))
+    assert tables.mean() == approx(1e6, abs=100) and tables.std() == approx(1000, rel=0.06)
 
 
 def test_a_trigram_model_spread_over_shards_sums_to_one_in_every_context():
@@ -66,7 +82,7 @@ def test_a_trigram_model_spread_over_shards_sums_to_one_in_every_context():
     shards = [Franchise(lay_out(ngrams[:, homes == home]), counts[homes == home], TRIGRAM_PRIORS) for home in range(3)]
     keys = np.unique(np.concatenate([shard.keys for shard in shards]))
     places, seatings = [np.searchsorted(keys, shard.keys) for shard in shards], [s.first_seating() for s in shards]
-    for _ in range(3):
+    for lot in range(3):
         totals, dishes = np.zeros((2, len(keys)), np.int64), is_root_dish(keys)
         for shard, place, own in zip(shards, places, seatings):
             totals[:, place] += shard.counters(own)
@@ -74,7 +90,7 @@ def test_a_trigram_model_spread_over_shards_sums_to_one_in_every_context():
         root, chances = Root(TRIGRAM_PRIORS[0], totals[:, dishes].sum(axis=1), 1 / words), np.empty(words**3)
         for home, (shard, place) in enumerate(zip(shards, places)):
             chances[homes == home] = shard.probabilities(seatings[home], totals[:, place], root)[0]
-            seatings[home] = shard.sweep(seatings[home], totals[:, place], root, random)
+            seatings[home] = shard.sweep(seatings[home], totals[:, place], root, random, lot)
         contexts = distinct_rows(list(ngrams[:2]))[1]
         assert np.bincount(contexts, chances) == approx(1)
         assert sum_by(contexts, counts).min() == 0
@@ -119,6 +135,53 @@ def test_a_longer_context_is_used_and_neither_partitions_nor_relays_change_a_sco
     assert scores(documents(spark, texts).repartition(7)) == together
 
 
+def scores_of_a_sequential_sampler(training, asked, sweeps=30, burn_in=10):
+    """The textbook sampler for the bigram model: customers leave their tables and are seated again one by one."""
+    chance, tables, totals = random.Random(1), defaultdict(list), defaultdict(lambda: [0, 0])
+    customers = [bigram for text in training for bigram in pairwise(["<start>", *lowered_words(text), ""])]
+    uniform = 1 / (len({word for _, word in customers}) + 1)
+
+    def weights(context, word):
+        prior, parent = BIGRAM_PRIORS[bool(context)], probability(None, word) if context else uniform
+        new = (prior.strength + prior.discount * totals[context][1]) * parent
+        return [*(size - prior.discount for size in tables[context, word]), new]
+
+    def probability(context, word):
+        return sum(weights(context, word)) / (BIGRAM_PRIORS[bool(context)].strength + totals[context][0])
+
+    def move(context, word, step):
+        sizes = [*tables[context, word], 0]
+        (table,) = chance.choices(range(len(sizes)), weights(context, word) if step > 0 else sizes)
+        sizes[table] += step
+        tables[context, word] = list(filter(None, sizes))
+        totals[context][0] += step
+        if sizes[table] in (0, step):
+            totals[context][1] += step
+            if context:
+                move(None, word, step)
+
+    asked, means = [list(pairwise(["<start>", *lowered_words(text), ""])) for text in asked], Counter()
+    for sweep in range(sweeps):
+        for customer in customers:
+            for step in (-1, 1) if sweep else (1,):
+                move(*customer, step)
+        if sweep >= burn_in:
+            means.update({bigram: probability(*bigram) / (sweeps - burn_in) for text in asked for bigram in text})
+    return [sum(log10(means[bigram]) for bigram in text) for text in asked]
+
+
+def test_scores_agree_with_a_sequential_sampler_and_ignore_other_held_out_texts(spark):
+    def scores():
+        scored = score_documents(documents(spark, texts), F.col("doc_id") >= 40, block_bytes=12_000)
+        return [row.score for row in scored.orderBy("doc_id").collect()]
+
+    texts = [prose(n, 100) for n in range(48)]
+    found = scores()
+    assert found[32:] == approx(scores_of_a_sequential_sampler(texts[:40], texts[32:]), rel=0.01)
+    texts[-1] = prose(99, 1500, "xb") + prose(98, 300)
+    assert scores()[:-1] == found[:-1]
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     rows = score_documents(documents(spark, ["a b", None]), F.lit(True), rounds=1).collect()
     assert [(row.train_tokens, row.base_score, row.score) for row in rows] == [(0, 0, 0)] * 2

@@ -1,7 +1,7 @@
 """Whole-array steps that tasks share. Hashes, ids and counts are all 64-bit integers."""
 
-import pickle
 from collections.abc import Sequence
+from struct import Struct
 
 import numpy as np
 import zstandard
@@ -10,6 +10,8 @@ import zstandard
 MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 # An odd multiplier near 2**64 over the golden ratio, as a signed number.
 GOLDEN = 0x9E3779B97F4A7C15 - 2**64
+# What precedes a packed column: its length, its least value, whether it rises, and the sizes of its eight planes.
+COLUMN_HEADER = Struct("<qq?8I")
 
 
 def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -90,17 +92,19 @@ def pack(*columns: np.ndarray) -> bytes:
         rest = (np.diff(column, prepend=base) if rising else column - base).view("<u8")
         width = (int(rest.max(initial=0)).bit_length() + 7) // 8
         planes = [compressor.compress(np.ascontiguousarray(rest.view(np.uint8)[byte::8])) for byte in range(width)]
-        packed.append((len(column), base, rising, planes))
-    return pickle.dumps(packed)
+        packed += COLUMN_HEADER.pack(len(column), base, rising, *map(len, planes), *[0] * (8 - width)), *planes
+    return b"".join(packed)
 
 
 def unpack(payload: bytes) -> list[np.ndarray]:
     """The columns that :func:`pack` was given."""
     decompressor = zstandard.ZstdDecompressor()
-    columns = []
-    for length, base, rising, planes in pickle.loads(payload):
-        rest = np.zeros(length, "<i8")
-        for byte, plane in enumerate(planes):
-            rest.view(np.uint8)[byte::8] = np.frombuffer(decompressor.decompress(plane), np.uint8)
+    columns, at = [], 0
+    while at < len(payload):
+        length, base, rising, *sizes = COLUMN_HEADER.unpack_from(payload, at)
+        rest, at = np.zeros(length, "<i8"), at + COLUMN_HEADER.size
+        for byte, size in enumerate(filter(None, sizes)):
+            rest.view(np.uint8)[byte::8] = np.frombuffer(decompressor.decompress(payload[at : at + size]), np.uint8)
+            at += size
         columns.append(base + (np.cumsum(rest) if rising else rest))
     return columns

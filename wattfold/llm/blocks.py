@@ -5,7 +5,6 @@ when the answers arrive. A key is thereby combined within its block before any s
 common it is, and stored blocks keep their numbers when an executor is lost.
 """
 
-import pickle
 from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
@@ -27,7 +26,9 @@ from wattfold.llm.scratch import Scratch
 from wattfold.llm.text import whole_text
 from wattfold.llm.workers import prepare_workers
 
-BLOCK_FIELDS = pa.schema({"block": pa.int64(), "weight": pa.int64(), "docs": pa.binary(), "words": pa.binary()})
+BLOCK_FIELDS = pa.schema(
+    {"block": pa.int64(), "weight": pa.int64(), "guest_weight": pa.int64(), "docs": pa.binary(), "words": pa.binary()}
+)
 # About a million words.
 BLOCK_BYTES = 6 * 1024 * 1024
 # What a document weighs besides its text, so that a block of empty texts is bounded too.
@@ -49,16 +50,24 @@ class Block(NamedTuple):
 
 
 class Blocks:
-    """Documents, with a ``text`` and some narrow columns, cut into blocks. No document is divided."""
+    """Documents, with a ``text`` and some narrow columns, cut into blocks. No document is divided.
 
-    def __init__(self, docs: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES):
+    ``guests`` may name a boolean column. The documents that it marks have no influence on the number
+    of buckets, unless they outweigh the others.
+    """
+
+    def __init__(self, docs: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES, guests: str | None = None):
         prepare_workers(docs.sparkSession)
-        cut = partial(_cut, block_bytes=block_bytes)
+        cut = partial(_cut, block_bytes=block_bytes, guests=guests)
         blocks = docs.withColumn("text", whole_text("text")).mapInArrow(cut, from_arrow_schema(BLOCK_FIELDS))
         self.table = scratch.store(blocks)
-        count, weight = self.table.agg(F.count("*"), F.sum("weight")).first()
-        # Keys go to as many buckets as there are full blocks, so a bucket is about as large as a block.
-        self.outward = Route(ceil((weight or 1) / block_bytes))
+        totals = self.table.agg(F.count("*"), F.sum("weight"), F.sum("guest_weight")).first()
+        count, weight, guest_weight = (total or 0 for total in totals)
+        # Keys go to as many buckets as there are full blocks, so a bucket is as large as one block or two.
+        buckets = ceil((weight - guest_weight) / block_bytes) or 1
+        while weight > 2 * buckets * block_bytes:
+            buckets *= 2
+        self.outward = Route(buckets)
         self.homeward = Route(count)
 
     def ask(self, question: Callable[[Block], pa.Table]) -> DataFrame:
@@ -80,11 +89,14 @@ class Blocks:
         return self.table.groupBy("block").cogroup(answers.groupBy("address")).applyInArrow(with_answers, schema)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int, guests: str | None) -> Iterator[pa.RecordBatch]:
     for number, parts in enumerate(_gather(batches, block_bytes), TaskContext.get().partitionId() << 32):
         docs = pa.concat_batches(parts)
-        stored = pickle.dumps(pa.table(docs.drop_columns("text"))), pack(*_hashed_words(docs["text"]))
-        yield pa.record_batch([[value] for value in (number, _weights(docs).sum(), *stored)], BLOCK_FIELDS)
+        weights, narrow = _weights(docs), docs.drop_columns("text")
+        guest_weight = weights @ docs[guests].to_numpy(zero_copy_only=False) if guests else 0
+        stream = narrow.schema.serialize().to_pybytes() + narrow.serialize().to_pybytes()
+        block = number, weights.sum(), guest_weight, stream, pack(*_hashed_words(docs["text"]))
+        yield pa.record_batch([[value] for value in block], BLOCK_FIELDS)
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,4 +131,4 @@ def _weights(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _open(row: dict) -> Block:
-    return Block(row["block"], pickle.loads(row["docs"]), *unpack(row["words"]))
+    return Block(row["block"], pa.ipc.open_stream(row["docs"]).read_all(), *unpack(row["words"]))

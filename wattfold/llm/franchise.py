@@ -83,12 +83,19 @@ class Franchise:
             counters += [sum_by(level.counter, values, len(self.keys)) for values in dishes]
         return counters
 
-    def sweep(self, seating: Seating, totals: np.ndarray, root: Root, random: np.random.Generator) -> Seating:
-        """Reseat every dish once, with all parents as they were before the sweep."""
+    def sweep(self, seating: Seating, totals: np.ndarray, root: Root, random: np.random.Generator, lot: int) -> Seating:
+        """Reseat every dish once, with all parents as they were before the sweep. All shards use the same ``lot``.
+
+        Only dishes with several customers have a choice, so n-grams that are merely asked about change no draw.
+        """
         reseated, customers = [], self._counts
         for level, parents in zip(self._levels, self.probabilities(seating, totals, root, skip=1)):
-            pace = level.prior.draw_pace(totals[1, : level.counter[-1] + 1], random)
-            reseated.append(level.prior.draw_tables(customers, pace[level.counter] * parents[level.parent], random))
+            tables, several = np.minimum(customers, 1), np.flatnonzero(customers > 1)
+            counters = level.counter[several]
+            lots = hash_rows([self.keys[counters], np.full_like(counters, lot)])
+            appeal = level.prior.draw_pace(totals[1, counters], lots) * parents[level.parent[several]]
+            tables[several] = level.prior.draw_tables(customers[several], appeal, random)
+            reseated.append(tables)
             customers = sum_by(level.parent, reseated[-1])
         return reseated
 

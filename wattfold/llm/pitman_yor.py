@@ -68,15 +68,17 @@ def score_documents(
     ``base_score`` (log10 probability under an add-one unigram model), ``score`` (under this model)
     and ``perplexity``. Both models give every unknown word the probability of one extra word.
 
-    A null text is empty and has only its end. Repeated rows are each learned from and scored, ids may
-    be null, and further columns are ignored. With nothing to learn from, every score is 0. The same
-    documents and settings give the same scores, however they are partitioned.
+    A null text is empty and has only its end, and a very long one is scored in full. Repeated rows are
+    each learned from and scored, ids may be null, and further columns are ignored. With nothing to learn
+    from, every score is 0, and an empty table gives no rows. The same documents and settings give the same
+    scores, however they are partitioned. As long as the held-out texts do not outweigh the others,
+    changing them changes no other document's score.
     """
     if len(priors) < 2 or rounds < 1 or samples < 1:
         raise ValueError("the model needs at least two priors, one round and one sample")
     scratch = Scratch(docs.sparkSession)
     named = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
-    blocks = Blocks(named, scratch, block_bytes)
+    blocks = Blocks(named, scratch, block_bytes, guests="held_out")
     model = _Model(tuple(priors), seed, blocks.outward, blocks.homeward)
 
     def at_buckets(packets: DataFrame, work, schema: StructType) -> DataFrame:
@@ -158,8 +160,8 @@ class _Model:
             seating, totals, root = self._samples(franchise, inbox)[-1]
             own = franchise.counters(seating)
             elsewhere, seatings, counters = totals - own, [], []
-            for _ in range(self.sweeps):
-                seating = franchise.sweep(seating, elsewhere + own, root, random)
+            for lot in self._shared_lots(0, self.sweeps):
+                seating = franchise.sweep(seating, elsewhere + own, root, random, lot)
                 own = franchise.counters(seating)
                 seatings += seating
                 counters.append(own)
@@ -175,11 +177,11 @@ class _Model:
         firsts, which = factorize(keys)
         totals = _from_changes(np.array([sum_by(which, column) for column in changes]))
         root, dishes = self._root(self.roots[-1]), is_root_dish(keys[firsts])
-        # The root is one restaurant, so every bucket draws the same paces for it.
-        shared, own = (np.random.default_rng([self.seed, self.step, *stream]) for stream in ([1], [2, bucket]))
-        for customers, tables in totals:
-            appeal = np.full(dishes.sum(), root.prior.draw_pace(root.totals[1], shared) * root.uniform)
-            tables[dishes] = root.prior.draw_tables(customers[dishes], appeal, own)
+        paces = root.prior.draw_pace(np.full(len(totals), root.totals[1]), self._shared_lots(1, len(totals)))
+        random = np.random.default_rng([self.seed, self.step, 2, bucket])
+        for (customers, tables), pace in zip(totals, paces):
+            appeal = np.full(dishes.sum(), pace * root.uniform)
+            tables[dishes] = root.prior.draw_tables(customers[dishes], appeal, random)
         answers = self.outward.send(bucket, shards, *(column[which] for column in _as_changes(totals)))
         return _with_tally(answers, totals[:, :, dishes].sum(axis=2).ravel())
 
@@ -205,6 +207,10 @@ class _Model:
         scores = [tokens.lengths, known, np.full(len(score), self.train_tokens), base_score, score]
         return pa.table([*block.docs.columns, *scores], pa.schema([*block.docs.schema, *SCORE_FIELDS]))
 
+    def _shared_lots(self, purpose: int, count: int) -> np.ndarray:
+        """Random numbers that are the same in every task of a round."""
+        return np.random.default_rng([self.seed, self.step, 1, purpose]).integers(2**63, size=count)
+
     def _word_answers(self, tokens: Block, packets: pa.Table) -> np.ndarray:
         return receive_answers(packets, tokens.vocabulary % self.outward.receivers, 2)
 

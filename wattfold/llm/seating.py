@@ -7,17 +7,23 @@ independent, and the c customers of a dish sit at t tables with a chance proport
     S(c, t) * (discount * pace * the parent's probability of the dish) ** t,
 
 where the generalized Stirling number S sums over all such seatings (Teh, "A Bayesian
-Interpretation of Interpolated Kneser-Ney", 2006). So one draw reseats all customers of a dish.
+Interpretation of Interpolated Kneser-Ney", 2006). So one draw reseats all customers of a dish,
+and it follows this law exactly however many they are.
 """
 
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 
-# Up to this many customers the Stirling numbers come from a table, and beyond from their saddle point.
+from wattfold.llm.arrays import hash_rows
+from wattfold.llm.stirling import NEWTON_STEPS, log_scaled_stirling, log_stirling_table, table_sizes
+
+# Up to this many customers it is faster to list a dish's whole law than to sample it by rejection.
 TABULATED = 256
-BISECTIONS = 60
+# The proposals that a crowded dish tries at a time. About every second one is accepted.
+PROPOSALS = 4
+# How fast a tail of the envelope falls where it starts at the least or the greatest possible number.
+SHEER = 1e3
 
 
 @dataclass(frozen=True)
@@ -36,9 +42,23 @@ class Prior:
         at_new_table = (self.strength + self.discount * restaurant[1]) * parent
         return (dish[0] - self.discount * dish[1] + at_new_table) / (self.strength + restaurant[0])
 
-    def draw_pace(self, tables: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """How readily restaurants that have so many tables open more."""
-        return random.gamma(self.strength / self.discount + tables)
+    def draw_pace(self, tables: np.ndarray, lots: np.ndarray) -> np.ndarray:
+        """How readily restaurants that have so many tables open more.
+
+        Each draw depends on its lot alone, so all tasks that share a restaurant agree on its pace. The
+        method is that of Marsaglia and Tsang (ACM TOMS 2000).
+        """
+        shape = self.strength / self.discount + np.maximum(tables, 1) - 1 / 3
+        paces, pending = np.empty(len(lots)), np.arange(len(lots))
+        while len(pending):
+            *draws, lots = (hash_rows([lots, np.full_like(lots, step)]) for step in range(4))
+            radius, angle, test = ((draw.view(np.uint64) + 0.5) / 2.0**64 for draw in draws)
+            normal, own = np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle), shape[pending]
+            cube = np.maximum(1 + normal / np.sqrt(9 * own), 1e-100) ** 3
+            paces[pending] = own * cube
+            rejected = np.log(test) > normal**2 / 2 + own * (1 - cube + np.log(cube))
+            pending, lots = pending[rejected], lots[rejected]
+        return paces
 
     def draw_tables(self, customers: np.ndarray, appeal: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Reseat every dish. Its ``appeal`` is its restaurant's pace times the parent's probability of it."""
@@ -53,38 +73,61 @@ class Prior:
 
     def _draw_tabulated(self, customers: np.ndarray, appeal: np.ndarray, random: np.random.Generator) -> np.ndarray:
         most = customers.max()
-        logs = _log_stirling(self.discount)[customers, 1 : most + 1]
+        logs = log_stirling_table(self.discount, TABULATED)[customers, 1 : most + 1]
         logs += np.log(self.discount * appeal)[:, None] * np.arange(most)
         weights = np.cumsum(np.exp(logs - logs.max(axis=1, keepdims=True)), axis=1)
         return 1 + (weights < random.random((len(weights), 1)) * weights[:, -1:]).sum(axis=1)
 
     def _draw_crowded(self, customers: np.ndarray, appeal: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Draw from a binomial with the mean and variance of the law, in a time that no crowd can lengthen.
+        """Rejection sampling, in a time that no crowd can lengthen.
+
+        The law is log-concave (Kurtz, 1972). So the chords through three points around its mode give an
+        envelope: flat between the outer two, and a geometric tail from each of them outward.
+        """
+        points, logs = self._around_mode(customers, appeal)
+        gaps, outer = np.diff(points), points[:, ::2]
+        slopes = (logs[:, 1:2] - logs[:, ::2]) / gaps
+        logs[:, 1] += np.maximum(slopes * (gaps[:, ::-1] - 1), 0).max(axis=1)
+        rates = np.where((outer == 1) | (outer == customers[:, None]), SHEER, slopes)
+        lengths = np.insert(-1 / np.expm1(-rates), 1, gaps.sum(axis=1) - 1, axis=1)
+        masses = np.cumsum(lengths * np.exp(logs - logs.max(axis=1, keepdims=True)), axis=1)
+
+        tables = np.zeros(len(customers), np.int64)
+        while len(dishes := np.repeat(np.flatnonzero(tables == 0), PROPOSALS)):
+            part = (masses[dishes, :2] < random.random((len(dishes), 1)) * masses[dishes, 2:]).sum(axis=1)
+            rate, inside = rates[dishes, part // 2], part == 1
+            outward = np.where(inside, 0, random.exponential(1 / rate)).astype(np.int64)
+            between = random.integers(outer[dishes, 0] + 1, outer[dishes, 1])
+            proposed = np.where(inside, between, points[dishes, part] + (part - 1) * outward)
+            possible = np.clip(proposed, 1, customers[dishes])
+            bar = logs[dishes, part] - rate * outward - random.exponential(size=len(dishes))
+            accepted = (proposed == possible) & (self._log_weights(customers[dishes], possible, appeal[dishes]) >= bar)
+            tables[dishes[accepted]] = proposed[accepted]
+        return tables
+
+    def _around_mode(self, customers: np.ndarray, appeal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Three numbers of tables for each dish, beyond which its law falls or ends, and their log weights.
 
-        The tables behave like a Poisson process whose sizes are damped by ``(1 - gap) ** size``, with
-        the gap that makes them seat just the given customers on average.
+        A normal approximation suggests them. A poor one costs time and does not change the law.
         """
-        discount = self.discount
-        low, high = np.full(len(customers), -700.0), np.zeros(len(customers))
-        for _ in range(BISECTIONS):
-            middle = (low + high) / 2
-            too_many = -np.expm1(middle) * discount * appeal > customers * np.exp((1 - discount) * middle)
-            low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
-        gap = np.exp(low)
-        mean = appeal * (1 - gap**discount)
-        variance = mean - customers * gap / (1 - discount * (1 - gap))
-        further = np.clip(mean - gap**discount, 1e-12, customers - 1)
-        trials = np.rint(further / np.clip(1 - variance / further, 1e-6, 1))
-        trials = np.maximum(trials, np.ceil(further)).astype(np.int64)
-        return np.minimum(1 + random.binomial(trials, further / trials), customers)
-
-
-@cache
-def _log_stirling(discount: float) -> np.ndarray:
-    logs = np.full((TABULATED + 1, TABULATED + 1), -np.inf)
-    logs[1, 1] = 0
-    for seated in range(1, TABULATED):
-        tables = np.arange(1, seated + 1)
-        logs[seated + 1, tables] = logs[seated, tables] + np.log(seated - discount * tables)
-        logs[seated + 1, tables + 1] = np.logaddexp(logs[seated + 1, tables + 1], logs[seated, tables])
-    return logs
+        wanted = logit = np.log(customers / (self.discount * appeal))
+        for _ in range(NEWTON_STEPS):
+            z, gap, size = table_sizes(self.discount, logit)
+            logit = logit - (np.log(z) - (1 - self.discount) * np.log(gap) - wanted) / (1 - self.discount * z)
+            logit = np.minimum(logit, 100)
+        mean = np.minimum(customers / size, appeal)
+        spread = np.sqrt(np.maximum(mean - customers * gap / (1 - self.discount * z), 1))
+        middle, reach = np.clip(np.ceil(mean), 2, customers - 1).astype(np.int64), np.ceil(spread).astype(np.int64)
+        points, logs = np.empty((len(customers), 3), np.int64), np.empty((len(customers), 3))
+        dishes = np.arange(len(customers))
+        while len(dishes):
+            most = customers[dishes, None]
+            points[dishes] = np.clip(middle[dishes, None] + reach[dishes, None] * [-1, 0, 1], 1, most)
+            logs[dishes] = self._log_weights(most, points[dishes], appeal[dishes, None])
+            outer = points[dishes, ::2]
+            closed = (outer == 1) | (outer == most) | (logs[dishes, ::2] < logs[dishes, 1:2] - 0.1)
+            dishes, reach = dishes[~closed.all(axis=1)], 2 * reach
+        return points, logs
+
+    def _log_weights(self, customers: np.ndarray, tables: np.ndarray, appeal: np.ndarray) -> np.ndarray:
+        return log_scaled_stirling(self.discount, customers, tables) + tables * np.log(self.discount * appeal)
