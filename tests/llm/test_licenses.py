@@ -1,6 +1,7 @@
 """License scans on made-up documents into which notices are planted."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pytest import approx
@@ -11,6 +12,29 @@ from wattfold.llm.licenses import Banding, choose_banding, find_licenses
 from wattfold.llm.queries import license_scan, read_documents
 
 WORDINGS = {(template.license, template.form): template.text for template in TEMPLATES}
+# Made-up notices, worded without regard to the templates, and the licenses that they name.
+NOTICES = {
+    "Photo: Attribution-NonCommercial 3.0 Unported": {"CC-BY-NC-3.0"},
+    "Text is available under CC BY-SA 3.0; icons CC BY 4.0": {"CC-BY-SA-3.0", "CC-BY-4.0"},
+    "<a href='https://creativecommons.org/licenses/by-nc/4.0/deed.de'>": {"CC-BY-NC-4.0"},
+    "a Creative Commons Attribution-Noncommercial-No Derivative Works 2.5 License": {"CC-BY-NC-ND-2.5"},
+    "Share it (CC BY-NC-SA).": {"CC-BY-NC-SA"},
+    "GNU General Public License version 2 or GNU Lesser General Public License version 3": {"GPL-2.0", "LGPL-3.0"},
+    "Distributed under the LGPLv2.1, docs under the GPLv3": {"LGPL-2.1", "GPL-3.0"},
+    "the GNU General Public License version 4, the Apache License Version 3.0, or Mozilla Public License": set(),
+    "// SPDX-License-Identifier: MIT AND GPL-3.0-only": {"MIT", "GPL-3.0"},
+    "# İ SPDX-License-Identifier: MIT-0\nAND Zlib": {"MIT-0"},
+    "spdx-license-identifier: ((GPL-2.0+ WITH Linux-syscall-note) or mit). Thanks": {"GPL-2.0", "MIT"},
+    "Write SPDX-License-Identifier: and then a name": set(),
+}
+# The whole license texts that Debian systems carry, and what each of them is.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    **{name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()},
+    **{name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()},
+    "Artistic": "Artistic-1.0",
+    "BSD": "BSD-3-Clause",
+}
 
 
 def shingles(text):
@@ -29,8 +53,14 @@ def test_bands_reach_the_recall_for_the_least_similar_window():
 
 
 def test_every_template_is_found_at_every_alignment_and_not_mistaken_for_another(scan):
-    planted = [(template, before) for template in TEMPLATES for before in range(9)]
-    texts = [f"{prose(n, before)} {own.text.upper()} {prose(n, n % 7)}" for n, (own, before) in enumerate(planted)]
+    # The earlier Creative Commons versions differ from 4.0 in their digits alone, and take the alignments in turn.
+    planted = [
+        (template, before)
+        for n, template in enumerate(TEMPLATES)
+        if template.license
+        for before in ([n % 9] if re.match("CC-.*-[1-3]", template.license) else range(9))
+    ]
+    texts = [f"{prose(n, at)} {own.text.upper()} {prose(n, n % 7, 'xb')}" for n, (own, at) in enumerate(planted)]
     expected = [(n, template.license, template.form, 1.0, before) for n, (template, before) in enumerate(planted)]
     assert sorted(row[:5] for row in scan(texts)) == expected
 
@@ -46,7 +76,18 @@ def test_an_edited_notice_matches_by_its_exact_containment(scan):
 def test_tags_in_source_files(scan):
     tagged = ["GPL-2.0-or-later", "BSD-3-Clause", "CC-BY-SA-4.0", "LicenseRef-House"]
     found = scan([f"/* SPDX-License-Identifier: {name} */\n{prose(1)}" for name in tagged])
-    assert [row[:2] for row in found] == [(0, "GPL-2.0"), (1, "BSD-3-Clause"), (2, "CC-BY-SA-4.0")]
+    assert [(row[1], row[-1]) for row in found] == list(zip(["GPL-2.0", *tagged[1:]], tagged))
+
+
+def test_close_relatives_are_told_apart(scan):
+    found = scan([f"{prose(n, 30)} {notice} {prose(n, 30)}" for n, notice in enumerate(NOTICES)])
+    assert {notice: {row[1] for row in found if row[0] == n} for n, notice in enumerate(NOTICES)} == NOTICES
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system carries no license texts")
+def test_whole_license_texts_give_their_own_license_and_none_that_they_mention(scan):
+    found = [row for row in scan([(SYSTEM_TEXTS / name).read_text() for name in WHOLE_TEXTS]) if row[2] != "notice"]
+    assert sorted({row[:2] for row in found}) == list(enumerate(WHOLE_TEXTS.values()))
 
 
 def test_phrases_scattered_over_a_text_are_no_notice(scan):
@@ -61,9 +102,9 @@ def test_odd_repeated_and_very_long_rows(spark):
     rows = [*ODD_TEXTS, (20, twice), (20, twice), (None, prose(1, 60_000) + " CC0 1.0 Universal")]
     found = find_licenses(with_clashes(documents(spark, rows), "words", "key", "start", "license")).collect()
     assert sorted(map(tuple, found), key=str) == [
-        (20, "All-Rights-Reserved", "notice", 1.0, 0, 2),
-        (20, "MIT", "name", 1.0, 7, 10),
-        (None, "CC0-1.0", "name", 1.0, 60_000, 60_003),
+        (20, "All-Rights-Reserved", "notice", 1.0, 0, 2, None),
+        (20, "MIT", "name", 1.0, 7, 10, None),
+        (None, "CC0-1.0", "name", 1.0, 60_000, 60_003, None),
     ]
 
 
@@ -76,9 +117,14 @@ def test_own_templates_and_an_empty_table(scan):
 
 
 def test_the_query_agrees_with_brute_force_and_stays_in_the_jvm(spark, sample):
-    wanted = {name: shingles(text) for name, text in WORDINGS.items()}
+    wanted = [(own[:2], shingles(own.text), set().union(*map(shingles, own.required))) for own in TEMPLATES]
     texts = {row.doc_id: shingles(row.text) for row in read_documents(spark, sample).collect()}
-    expected = {(n, *name) for n in texts for name, own in wanted.items() if len(own & texts[n]) >= 0.8 * len(own)}
+    expected = {
+        (n, *name)
+        for n, held in texts.items()
+        for name, own, required in wanted
+        if required <= held and len(own & held) >= 0.8 * len(own)
+    }
     found = license_scan(spark, sample)
     assert {tuple(row)[:3] for row in found.collect()} == expected != set()
     assert not runs_python(found)

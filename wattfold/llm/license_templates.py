@@ -1,82 +1,183 @@
 """The wordings by which widely used licenses are named or granted."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license, which goes by its SPDX identifier where it has one."""
+    """One wording of a license, which goes by its SPDX identifier where it has one.
 
-    license: str
+    ``required`` holds the phrases, of three words or more, that tell it from its relatives. They must
+    be found word for word. A template without a license only hides the names that lie within it.
+    """
+
+    license: str | None
     form: str
     text: str
+    required: tuple[str, ...] = ()
+
+
+def verbatim(license: str | None, form: str, text: str) -> Template:
+    """A wording of which every word is required."""
+    return Template(license, form, text, (text,))
+
 
+# The licenses of this template are those of the expression that follows it.
+SPDX_TAG = verbatim(None, "tag", "SPDX-License-Identifier")
 
 GNU_HEADER = (
     "is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the "
     "Free Software Foundation, either version {version} of the License, or (at your option) any later version."
 )
-# The identifier, name and version of each GNU license.
+# The short name, long name and versions of each GNU license for software.
 GNU_LICENSES = (
-    ("GPL-2.0", "GNU General Public License", "2"),
-    ("GPL-3.0", "GNU General Public License", "3"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "GNU Library General Public License", ("2.0",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.0", "2.1", "3.0")),
+    ("AGPL", "GNU Affero General Public License", ("3.0",)),
+)
+# The spellings of each Creative Commons term, the licenses that they form, and the versions of those.
+COMMONS_TERMS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "SA": ("ShareAlike", "Share Alike"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+}
+COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without '
+    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+    "Software, and to permit persons to whom the Software is furnished to do so"
+)
+ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted"
 )
-# The short and long names of the Creative Commons terms.
-CREATIVE_COMMONS = (
-    ("BY", "Attribution"),
-    ("BY-SA", "Attribution-ShareAlike"),
-    ("BY-ND", "Attribution-NoDerivatives"),
-    ("BY-NC", "Attribution-NonCommercial"),
-    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met: Redistributions of source code must retain the above copyright notice, "
+    "this list of conditions and the following disclaimer."
 )
-# Identifiers that source files commonly give in a tag. Those of Creative Commons read like their short names.
-TAGGED = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "EPL-2.0", "BSL-1.0", "Unlicense")
-SPDX_TAG = "SPDX-License-Identifier: {}"
+BSD_BINARIES = (
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by the copyright holder."
+)
+BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+# Passages in which the text of one license names others.
+MENTIONS = (
+    "refer to the ordinary GNU General Public License, version 2, instead",
+    "means either the GNU General Public License, Version 2.0, the GNU Lesser General Public License, Version 2.1, "
+    "the GNU Affero General Public License, Version 3.0",
+    '"CC-BY-SA" means the Creative Commons Attribution-Share Alike 3.0 license',
+    "contained in the site under CC-BY-SA on the same site",
+)
+
+
+def _gnu_templates() -> Iterator[Template]:
+    for short, name, versions in GNU_LICENSES:
+        for full_version in versions:
+            spdx, version = f"{short}-{full_version}", full_version.removesuffix(".0")
+            yield verbatim(spdx, "name", f"{name}, version {version}")
+            yield verbatim(spdx, "name", f"{name} v{version}")
+            yield verbatim(spdx, "name", f"{name} as published by the Free Software Foundation, version {version}")
+            header = GNU_HEADER.format(name=name, version=version)
+            yield Template(spdx, "header", header, (f"of the {name}", f"either version {version}"))
+    for short, full_version in sorted({(short, own) for short, _, versions in GNU_LICENSES for own in versions}):
+        for wording in ("GNU {} version {}", "GNU {} v{}", "under the {}v{}"):
+            text = wording.format(short, full_version.removesuffix(".0"))
+            yield verbatim(f"{short}-{full_version}", "short name", text)
+    for version in ("1.1", "1.2", "1.3"):
+        yield verbatim(f"GFDL-{version}", "name", f"GNU Free Documentation License, Version {version}")
+
+
+def _commons_templates() -> Iterator[Template]:
+    """A notice without a version gets an identifier without one."""
+    for terms, version in product(COMMONS_LICENSES, ("", *COMMONS_VERSIONS)):
+        names = ["-".join(words) for words in product(*map(COMMONS_TERMS.get, terms.split("-")))]
+        wordings = [("link", f"creativecommons.org/licenses/{terms.lower()}/{version}")]
+        if version or terms != "BY":
+            wordings.append(("short name", f"CC {terms} {version}"))
+            wordings += [("name", f"Creative Commons {name} {version}") for name in names]
+        if version and terms != "BY":
+            wordings += [("name", f"{name} {version}") for name in names]
+        for form, text in wordings:
+            yield verbatim(f"CC-{terms}-{version}".rstrip("-"), form, text.rstrip())
+
 
 TEMPLATES = (
-    Template("MIT", "name", "under the MIT License"),
+    SPDX_TAG,
+    verbatim("MIT", "name", "under the MIT License"),
+    Template("MIT", "grant", MIT_GRANT, ("deal in the Software",)),
+    Template("MIT-0", "grant", f"{MIT_GRANT}. THE SOFTWARE IS PROVIDED", ("do so. THE SOFTWARE IS",)),
     Template(
-        "MIT",
+        "ISC",
         "grant",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without '
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software, and to permit persons to whom the Software is furnished to do so",
+        f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.",
+        ("granted, provided that",),
     ),
-    Template("Apache-2.0", "name", "Apache License, Version 2.0"),
+    Template("0BSD", "grant", f"{ISC_GRANT}. THE SOFTWARE IS PROVIDED", ("granted. THE SOFTWARE IS",)),
+    Template("BSD", "grant", BSD_GRANT),
+    Template(
+        "BSD-2-Clause", "grant", f"{BSD_GRANT} {BSD_BINARIES} THIS SOFTWARE IS", ("distribution. THIS SOFTWARE IS",)
+    ),
+    Template("BSD-3-Clause", "grant", f"{BSD_GRANT} {BSD_BINARIES} {BSD_ENDORSEMENT}", ("endorse or promote",)),
+    Template(
+        "BSD-4-Clause",
+        "grant",
+        f"{BSD_GRANT} {BSD_BINARIES} {BSD_ADVERTISING} {BSD_ENDORSEMENT}",
+        ("All advertising materials", "endorse or promote"),
+    ),
+    verbatim("Apache-1.1", "name", "Apache Software License, Version 1.1"),
+    verbatim("Apache-2.0", "name", "Apache License, Version 2.0"),
+    verbatim("Apache-2.0", "short name", "Apache License 2.0"),
+    verbatim("Apache-2.0", "link", "apache.org/licenses/LICENSE-2.0"),
     Template(
         "Apache-2.0",
         "disclaimer",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
         "See the License for the specific language governing permissions and limitations under the License.",
+        ("WARRANTIES OR CONDITIONS",),
     ),
+    verbatim("MPL-1.1", "name", "Mozilla Public License Version 1.1"),
+    verbatim("MPL-2.0", "name", "Mozilla Public License Version 2.0"),
     Template(
-        "BSD",
-        "grant",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met: Redistributions of source code must retain the above copyright notice, "
-        "this list of conditions and the following disclaimer.",
+        "MPL-2.0",
+        "header",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        ("Mozilla Public License, v. 2.0",),
     ),
+    verbatim("EPL-1.0", "name", "Eclipse Public License v1.0"),
+    verbatim("EPL-2.0", "name", "Eclipse Public License 2.0"),
+    verbatim("BSL-1.0", "name", "Boost Software License, Version 1.0"),
     Template(
-        "ISC",
-        "grant",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Artistic-1.0",
+        "preamble",
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control over the development of the package",
+        ("of artistic control",),
     ),
-    Template("MPL-2.0", "name", "Mozilla Public License Version 2.0"),
     Template(
-        "MPL-2.0", "header", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+        "Unlicense",
+        "grant",
+        "This is free and unencumbered software released into the public domain.",
+        ("free and unencumbered",),
     ),
-    Template("Unlicense", "grant", "This is free and unencumbered software released into the public domain."),
-    *(Template(spdx, "name", f"{name}, version {version}") for spdx, name, version in GNU_LICENSES),
-    *(Template(spdx, "header", GNU_HEADER.format(name=name, version=version)) for spdx, name, version in GNU_LICENSES),
-    *(Template(spdx, "tag", SPDX_TAG.format(spdx)) for spdx in (*TAGGED, *(spdx for spdx, _, _ in GNU_LICENSES))),
-    Template("CC0-1.0", "name", "CC0 1.0 Universal"),
-    *(Template(f"CC-{short}-4.0", "short name", f"CC {short} 4.0") for short, _ in CREATIVE_COMMONS),
-    *(Template(f"CC-{short}-4.0", "name", f"Creative Commons {name} 4.0") for short, name in CREATIVE_COMMONS),
-    Template("All-Rights-Reserved", "notice", "All rights reserved."),
+    *_gnu_templates(),
+    verbatim("CC0-1.0", "name", "CC0 1.0 Universal"),
+    verbatim("CC0-1.0", "link", "creativecommons.org/publicdomain/zero/1.0"),
+    *_commons_templates(),
+    verbatim("All-Rights-Reserved", "notice", "All rights reserved."),
+    *(verbatim(None, "mention", text) for text in MENTIONS),
 )

@@ -2,22 +2,29 @@
 
 A text is cut into overlapping windows of word shingles, and every template into pieces short enough
 to lie whole within some window. MinHash bands of the windows retrieve pieces from a broadcast index.
-Each hit is then verified by the exact share of the template's shingles that stand around it. Texts
-are scanned in one pass, and only verified matches are shuffled.
+Each hit is then verified by the exact share of the template's shingles that stand around it, and by
+the phrases that tell its license from others. Texts are scanned in one pass, and only verified matches
+are shuffled.
 """
 
+import json
 from collections.abc import Sequence
 from math import ceil, log
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattfold.llm.license_templates import TEMPLATES, Template
+from wattfold.llm.license_templates import SPDX_TAG, TEMPLATES, Template
 from wattfold.llm.text import whole_text
 
 # Case, punctuation and line breaks vary between copies of a notice, so only letters and digits count.
-LICENSE_WORD = r"[\p{L}\p{N}]+"
+LICENSE_WORD = r"[\p{L}\p{N}\p{M}]+"
+# Identifiers joined by AND, OR and WITH, as in annex D of the SPDX specification.
+SPDX_ID = r"[A-Za-z0-9][A-Za-z0-9.-]*(?<![.-])\+?"
+SPDX_EXPRESSION = rf"\(*{SPDX_ID}(?:[ \t)]+(?:AND|OR|WITH|and|or|with)[ \t(]+{SPDX_ID})*+\)*"
+# Matches every word, and captures the expression of a tag that starts there.
+TAG_AT_WORD = rf"(?:(?=(?i:{SPDX_TAG.text}):[ \t]*({SPDX_EXPRESSION}))|){LICENSE_WORD}"
 SHINGLE_WORDS = 3
 WINDOW, STRIDE = 8, 4
 PIECE = WINDOW - STRIDE + 1
@@ -50,47 +57,59 @@ def choose_banding(template_sizes: Sequence[int], min_percent: int, recall: floa
 def find_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *, min_percent: int = 80, recall: float = 0.999
 ) -> DataFrame:
-    """A row for each ``doc_id`` and template of which its ``text`` holds ``min_percent`` in one place.
+    """A row for each ``doc_id``, license and form of notice that its ``text`` holds.
 
-    Columns: ``doc_id``, ``license``, ``form``, ``containment`` (0 to 1), and ``first_word`` and ``last_word``
-    of the best such place, counted from 0; among equals the earliest. A match gives way to one that
-    overlaps it with a higher containment, as one version of a notice does to another.
+    A notice is ``min_percent`` of a template in one place, with all its required phrases. It gives way to
+    one that encloses it, as "CC BY-NC" does to "CC BY-NC-SA 4.0". An SPDX tag names every license of its
+    expression, without the endings ``-only``, ``-or-later`` and ``+``.
 
-    Null and empty texts match nothing. Rows with the same id, or with none, count as one document.
-    Further columns are ignored.
+    Columns: ``doc_id``, ``license``, ``form``, ``containment`` (0 to 1), ``first_word`` and ``last_word`` of
+    the best such place, counted from 0 (among equals the earliest), and a tag's ``expression`` as written.
+
+    Null and empty texts match nothing, and very long ones are scanned to their end. Rows with the same id,
+    or with none, count as one document. Further columns are ignored, and an empty table gives no rows.
     """
     if not (0 < min_percent <= 100 and 0 < recall < 1):
         raise ValueError("min_percent must be from 1 to 100, and recall between 0 and 1")
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates must have from 1 to {MAX_TEMPLATE_CHARS} characters in all")
     known = _with_shingles(_as_table(docs.sparkSession, templates))
-    sizes = [size for (size,) in known.select(F.size("shingles")).collect()]
-    if min(sizes) == 0:
-        raise ValueError(f"every template needs at least {SHINGLE_WORDS} words")
+    known = known.withColumn("required", F.transform("required", lambda phrase: _shingles(_words(phrase))))
+    sizes, too_short = zip(*known.select(F.size("shingles"), F.exists("required", lambda p: F.size(p) == 0)).collect())
+    if min(sizes) == 0 or any(too_short):
+        raise ValueError(f"every template and required phrase needs at least {SHINGLE_WORDS} words")
     banding = choose_banding(sizes, min_percent, recall)
 
     index = _bands(known, PIECE, PIECE, banding).select("key", "template", F.col("start").alias("piece_start"))
-    wordings = known.select(
-        "template", "license", "form", F.array_distinct("shingles").alias("wanted"), F.size("shingles").alias("span")
-    )
-    windows = _bands(_with_shingles(docs.select("doc_id", "text")), WINDOW, STRIDE, banding)
+    wanted, span = F.array_distinct("shingles").alias("wanted"), F.size("shingles").alias("span")
+    wordings = known.select("template", "license", "form", "required", wanted, span)
+    text = whole_text("text")
+    tags = F.when(F.lower(text).contains(SPDX_TAG.text.lower()), F.regexp_extract_all(text, F.lit(TAG_AT_WORD), 1))
+    windows = _bands(_with_shingles(docs.select("doc_id", "text", tags.alias("tags"))), WINDOW, STRIDE, banding)
     hits = windows.join(F.broadcast(index), "key").join(F.broadcast(wordings), "template")
-    return _best_matches(_verified(hits, min_percent))
+    return _best_places(_named(_outermost(_verified(hits, min_percent)), templates))
 
 
 def _as_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    rows = (F.struct(*(F.lit(value).alias(name) for name, value in row._asdict().items())) for row in templates)
-    numbered = spark.range(1, numPartitions=1).select(F.posexplode(F.array(*rows)).alias("template", "row"))
+    listed = json.dumps([template._asdict() for template in templates])
+    rows = F.from_json(F.lit(listed), "array<struct<license string, form string, text string, required array<string>>>")
+    numbered = spark.range(1, numPartitions=1).select(F.posexplode(rows).alias("template", "row"))
     return numbered.select("template", "row.*")
 
 
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(whole_text(text)), F.lit(LICENSE_WORD), 0)
+
+
+def _shingles(words: Column) -> Column:
+    starts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
+    return F.transform(starts, lambda _, at: F.xxhash64(*(words[at + step] for step in range(SHINGLE_WORDS))))
+
+
 def _with_shingles(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by ``shingles``, the 64-bit hashes of its word shingles in order."""
-    words = F.col("words")
-    starts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
-    shingles = F.transform(starts, lambda _, at: F.xxhash64(*(words[at + step] for step in range(SHINGLE_WORDS))))
-    split = texts.withColumn("words", F.regexp_extract_all(F.lower(whole_text("text")), F.lit(LICENSE_WORD), 0))
-    return split.withColumn("shingles", shingles).drop("text", "words")
+    split = texts.withColumn("words", _words("text"))
+    return split.withColumn("shingles", _shingles(F.col("words"))).drop("text", "words")
 
 
 def _bands(shingled: DataFrame, width: int, stride: int, banding: Banding) -> DataFrame:
@@ -117,35 +136,65 @@ def _bands(shingled: DataFrame, width: int, stride: int, banding: Banding) -> Da
 
 
 def _verified(hits: DataFrame, min_percent: int) -> DataFrame:
-    """Keep the hits around which the text holds enough of the template, with room for inserted words."""
+    """The places around hits that hold enough of the template, with room for inserted words, and its phrases."""
     slack = F.ceil(F.col("span") * (100 - min_percent) / 100).cast("int")
     placed = hits.withColumn("origin", F.greatest(F.col("start") - F.col("piece_start") - slack, F.lit(0)))
-    placed = placed.withColumn("around", F.slice("shingles", F.col("origin") + 1, F.col("span") + WINDOW + 2 * slack))
+    stretch = F.col("origin") + 1, F.col("span") + WINDOW + 2 * slack
+    placed = placed.withColumns({"around": F.slice("shingles", *stretch), "tags": F.slice("tags", *stretch)})
+    # Most hits are on a relative of the right template. One shingle from each end of a phrase rules those out cheaply.
+    for end in (1, -1):
+        mark = F.try_element_at(F.try_element_at("required", F.lit(end)), F.lit(end))
+        placed = placed.where(F.coalesce(F.array_contains("around", mark), F.lit(True)))
     placed = placed.withColumn("found", F.array_intersect("around", "wanted"))
-
-    def word_of(end: int) -> Column:
-        return F.col("origin") + F.array_position("around", F.try_element_at("found", F.lit(end))) - 1
-
-    return placed.where(100 * F.size("found") >= min_percent * F.size("wanted")).select(
+    contained = placed.where(100 * F.size("found") >= min_percent * F.size("wanted"))
+    contained = contained.drop("shingles", "start", "piece_start", "key").distinct()
+
+    def starts_of(phrase: Column) -> Column:
+        starts = F.transform("around", lambda _, at: F.when(F.slice("around", at + 1, F.size(phrase)) == phrase, at))
+        return F.array_compact(starts)
+
+    def place(first: Column, last: Column) -> Column:
+        expression = F.when(F.isnull("license"), F.get("tags", first.cast("int")))
+        last_word = last + SHINGLE_WORDS - 1 + F.coalesce(F.regexp_count(expression, F.lit(LICENSE_WORD)), F.lit(0))
+        ends = {"first_word": F.col("origin") + first, "last_word": F.col("origin") + last_word}
+        return F.struct(*(end.cast("long").alias(name) for name, end in ends.items()), expression.alias("expression"))
+
+    whole = F.get("required", 0)
+    exactly = F.transform(starts_of(whole), lambda at: place(at, at + F.col("span") - 1))
+    roughly = place(*(F.array_position("around", F.try_element_at("found", F.lit(end))) - 1 for end in (1, -1)))
+    has_phrases = F.forall("required", lambda phrase: F.size(starts_of(phrase)) > 0)
+    return contained.select(
         "doc_id",
         "license",
         "form",
         (F.size("found") / F.size("wanted")).alias("containment"),
-        word_of(1).alias("first_word"),
-        (word_of(-1) + SHINGLE_WORDS - 1).alias("last_word"),
+        F.inline(F.when(F.size(whole) == F.col("span"), exactly).when(has_phrases, F.array(roughly))),
+        F.size("found").alias("held"),
     )
 
 
-def _best_matches(verified: DataFrame) -> DataFrame:
-    rank = F.struct(-F.col("containment"), "first_word", "last_word")
-    match = F.min_by(F.struct(*verified.columns[1:]), rank).alias("match")
-    best = verified.groupBy("doc_id", "license", "form").agg(match)
-    # A document now has at most one row for each template.
-    matches = best.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
+def _outermost(verified: DataFrame) -> DataFrame:
+    """Drop the places that lie within another of their document, or coincide with one that holds more shingles."""
+    so_far = Window.partitionBy("doc_id").orderBy("first_word", F.desc("last_word"), F.desc("held"))
+    extent = F.array("last_word", -F.col("first_word"), "held")
+    marked = verified.distinct().withColumn("outermost", extent == F.max(extent).over(so_far))
+    return marked.where("outermost").drop("outermost", "held")
+
+
+def _named(places: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """A row for each license of a place. An unknown word in lower case after a tag is prose, not an identifier."""
+    known = json.dumps({template.license.lower(): template.license for template in templates if template.license})
+    spellings = F.from_json(F.lit(known), "map<string, string>")
+
+    def identifier(word: Column) -> Column:
+        return F.coalesce(F.try_element_at(spellings, F.lower(word)), F.when(word.rlike("[A-Z0-9]"), word))
+
+    bare = F.regexp_replace("expression", r"(?i)-only\b|-or-later\b|\+|\sWITH\s+[^\s)]+", "")
+    tagged = F.transform(F.split(bare, r"(?i)[\s()]+((AND|OR)[\s(]+)?"), identifier)
+    return places.withColumn("license", F.explode(F.array_compact(F.coalesce(tagged, F.array("license")))))
 
-    def beats(other: Column, own: Column) -> Column:
-        overlap = (other["first_word"] <= own["last_word"]) & (own["first_word"] <= other["last_word"])
-        return overlap & (other["containment"] > own["containment"])
 
-    unbeaten = F.filter("matches", lambda own: ~F.exists("matches", lambda other: beats(other, own)))
-    return matches.select("doc_id", F.inline(unbeaten))
+def _best_places(named: DataFrame) -> DataFrame:
+    rank = F.struct(-F.col("containment"), "first_word", "last_word", "expression")
+    best = F.min_by(F.struct("containment", "first_word", "last_word", "expression"), rank).alias("best")
+    return named.groupBy("doc_id", "license", "form").agg(best).select("doc_id", "license", "form", "best.*")
