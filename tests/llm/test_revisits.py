@@ -2,8 +2,11 @@
 
 import gzip
 import random
+import tracemalloc
+from base64 import b32encode, b64encode
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from hashlib import sha1, sha256
 
 import pyarrow as pa
 import pytest
@@ -11,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import largest_partition_share
 from tests.llm.corpora import with_clashes
+from wattfold.llm import warc
 from wattfold.llm.revisits import NOT_MODIFIED_PROFILE, canonical_url, resolve_revisits
+from wattfold.llm.validators import canonical_digest, canonical_time
 from wattfold.llm.warc import RECORD_FIELDS, parse_archives, read_warc
 
 URL = "http://example.org/a"
@@ -82,6 +87,56 @@ def test_validators_decide_from_the_strongest_down(resolve):
     assert all((row.payload == b"page") == (row.headers is not None) == (row.outcome == "resolved") for row in rows)
 
 
+def test_spellings_of_digests_and_dates(spark):
+    def canonical(function, texts):
+        return set(spark.range(1).select(F.transform(F.lit(texts), function)).first()[0])
+
+    for label, digest in (("SHA-1", sha1(b"page")), ("sha256", sha256(b"page"))):
+        encoded = [digest.hexdigest().upper(), *(encode(digest.digest()).decode() for encode in (b32encode, b64encode))]
+        assert canonical(canonical_digest, [f"{label}:{e}" for e in encoded]) == {f"{digest.name}:{digest.hexdigest()}"}
+    assert canonical(canonical_digest, [None, "", "sha1:", "sha1:" + "?" * 27]) == {None, "sha1:" + "?" * 27}
+    dates = ["Sun, 06 Nov 1994 08:49:37 GMT", "Sunday, 06-Nov-94 08:49:37 GMT", "Sun Nov  6 08:49:37 1994"]
+    assert canonical(canonical_time, [*dates, "6 Nov 1994 09:49:37 +0100", "1994-11-06T08:49:37Z"]) == {"784111777"}
+    assert canonical(canonical_time, [None, "", "31 Feb 1994 08:49:37"]) == {None, "31 feb 1994 08:49:37"}
+
+
+def test_equal_validators_resolve_however_an_archive_states_them_and_others_do_not(spark):
+    def digest(body):
+        return f"WARC-Payload-Digest: sha1:{sha1(body).hexdigest()}\r\n"
+
+    def answer(header):
+        return f"HTTP/1.1 304 Not Modified\r\n{header}\r\n\r\n".encode()
+
+    fields = f"WARC-Record-ID: <urn:a>\r\nWARC-Payload-Digest: sha1:{b32encode(sha1(b'page').digest()).decode()}\r\n"
+    stored = b'HTTP/1.1 200 OK\r\nETag: "1"\r\nLast-Modified: Sun, 06 Nov 1994 08:49:37 GMT\r\n\r\npage'
+    equal_and_different = [
+        [(answer('ETag: "1"'), digest(b"page")), (answer('ETag: "1"'), digest(b"other"))],
+        [(answer(f'ETag: "{tag}"'), digest(b"")) for tag in (1, 2)],
+        [(answer(f"Last-Modified: Sun Nov  6 08:49:{second} 1994"), "") for second in (37, 38)],
+        [(b"", f'WARC-Etag: "{tag}"\r\n') for tag in (1, 2)],
+        [(b"", f"WARC-Refers-To: <urn:{name}>\r\n") for name in "ab"],
+        [(b"", f"WARC-Refers-To-Date: {year}-01-01T00:00:00Z\r\n") for year in (2024, 2023)],
+    ]
+    revisits = [serialized("revisit", day, *case) for day, case in enumerate(sum(equal_and_different, []), 10)]
+    profiled = b"".join(revisits).replace(b"revisit\r\n", f"revisit\r\nWARC-Profile: {PROFILE}\r\n".encode())
+    content = serialized("response", "01", stored, fields) + profiled
+    archive = spark.createDataFrame([("a", content)], "path string, content binary")
+    rows = resolve_revisits(parse_archives(archive)).orderBy("fetched_at").select("outcome", "payload").collect()
+    assert list(map(tuple, rows)) == [("resolved", b"page"), ("validator_mismatch", None)] * len(equal_and_different)
+
+
+def test_an_archive_is_streamed_and_an_oversized_record_is_cut(tmp_path):
+    with (tmp_path / "large #1.warc").open("wb") as archive:
+        for megabytes in [*[1] * 60, 60, 1]:
+            archive.write(serialized("resource", "01", bytes(megabytes << 20)))
+    tracemalloc.start()
+    batches = warc._parse([pa.record_batch({"path": [f"file:{archive.name}"]})], max_record_bytes=2 << 20)
+    truncated = [flag for batch in batches for flag in batch["truncated"].to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert truncated == [*[False] * 60, True, False] and peak < 30 << 20
+
+
 def test_only_permitted_headers_are_updated(resolve):
     stored = [("Content-Length", "4"), ("Set-Cookie", "a"), ("set-cookie", "b"), ("X-Hop", "old"), ("Server", "s")]
     update = [("content-length", "0"), ("SET-COOKIE", "c"), ("Connection", "close , X-Hop"), ("X-Hop", "new")]

@@ -5,10 +5,13 @@ earlier full response for the same URL, provided that their validators agree, an
 stored ones updated by the new (RFC 9111, sections 3.2 and 4.3.4).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattfold.llm.scratch import Scratch
+from wattfold.llm.validators import EMPTY_DIGESTS, canonical_digest, canonical_tag, canonical_time
 from wattfold.operators.joins import join_skewed
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
@@ -61,14 +64,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``response_fetched_at`` of the latest strictly earlier, whole response with status 200; the merged
     ``headers`` and the ``payload``, both null unless it was resolved; and one of these as ``outcome``:
 
-    - ``resolved``: the strongest validator that both have agrees, or neither has any.
+    - ``resolved``: the strongest validator that both have agrees, in whatever spelling, or neither has any.
+      From the strongest down they are the payload digest (unless it is that of the revisit's own empty
+      body), the entity tag, the time of the last change, and the record or date that the revisit refers to.
     - ``validator_mismatch``: it differs, so the crawl lacks the version that the server confirmed.
     - ``unverifiable``: there are validators, but none on both sides.
     - ``no_earlier_response``, or ``invalid`` for a revisit without a usable URL or date.
 
     Of responses from the same instant the greatest id wins. Repeated revisits each get a row, null
-    headers count as none, and further columns are ignored. Payloads are shuffled once, after the
-    matching, and neither a URL nor a response with very many revisits is gathered in one task.
+    headers count as none, further columns are ignored, and an empty table gives no rows. Payloads of any
+    length come back whole. They are shuffled once, after the matching, and neither a URL nor a response
+    with very many revisits is gathered in one task.
     """
     scratch = Scratch(records.sparkSession)
     kind, status = F.col("record_type"), F.col("status")
@@ -83,7 +89,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             "record_id",
             F.monotonically_increasing_id().alias("row"),
             "url",
-            "payload_digest",
+            _page_digest().alias("payload_digest"),
+            F.coalesce(F.get(_values(headers, "etag"), 0), "etag").alias("etag"),
+            F.coalesce(F.get(_values(headers, "last-modified"), 0), "last_modified").alias("last_modified"),
+            "refers_to",
+            "refers_to_date",
             headers.alias("headers"),
             "payload",
         )
@@ -135,7 +145,7 @@ def _with_latest_response(timeline: DataFrame, scratch: Scratch) -> DataFrame:
     order = ["canonical_url", "fetched_at", "is_response", "record_id", "row"]
     # Range bounds come from a sample, so they are fixed once for both uses below.
     ranged = scratch.store(timeline.repartitionByRange(*order).withColumn("range_id", F.spark_partition_id()))
-    response = F.when(F.col("is_response"), F.struct(*order, "payload_digest", "headers"))
+    response = F.when(F.col("is_response"), F.struct(*order, "payload_digest", "etag", "last_modified", "headers"))
 
     # This window, and the broadcast of its result, see one row for each range.
     earlier_ranges = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -153,24 +163,31 @@ def _with_latest_response(timeline: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _validation() -> Column:
-    own = _validators(F.col("payload_digest"), F.col("headers"))
-    stored = _validators(F.col("response.payload_digest"), F.col("response.headers"))
+    def agree(name: str, canonical: Callable[[Column], Column]) -> Column:
+        return canonical(F.col(name)) == canonical(F.col(f"response.{name}"))
+
     # Digests of different algorithms say nothing about each other.
-    same_algorithm = F.substring_index(own[0], ":", 1) == F.substring_index(stored[0], ":", 1)
-    digests, *others = (mine == theirs for mine, theirs in zip(own, stored))
-    agree = F.coalesce(F.when(same_algorithm, digests), *others)
-    nothing_to_check = F.coalesce(*own, *stored[1:]).isNull()
+    same_algorithm = agree("payload_digest", lambda digest: F.substring_index(digest, ":", 1))
+    verdict = F.coalesce(
+        F.when(same_algorithm, F.col("payload_digest") == F.col("response.payload_digest")),
+        agree("etag", canonical_tag),
+        agree("last_modified", canonical_time),
+        F.btrim("refers_to", F.lit("<> ")) == F.btrim("response.record_id", F.lit("<> ")),
+        F.unix_seconds("refers_to_date") == F.unix_seconds("response.fetched_at"),
+    )
+    claims = "payload_digest", "etag", "last_modified", "refers_to", "response.etag", "response.last_modified"
+    nothing_to_check = F.isnull(F.coalesce(*claims)) & F.isnull("refers_to_date")
     return (
-        F.when(F.coalesce(agree, nothing_to_check), "resolved")
-        .when(~agree, "validator_mismatch")
+        F.when(F.coalesce(verdict, nothing_to_check), "resolved")
+        .when(~verdict, "validator_mismatch")
         .otherwise("unverifiable")
     )
 
 
-def _validators(payload_digest: Column, headers: Column) -> list[Column]:
-    """The payload digest, the entity tag without its mark of weakness, and the time of the last change."""
-    tag, modified = (F.get(_values(headers, name), 0) for name in ("etag", "last-modified"))
-    return [F.lower(payload_digest), F.regexp_replace(tag, "^W/", ""), modified]
+def _page_digest() -> Column:
+    """A record's payload digest in canonical form. That of a revisit's own empty body says nothing of the page."""
+    digest = canonical_digest(F.col("payload_digest"))
+    return F.when((F.col("record_type") == "response") | ~digest.isin(EMPTY_DIGESTS), digest)
 
 
 def _values(headers: Column, name: str) -> Column:

@@ -6,13 +6,17 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from typing import BinaryIO
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattfold.llm.workers import prepare_workers
+from wattfold.sources.files import Folder
 
 RECORD_FIELDS = pa.schema(
     {
@@ -23,6 +27,10 @@ RECORD_FIELDS = pa.schema(
         "fetched_at": pa.timestamp("us", "UTC"),
         "profile": pa.string(),
         "payload_digest": pa.string(),
+        "etag": pa.string(),
+        "last_modified": pa.string(),
+        "refers_to": pa.string(),
+        "refers_to_date": pa.timestamp("us", "UTC"),
         "truncated": pa.bool_(),
         "status": pa.int32(),
         "headers": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
@@ -33,64 +41,100 @@ MALFORMED = "malformed"
 GZIP_MAGIC = b"\x1f\x8b"
 STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})\b")
 BATCH_BYTES, BATCH_ROWS = 4 * 1024 * 1024, 4096
+MAX_RECORD_BYTES = 1024 * 1024 * 1024
+# Headers of more than this are damage, and so is a longer line between two records.
+MAX_HEADER_BYTES = 1024 * 1024
+# The file systems that a task can read as a stream, by their scheme in Spark and in Arrow.
+STREAMED_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfss": "abfss"}
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives under a path. A task holds one archive as stored, and unpacks it gradually."""
-    return parse_archives(spark.read.format("binaryFile").load(path))
+def read_warc(spark: SparkSession, path: str, *, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """The records of all archives under a path, as :func:`parse_archives` describes them.
+
+    Tasks get only the archives' paths and read them as streams, so an archive may have any size and a
+    task holds a few MB of records at a time. On a file system that Arrow cannot open, Spark hands over
+    each archive whole, up to 2 GB.
+    """
+    archives = spark.read.format("binaryFile").load(path)
+    if urlsplit(Folder(spark, path).full_path()).scheme in STREAMED_SCHEMES:
+        return _parse_all(archives.select("path"), max_record_bytes)
+    return parse_archives(archives, max_record_bytes=max_record_bytes)
 
 
-def parse_archives(archives: DataFrame) -> DataFrame:
+def parse_archives(archives: DataFrame, *, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """A row for each record of archives given as ``path`` and ``content``.
 
     HTTP responses are split into ``status``, ``headers`` and ``payload``, which keeps its transfer and
     content encodings. Any other block is all payload. Missing fields and unreadable dates are null.
     A damaged stretch gives one row of the type ``malformed``, and reading goes on at the next record
-    unless the compression is broken. A null or empty archive has no records.
+    unless the compression is broken. A block beyond ``max_record_bytes`` is cut there and marked
+    ``truncated``. A null or empty archive has no records, nor has an empty table.
     """
+    return _parse_all(archives.select("path", "content"), max_record_bytes)
+
+
+def _parse_all(archives: DataFrame, max_record_bytes: int) -> DataFrame:
     prepare_workers(archives.sparkSession)
-    return archives.select("path", "content").mapInArrow(_parse, from_arrow_schema(RECORD_FIELDS))
+    return archives.mapInArrow(partial(_parse, max_record_bytes=max_record_bytes), from_arrow_schema(RECORD_FIELDS))
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, io.BufferedReader]]:
+    for archive in (row for batch in batches for row in batch.to_pylist()):
+        if "content" in archive:
+            raw = io.BytesIO(archive["content"] or b"")
+        else:
+            scheme, _, rest = archive["path"].partition(":")
+            files, name = FileSystem.from_uri(f"{STREAMED_SCHEMES[scheme]}:{quote(rest, safe='/:@')}")
+            raw = files.open_input_stream(name, compression=None, buffer_size=BATCH_BYTES)
+        with io.BufferedReader(raw) as stream:
+            yield archive["path"], stream
+
+
+def _parse(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for record in _records(content.as_py() or b""):
-                records.append(record | {"archive": path})
-                size += len(record.get("payload", b""))
-                if size >= BATCH_BYTES or len(records) >= BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(records, RECORD_FIELDS)
-                    records, size = [], 0
+    for path, stream in _opened(batches):
+        for record in _records(stream, max_record_bytes):
+            records.append(record | {"archive": path})
+            size += len(record.get("payload", b""))
+            if size >= BATCH_BYTES or len(records) >= BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(records, RECORD_FIELDS)
+                records, size = [], 0
     yield pa.RecordBatch.from_pylist(records, RECORD_FIELDS)
 
 
-def _records(content: bytes) -> Iterator[dict]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(GZIP_MAGIC) else io.BytesIO(content)
+def _records(stored: io.BufferedReader, max_record_bytes: int) -> Iterator[dict]:
+    stream = gzip.open(stored) if stored.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC) else stored
     in_damage = False
     try:
-        for line in filter(bytes.strip, stream):
-            record = _record(stream) if line.startswith(b"WARC/") else None
+        for line in filter(bytes.strip, iter(partial(stream.readline, MAX_HEADER_BYTES), b"")):
+            record = _record(stream, max_record_bytes) if line.startswith(b"WARC/") else None
             if record or not in_damage:
                 yield record or {"record_type": MALFORMED}
             in_damage = not record
-    except (EOFError, OSError, zlib.error):
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        # An error of the file system is no damage: it fails the task, which Spark then retries.
         yield {"record_type": MALFORMED}
 
 
-def _record(stream: BinaryIO) -> dict | None:
+def _record(stream: BinaryIO, max_record_bytes: int) -> dict | None:
     fields = {name.lower(): value for name, value in _header_fields(stream)}
     length = fields.get("content-length", "")
     if not re.fullmatch("[0-9]{1,10}", length):
         return None
-    block = b"".join(_parts(stream, int(length)))
+    block = b"".join(_parts(stream, min(int(length), max_record_bytes)))
+    for _ in _parts(stream, int(length) - len(block)):
+        pass
     record = {
         "record_id": fields.get("warc-record-id"),
         "record_type": fields.get("warc-type", "").lower() or None,
         "url": fields.get("warc-target-uri", "").strip("<>") or None,
-        "fetched_at": _instant(fields.get("warc-date", "")),
+        "fetched_at": _instant(fields.get("warc-date")),
         "profile": fields.get("warc-profile"),
         "payload_digest": fields.get("warc-payload-digest"),
+        "etag": fields.get("warc-etag"),
+        "last_modified": fields.get("warc-last-modified"),
+        "refers_to": fields.get("warc-refers-to"),
+        "refers_to_date": _instant(fields.get("warc-refers-to-date")),
         "truncated": "warc-truncated" in fields or len(block) < int(length),
         "payload": block,
     }
@@ -110,8 +154,9 @@ def _parts(stream: BinaryIO, length: int) -> Iterator[bytes]:
 
 def _header_fields(stream: BinaryIO) -> list[tuple[str, str]]:
     """Read ``name: value`` lines up to an empty line. An indented line continues the one before."""
-    fields = []
-    while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
+    fields, room = [], MAX_HEADER_BYTES
+    while line := stream.readline(room).rstrip(b"\r\n").decode(errors="replace"):
+        room -= len(line)
         if line[0] in " \t" and fields:
             fields[-1] = fields[-1][0], f"{fields[-1][1]} {line.strip()}"
         else:
@@ -120,7 +165,9 @@ def _header_fields(stream: BinaryIO) -> list[tuple[str, str]]:
     return fields
 
 
-def _instant(text: str) -> datetime | None:
+def _instant(text: str | None) -> datetime | None:
+    if not text:
+        return None
     try:
         parsed = datetime.fromisoformat(text)
         return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
