@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import groups_by_brute_force, with_clashes
-from wattfold.llm.embedding_dedup import calibrate, count_collisions, embedding_near_duplicates
+from wattfold.llm.collisions import calibrate, enough_collisions
+from wattfold.llm.embedding_dedup import embedding_near_duplicates
 from wattfold.llm.queries import embedding_near_dedup
 
 
@@ -25,11 +26,19 @@ def by_brute_force(matrix):
 
 
 @pytest.mark.parametrize("targets", [0, 1, 64, 255, 256])
-@pytest.mark.parametrize(("projections", "window"), [(12, 2.0), (1, 2.0), (32, 15.0)])
+@pytest.mark.parametrize(("projections", "window"), [(12, 40), (1, 2), (48, 200)])
 def test_collisions_in_sorted_projections_equal_a_direct_count(targets, projections, window):
-    points = np.random.default_rng(1).integers(-9, 9, (40 + targets, projections)).astype(float)
-    queries, others = np.split(points, [40])
-    assert (count_collisions(queries, others, window) == (abs(queries[:, None] - others) <= window).sum(axis=2)).all()
+    queries, others = np.split(np.random.default_rng(1).integers(256, size=(40 + targets, projections)), [40])
+    counts = (abs(queries[:, None] - others) <= window).sum(axis=2)
+    for least in range(1, projections + 1):
+        bits = enough_collisions(queries.astype(np.uint8), others.astype(np.uint8), window, least)
+        assert np.array_equal(np.unpackbits(bits, axis=1, bitorder="little").nonzero(), np.nonzero(counts >= least))
+
+
+def test_the_count_lets_next_to_no_unrelated_pair_through():
+    search = calibrate(10**9, 0.95, 0.9999, 1024, 0)
+    queries, targets = np.split(search.sketches(units(np.random.default_rng(1).normal(size=(2000, 64)))), 2)
+    assert np.bitwise_count(enough_collisions(queries, targets, search.window, search.min_collisions)).sum() < 10
 
 
 def test_crowded_cells_and_many_cuttings_count_every_link_once(spark):
@@ -71,7 +80,10 @@ def test_an_empty_table(spark):
     assert embedding_near_duplicates(table(spark, [])).isEmpty()
 
 
-def test_the_query_agrees_with_brute_force(spark, sample):
-    stored = spark.read.parquet(f"{sample}/embeddings.parquet").orderBy("vec_id").collect()
-    expected = by_brute_force(np.array([row.embedding for row in stored]))
-    assert sorted(map(tuple, embedding_near_dedup(spark, sample).collect())) == expected
+def test_the_query_agrees_with_brute_force_on_planted_pairs(spark, sample, tmp_path):
+    stored = np.array([row.embedding for row in spark.read.parquet(f"{sample}/embeddings.parquet").collect()])
+    matrix = np.vstack([stored, units(stored) + 0.32 * units(np.random.default_rng(3).normal(size=stored.shape))])
+    table(spark, list(enumerate(matrix.tolist()))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = by_brute_force(matrix)
+    assert sorted(map(tuple, embedding_near_dedup(spark, str(tmp_path)).collect())) == expected
+    assert 100 < sum(not kept for *_, kept in expected) < len(stored)

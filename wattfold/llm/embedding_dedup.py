@@ -1,36 +1,34 @@
 """Near-duplicate embeddings, found by counting collisions in sorted random projections.
 
-Unit vectors at distance d lie N(0, d) apart on a Gaussian direction. So a near neighbour falls
-into the window centred on a vector's own projection on almost every direction, and others on few.
-Pairs with enough such collisions are verified exactly (Huang et al., "Query-Aware
-Locality-Sensitive Hashing", VLDB 2015).
-
-A window holds a fixed share of all vectors, so counting over a whole table would be quadratic.
-Random hyperplanes therefore cut the table into cells, the units that Spark distributes, and cut
-it anew often enough for a near pair to share a cell at least once.
+The search moves only ids and sketches (see :mod:`wattfold.llm.collisions`). Vectors are fetched just
+for the pairs whose count passes, and verified exactly in one step, however large the table is.
+
+A window holds a fixed share of all vectors, so counting over a whole table would be quadratic. The
+signs of further projections therefore cut the table into cells, the units that Spark distributes,
+and cut it anew often enough for a near pair to share a cell at least once.
 """
 
-from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate
-from math import acos, ceil, comb, erf, log, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattfold.llm.collisions import PROJECTIONS, Search, calibrate, enough_collisions
 from wattfold.llm.linking import FOUND, classes_of, label_rows, summarize_links
 from wattfold.llm.scratch import Scratch
-from wattfold.llm.workers import prepare_workers
+from wattfold.llm.workers import prepare_workers, spread_by
 from wattfold.operators.joins import join_skewed
+from wattfold.operators.ordering import with_position
 from wattfold.operators.sizing import fits_broadcast
 
-PROJECTIONS = 32
-# A window reaches this many times the greatest linked distance to either side.
-WINDOW_RADII = 2.0
-# Each cutting shuffles the vectors once. This many share a job, which bounds the disk in use.
-CUTTINGS_PER_JOB = 2
+# Each cutting shuffles the sketches once. This many share a job, which bounds the disk in use.
+CUTTINGS_PER_JOB = 8
+# This many are searched beforehand, only to put likely partners side by side.
+LINING_UP_CUTTINGS = 3
+# A node, its label, and the label of a node with which it has enough collisions.
+PARTNERS = "node long, label long, partner long"
 
 
 def embedding_near_duplicates(
@@ -43,9 +41,10 @@ def embedding_near_duplicates(
     at the threshold is found with a chance of at least ``recall``, closer ones more surely and equal
     ones always. No pair below it is linked.
 
-    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
-    and vectors of different lengths do not link. Repeated rows link with each other, a null id names
-    a component only if it has no other, and further columns are ignored.
+    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
+    Vectors of any length count in full, but those of different lengths do not link. Repeated rows link
+    with each other, a null id names a component only if it has no other, further columns are ignored,
+    and an empty table gives no rows.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")
@@ -59,125 +58,108 @@ def embedding_near_duplicates(
     classes = scratch.store(classes_of(rows, "vec_id"))
     search = calibrate(classes.count(), min_cosine, recall, cell_rows, seed)
 
-    @F.arrow_udf("array<long>")
-    def cells_of(embeddings: pa.Array) -> pa.Array:
-        return search.cells(embeddings)
+    @F.arrow_udf("sketch binary, cells array<long>")
+    def project(embeddings: pa.Array) -> pa.Array:
+        return _project(embeddings, search)
+
+    by_node = whole.dropna(subset="digest").select(F.col("row").alias("node"), vector)
+    projected = by_node.select("node", project(vector).alias("projected")).select("node", "projected.*")
+    sketches = scratch.store(projected.join(classes, "node", "semi"))
+    candidates = _candidates(sketches, search, cell_rows, scratch)
+
+    fetched = candidates.join(classes.select("node", "copies"), "node").join(by_node, "node")
+    blocks = fetched.withColumns({"low": F.least("label", "partner"), "high": F.greatest("label", "partner")})
+    blocks = spread_by(blocks, "low", "high").groupBy("low", "high")
+    found = scratch.store(blocks.applyInArrow(lambda block: _verify(block, min_cosine), FOUND))
+    scratch.release(whole, sketches, candidates)
+    return label_rows(rows, "vec_id", classes, found).select("vec_id", "n_links", "component_id", "kept")
+
 
-    distinct = classes.join(whole.select(F.col("row").alias("node"), vector), "node")
-    distinct = scratch.store(distinct.select("node", "copies", vector, cells_of(vector).alias("cells")))
-    scratch.release(whole)
-    placed = distinct.select("node", "copies", vector, F.posexplode("cells").alias("cutting", "cell"))
+def _candidates(sketches: DataFrame, search: Search, cell_rows: int, scratch: Scratch) -> DataFrame:
+    """Label the nodes in groups of ``cell_rows``, and list for each node the groups in which it has a candidate.
+
+    A pair thus belongs to one pair of groups, however many cuttings find it, and no pairs are listed.
+    """
+    in_cells = F.posexplode("cells").alias("cutting", "cell")
     # A crowded cell is split into tiles, and each two of its tiles meet in a task of their own.
-    crowded = placed.groupBy("cutting", "cell").agg(F.ceil(F.count("*") / (1.5 * cell_rows)).alias("tiles"))
-    crowded = scratch.store(crowded.where(F.col("tiles") > 1))
-    tiles = F.coalesce("tiles", F.lit(1))
-    placed = join_skewed(placed, crowded, ["cutting", "cell"], "left", small=fits_broadcast(crowded)).select(
-        *placed.columns,
-        F.pmod(F.xxhash64("node"), tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
-    )
-    found = [
-        scratch.store(
-            placed.where(F.col("cutting").between(first, first + CUTTINGS_PER_JOB - 1))
-            .groupBy("cutting", "cell", F.least("tile", "other"), F.greatest("tile", "other"))
-            .applyInArrow(lambda block: search.links(block), FOUND)
-        )
+    sizes = sketches.select(in_cells).groupBy("cutting", "cell").count()
+    crowded = sizes.select("cutting", "cell", F.ceil(F.col("count") / (1.5 * cell_rows)).alias("tiles"))
+    crowded, tiles = scratch.store(crowded.where(F.col("tiles") > 1)), F.coalesce("tiles", F.lit(1))
+
+    def partners(labelled: DataFrame, first: int, cuttings: int, lining_up: bool) -> DataFrame:
+        placed = labelled.select("node", "label", "sketch", in_cells)
+        placed = placed.where(F.col("cutting").between(first, first + cuttings - 1))
+        placed = join_skewed(placed, crowded, ["cutting", "cell"], "left", small=fits_broadcast(crowded))
+        other = F.col("tile") if lining_up else F.explode(F.sequence(F.lit(0), tiles - 1))
+        placed = placed.withColumn("tile", F.pmod(F.xxhash64("node"), tiles)).withColumn("other", other)
+        block = F.xxhash64("cutting", "cell", F.least("tile", "other"), F.greatest("tile", "other")).alias("block")
+        blocks = placed.select("cell", block, "node", "label", "sketch", (F.col("tile") - F.col("other")).alias("side"))
+        blocks = spread_by(blocks, "block").groupBy("block", "cell")
+        return blocks.applyInArrow(lambda rows: _partners(rows, search, lining_up), PARTNERS)
+
+    nearby = partners(sketches.withColumn("label", F.col("node")), 0, LINING_UP_CUTTINGS, lining_up=True)
+    anchors = nearby.select("node", "partner").union(sketches.select("node", "node"))
+    anchors = scratch.store(anchors.groupBy("node").agg(F.min("partner").alias("anchor")))
+    lined_up = with_position(anchors, [], ["anchor", "node"], "position")
+    labels = scratch.store(lined_up.select("node", F.ceil(F.col("position") / cell_rows).alias("label")))
+    parts = [
+        scratch.store(partners(sketches.join(labels, "node"), first, CUTTINGS_PER_JOB, lining_up=False))
         for first in range(0, search.cuttings, CUTTINGS_PER_JOB)
     ]
-    scratch.release(distinct, crowded)
-    labelled = label_rows(rows, "vec_id", classes, reduce(DataFrame.union, found))
-    return labelled.select("vec_id", "n_links", "component_id", "kept")
-
-
-@dataclass(frozen=True)
-class Search:
-    """Settings that reach a given recall, and the work that tasks do with them."""
-
-    min_cosine: float
-    hyperplanes: int
-    cuttings: int
-    window: float
-    min_collisions: int
-    seed: int
-
-    def cells(self, embeddings: pa.ListArray) -> pa.Array:
-        """The cell of each vector in every cutting. Vectors of different lengths never share one."""
-        lengths = embeddings.value_lengths().to_numpy()
-        cells = np.empty((len(lengths), self.cuttings), np.int64)
-        for length in np.unique(lengths).tolist():
-            units = _unit_vectors(embeddings.filter(lengths == length))
-            cells[lengths == length] = self._sides(units, self.cuttings) + (length << self.hyperplanes)
-        return pa.array(list(cells), pa.list_(pa.int64()))
-
-    def _sides(self, units: np.ndarray, cuttings: int) -> np.ndarray:
-        """For each vector and each of the first cuttings, its sides of that cutting's hyperplanes as bits."""
-        normals = np.random.default_rng([self.seed, 0]).normal(size=(cuttings * self.hyperplanes, units.shape[1]))
-        above = (units @ normals.T > 0).reshape(len(units), cuttings, self.hyperplanes)
-        return above @ (1 << np.arange(self.hyperplanes))
-
-    def links(self, block: pa.Table) -> pa.Table:
-        """The links within a tile, or between two tiles of a cell, that no earlier cutting has found."""
-        tile, other = block["tile"].to_numpy(), block["other"].to_numpy()
-        units = _unit_vectors(block["embedding"].combine_chunks())
-        queries, targets = np.flatnonzero(tile <= other), np.flatnonzero(tile >= other)
-        projected = units @ np.random.default_rng([self.seed, 1]).normal(size=(units.shape[1], PROJECTIONS))
-        frequent = count_collisions(projected[queries], projected[targets], self.window) >= self.min_collisions
-        if tile[0] == other[0]:
-            frequent = np.triu(frequent, 1)
-
-        rows, columns = frequent.any(axis=1), frequent.any(axis=0)
-        queries, targets = queries[rows], targets[columns]
-        near = frequent[rows][:, columns] & (units[queries] @ units[targets].T >= self.min_cosine)
-        # Earlier cells are worked out again here, because in a large table their list outweighs the vector.
-        earlier = (self._sides(units[side], block["cutting"][0].as_py()).T for side in (queries, targets))
-        for query_cells, target_cells in zip(*earlier):
-            near &= query_cells[:, None] != target_cells
-            if not near.any():
-                break
-        left, right = np.nonzero(near)
-        return summarize_links(block["node"].to_numpy(), block["copies"].to_numpy(), queries[left], targets[right])
-
-
-def calibrate(count: int, min_cosine: float, recall: float, cell_rows: int, seed: int) -> Search:
-    """Choose settings for ``count`` vectors. The cuttings and the count may each lose half of 1 - recall."""
-    loss = (1 - recall) / 2
-    hyperplanes = ceil(log2(max(count / cell_rows, 1)))
-    together = (1 - acos(min_cosine) / pi) ** hyperplanes
-    cuttings = ceil(log(loss) / log(1 - together)) if together < 1 else 1
-    hit = erf(WINDOW_RADII / sqrt(2))
-    chances = (comb(PROJECTIONS, hits) * hit**hits * (1 - hit) ** (PROJECTIONS - hits) for hits in range(PROJECTIONS))
-    min_collisions = sum(at_most <= loss for at_most in accumulate(chances))
-    return Search(min_cosine, hyperplanes, cuttings, WINDOW_RADII * sqrt(2 - 2 * min_cosine), min_collisions, seed)
-
-
-def count_collisions(queries: np.ndarray, targets: np.ndarray, window: float) -> np.ndarray:
-    """For each query and target, on how many projections the target lies in the window around the query.
-
-    Each binary digit of the counts is an array of its own, so that one machine word counts for 64 targets.
-    """
-    digits = []
-    for seen, (centres, values) in enumerate(zip(queries.T, targets.T), 1):
-        carry = _in_windows(centres, values, window)
-        for place, digit in enumerate(digits):
-            digits[place], carry = digit ^ carry, digit & carry
-        if seen.bit_length() > len(digits):
-            digits.append(carry)
-    collisions = np.zeros((len(queries), len(targets)), np.uint8)
-    for digit in reversed(digits):
-        collisions += collisions
-        collisions += np.unpackbits(digit.view(np.uint8), axis=1, count=len(targets), bitorder="little")
-    return collisions
-
-
-def _in_windows(centres: np.ndarray, values: np.ndarray, window: float) -> np.ndarray:
-    """For each centre, a bit for every value in its window: the difference of two prefixes of the sorted values."""
-    order = np.argsort(values)
-    prefixes = np.zeros((len(values) + 1, len(values) // 64 + 1), "<i8")
-    prefixes[np.arange(1, len(prefixes)), order >> 6] = 1 << (order & 63)
-    np.bitwise_or.accumulate(prefixes, out=prefixes)
-    first = np.searchsorted(values[order], centres - window)
-    end = np.searchsorted(values[order], centres + window, side="right")
-    return prefixes.take(first, axis=0) ^ prefixes.take(end, axis=0)
+    candidates = scratch.store(reduce(DataFrame.union, parts).distinct())
+    scratch.release(crowded, anchors, labels, *parts)
+    return candidates
+
+
+def _project(embeddings: pa.ListArray, search: Search) -> pa.StructArray:
+    lengths = embeddings.value_lengths().to_numpy()
+    sketches, cells = np.empty((len(lengths), PROJECTIONS), np.uint8), np.empty((len(lengths), search.cuttings), int)
+    for length in np.unique(lengths).tolist():
+        units = _unit_vectors(embeddings.filter(lengths == length))
+        sketches[lengths == length], cells[lengths == length] = search.sketches(units), search.cells(units)
+    listed = pa.ListArray.from_arrays(np.arange(len(cells) + 1) * search.cuttings, cells.ravel())
+    return pa.StructArray.from_arrays([pa.array(map(bytes, sketches), pa.binary()), listed], ["sketch", "cells"])
+
+
+def _partners(block: pa.Table, search: Search, least_only: bool) -> pa.Table:
+    """Within a tile, or between two tiles of a cell: the labels of each node's candidates, or only the least."""
+    block = block.sort_by("label")
+    nodes, labels, side = (block[name].to_numpy() for name in ("node", "label", "side"))
+    sketches = np.frombuffer(b"".join(block["sketch"].to_numpy()), np.uint8).reshape(-1, PROJECTIONS)
+    queries, targets = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+    passed = enough_collisions(sketches[queries], sketches[targets], search.window, search.min_collisions)
+    if side[0] == 0:
+        passed[queries, queries >> 3] ^= (1 << (queries & 7)).astype(np.uint8)
+    # Few queries have any candidate, and only theirs are spelled out.
+    lucky = passed.any(axis=1)
+    pairs = np.unpackbits(passed[lucky], axis=1, count=len(targets), bitorder="little").view(bool)
+    if not pairs.size:
+        rows, partners = queries[:0], labels[:0]
+    elif least_only:
+        rows, partners = queries[lucky], labels[targets[pairs.argmax(axis=1)]]
+    else:
+        directions = [(queries[lucky], labels[targets], pairs)]
+        if side.any():
+            directions.append((targets, labels[queries[lucky]], pairs.T))
+        rows, partners = np.hstack([_marked_labels(*direction) for direction in directions])
+    return pa.table({"node": nodes[rows], "label": labels[rows], "partner": partners})
+
+
+def _marked_labels(rows: np.ndarray, sorted_labels: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Each row, once for every label under which it marks a column, and those labels."""
+    names, starts = np.unique(sorted_labels, return_index=True)
+    marking, marked = np.logical_or.reduceat(marks, starts, axis=1).nonzero()
+    return np.array([rows[marking], names[marked]])
+
+
+def _verify(block: pa.Table, min_cosine: float) -> pa.Table:
+    """The links among the candidates within one group, or between those of two."""
+    side = block["label"].to_numpy() - block["partner"].to_numpy()
+    units = _unit_vectors(block["embedding"].combine_chunks())
+    queries, targets = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+    near = units[queries] @ units[targets].T >= min_cosine
+    left, right = np.nonzero(near if side.any() else np.triu(near, 1))
+    return summarize_links(block["node"].to_numpy(), block["copies"].to_numpy(), queries[left], targets[right])
 
 
 def _has_direction(vector: Column) -> Column:
