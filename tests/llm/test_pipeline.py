@@ -14,9 +14,9 @@ from wattfold.llm.pitman_yor import score_documents
 from wattfold.llm.scratch import Scratch, store
 
 CLEAN = [(n, prose(n, 100 + n, lang), lang) for n, lang in enumerate([*LANGUAGES] * 30)]
-UNUSUAL = [(None, prose(100), "xa"), (101, prose(101), None), (102, prose(102, 20_000), "xa")]
+UNUSUAL = [(None, prose(100), "xa"), (101, prose(101), None), (103, prose(103), "xb"), (102, prose(102, 20_000), "xa")]
 NO_LANGUAGE = [(200, " ".join(map(str, range(100))), "xa"), (201, None, "xa"), (202, "выдуманные слова", None)]
-NO_PROSE = [(300, prose(300).upper(), "xa"), (301, prose(301, 30), "xa"), (302, prose(302, 60) * 3, "xa")]
+NO_PROSE = [(300, prose(300).upper(), "xa-US"), (301, prose(301, 30), "xa"), (302, prose(302, 60) * 3, "xa")]
 COPIES = [CLEAN[0], (401, *CLEAN[1][1:]), (402, CLEAN[2][1] + " ka lo", "xa")]
 
 
@@ -28,6 +28,7 @@ def test_each_stage_drops_what_is_planted_for_it_and_nothing_else(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs, faults = store(stage(spark, docs, "")), faults[1:]
         expected = reduce(list.__add__, faults, CLEAN + UNUSUAL)
+        expected = [row if row in CLEAN or row[0] == 401 else (*row[:2], "xa") for row in expected]
         assert sorted((tuple(row)[:3] for row in docs.collect()), key=str) == sorted(expected, key=str)
         assert docs.columns == columns
     pieces = corpus_pipeline.pack_sequences(spark, docs, "")
@@ -41,6 +42,14 @@ def test_a_run_from_a_folder(spark, tmp_path, rows, kept):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == kept
 
 
+def test_a_corpus_without_labels_is_an_error_unless_it_has_no_text(spark):
+    with pytest.raises(ValueError, match="no language can be learned"):
+        corpus_pipeline.keep_clear_language(spark, documents(spark, [prose(1)]), "")
+    nothing = corpus_pipeline.keep_clear_language(spark, documents(spark, [None, "", "12"]), "")
+    assert nothing._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert nothing.isEmpty()
+
+
 @pytest.mark.parametrize(
     "operator",
     [

@@ -54,7 +54,8 @@ def pack_documents(
     Returns a row per piece: ``doc_id``, ``start`` and ``length`` within its ``doc_tokens``, ``ids``
     (little-endian unsigned 32-bit), ``sequence_id`` (unique, with gaps) and ``offset`` (gapless
     from 0). Only documents longer than a sequence are cut. A null text is empty and gives the end id
-    alone. Every row is packed, whether its id is null or repeated; other columns are ignored.
+    alone. Every row is packed, whether its id is null or repeated; other columns are ignored, and an
+    empty table gives no rows. Of equally good windows the one filled least recently is taken.
     Which pieces share a sequence depends on how the input is partitioned.
     """
     if capacity < 1 or open_windows < 1:

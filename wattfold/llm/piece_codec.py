@@ -13,7 +13,8 @@ class PieceCodec:
     """Turns a column of texts into token ids and back, row by row and without a shuffle.
 
     The model file is read where the job is started and its vocabulary is broadcast, so executors
-    need no copy. Repeated rows stay repeated, and no other column is touched.
+    need no copy. A very long text is encoded to its end, in linear time. Repeated rows stay repeated,
+    no other column is touched, and an empty table stays empty.
     """
 
     def __init__(self, spark: SparkSession, model_path: str):

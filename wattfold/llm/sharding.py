@@ -32,7 +32,8 @@ def assign_shards(rows: DataFrame, shards: int, *, group: Column, size: Column)
     Rows with an equal ``group``, null included, share a shard and have adjacent slots. ``size`` is
     a row's weight; null and negative weights count as 0. Repeated rows each get a slot. Groups of
     equal size take turns in the order of their keys, and of equally loaded shards the lowest is
-    chosen. A group larger than an even share gets a shard to itself.
+    chosen. A group larger than an even share gets a shard to itself, and so does one very long text. An
+    empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
