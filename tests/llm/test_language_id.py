@@ -81,7 +81,8 @@ def test_guesses_and_margins_agree_with_compressing_every_stretch_afresh(diction
 
     def by_brute_force(text):
         data = text.lower().encode()
-        (best, lang), (second, _) = sorted((size(data, sample), lang) for lang, sample in dictionaries.items())
+        sizes = {lang: size(data, sample) for lang, sample in dictionaries.items()}
+        lang, (best, second) = min(sizes, key=sizes.get), sorted(sizes.values())
         margin = max(1 - best / min(second, size(data, None)), 0)
         return lang, approx(margin), margin >= 0.01
 

@@ -119,12 +119,10 @@ def test_own_templates_and_an_empty_table(scan):
 def test_the_query_agrees_with_brute_force_and_stays_in_the_jvm(spark, sample):
     wanted = [(own[:2], shingles(own.text), set().union(*map(shingles, own.required))) for own in TEMPLATES]
     texts = {row.doc_id: shingles(row.text) for row in read_documents(spark, sample).collect()}
-    expected = {
-        (n, *name)
-        for n, held in texts.items()
-        for name, own, required in wanted
-        if required <= held and len(own & held) >= 0.8 * len(own)
-    }
+    expected = set()
+    for n, held in texts.items():
+        hits = [(name, own) for name, own, required in wanted if required <= held and len(own & held) >= 0.8 * len(own)]
+        expected |= {(n, *name) for name, own in hits if not any(own < other for _, other in hits)}
     found = license_scan(spark, sample)
     assert {tuple(row)[:3] for row in found.collect()} == expected != set()
     assert not runs_python(found)

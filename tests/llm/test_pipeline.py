@@ -14,7 +14,7 @@ from wattfold.llm.pitman_yor import score_documents
 from wattfold.llm.scratch import Scratch, store
 
 CLEAN = [(n, prose(n, 100 + n, lang), lang) for n, lang in enumerate([*LANGUAGES] * 30)]
-UNUSUAL = [(None, prose(100), "xa"), (101, prose(101), None), (103, prose(103), "xb"), (102, prose(102, 20_000), "xa")]
+UNUSUAL = [(None, prose(100), "xa"), (101, prose(101), None), (102, prose(102, 20_000), "xa"), (103, prose(103), "XA")]
 NO_LANGUAGE = [(200, " ".join(map(str, range(100))), "xa"), (201, None, "xa"), (202, "выдуманные слова", None)]
 NO_PROSE = [(300, prose(300).upper(), "xa-US"), (301, prose(301, 30), "xa"), (302, prose(302, 60) * 3, "xa")]
 COPIES = [CLEAN[0], (401, *CLEAN[1][1:]), (402, CLEAN[2][1] + " ka lo", "xa")]
