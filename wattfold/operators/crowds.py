@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattfold.operators.sizing import file_count
+
 # A key is heavy if this many of its size would overfill an average shuffle partition.
 HEAVY_KEYS_PER_PARTITION = 4
 # One file in this many is read: the first of these steps that leaves enough files with rows.
@@ -60,7 +62,7 @@ class Crowds:
 
     def _file_samples(self) -> Iterator[DataFrame]:
         """Ever more of the files, whose others Spark then never opens. Rows that are no plain scan have none."""
-        files = len(self._rows.inputFiles())
+        files = file_count(self._rows)
         with suppress(AnalysisException):
             for step in (step for step in FILE_STEPS if files >= step * ENOUGH_FILES):
                 file = F.xxhash64(self._rows.metadataColumn("_metadata")["file_path"])

@@ -24,6 +24,11 @@ def stored_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files behind a DataFrame. PySpark's own call would fetch their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
