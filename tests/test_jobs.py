@@ -98,7 +98,8 @@ def test_nothing_is_published_if_a_column_is_missing(spark, store, tmp_path, job
 
 def test_a_stopped_backfill_neither_repeats_nor_loses_a_month(spark, awkward, tmp_path):
     output = str(tmp_path)
-    with stopped_at_commit(4, after=True):
+    # The tallies of the files and the first pass come before the report after which it stops.
+    with stopped_at_commit(5, after=True):
         settlement_backfill(spark, awkward, output, months_per_pass=6)
     result = settlement_backfill(spark, awkward, output, months_per_pass=6)
     assert_same_rows(result, run_sql(awkward, definition("settlement_backfill")))

@@ -81,14 +81,16 @@ def settlement_backfill(
 
     Months of one pass share their scans and shuffles; ``months_per_pass`` limits what a stop can
     cost. Months that are already published from the same inputs, at ``revision`` or later, are left alone.
+    Finding that out opens only the files of readings that are new since the last run.
     """
     inputs = open_inputs(spark, source, own_records)
     output_dir = output_folder(spark, output_dir, "reports")
     months = months_in(inputs.market_bills)
     if not months:
         raise InputError("market_bills holds no month to settle")
-    bases = current_bases(inputs, dict.fromkeys(months, REPORTS))
-    Publication(spark, output_dir).update(inputs, bases, least_revision=revision, months_per_pass=months_per_pass)
+    publication = Publication(spark, output_dir)
+    bases = publication.bases(inputs, dict.fromkeys(months, REPORTS))
+    publication.update(inputs, bases, least_revision=revision, months_per_pass=months_per_pass)
 
     amounts = {"initial_amount": INITIAL, "true_up_amount": TRUE_UP, "utility_amount": UTILITY}
     published = (

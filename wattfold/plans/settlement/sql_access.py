@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattfold.plans.settlement.publication import Publication, current_bases
+from wattfold.plans.settlement.publication import Publication
 from wattfold.plans.settlement.reports import REPORTS
 from wattfold.plans.settlement.run import TRUE_UP_CHARGES, months_in
 from wattfold.sources.files import Folder
@@ -53,7 +53,7 @@ def reports_in_sql(
     if not months:
         raise InputError("market_bills holds no month to settle")
     publication, latest = Publication(spark, output_dir), months[-1]
-    bases = current_bases(inputs, dict.fromkeys(months, REPORTS))
+    bases = publication.bases(inputs, dict.fromkeys(months, REPORTS))
     # A month's first revision is its first publication, so publishing it again starts with the second.
     revision = max(publication.states([latest])[latest].next_revision, 2)
     publication.update(inputs, bases)
