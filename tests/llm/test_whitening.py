@@ -5,12 +5,13 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pytest import approx
 
 from tests.llm.corpora import with_clashes
 from wattfold.llm.queries import embedding_whitening
 from wattfold.llm.spectrum import Spectrum
-from wattfold.llm.whitening import fit_whitening
+from wattfold.llm.whitening import Whitening, fit_whitening
 
 
 def rotated(values):
@@ -104,6 +105,24 @@ def test_the_query_on_empty_tables_and_huge_entries(spark, tmp_path, vectors, ex
     assert sorted(map(tuple, embedding_whitening(spark, str(tmp_path)).collect())) == expected
 
 
+@pytest.mark.parametrize(
+    "vectors",
+    [[], [[3, 4]], [[2**55 + 1024 * n, 99 * n * n, 999 * (n % 3), 7] for n in range(9)] + [None]],
+)
+def test_a_saved_model_comes_back_exactly_and_is_never_overwritten(spark, tmp_path, vectors):
+    rows, folder = table(spark, vectors, "long"), str(tmp_path / "model")
+    with pytest.raises(FileNotFoundError):
+        Whitening.load(spark, folder)
+    model = fit_whitening(rows)
+    model.save(spark, folder)
+    loaded = Whitening.load(spark.newSession(), folder)
+    assert loaded.sums == model.sums
+    assert all(np.array_equal(getattr(loaded, name), value) for name, value in vars(model).items())
+    assert all(before == after for before, after in rows.select(model.whiten(spark), loaded.whiten(spark)).collect())
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(spark, folder)
+
+
 def test_the_query_agrees_with_a_dense_computation(spark, sample):
     stored = spark.read.parquet(f"{sample}/embeddings.parquet").orderBy("vec_id").collect()
     codes = np.floor(64 * np.array([row.embedding for row in stored])).astype(np.int64) + 1_000_000

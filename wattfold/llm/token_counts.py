@@ -52,11 +52,28 @@ class TokenCounter:
         cls, docs: DataFrame, tokenizer_path: str, *, table_bits: int = TABLE_BITS, cache_bits: int = CACHE_BITS
     ) -> "TokenCounter":
         """Find frequent pre-tokens in all of ``text``, one at most for each of ``2**table_bits`` slots."""
-        vocabulary, frequent = Vocabulary(tokenizer_path), SlotTable(table_bits)
+        vocabulary = Vocabulary(tokenizer_path)
         keys = _frequent_keys(docs, vocabulary, table_bits)
-        spellings = [key[: key[-1]] for key in keys.view(f"V{8 * KEY_WORDS}").ravel().tolist()]
-        frequent.put(keys, vocabulary.lengths(spellings, after_space=True))
-        return cls(vocabulary, frequent, cache_bits)
+        return cls(vocabulary, _table_of(keys, vocabulary, table_bits), cache_bits)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the frequent pre-tokens as a new Parquet table, so that later jobs read their texts only once."""
+        keys = pa.array(_as_bytes(self._frequent.items()[0]), pa.binary())
+        spark.createDataFrame(pa.table({"key": keys})).write.parquet(path)
+
+    @classmethod
+    def load(
+        cls,
+        spark: SparkSession,
+        path: str,
+        tokenizer_path: str,
+        *,
+        table_bits: int = TABLE_BITS,
+        cache_bits: int = CACHE_BITS,
+    ) -> "TokenCounter":
+        """A counter for the pre-tokens that :meth:`save` stored. They are encoded anew, so any tokenizer is exact."""
+        vocabulary, stored = Vocabulary(tokenizer_path), spark.read.parquet(path).toArrow()["key"]
+        return cls(vocabulary, _table_of(_as_keys(b"".join(stored.to_pylist())), vocabulary, table_bits), cache_bits)
 
     def column(self, spark: SparkSession, text: Column | str) -> Column:
         """The number of tokens in a whole text. A null text is empty."""
@@ -95,6 +112,12 @@ class TokenCounter:
         return lengths
 
 
+def _table_of(keys: np.ndarray, vocabulary: Vocabulary, bits: int) -> SlotTable:
+    table = SlotTable(bits)
+    table.put(keys, vocabulary.lengths([key[: key[-1]] for key in _as_bytes(keys)], after_space=True))
+    return table
+
+
 def _frequent_keys(docs: DataFrame, vocabulary: Vocabulary, bits: int) -> np.ndarray:
     """Every task holds a vote of fixed size. The stored outcomes are merged in a tree, until one is left."""
     prepare_workers(docs.sparkSession)
@@ -131,5 +154,9 @@ def _ballot(leads: SlotTable) -> pa.RecordBatch:
     return pa.record_batch([[part.tobytes()] for part in leads.items()], ["keys", "votes"])
 
 
+def _as_bytes(keys: np.ndarray) -> list[bytes]:
+    return keys.view(f"V{8 * KEY_WORDS}").ravel().tolist()
+
+
 def _as_keys(stored: bytes) -> np.ndarray:
     return np.frombuffer(stored, np.uint64).reshape(-1, KEY_WORDS)

@@ -5,6 +5,7 @@ centred vectors and sends on one matrix, so no vector is shuffled, and only the
 reaches the driver. Its leading eigenvectors are found there by :mod:`wattfold.llm.spectrum`.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 
 from wattfold.llm.spectrum import Spectrum
 from wattfold.llm.workers import prepare_workers
+from wattfold.sources.files import Folder
 
 # This bounds the covariance that is collected, and the projection that is broadcast, at 512 MB.
 MOST_DIMENSIONS = 8192
 # A smaller part of the greatest possible variance is rounding noise, which whitening would blow up.
 LEAST_VARIANCE = 1e-10
+# A saved model's table of components, and the file that is written last and so marks it as complete.
+COMPONENTS_TABLE, MOMENTS_FILE = "components", "moments.json"
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,29 @@ class Whitening:
     axes: np.ndarray
     explained: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model exactly, in a new folder. A new fit would give other axes than earlier vectors have."""
+        components = {
+            "component": np.arange(1, len(self.variances) + 1),
+            "variance": self.variances,
+            "explained": self.explained,
+            "axis": pa.array(list(self.axes.T), pa.list_(pa.float64())),
+        }
+        spark.createDataFrame(pa.table(components)).write.parquet(f"{folder}/{COMPONENTS_TABLE}")
+        moments = {"count": self.count, "mean": self.mean.tolist(), "sums": self.sums}
+        Folder(spark, folder).create_text(MOMENTS_FILE, json.dumps(moments, default=float))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The model that :meth:`save` stored."""
+        if not (files := Folder(spark, folder)).has(MOMENTS_FILE):
+            raise FileNotFoundError(f"{folder} holds no complete whitening")
+        moments = json.loads(files.read_text(MOMENTS_FILE))
+        stored = spark.read.parquet(f"{folder}/{COMPONENTS_TABLE}").toArrow().sort_by("component")
+        mean, variances, explained = map(np.array, (moments["mean"], stored["variance"], stored["explained"]))
+        axes = np.array(pc.list_flatten(stored["axis"])).reshape(len(stored), len(mean)).T.copy()
+        return cls(moments["count"], mean, moments["sums"], variances, axes, explained)
+
     def whiten(self, spark: SparkSession, vector: Column | str = "embedding") -> Column:
         """A vector's whitened components; null if it is null, has another length or a null or non-finite entry."""
         prepare_workers(spark)
