@@ -8,6 +8,7 @@ from wattfold.plans.audits import reports as report_audits
 from wattfold.plans.audits import usage as usage_audits
 from wattfold.plans.metering import balancing, lineage, quality, upsert
 from wattfold.plans.settlement import allocations, closing, peaks, reports, resettlement, revisions, sql_access, stages
+from wattfold.plans.settlement.ledger import adjustment_ledger
 from wattfold.plans.statements import alternatives, balances, export
 from wattfold.streaming.costs import EnergyCostAccrual, PriceMatch
 from wattfold.streaming.deduplication import DistinctReadings
@@ -100,7 +101,7 @@ QUERIES = {
 }
 
 # These work on what earlier runs have published.
-UPKEEP = {job.__name__: job for job in (resettlement.resettle, resettlement.report_status)}
+UPKEEP = {job.__name__: job for job in (resettlement.resettle, resettlement.report_status, adjustment_ledger)}
 
 STREAMS = {
     "meter_file_ingest": MeterFileIngest,
