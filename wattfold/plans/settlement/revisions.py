@@ -11,7 +11,7 @@ from wattfold.functions.dates import shift_month
 from wattfold.functions.numbers import or_zero, round_to
 from wattfold.operators.totals import group_totals
 from wattfold.operators.usage import daily_usage
-from wattfold.plans.settlement.basis import fingerprint_inputs
+from wattfold.plans.settlement.basis import RULES, fingerprint_inputs
 from wattfold.plans.settlement.reports import TRUE_UP, check_inputs, editions_of
 from wattfold.plans.settlement.run import Settlement, true_up_amount
 from wattfold.rules import DEFAULT_MONTH, DEFAULT_YEAR
@@ -39,7 +39,8 @@ def true_up_restatement(
     The first settlement uses the readings received within ``grace`` of the month's end. The
     restatement replaces it as a new version of the true-up table, where the first stays readable.
     Until an input changes, running this again writes nothing. A month must be restated with the very
-    own records that it was published with, or the job stops before it writes: to change them, close it again.
+    own records and market rules that it was published with, or the job stops before it writes: to change
+    them, close it again.
     """
     inputs, first_day = open_inputs(spark, source, own_records), date(year, month, 1)
     cutoff = F.lit((datetime.combine(shift_month(first_day, 1), time()) + grace).isoformat()).cast("timestamp_ntz")
@@ -54,6 +55,8 @@ def true_up_restatement(
     published = editions_of(table).get(first_day)
     if published and (other := [name for name in published.changes(basis) if name in TRUE_UP.records]):
         raise InputError(f"{table.name} of {first_day:%Y-%m} cannot be restated with other own records: {other}")
+    if published and published.basis.get(RULES, basis[RULES]) != basis[RULES]:
+        raise InputError(f"{table.name} of {first_day:%Y-%m} cannot be restated under other market rules")
     table.show_latest()
     first = f"{first_day:%Y-%m} first settled from {sha256(json.dumps(first_basis).encode()).hexdigest()}"
     if first not in table:
