@@ -52,6 +52,21 @@ def test_all_eigenpairs_to_double_precision(name):
     assert np.abs(vectors.T @ vectors - np.eye(len(matrix))).max() <= 1e-13
 
 
+@pytest.mark.parametrize("seed", [1, 13, 86, 193, 205, 240, 278, 1006, 1894, 2848, 2865])
+def test_eigenvalues_a_few_rounding_errors_apart_are_all_certified(seed):
+    draw = np.random.default_rng(seed)
+    size = int(draw.choice([16, 40, 64]))
+    turn, gap = np.linalg.qr(draw.normal(size=(size, size)))[0], 10.0 ** draw.uniform(-14, -11)
+    planted = 1 + np.arange(size) * gap if seed % 2 else draw.integers(1, 4, size) + draw.normal(size=size) * gap * 10
+    matrix = turn * planted @ turn.T
+    spectrum = Spectrum((matrix + matrix.T) / 2)
+    values, vectors = spectrum.leading(size)
+    certified = 32 * size**2 * np.finfo(float).eps * spectrum.bound
+    assert np.abs(values - np.sort(planted)[::-1]).max() <= certified
+    assert np.abs(matrix @ vectors - vectors * values).max() <= certified
+    assert np.abs(vectors.T @ vectors - np.eye(size)).max() <= 1e-13
+
+
 def test_inertia_counts_the_eigenvalues_above_a_shift():
     spectrum = Spectrum(MATRICES["tied"])
     assert [spectrum.count_above(shift) for shift in (-1e-9, 1e-9, 1 - 1e-9, 1 + 1e-9, 3)] == [36, 24, 24, 12, 0]

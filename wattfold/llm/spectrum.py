@@ -16,6 +16,7 @@ import numpy as np
 
 EPSILON = float(np.finfo(float).eps)
 # Every step also halves the interval, so after about 53 its midpoint is as good a shift as there can be.
+HALVING_STEPS = 60
 MOST_STEPS = 100
 
 
@@ -47,15 +48,17 @@ class Spectrum:
 
     def _eigenpair(self, number: int, earlier: np.ndarray) -> tuple[float, np.ndarray]:
         vector, value, settled = np.random.default_rng(number).normal(size=len(earlier)), np.nan, 0
-        for low, high in islice(self._isolating_intervals(number), MOST_STEPS):
+        for step, (low, high) in enumerate(islice(self._isolating_intervals(number), MOST_STEPS)):
             # A quotient that has left the interval is heading for another eigenvalue.
             shift = value if low - self._tolerance <= value <= high + self._tolerance else (low + high) / 2
             vector = _orthonormal(self._solve(shift, vector), earlier)
             image = self._times(vector)
             value = float(vector @ image)
             residual = image - value * vector
+            # Among near ties each solve magnifies the errors of earlier vectors, which then limit the residual.
+            attainable = self._tolerance if step < HALVING_STEPS else self._error(number)
             # What the residual has along earlier vectors is their error, which no step here can mend.
-            converged = np.linalg.norm(residual - earlier @ (earlier.T @ residual)) <= self._tolerance
+            converged = np.linalg.norm(residual - earlier @ (earlier.T @ residual)) <= attainable
             # One step beyond convergence makes the vector exact enough for later ones to be kept clear of it.
             settled = settled + 1 if converged and self._is_numbered(value, number) else 0
             if settled == 2:
@@ -75,9 +78,12 @@ class Spectrum:
                 high, above_high = middle, above
 
     def _is_numbered(self, value: float, number: int) -> bool:
-        """Whether the eigenvalue of this number lies within the errors, its own and the earlier ones', of a value."""
-        error = 2 * number * self._tolerance
-        return self._inertia(value + error) < number <= self._inertia(value - error)
+        """Whether the eigenvalue of this number lies within its error of a value."""
+        return self._inertia(value + self._error(number)) < number <= self._inertia(value - self._error(number))
+
+    def _error(self, number: int) -> float:
+        """How far off the eigenvalue of this number may be, by its own rounding and that of the earlier ones."""
+        return 2 * number * self._tolerance
 
     def _inertia(self, shift: float) -> int:
         """The number of positive pivots in the LDL' factors of the matrix less ``shift`` times the identity."""
