@@ -8,8 +8,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattfold.session import lend_settings
 from wattfold.sources.files import Folder
 
+# With a file open for each division, a task need not sort its rows by division, and spill them, to write them.
+WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 Notes = Mapping[date, dict]
 
 
@@ -158,7 +162,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> set[str]:
         write = f"write=w{uuid4().hex}"
-        rows.write.parquet(f"{self._data}/{write}", partitionBy=self.divided_by)
+        with lend_settings(rows.sparkSession, WRITE_SETTINGS):
+            rows.write.parquet(f"{self._data}/{write}", partitionBy=self.divided_by)
         return self._folders_in(write)
 
     def _folders_in(self, write: str) -> set[str]:

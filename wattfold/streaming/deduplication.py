@@ -2,23 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from wattfold.functions.dates import month_of
-from wattfold.sources.schemas import METER_HOUR
-from wattfold.streaming.jobs import StreamJob, first_arrivals, remember_only
+from wattfold.sources.schemas import METER_DAY, METER_HOUR
+from wattfold.streaming.jobs import StreamJob
+from wattfold.streaming.log import log_first_arrivals
+
+READING = [*METER_HOUR, "usage_kwh"]
 
 
 class DistinctReadings(StreamJob):
     """Every distinct reading, however much later it is sent again. A corrected value is a new one."""
 
-    def prepare(self, readings: DataFrame) -> DataFrame:
-        return first_arrivals(readings.select(*METER_HOUR, "usage_kwh"))
-
     def apply(self, batch: DataFrame, label: str) -> None:
-        table = self.table("distinct_readings")
-        if label in table:
-            remember_only(batch)
-        else:
-            table.append(batch.withColumn("bill_month", month_of("reading_date")), [label])
+        log_first_arrivals(self.table("distinct_readings"), batch.select(READING), METER_DAY, label)
 
     def result(self) -> DataFrame:
-        return self.table("distinct_readings").read().drop("bill_month")
+        return self.table("distinct_readings").read().select(READING)
