@@ -14,6 +14,7 @@ from tests.portfolios import MAY, reading, worked_example
 from tests.test_streaming import Landing
 from wattfold.operators import gathering, key_filter
 from wattfold.streaming.deduplication import DistinctReadings
+from wattfold.streaming.loads import PeakAlerts
 
 
 @pytest.fixture
@@ -80,3 +81,12 @@ def test_folding_together_leaves_a_heavy_key_spread(spark, as_on_a_cluster):
     folded = gathering.fold_together(rows, ["key"], lambda part: part.groupBy("n", "key").count())
     assert_same_rows(folded, rows.groupBy("n", "key").count())
     assert largest_partition_share(folded) < 0.2
+
+
+def test_alerts_shuffle_whole_days(spark, store, tmp_path, stored_plans):
+    stream = Landing(spark, tmp_path, PeakAlerts, store(worked_example()))
+    days = [MAY + timedelta(day) for day in range(100)]
+    assert stream.after(*(reading("A1", day, 3, 6.0) for day in days)) == []
+    alerts = stream.after(*(reading("A1", day, 3, 6.0, meter=2) for day in days))
+    assert sorted(alerts) == [("A1", day, 10.0, 1, 3, 12.0) for day in days]
+    assert not scattering(stored_plans)

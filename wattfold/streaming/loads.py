@@ -5,7 +5,7 @@ only the parts of it that a batch touches.
 """
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from heapq import nlargest
 from itertools import chain, pairwise
 from operator import or_
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wattfold.functions.dates import month_of
 from wattfold.functions.numbers import or_zero, round_to
 from wattfold.operators.capacity import ACCOUNT_YEAR, capability_year
+from wattfold.operators.gathering import fold_together
 from wattfold.operators.joins import join_accounts, join_skewed
 from wattfold.operators.readings import reading_version
 from wattfold.operators.sizing import has_few_rows
@@ -23,8 +24,9 @@ from wattfold.operators.totals import group_totals
 from wattfold.session import lend_settings
 from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_HOUR, HOUR, METER_HOUR, UTILITY_ZONE_HOUR
 from wattfold.sources.tables import VersionedTable
-from wattfold.sources.workspace import materialize
+from wattfold.sources.workspace import materialize, materialize_as_table
 from wattfold.streaming.jobs import StreamJob, add_to_totals
+from wattfold.streaming.log import add_to_log, logged_on
 
 # The log's rows lie in order of their shelf: their date, then one of this many buckets of accounts.
 ACCOUNT_BUCKETS = 256
@@ -133,31 +135,31 @@ class PeakAlerts(StreamJob):
         if label in alerts:
             return
         if label not in log:
-            greatest = batch.dropna(subset="usage_kwh").groupBy(METER_HOUR).agg(F.max("usage_kwh").alias("usage_kwh"))
-            _add_to_log(log, greatest.withColumn("bill_month", month_of("reading_date")), label)
+            add_to_log(log, batch.dropna(subset="usage_kwh").select(*METER_HOUR, "usage_kwh"), label)
 
         peaks = self.inputs().peaks.where(F.col("peak_kw") > 0)
-        days = materialize(
+        days = materialize_as_table(
             log.added_by(label)
-            .select(ACCOUNT_DAY)
+            .select(*ACCOUNT_DAY, "bill_month")
             .distinct()
             .withColumns(capability_year("reading_date"))
             .join(peaks.groupBy(ACCOUNT_YEAR).agg(F.max("peak_kw").alias("limit_kw")), ACCOUNT_YEAR)
-            .select(*ACCOUNT_DAY, "limit_kw")
+            .select(*ACCOUNT_DAY, "bill_month", "limit_kw")
         )
-        readings, months = _logged_on(log, days)
-        current = self._alerts(readings)
+        months = alerts.dates_in(days)
+        current = fold_together(logged_on(log, days, ACCOUNT_DAY), ACCOUNT_DAY, partial(self._alerts, days))
         if alerts.version:
             current = current.unionByName(alerts.read(months).join(days, ACCOUNT_DAY, "anti"))
         alerts.replace(current, months, [label])
 
     @staticmethod
-    def _alerts(readings: DataFrame) -> DataFrame:
+    def _alerts(days: DataFrame, readings: DataFrame) -> DataFrame:
         return (
-            readings.groupBy(*METER_HOUR, "limit_kw")
+            readings.groupBy(METER_HOUR)
             .agg(F.max("usage_kwh").alias("usage_kwh"))
-            .groupBy(*ACCOUNT_HOUR, "limit_kw")
+            .groupBy(ACCOUNT_HOUR)
             .agg(round_to(F.sum("usage_kwh"), 3).alias("load_kwh"))
+            .join(days.hint("shuffle_hash"), ACCOUNT_DAY)
             .where(F.col("load_kwh") > F.col("limit_kw"))
             .groupBy(*ACCOUNT_DAY, "limit_kw")
             .agg(
