@@ -13,6 +13,7 @@ from tests.comparing import assert_same_rows, largest_partition_share
 from tests.portfolios import MAY, reading, worked_example
 from tests.test_streaming import Landing
 from wattfold.operators import gathering, key_filter
+from wattfold.streaming.costs import EnergyCostAccrual
 from wattfold.streaming.deduplication import DistinctReadings
 from wattfold.streaming.loads import PeakAlerts
 
@@ -90,3 +91,18 @@ def test_alerts_shuffle_whole_days(spark, store, tmp_path, stored_plans):
     alerts = stream.after(*(reading("A1", day, 3, 6.0, meter=2) for day in days))
     assert sorted(alerts) == [("A1", day, 10.0, 1, 3, 12.0) for day in days]
     assert not scattering(stored_plans)
+
+
+def test_accrual_knows_repeats_without_state(spark, store, tmp_path):
+    stream = Landing(spark, tmp_path, EnergyCostAccrual, store(worked_example()))
+    stream.land(worked_example()["meter_readings"])
+    costs = [row.energy_cost for row in stream.after(*worked_example()["meter_readings"])]
+    assert costs == pytest.approx([2 * 147.288, 110.25, 50.4])
+    assert not Path(stream.job.folder, "progress", "state").exists()
+
+
+def test_accrual_refuses_costs_whose_readings_it_does_not_know(spark, store, tmp_path):
+    job = EnergyCostAccrual(spark, tmp_path, store(worked_example()))
+    job.table("accrued_costs").append(spark.range(1).withColumn("bill_month", F.lit(MAY)), ["batch 0"])
+    with pytest.raises(FileNotFoundError, match="no log"):
+        job.apply(job.inputs().meter_readings, "batch 1")

@@ -4,35 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
+from wattfold.operators.joins import narrow_to_accounts
 from wattfold.operators.losses import with_special_losses
-from wattfold.operators.sizing import broadcast_if_small, fits_broadcast
+from wattfold.operators.sizing import at_own_size, broadcast_if_small, fits_broadcast
 from wattfold.operators.supply_cost import on_tariff, price_at_utility_rates
 from wattfold.operators.usage import EQUAL_READING, billable_usage
 from wattfold.rules import KWH_PER_MWH
-from wattfold.sources.schemas import ACCOUNT_MONTH, METER, METER_HOUR, ZONE_HOUR
+from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_MONTH, METER, METER_HOUR, ZONE_HOUR
 from wattfold.sources.workspace import materialize
-from wattfold.streaming.jobs import StreamJob, add_to_totals, first_arrivals, remember_only
+from wattfold.streaming.jobs import StreamJob, add_to_totals
+from wattfold.streaming.log import log_first_arrivals
 
 
 class EnergyCostAccrual(StreamJob):
     """Each account's monthly energy cost at utility rates, by the same operators as the report.
 
-    Tariffs bill every reading. Day-ahead pricing bills only the first of equal ones, so the stream
-    is doubled by its first arrivals.
+    Tariffs bill every reading. Day-ahead pricing bills only the first of equal ones, which a log of
+    all distinct readings tells from the others.
     """
 
-    def prepare(self, readings: DataFrame) -> DataFrame:
-        every = readings.select(EQUAL_READING)
-        return every.withColumn("first", F.lit(False)).union(first_arrivals(every).withColumn("first", F.lit(True)))
-
     def apply(self, batch: DataFrame, label: str) -> None:
-        inputs, table = self.inputs(), self.table("accrued_costs")
+        inputs, log, table = self.inputs(), self.table("distinct_readings"), self.table("accrued_costs")
         if label in table:
-            remember_only(batch)
             return
-        accounts = with_special_losses(inputs.accounts, inputs.account_factors)
-        # A join to accounts that are not broadcast reads its input more than once.
-        usage = billable_usage(batch if fits_broadcast(accounts) else materialize(batch), accounts)
+        if table.version and not log.version:
+            raise FileNotFoundError(f"{self.folder} holds costs but no log of their readings; use a new folder")
+        every = batch.select(EQUAL_READING)
+        log_first_arrivals(log, every, ACCOUNT_DAY, label)
+        terms = inputs.accounts.drop("account_name", "agency_code")
+        accounts = at_own_size(with_special_losses(terms, inputs.account_factors))
+        at_tariff = narrow_to_accounts(every, accounts.where(on_tariff())).withColumn("first", F.lit(False))
+        first = narrow_to_accounts(log.added_by(label).select(EQUAL_READING), accounts.where(~on_tariff()))
+        usage = billable_usage(first.withColumn("first", F.lit(True)).unionByName(at_tariff), accounts)
         counted = usage.where(F.col("first") != on_tariff()).withColumn("copies", F.lit(1))
         costs = (
             price_at_utility_rates(counted, inputs.utility_hourly_rates, inputs.day_ahead_prices, inputs.loss_factors)

@@ -20,7 +20,7 @@ from wattfold.sources.schemas import SCHEMAS, ddl
 from wattfold.sources.tables import VersionedTable
 from wattfold.sources.workspace import materialize
 
-# Jobs that remember every reading keep it on disk in RocksDB, and upload only each batch's changes.
+# A job whose ``prepare`` has state keeps it on disk in RocksDB, and uploads only each batch's changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,21 +36,6 @@ def read_landed(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return spark.readStream.schema(ddl(table)).options(**limit).parquet(str(folder)).select(*SCHEMAS[table])
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """A stream without the rows that it has held before, however long ago.
-
-    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregate combines
-    copies before the shuffle. A row is new if all its sightings carry the same batch's time.
-    """
-    sightings = stream.withColumn("batch_time", F.current_timestamp()).groupBy(stream.columns)
-    return sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("new")).where("new").drop("new")
-
-
-def remember_only(batch: DataFrame) -> None:
-    """Read a batch whose result is already stored: :func:`first_arrivals` learns rows as they are read."""
-    batch.count()
-
-
 class StreamJob(ABC):
     """A job over a stream of readings that keeps its tables and its progress in ``folder``.
 
