@@ -15,7 +15,7 @@ from tests.test_streaming import Landing
 from wattfold.operators import gathering, key_filter
 from wattfold.streaming.costs import EnergyCostAccrual
 from wattfold.streaming.deduplication import DistinctReadings
-from wattfold.streaming.loads import PeakAlerts
+from wattfold.streaming.loads import CorrectedZoneLoad, PeakAlerts
 
 
 @pytest.fixture
@@ -106,3 +106,12 @@ def test_accrual_refuses_costs_whose_readings_it_does_not_know(spark, store, tmp
     job.table("accrued_costs").append(spark.range(1).withColumn("bill_month", F.lit(MAY)), ["batch 0"])
     with pytest.raises(FileNotFoundError, match="no log"):
         job.apply(job.inputs().meter_readings, "batch 1")
+
+
+def test_zone_loads_shuffle_whole_days_and_sum_short_and_long_decimals(spark, store, tmp_path, stored_plans):
+    stream = Landing(spark, tmp_path, CorrectedZoneLoad, store(worked_example()))
+    (row,) = stream.after(*(reading("A1", MAY, 1, kwh, meter=meter) for meter, kwh in enumerate([0.1, 0.2, 1 / 3])))
+    assert (row.reading_count, row.usage_kwh) == (3, 0.6333333333333333)
+    (row,) = stream.after(reading("A1", MAY, 1, -0.3, meter=2, delay=5), reading("A1", MAY, 1, float("nan"), meter=3))
+    assert (row.reading_count, row.usage_kwh) == (4, 0)
+    assert not scattering(stored_plans)

@@ -1,14 +1,9 @@
 """Hourly loads that later readings can revise.
 
-Both jobs keep an append-only log of readings, ordered by date and bucket of accounts, and read
-only the parts of it that a batch touches.
+Both jobs keep a log of readings, and read only the parts of it that a batch touches.
 """
 
-from datetime import date
-from functools import partial, reduce
-from heapq import nlargest
-from itertools import chain, pairwise
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,66 +12,40 @@ from wattfold.functions.dates import month_of
 from wattfold.functions.numbers import or_zero, round_to
 from wattfold.operators.capacity import ACCOUNT_YEAR, capability_year
 from wattfold.operators.gathering import fold_together
-from wattfold.operators.joins import join_accounts, join_skewed
+from wattfold.operators.joins import join_accounts
 from wattfold.operators.readings import reading_version
-from wattfold.operators.sizing import has_few_rows
+from wattfold.operators.sizing import at_own_size
 from wattfold.operators.totals import group_totals
-from wattfold.session import lend_settings
-from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_HOUR, HOUR, METER_HOUR, UTILITY_ZONE_HOUR
-from wattfold.sources.tables import VersionedTable
-from wattfold.sources.workspace import materialize, materialize_as_table
+from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_HOUR, HOUR, METER_DAY, METER_HOUR, UTILITY_ZONE_HOUR
+from wattfold.sources.workspace import materialize_as_table
 from wattfold.streaming.jobs import StreamJob, add_to_totals
-from wattfold.streaming.log import add_to_log, logged_on
-
-# The log's rows lie in order of their shelf: their date, then one of this many buckets of accounts.
-ACCOUNT_BUCKETS = 256
-# A scan skips whole Parquet pages, so the log keeps them short.
-LOG_SETTINGS = {"parquet.page.row.count.limit": "1000"}
-# A lookup is pushed to the scan as at most this many ranges of shelves. The join after it is exact.
-SHELF_RANGES = 64
+from wattfold.streaming.log import add_to_log, logged_on, with_logged
 
 # Values are summed as decimals, so taking back even a wildly wrong one leaves no trace. Each is first
 # divided by the nearest power of this unit, and each power has its own sum, so every finite double fits.
 MAGNITUDE_UNIT = 2.0**26
 SCALED_KWH = "decimal(38,21)"
-
-
-def _shelf() -> Column:
-    bucket = F.pmod(F.hash("account_id"), F.lit(ACCOUNT_BUCKETS))
-    return (F.unix_date("reading_date").cast("long") * ACCOUNT_BUCKETS + bucket).alias("shelf")
-
-
-def _add_to_log(log: VersionedTable, readings: DataFrame, label: str) -> None:
-    # Further keys let the shelf of an account with very many meters span several tasks.
-    shelved = readings.select("*", _shelf()).repartitionByRange("shelf", "meter_id", "reading_hour")
-    with lend_settings(readings.sparkSession, LOG_SETTINGS):
-        log.append(shelved.sortWithinPartitions("bill_month", "shelf"), [label])
-
-
-def _covering(shelves: list[int]) -> Column:
-    """A condition of a few ranges that holds for all the sorted shelves, and skips the widest gaps between them."""
-    if not shelves:
-        return F.lit(False)
-    gaps = [(before, after) for before, after in pairwise(shelves) if after > before + 1]
-    widest = nlargest(SHELF_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
-    ends = [shelves[0], *chain.from_iterable(sorted(widest)), shelves[-1]]
-    return reduce(or_, map(F.col("shelf").between, ends[::2], ends[1::2]))
-
-
-def _logged_on(log: VersionedTable, days: DataFrame) -> tuple[DataFrame, list[date]]:
-    """The logged readings of some materialized account-days, with those days' columns, and their months."""
-    # The calendar bounds the number of shelves.
-    touched = days.groupBy(month_of("reading_date")).agg(F.collect_set(_shelf())).collect()
-    months, shelves = sorted(month for month, _ in touched), sorted(shelf for _, own in touched for shelf in own)
-    readings = log.read(months).where(_covering(shelves)).drop("bill_month", "shelf")
-    return join_skewed(readings, days, ACCOUNT_DAY, small=has_few_rows(days)), months
-
-
-def _step(kwh: Column, readings: Column) -> Column:
-    """What a value adds to a zone's hour: its magnitude, its size within that, and a number of readings."""
-    magnitude = or_zero(F.rint(F.log(MAGNITUDE_UNIT, F.abs(kwh))).try_cast("int"))
-    scaled = or_zero((kwh / F.pow(MAGNITUDE_UNIT, magnitude)).try_cast(SCALED_KWH))
-    return F.struct(magnitude.alias("magnitude"), scaled.alias("scaled_kwh"), readings.cast("long").alias("readings"))
+# Making a decimal of a double is slow, so values that are whole millionths are first added up as integers.
+MILLIONTHS = 10**6
+
+
+def _add_steps(steps: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum ``readings`` per keys and ``magnitude``, and ``kwh`` as ``scaled_kwh``, its size within the magnitude."""
+    kwh, scaled = F.col("kwh"), F.col("scaled")
+    sized = steps.withColumn("magnitude", or_zero(F.rint(F.log(MAGNITUDE_UNIT, F.abs(kwh))).try_cast("int")))
+    millionths = F.rint(scaled * MILLIONTHS)
+    whole = millionths / MILLIONTHS == scaled
+    sums = group_totals(
+        sized.withColumn("scaled", kwh / F.pow(MAGNITUDE_UNIT, "magnitude")),
+        [*keys, "magnitude"],
+        readings="readings",
+        millionths=F.when(whole, millionths.try_cast("long")),
+        others=F.when(~whole, scaled.try_cast(SCALED_KWH)),
+    )
+    exact = (or_zero("millionths").cast("decimal(19,0)") / MILLIONTHS).cast(SCALED_KWH)
+    # The two sums stay rows of their own, since adding columns of this width would cost a decimal place.
+    parts = F.stack(F.lit(2), "readings", exact, F.lit(0).cast("long"), "others")
+    return sums.select(*keys, "magnitude", parts.alias("readings", "scaled_kwh"))
 
 
 class CorrectedZoneLoad(StreamJob):
@@ -88,17 +57,15 @@ class CorrectedZoneLoad(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         log = self.table("reading_changes")
         if label not in log:
-            rows = batch.withColumn("logged", F.lit(False))
-            if log.version:
-                logged, _ = _logged_on(log, materialize(batch.select(ACCOUNT_DAY).distinct()))
-                rows = rows.union(logged.select(*batch.columns, F.lit(True)))
-            _add_to_log(log, self._changes(rows), label)
+            add_to_log(log, fold_together(with_logged(batch, log, METER_DAY), METER_DAY, self._changes), label)
 
-        added, taken_back = _step(F.col("usage_kwh"), F.col("is_first")), _step(-F.col("replaced_kwh"), F.lit(0))
+        added = F.struct(F.col("usage_kwh").alias("kwh"), F.col("is_first").cast("long").alias("readings"))
+        taken_back = F.struct((-F.col("replaced_kwh")).alias("kwh"), F.lit(0).cast("long").alias("readings"))
         both = F.when(F.isnull("replaced_kwh"), F.array(added)).otherwise(F.array(added, taken_back))
-        steps = join_accounts(log.added_by(label), self.inputs().accounts).select("*", F.inline(both))
-        keys = ["bill_month", *UTILITY_ZONE_HOUR, "magnitude"]
-        add_to_totals(self.table("zone_loads"), steps, label, keys, readings=F.sum, scaled_kwh=F.sum)
+        zones = at_own_size(self.inputs().accounts.select("account_id", "utility_id", "zone_id"))
+        keys = ["bill_month", *UTILITY_ZONE_HOUR]
+        steps = _add_steps(join_accounts(log.added_by(label), zones).select(*keys, F.inline(both)), keys)
+        add_to_totals(self.table("zone_loads"), steps, label, [*keys, "magnitude"], readings=F.sum, scaled_kwh=F.sum)
 
     @staticmethod
     def _changes(rows: DataFrame) -> DataFrame:
@@ -109,7 +76,6 @@ class CorrectedZoneLoad(StreamJob):
             .agg(F.max(reading_version()).alias("after"), before.alias("before"))
             .where(~F.col("after").eqNullSafe(F.col("before")))
             .select(
-                month_of("reading_date").alias("bill_month"),
                 *METER_HOUR,
                 "after.*",
                 F.col("before").isNull().alias("is_first"),
