@@ -4,6 +4,7 @@ import random
 import re
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, largest_partition_share
 from tests.portfolios import MAY, reading, worked_example
 from tests.test_streaming import Landing
-from wattfold.operators import gathering, key_filter
+from wattfold import Inputs, Settlement
+from wattfold.operators import gathering, key_filter, market_cost
+from wattfold.plans.settlement.control import close_with_control_totals
 from wattfold.streaming.costs import EnergyCostAccrual
 from wattfold.streaming.deduplication import DistinctReadings
 from wattfold.streaming.loads import CorrectedZoneLoad, PeakAlerts
@@ -115,3 +118,28 @@ def test_zone_loads_shuffle_whole_days_and_sum_short_and_long_decimals(spark, st
     (row,) = stream.after(reading("A1", MAY, 1, -0.3, meter=2, delay=5), reading("A1", MAY, 1, float("nan"), meter=3))
     assert (row.reading_count, row.usage_kwh) == (4, 0)
     assert not scattering(stored_plans)
+
+
+def totals_per_account(spark, source):
+    """Each account's hours with a made-up zone total, once for every reading."""
+    keys = ["utility_id", "zone_id", "reading_date", "reading_hour", "account_id"]
+    hours = Settlement.of_all_months(spark, source).billable.select(keys)
+    return hours.withColumns({"zone_total_kwh": F.lit(1000.0), "ufe_mwh": F.col("reading_hour") / 10})
+
+
+def test_the_jobs_of_a_close_price_the_same_hours_once(spark, metered, tmp_path, stored_plans):
+    inputs = Inputs.from_folder(spark, metered).with_records(zone_totals=totals_per_account(spark, metered))
+    with patch.object(market_cost, "total_by_account", wraps=market_cost.total_by_account) as summed:
+        close_with_control_totals(spark, inputs, str(tmp_path))
+    # Once from all readings, and once from those that came on time.
+    assert summed.call_count == 2
+    assert not scattering(stored_plans)
+
+
+def test_totals_are_not_shared_with_other_months_tables_or_records(spark, store):
+    inputs = Inputs.from_folder(spark, store(worked_example())).sharing_totals()
+    run = Settlement(inputs, [MAY])
+    assert Settlement(inputs, [MAY]).account_totals is run.account_totals and not run.account_totals.isEmpty()
+    assert Settlement(inputs, [MAY.replace(year=2020)]).account_totals.isEmpty()
+    assert Settlement(inputs.replace(meter_readings=inputs.meter_readings.limit(0)), [MAY]).account_totals.isEmpty()
+    assert Settlement(inputs, [MAY], active=run.active.limit(0)).account_totals.isEmpty()

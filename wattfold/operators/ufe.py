@@ -1,15 +1,19 @@
 """Unaccounted-for energy (UFE): what a zone drew beyond its metered usage and known losses."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
 from wattfold.functions.numbers import ratio
-from wattfold.operators.joins import HeavyKeyFinder, join_skewed
+from wattfold.operators.crowds import Crowds
+from wattfold.operators.gathering import fold_for_join, gather
 from wattfold.operators.sizing import broadcast_if_small
 from wattfold.operators.totals import group_totals
 from wattfold.rules import FLAT_UFE_UTILITIES, HOURLY_UFE_UTILITIES, KWH_PER_MWH
-from wattfold.sources.schemas import ACCOUNT_MONTH, UTILITY_MONTH, UTILITY_ZONE_HOUR
+from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_MONTH, UTILITY_MONTH, UTILITY_ZONE_HOUR
 
 
 def zone_ufe(subzone_prices: DataFrame) -> DataFrame:
@@ -31,14 +35,18 @@ def zone_hourly_totals(adjusted: DataFrame, subzone_prices: DataFrame, *extra: C
     return totals.join(broadcast_if_small(zone_ufe(subzone_prices)), UTILITY_ZONE_HOUR)
 
 
-def distinct_zone_totals(supplied: DataFrame) -> DataFrame:
+def distinct_zone_totals(supplied: DataFrame, adjusted: DataFrame | None = None) -> DataFrame:
     """Zone totals from an outside source, per hour or per account and hour, without repeats.
 
-    An hour has one total, or a few if the source contradicts itself. Grouping by the hour alone
-    leaves the totals partitioned as the join after this needs them.
+    An hour has one total, or a few if the source contradicts itself. The totals are left partitioned
+    as their join to the ``adjusted`` hours needs them: by the hour alone, or by the account's day.
     """
     keys = _total_keys(supplied)
-    differing = F.collect_set(F.struct(*((F.col(name) + 0.0).alias(name) for name in ("zone_total_kwh", "ufe_mwh"))))
+    values = [(F.col(name) + 0.0).alias(name) for name in ("zone_total_kwh", "ufe_mwh")]
+    if "account_id" in keys:
+        sized_like = supplied if adjusted is None else adjusted
+        return fold_for_join(supplied.select(*keys, *values), ACCOUNT_DAY, lambda rows: rows.distinct(), sized_like)
+    differing = F.collect_set(F.struct(*values))
     return supplied.groupBy(keys).agg(differing.alias("totals")).select(*keys, F.inline("totals"))
 
 
@@ -48,7 +56,7 @@ def allocate_hourly_ufe(adjusted: DataFrame, zone_totals: DataFrame) -> DataFram
     An hour without a total drops out; a total of zero gives null.
     """
     hourly = adjusted.where(F.col("utility_id").isin(HOURLY_UFE_UTILITIES))
-    return hourly.join(zone_totals, _total_keys(zone_totals)).withColumn("settled_kwh", _with_hourly_share())
+    return _with_totals(hourly, zone_totals, "inner").withColumn("settled_kwh", _with_hourly_share())
 
 
 def settled_months(adjusted: DataFrame, zone_totals: DataFrame) -> DataFrame:
@@ -65,26 +73,48 @@ def settled_months(adjusted: DataFrame, zone_totals: DataFrame) -> DataFrame:
 
 
 def with_settled_kwh(
-    adjusted: DataFrame, monthly_rates: DataFrame, zone_totals: DataFrame, find_heavy: HeavyKeyFinder | None = None
+    adjusted: DataFrame, monthly_rates: DataFrame, zone_totals: DataFrame, crowds: Crowds | None = None
 ) -> DataFrame:
     """Add ``settled_kwh`` by each utility's own method, and ``settles``: whether one applies.
 
     A flat-rate utility adds its month's ``ufe_rate``, and settles to null if it has none. The
     others are treated as in :func:`allocate_hourly_ufe`. With totals per account, the hours of an
-    account with very many meters stay spread; ``find_heavy`` may give those account-hours.
+    account with very many meters stay spread; ``crowds`` may know its days.
     """
     flat = F.col("utility_id").isin(FLAT_UFE_UTILITIES)
     hourly = F.col("utility_id").isin(HOURLY_UFE_UTILITIES) & F.col("has_total")
     settled = F.when(flat, F.col("adjusted_kwh") * (1 + F.col("ufe_rate"))).when(hourly, _with_hourly_share())
     rated = adjusted.join(broadcast_if_small(monthly_rates.select(*UTILITY_MONTH, "ufe_rate")), UTILITY_MONTH, "left")
-    totals, keys = zone_totals.withColumn("has_total", F.lit(True)), _total_keys(zone_totals)
-    if "account_id" in keys:
-        joined = join_skewed(rated, totals, keys, "left", small=False, find_heavy=find_heavy)
+    totals = zone_totals.withColumn("has_total", F.lit(True))
+    if "account_id" in totals.columns:
+        joined = _with_account_totals(rated, totals, adjusted, crowds or Crowds(adjusted, ACCOUNT_DAY))
     else:
-        joined = rated.join(totals, keys, "left")
+        joined = _with_totals(rated, totals, "left")
     return joined.withColumns({"settled_kwh": settled, "settles": flat | hourly}).drop("has_total")
 
 
+def _with_account_totals(hours: DataFrame, totals: DataFrame, sized_like: DataFrame, crowds: Crowds) -> DataFrame:
+    """The hours of heavy days stay where they are, and get their totals by broadcast."""
+    if not crowds.any_at(ACCOUNT_DAY):
+        return _with_totals(gather(hours, ACCOUNT_DAY, sized_like), totals, "left")
+    crowded = crowds.keys_at(ACCOUNT_DAY)
+    heavy, light = (hours.join(crowded, ACCOUNT_DAY, side) for side in ("semi", "anti"))
+    in_place = _with_totals(heavy, F.broadcast(totals.join(crowded, ACCOUNT_DAY, "semi")), "left")
+    return in_place.union(_with_totals(gather(light, ACCOUNT_DAY, sized_like), totals, "left"))
+
+
+def _with_totals(hours: DataFrame, totals: DataFrame, how: str) -> DataFrame:
+    if "account_id" not in totals.columns:
+        return hours.join(totals, UTILITY_ZONE_HOUR, how)
+    aliases = {key: f"total_{key}" for key in dict.fromkeys([*ACCOUNT_DAY, *UTILITY_ZONE_HOUR])}
+    # Spark shuffles by every key that is tested with ``==``. Ranges of one value let the hours of a day stay together.
+    same = (
+        F.col(key) == F.col(alias) if key in ACCOUNT_DAY else F.col(key).between(F.col(alias), F.col(alias))
+        for key, alias in aliases.items()
+    )
+    return hours.join(totals.withColumnsRenamed(aliases), reduce(and_, same), how).drop(*aliases.values())
+
+
 def _total_keys(zone_totals: DataFrame) -> list[str]:
     return [*UTILITY_ZONE_HOUR, "account_id"] if "account_id" in zone_totals.columns else UTILITY_ZONE_HOUR
 

@@ -34,8 +34,8 @@ def _keep_billable(joined: DataFrame) -> DataFrame:
 
 
 def reading_crowds(readings: DataFrame) -> Crowds:
-    """The accounts, the hours of accounts and the equal readings that hold a large share of all readings."""
-    return Crowds(readings, ["account_id"], ACCOUNT_HOUR, EQUAL_READING)
+    """The accounts, the days of accounts and the equal readings that hold a large share of all readings."""
+    return Crowds(readings, ["account_id"], ACCOUNT_DAY, EQUAL_READING)
 
 
 def _with_account(readings: DataFrame, accounts: DataFrame, crowds: Crowds, fold: Fold | None = None) -> DataFrame:

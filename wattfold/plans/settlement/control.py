@@ -32,7 +32,7 @@ def close_with_control_totals(
     An item is an account, an agency in the agency statement, or a charge in the reconciliation. The
     reports' amounts are those of the close, before the restatement. Nulls count as 0.
     """
-    inputs, first_day = open_inputs(spark, source), date(year, month, 1)
+    inputs, first_day = open_inputs(spark, source).sharing_totals(), date(year, month, 1)
     period = {"year": year, "month": month}
     published = {**period, "output_dir": output_folder(spark, output_dir, "reports")}
     month_close(spark, inputs, **published)

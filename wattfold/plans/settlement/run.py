@@ -20,7 +20,7 @@ from wattfold.operators.totals import group_totals
 from wattfold.rules import INITIAL_BILL, TRUE_UP_BILL
 from wattfold.session import HOURLY_JOIN_SETTINGS, lend_settings
 from wattfold.sources.inputs import Inputs, Source, open_inputs
-from wattfold.sources.schemas import ACCOUNT_HOUR, ACCOUNT_MONTH, ZONE_MONTH
+from wattfold.sources.schemas import ACCOUNT_MONTH, ZONE_MONTH
 from wattfold.sources.workspace import materialize_as_table
 
 INITIAL_COLUMNS = (
@@ -65,6 +65,7 @@ class Settlement:
         self._months = None if months is None else sorted({month.replace(day=1) for month in months})
         self.inputs = self.history if months is None else self.history.for_months(self._months)
         self.capacity_fractions = self.inputs.records.get("capacity_fractions")
+        self._known_totals = {} if records or inputs.shared_totals is None else inputs.shared_totals
 
     @classmethod
     def of_all_months(cls, spark: SparkSession, source: Source) -> Settlement:
@@ -176,15 +177,14 @@ class Settlement:
     def zone_totals(self) -> DataFrame:
         """The hourly totals by which unaccounted-for energy is spread."""
         if "zone_totals" in self.inputs.records:
-            return ufe.distinct_zone_totals(self.inputs.records["zone_totals"])
+            return ufe.distinct_zone_totals(self.inputs.records["zone_totals"], self.adjusted)
         prices = self.inputs.subzone_prices
         return broadcast_if_small(ufe.zone_hourly_totals(self.adjusted, prices), bounded_by=prices)
 
     @cached_property
     def settling(self) -> DataFrame:
         """Every loss-adjusted hour, with ``settled_kwh`` and whether a method ``settles`` it."""
-        rates = self.inputs.utility_monthly_rates
-        return ufe.with_settled_kwh(self.adjusted, rates, self.zone_totals, lambda: self._crowds.keys_at(ACCOUNT_HOUR))
+        return ufe.with_settled_kwh(self.adjusted, self.inputs.utility_monthly_rates, self.zone_totals, self._crowds)
 
     @cached_property
     def settled(self) -> DataFrame:
@@ -207,8 +207,11 @@ class Settlement:
     @cached_property
     def account_totals(self) -> DataFrame:
         """Priced hours summed per account and month; stored, so no later step revisits the hours."""
-        with lend_settings(self.priced.sparkSession, HOURLY_JOIN_SETTINGS):
-            return materialize_as_table(market_cost.total_by_account(self.priced))
+        months = None if self._months is None else tuple(self._months)
+        if months not in self._known_totals:
+            with lend_settings(self.priced.sparkSession, HOURLY_JOIN_SETTINGS):
+                self._known_totals[months] = materialize_as_table(market_cost.total_by_account(self.priced))
+        return self._known_totals[months]
 
     @cached_property
     def usage_summary(self) -> DataFrame:

@@ -62,6 +62,7 @@ class Inputs:
         self.records = dict(records or {})
         self._months = months
         self.paths = dict(paths or {})
+        self.shared_totals: dict[tuple[date, ...] | None, DataFrame] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | PathLike) -> Inputs:
@@ -134,6 +135,15 @@ class Inputs:
             records = {name: cut_to_months(rows, self._months) for name, rows in records.items()}
         return Inputs(self._load, self._inspect, self.records | records, self._months, self.paths)
 
+    def sharing_totals(self) -> Inputs:
+        """The same inputs for several jobs in a row, which then price and sum the hours of the same months once.
+
+        Inputs that are derived from these, with other tables or records, share nothing.
+        """
+        inputs = self.with_records()
+        inputs.shared_totals = {}
+        return inputs
+
     def for_months(self, months: Sequence[date]) -> Inputs:
         """The same inputs with every hourly and monthly table cut to the given bill months."""
         cut = Inputs(lambda name: cut_to_months(self._load(name), months), self._inspect, months=months)
