@@ -14,6 +14,7 @@ from tests.comparing import assert_same_rows, largest_partition_share
 from tests.portfolios import MAY, reading, worked_example
 from tests.test_streaming import Landing
 from wattfold import Inputs, Settlement
+from wattfold.catalog import QUERIES
 from wattfold.operators import gathering, key_filter, market_cost
 from wattfold.plans.settlement.control import close_with_control_totals
 from wattfold.streaming.costs import EnergyCostAccrual
@@ -143,3 +144,8 @@ def test_totals_are_not_shared_with_other_months_tables_or_records(spark, store)
     assert Settlement(inputs, [MAY.replace(year=2020)]).account_totals.isEmpty()
     assert Settlement(inputs.replace(meter_readings=inputs.meter_readings.limit(0)), [MAY]).account_totals.isEmpty()
     assert Settlement(inputs, [MAY], active=run.active.limit(0)).account_totals.isEmpty()
+
+
+def test_an_upsert_shuffles_whole_days(spark, metered, stored_plans):
+    QUERIES["meter_reading_upsert"](spark, metered)
+    assert not scattering(stored_plans)

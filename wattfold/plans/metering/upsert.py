@@ -7,25 +7,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import month_of
+from wattfold.operators.gathering import fold_together
+from wattfold.operators.key_filter import KeyFilter
 from wattfold.operators.readings import current_readings
-from wattfold.operators.sizing import has_few_rows
 from wattfold.sources.inputs import Source, open_inputs
 from wattfold.sources.schemas import METER_DAY
 from wattfold.sources.tables import VersionedTable
-from wattfold.sources.workspace import materialize, output_folder
+from wattfold.sources.workspace import output_folder
 
 
 def _with_month(readings: DataFrame) -> DataFrame:
     return readings.withColumn("bill_month", month_of("reading_date"))
 
 
+def _current(readings: DataFrame) -> DataFrame:
+    return _with_month(fold_together(readings, METER_DAY, current_readings))
+
+
 def _upsert(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """For a delivery of few meter-days, the stored rows of all others are copied without a shuffle."""
-    days = materialize(delivery.select(METER_DAY).distinct())
-    if not has_few_rows(days):
-        return _with_month(current_readings(stored.unionByName(delivery)))
-    touched, untouched = (stored.join(F.broadcast(days), METER_DAY, how) for how in ("semi", "anti"))
-    return _with_month(current_readings(touched.unionByName(delivery))).unionByName(untouched)
+    """Stored rows that are sure to lie outside the delivery's meter-days are copied without a shuffle."""
+    days = KeyFilter(delivery, METER_DAY)
+    return _current(days.passing(stored).unionByName(delivery)).unionByName(days.failing(stored))
 
 
 def merge_delivery(table: VersionedTable, delivery: DataFrame, name: str, *more_labels: str) -> None:
@@ -36,7 +38,7 @@ def merge_delivery(table: VersionedTable, delivery: DataFrame, name: str, *more_
     rows under another name changes nothing.
     """
     if table.version == 0:
-        table.append(_with_month(current_readings(delivery)), [name, *more_labels])
+        table.append(_current(delivery), [name, *more_labels])
     elif name not in table:
         table.merge(_with_month(delivery), _upsert, [name, *more_labels])
 
