@@ -149,3 +149,8 @@ def test_totals_are_not_shared_with_other_months_tables_or_records(spark, store)
 def test_an_upsert_shuffles_whole_days(spark, metered, stored_plans):
     QUERIES["meter_reading_upsert"](spark, metered)
     assert not scattering(stored_plans)
+
+
+def test_lateness_shuffles_whole_days(spark, metered, tmp_path, stored_plans):
+    QUERIES["reading_lateness"](spark, metered).write.parquet(f"{tmp_path}/result")
+    assert not scattering(stored_plans)

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import date_at, hour_at, month_of
+from wattfold.operators.gathering import fold_together
 from wattfold.operators.readings import current_readings_by_meter, meter_series, per_meter
 from wattfold.operators.totals import group_totals
 from wattfold.sources.inputs import Source, open_inputs
-from wattfold.sources.schemas import ACCOUNT_MONTH, HOUR, METER, METER_HOUR, UTILITY_MONTH
+from wattfold.sources.schemas import ACCOUNT_MONTH, HOUR, METER, METER_DAY, METER_HOUR, UTILITY_MONTH
 
 
 def _stretch(first: Column, last: Column) -> list[Column]:
@@ -83,17 +84,22 @@ def usage_spikes(spark: SparkSession, source: Source, *, factor: float = 8) -> D
     )
 
 
+def _slots(readings: DataFrame) -> DataFrame:
+    """Each meter's hour with the day of its first ``arrival``, and whether it was ``revised``."""
+    values = F.count("usage_kwh")
+    revised = (values > 0) & ((values < F.count("*")) | (F.min("usage_kwh") != F.max("usage_kwh")))
+    arrival = F.min("received_at").cast("date")
+    return readings.groupBy(METER_HOUR).agg(arrival.alias("arrival"), revised.alias("revised"))
+
+
 def reading_lateness(spark: SparkSession, source: Source) -> DataFrame:
     """Per month and utility, after how many days meter hours first arrived and how many were revised.
 
     ``complete_share`` is the part that had arrived by then. Unknown accounts have a null utility.
     """
     inputs = open_inputs(spark, source)
-    values = F.count("usage_kwh")
-    revised = (values > 0) & ((values < F.count("*")) | (F.min("usage_kwh") != F.max("usage_kwh")))
     per_account = (
-        inputs.meter_readings.groupBy(METER_HOUR)
-        .agg(F.min("received_at").cast("date").alias("arrival"), revised.alias("revised"))
+        fold_together(inputs.meter_readings, METER_DAY, _slots)
         .withColumns({"bill_month": month_of("reading_date"), "delay_days": F.datediff("arrival", "reading_date")})
         .groupBy(*ACCOUNT_MONTH, "delay_days")
         .agg(F.count("*").alias("slots"), F.count_if("revised").alias("revised"))
