@@ -16,6 +16,7 @@ from tests.test_streaming import Landing
 from wattfold import Inputs, Settlement
 from wattfold.catalog import QUERIES
 from wattfold.operators import gathering, key_filter, market_cost
+from wattfold.plans.settlement.closing import settlement_backfill
 from wattfold.plans.settlement.control import close_with_control_totals
 from wattfold.streaming.costs import EnergyCostAccrual
 from wattfold.streaming.deduplication import DistinctReadings
@@ -154,3 +155,13 @@ def test_an_upsert_shuffles_whole_days(spark, metered, stored_plans):
 def test_lateness_shuffles_whole_days(spark, metered, tmp_path, stored_plans):
     QUERIES["reading_lateness"](spark, metered).write.parquet(f"{tmp_path}/result")
     assert not scattering(stored_plans)
+
+
+def folds_of_readings(plans):
+    """How many of the plans count the copies of equal readings."""
+    return sum(bool(re.search(r"keys=\[.*usage_kwh.*functions=\[count\(1\)", plan)) for plan in plans)
+
+
+def test_a_backfill_folds_the_readings_once_for_all_reports(spark, metered, tmp_path, stored_plans):
+    settlement_backfill(spark, metered, str(tmp_path))
+    assert folds_of_readings(stored_plans) == 1
