@@ -18,6 +18,7 @@ from wattfold.catalog import QUERIES
 from wattfold.operators import gathering, key_filter, market_cost
 from wattfold.plans.settlement.closing import settlement_backfill
 from wattfold.plans.settlement.control import close_with_control_totals
+from wattfold.plans.settlement.sql_access import reports_in_sql
 from wattfold.streaming.costs import EnergyCostAccrual
 from wattfold.streaming.deduplication import DistinctReadings
 from wattfold.streaming.loads import CorrectedZoneLoad, PeakAlerts
@@ -165,3 +166,8 @@ def folds_of_readings(plans):
 def test_a_backfill_folds_the_readings_once_for_all_reports(spark, metered, tmp_path, stored_plans):
     settlement_backfill(spark, metered, str(tmp_path))
     assert folds_of_readings(stored_plans) == 1
+
+
+def test_each_publication_for_sql_folds_the_readings_once(spark, metered, tmp_path, stored_plans):
+    reports_in_sql(spark, metered, str(tmp_path))
+    assert folds_of_readings(stored_plans) == 2 and not scattering(stored_plans)
