@@ -171,3 +171,13 @@ def test_a_backfill_folds_the_readings_once_for_all_reports(spark, metered, tmp_
 def test_each_publication_for_sql_folds_the_readings_once(spark, metered, tmp_path, stored_plans):
     reports_in_sql(spark, metered, str(tmp_path))
     assert folds_of_readings(stored_plans) == 2 and not scattering(stored_plans)
+
+
+def test_months_meet_supplied_totals_in_whole_days(spark, metered, tmp_path, stored_plans):
+    run = Settlement.of_all_months(spark, metered)
+    run.months_settled_with(totals_per_account(spark, metered)).write.parquet(f"{tmp_path}/result")
+    assert not scattering(stored_plans)
+    hourly = run.adjusted.where("utility_id > 1")
+    expected = hourly.selectExpr("count(*)", "sum(adjusted_kwh * (1 + reading_hour / 10))")
+    found = spark.read.parquet(f"{tmp_path}/result").selectExpr("sum(pair_count)", "sum(settled_kwh)")
+    assert tuple(found.first()) == pytest.approx(tuple(expected.first()))

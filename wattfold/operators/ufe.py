@@ -1,6 +1,6 @@
 """Unaccounted-for energy (UFE): what a zone drew beyond its metered usage and known losses."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -59,14 +59,17 @@ def allocate_hourly_ufe(adjusted: DataFrame, zone_totals: DataFrame) -> DataFram
     return _with_totals(hourly, zone_totals, "inner").withColumn("settled_kwh", _with_hourly_share())
 
 
-def settled_months(adjusted: DataFrame, zone_totals: DataFrame) -> DataFrame:
+def settled_months(adjusted: DataFrame, zone_totals: DataFrame, crowds: Crowds | None = None) -> DataFrame:
     """Per account and month, the ``pair_count`` and the sums of the rows of :func:`allocate_hourly_ufe`.
 
     A share is linear in the usage, so an account's hour is summed before it meets its totals. An
     account with very many meters then brings one row per hour to the join, like any other.
+    ``crowds`` may know the heavy days of accounts.
     """
     keys = [*UTILITY_ZONE_HOUR, "account_id"]
-    hours = group_totals(adjusted, keys, pair_count=F.lit(1), adjusted_kwh="adjusted_kwh")
+    pairs = adjusted.select(*keys, F.lit(1).alias("pair_count"), "adjusted_kwh")
+    add_up = partial(group_totals, keys=keys, pair_count="pair_count", adjusted_kwh="adjusted_kwh")
+    hours = fold_for_join(pairs, ACCOUNT_DAY, add_up, adjusted, crowds)
     settled = allocate_hourly_ufe(hours, zone_totals).withColumn("bill_month", month_of("reading_date"))
     sums = {name: name for name in ("pair_count", "adjusted_kwh", "settled_kwh")}
     return group_totals(settled, ACCOUNT_MONTH, **sums)

@@ -197,7 +197,7 @@ class Settlement:
         ``zone_totals`` has a row per utility, zone and hour, or one per account and hour; repeats
         count once. ``pair_count`` is the number of hourly rows that found a total.
         """
-        return ufe.settled_months(self.adjusted, ufe.distinct_zone_totals(zone_totals))
+        return ufe.settled_months(self.adjusted, ufe.distinct_zone_totals(zone_totals, self.adjusted), self._crowds)
 
     @cached_property
     def priced(self) -> DataFrame:
