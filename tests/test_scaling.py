@@ -15,7 +15,8 @@ from tests.portfolios import MAY, reading, worked_example
 from tests.test_streaming import Landing
 from wattfold import Inputs, Settlement
 from wattfold.catalog import QUERIES
-from wattfold.operators import gathering, key_filter, market_cost
+from wattfold.operators import gathering, key_filter, market_cost, sizing
+from wattfold.operators.readings import current_readings_by_meter
 from wattfold.plans.settlement.closing import settlement_backfill
 from wattfold.plans.settlement.control import close_with_control_totals
 from wattfold.plans.settlement.sql_access import reports_in_sql
@@ -181,3 +182,10 @@ def test_months_meet_supplied_totals_in_whole_days(spark, metered, tmp_path, sto
     expected = hourly.selectExpr("count(*)", "sum(adjusted_kwh * (1 + reading_hour / 10))")
     found = spark.read.parquet(f"{tmp_path}/result").selectExpr("sum(pair_count)", "sum(settled_kwh)")
     assert tuple(found.first()) == pytest.approx(tuple(expected.first()))
+
+
+def test_partitions_of_meters_multiply_with_the_readings(spark, metered, monkeypatch):
+    readings = Inputs.from_folder(spark, metered).meter_readings
+    partitions = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(gathering, "STORED_BYTES_PER_TASK", sizing.stored_bytes(readings) // partitions + 1)
+    assert current_readings_by_meter(readings).rdd.getNumPartitions() == partitions

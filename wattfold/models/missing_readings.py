@@ -8,7 +8,7 @@ from wattfold.functions.numbers import or_one, or_zero, ratio
 from wattfold.operators.readings import current_readings_by_meter, per_meter
 from wattfold.sources.inputs import Source, open_inputs
 from wattfold.sources.schemas import METER, METER_HOUR
-from wattfold.sources.workspace import materialize
+from wattfold.sources.workspace import materialize_as_table
 
 # How many readings' worth of weight the meter's long-run profile has against the month's own.
 PROFILE_WEIGHT = 2
@@ -27,7 +27,7 @@ def missing_reading_model(spark: SparkSession, source: Source, *, held_back_day:
     """
     readings = current_readings_by_meter(open_inputs(spark, source).meter_readings.where(is_clock_hour()))
     is_target = F.col("usage_kwh").isNull() | F.dayofmonth("reading_date").eqNullSafe(held_back_day)
-    cells = materialize(_summarise(readings, is_target))
+    cells = materialize_as_table(_summarise(readings, is_target))
     # One row per hour of the day.
     portfolio = F.broadcast(cells.groupBy("reading_hour").agg(F.avg("typical").alias("portfolio_kwh")))
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import hour_index, is_clock_hour
+from wattfold.operators.gathering import gather
 from wattfold.operators.joins import heavy_keys
 from wattfold.sources.schemas import HOUR, METER_DAY, METER_HOUR
 
@@ -33,7 +34,7 @@ def current_readings_by_meter(readings: DataFrame) -> DataFrame:
     crowded = heavy_keys(readings, METER_ORDER)
     reduced = current_readings(readings.join(crowded, METER_ORDER, "semi"))
     balanced = readings.join(crowded, METER_ORDER, "anti").unionByName(reduced)
-    return current_readings(balanced.repartition(*METER_ORDER))
+    return current_readings(gather(balanced, METER_ORDER, sized_like=readings))
 
 
 def per_meter(*keys: Column | str) -> WindowSpec:
