@@ -189,3 +189,8 @@ def test_partitions_of_meters_multiply_with_the_readings(spark, metered, monkeyp
     partitions = 3 * spark.sparkContext.defaultParallelism
     monkeypatch.setattr(gathering, "STORED_BYTES_PER_TASK", sizing.stored_bytes(readings) // partitions + 1)
     assert current_readings_by_meter(readings).rdd.getNumPartitions() == partitions
+
+
+def test_the_dearest_hours_are_summed_in_whole_days(spark, metered, tmp_path, stored_plans):
+    QUERIES["top_cost_hours"](spark, metered).write.parquet(f"{tmp_path}/result")
+    assert not scattering(stored_plans)

@@ -114,11 +114,10 @@ def price_exposure_fit(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_cost_hours(spark: SparkSession, source: Source, *, hours: int = 5) -> DataFrame:
     """The hours that cost each account most in each month of the true-up; ties go to the earlier."""
-    priced = Settlement.of_all_months(spark, source).priced
+    costs = Settlement.of_all_months(spark, source).hourly_costs
     dearest_first = Window.partitionBy("account_id", "bill_month").orderBy(F.desc("energy_cost"), *HOUR)
     return (
-        group_totals(priced, [*ACCOUNT_MONTH, *HOUR], cost="hour_cost")
-        .where(F.col("cost").isNotNull())
+        costs.where(F.col("cost").isNotNull())
         .withColumn("energy_cost", round_to(F.col("cost"), 2) / KWH_PER_MWH)
         .select(*ACCOUNT_MONTH, F.row_number().over(dearest_first).alias("cost_rank"), *HOUR, "energy_cost")
         .where(F.col("cost_rank") <= hours)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +14,14 @@ from wattfold.functions.numbers import add_present, or_one, or_zero, ratio
 from wattfold.operators import accounts, allocation, capacity, losses, market_cost, supply_cost, ufe, usage
 from wattfold.operators.bills import energy_lines
 from wattfold.operators.crowds import Crowds
+from wattfold.operators.gathering import fold_together
 from wattfold.operators.joins import Fold, HeavyKeyFinder, heavy_accounts_of, join_accounts, narrow_to_accounts
 from wattfold.operators.sizing import at_own_size, broadcast_if_small
 from wattfold.operators.totals import group_totals
 from wattfold.rules import INITIAL_BILL, TRUE_UP_BILL
 from wattfold.session import HOURLY_JOIN_SETTINGS, lend_settings
 from wattfold.sources.inputs import Inputs, Source, open_inputs
-from wattfold.sources.schemas import ACCOUNT_MONTH, ZONE_MONTH
+from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_HOUR, ACCOUNT_MONTH, ZONE_MONTH
 from wattfold.sources.workspace import materialize_as_table
 
 INITIAL_COLUMNS = (
@@ -204,6 +205,13 @@ class Settlement:
         """Settled hours at their market subzone's price."""
         return market_cost.price_settled_usage(self.settled, self.inputs.subzone_prices)
 
+    @cached_property
+    def hourly_costs(self) -> DataFrame:
+        """The ``cost`` of priced hours, summed per account and hour."""
+        keys = ["bill_month", *ACCOUNT_HOUR]
+        add_up = partial(group_totals, keys=keys, cost="hour_cost")
+        return fold_together(self.priced.select(*keys, "hour_cost"), ACCOUNT_DAY, add_up, self._crowds)
+
     @cached_property
     def account_totals(self) -> DataFrame:
         """Priced hours summed per account and month; stored, so no later step revisits the hours."""
