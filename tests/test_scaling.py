@@ -20,6 +20,7 @@ from wattfold.operators.readings import current_readings_by_meter
 from wattfold.plans.settlement.closing import settlement_backfill
 from wattfold.plans.settlement.control import close_with_control_totals
 from wattfold.plans.settlement.sql_access import reports_in_sql
+from wattfold.sources.meter_files import write_meter_files
 from wattfold.streaming.costs import EnergyCostAccrual
 from wattfold.streaming.deduplication import DistinctReadings
 from wattfold.streaming.loads import CorrectedZoneLoad, PeakAlerts
@@ -194,3 +195,12 @@ def test_partitions_of_meters_multiply_with_the_readings(spark, metered, monkeyp
 def test_the_dearest_hours_are_summed_in_whole_days(spark, metered, tmp_path, stored_plans):
     QUERIES["top_cost_hours"](spark, metered).write.parquet(f"{tmp_path}/result")
     assert not scattering(stored_plans)
+
+
+def test_meter_files_are_compressed_and_hold_the_same_lines(spark, metered, tmp_path):
+    readings = Inputs.from_folder(spark, metered).meter_readings
+    write_meter_files(readings, tmp_path / "gzipped")
+    write_meter_files(readings, tmp_path / "plain", gzipped=False)
+    gzipped, plain = (spark.read.text(f"{tmp_path}/{name}") for name in ("gzipped", "plain"))
+    assert_same_rows(gzipped, plain)
+    assert sizing.stored_bytes(gzipped) < sizing.stored_bytes(plain) / 3

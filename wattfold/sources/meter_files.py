@@ -19,16 +19,22 @@ ID_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\0": "%00", "\N{ZERO WIDTH
 # Fields are read as text and typed one by one, so that a bad one does not hide the others.
 LINE_SCHEMA = ", ".join(f"{name} string" for name in [*SCHEMAS["meter_readings"], "misshapen"])
 
+# A task reads a gzipped file whole, so such files are kept short.
+GZIPPED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "1000000"}
 
-def write_meter_files(readings: DataFrame, folder: str) -> None:
-    """Write readings to a new folder as a utility would deliver them, with ``n/a`` for a missing value."""
+
+def write_meter_files(readings: DataFrame, folder: str, *, gzipped: bool = True) -> None:
+    """Write readings to a new folder as a utility would deliver them, with ``n/a`` for a missing value.
+
+    Neighbouring lines repeat most of their text, so plain files are many times as large. Both kinds load alike.
+    """
     as_delivered = {
         "account_id": _replace_in_turn(F.col("account_id"), ID_ESCAPES.items()),
         "reading_date": F.concat_ws("/", F.month("reading_date"), F.day("reading_date"), F.year("reading_date")),
         "received_at": F.col("received_at").cast("string"),
     }
     lines = readings.select(*SCHEMAS["meter_readings"]).withColumns(as_delivered)
-    lines.write.options(**DIALECT, nullValue="n/a").csv(str(folder))
+    lines.write.options(**DIALECT, **(GZIPPED if gzipped else {}), nullValue="n/a").csv(str(folder))
 
 
 def read_meter_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

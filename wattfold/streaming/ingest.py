@@ -7,7 +7,7 @@ from wattfold.functions.dates import is_clock_hour, month_of
 from wattfold.operators.joins import mark_unknown_accounts
 from wattfold.sources.meter_files import parse_meter_lines
 from wattfold.sources.schemas import SCHEMAS
-from wattfold.sources.workspace import materialize
+from wattfold.sources.workspace import materialize_as_table
 from wattfold.streaming.jobs import StreamJob
 
 ACCEPTED = "accepted"
@@ -32,7 +32,7 @@ class MeterFileIngest(StreamJob):
             .when(F.col("unknown_account"), "unknown_account")
         )
         rejected = F.col("reason").isNotNull()
-        lines = materialize(
+        lines = materialize_as_table(
             mark_unknown_accounts(parse_meter_lines(batch), self.inputs().accounts)
             .withColumns({"bill_month": month_of("reading_date"), "reason": reason})
             .select(*SCHEMAS["meter_readings"], "bill_month", "reason", F.when(rejected, F.col("line")).alias("line"))
