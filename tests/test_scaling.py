@@ -204,3 +204,10 @@ def test_meter_files_are_compressed_and_hold_the_same_lines(spark, metered, tmp_
     gzipped, plain = (spark.read.text(f"{tmp_path}/{name}") for name in ("gzipped", "plain"))
     assert_same_rows(gzipped, plain)
     assert sizing.stored_bytes(gzipped) < sizing.stored_bytes(plain) / 3
+
+
+def test_loss_adjustment_keeps_an_accounts_hours_together(spark, metered, tmp_path, stored_plans, configure):
+    QUERIES["loss_adjusted_usage"](spark, metered).write.parquet(f"{tmp_path}/result")
+    assert not scattering(stored_plans)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), QUERIES["loss_adjusted_usage"](spark, metered))
