@@ -211,3 +211,8 @@ def test_loss_adjustment_keeps_an_accounts_hours_together(spark, metered, tmp_pa
     assert not scattering(stored_plans)
     configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), QUERIES["loss_adjusted_usage"](spark, metered))
+
+
+def test_subzone_pricing_keeps_an_accounts_hours_together(spark, metered, tmp_path, stored_plans):
+    QUERIES["subzone_energy_cost"](spark, metered).write.parquet(f"{tmp_path}/result")
+    assert not scattering(stored_plans)
