@@ -216,3 +216,11 @@ def test_loss_adjustment_keeps_an_accounts_hours_together(spark, metered, tmp_pa
 def test_subzone_pricing_keeps_an_accounts_hours_together(spark, metered, tmp_path, stored_plans):
     QUERIES["subzone_energy_cost"](spark, metered).write.parquet(f"{tmp_path}/result")
     assert not scattering(stored_plans)
+
+
+def test_zone_totals_and_settled_hours_share_one_shuffle_by_account(spark, metered):
+    settled = QUERIES["settled_usage"](spark, metered)
+    settled.collect()
+    plan = settled._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert not scattering([plan])
+    assert sum("REPARTITION_BY_COL" in line and "Reused" not in line for line in plan.splitlines()) == 1
