@@ -21,7 +21,7 @@ from wattfold.plans.settlement.closing import settlement_backfill
 from wattfold.plans.settlement.control import close_with_control_totals
 from wattfold.plans.settlement.sql_access import reports_in_sql
 from wattfold.sources.meter_files import write_meter_files
-from wattfold.streaming.costs import EnergyCostAccrual
+from wattfold.streaming.costs import EnergyCostAccrual, PriceMatch
 from wattfold.streaming.deduplication import DistinctReadings
 from wattfold.streaming.loads import CorrectedZoneLoad, PeakAlerts
 
@@ -224,3 +224,10 @@ def test_zone_totals_and_settled_hours_share_one_shuffle_by_account(spark, meter
     plan = settled._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert not scattering([plan])
     assert sum("REPARTITION_BY_COL" in line and "Reused" not in line for line in plan.splitlines()) == 1
+
+
+def test_matching_prices_stores_nothing_but_its_three_tables(spark, store, tmp_path, stored_plans):
+    stream = Landing(spark, tmp_path, PriceMatch, store(worked_example()))
+    stream.land(worked_example()["day_ahead_prices"], "day_ahead_prices")
+    assert stream.after(*worked_example()["meter_readings"])
+    assert len(stored_plans) == 3

@@ -11,7 +11,7 @@ from wattfold.operators.supply_cost import on_tariff, price_at_utility_rates
 from wattfold.operators.usage import EQUAL_READING, billable_usage
 from wattfold.rules import KWH_PER_MWH
 from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_MONTH, METER, METER_HOUR, ZONE_HOUR
-from wattfold.sources.workspace import materialize
+from wattfold.sources.workspace import materialize_as_table
 from wattfold.streaming.jobs import StreamJob, add_to_totals
 from wattfold.streaming.log import log_first_arrivals
 
@@ -71,10 +71,12 @@ class PriceMatch(StreamJob):
             prices.append(batch.where("is_price").select("bill_month", *ZONE_HOUR, "price_per_mwh"), [label])
 
         arrived = batch.where(~F.col("is_price")).select(*METER_HOUR, "usage_kwh")
-        accounts = self.inputs().accounts.where(F.col("zone_id").isNotNull())
+        zoned = self.inputs().accounts.where(F.col("zone_id").isNotNull())
+        accounts = at_own_size(zoned.drop("account_name", "agency_code"))
         readings = billable_usage(arrived, accounts).select("bill_month", *METER, *ZONE_HOUR, "usage_kwh")
-        # The readings are needed twice, to be priced and to be kept waiting.
-        readings = materialize(readings)
+        # The readings are needed twice, to be priced and to be kept waiting. Only a shuffle is dearer than a copy.
+        if not fits_broadcast(accounts):
+            readings = materialize_as_table(readings)
         if waiting.version:
             readings = readings.unionByName(waiting.read(months))
         known = broadcast_if_small(prices.read(months).drop("bill_month"))
