@@ -17,6 +17,7 @@ from wattfold import Inputs, Settlement
 from wattfold.catalog import QUERIES
 from wattfold.operators import gathering, key_filter, market_cost, sizing
 from wattfold.operators.readings import current_readings_by_meter
+from wattfold.plans.audits import inputs as input_audits
 from wattfold.plans.settlement.closing import settlement_backfill
 from wattfold.plans.settlement.control import close_with_control_totals
 from wattfold.plans.settlement.sql_access import reports_in_sql
@@ -231,3 +232,11 @@ def test_matching_prices_stores_nothing_but_its_three_tables(spark, store, tmp_p
     stream.land(worked_example()["day_ahead_prices"], "day_ahead_prices")
     assert stream.after(*worked_example()["meter_readings"])
     assert len(stored_plans) == 3
+
+
+def test_validation_shuffles_only_suspect_days_however_many_they_are(spark, metered, monkeypatch):
+    expected = QUERIES["input_validation"](spark, metered).toArrow()
+    monkeypatch.setattr(sizing, "FEW_ROWS", 0)
+    with patch.object(input_audits, "join_skewed", wraps=input_audits.join_skewed) as joined:
+        assert_same_rows(QUERIES["input_validation"](spark, metered), expected)
+    assert 0 < joined.call_args.args[0].count() < Inputs.from_folder(spark, metered).meter_readings.count() / 10

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.dates import capability_year_end, capability_year_start, is_clock_hour
 from wattfold.operators.joins import join_skewed, mark_unknown_accounts
+from wattfold.operators.key_filter import KeyFilter
 from wattfold.operators.readings import extra_readings_per_day
 from wattfold.operators.sizing import broadcast_if_small, has_few_rows
 from wattfold.operators.totals import group_totals
@@ -66,7 +67,9 @@ def _failing_rows(inputs: Inputs, table: str, checks: dict[str, Column]) -> Data
 def _readings_of_days_with_repeats(readings: DataFrame) -> DataFrame:
     """The small part of the readings that has to be shuffled hour by hour to find the repeats."""
     days = materialize(extra_readings_per_day(readings).where(F.col("extra_readings") > 0).select(METER_DAY))
-    suspects = join_skewed(readings, days, METER_DAY, "semi", small=has_few_rows(days))
+    few = has_few_rows(days)
+    candidates = readings if few else KeyFilter(days, METER_DAY).passing(readings)
+    suspects = join_skewed(candidates, days, METER_DAY, "semi", small=few)
     return materialize(suspects.groupBy(readings.columns).agg(F.count("*").alias("copies")))
 
 
