@@ -240,3 +240,8 @@ def test_validation_shuffles_only_suspect_days_however_many_they_are(spark, mete
     with patch.object(input_audits, "join_skewed", wraps=input_audits.join_skewed) as joined:
         assert_same_rows(QUERIES["input_validation"](spark, metered), expected)
     assert 0 < joined.call_args.args[0].count() < Inputs.from_folder(spark, metered).meter_readings.count() / 10
+
+
+def test_the_cost_breakdown_keeps_an_accounts_hours_together(spark, metered, tmp_path, stored_plans):
+    QUERIES["utility_cost_breakdown"](spark, metered).write.parquet(f"{tmp_path}/result")
+    assert not scattering(stored_plans)
