@@ -15,13 +15,14 @@ from tests.portfolios import MAY, reading, worked_example
 from tests.test_streaming import Landing
 from wattfold import Inputs, Settlement
 from wattfold.catalog import QUERIES
-from wattfold.operators import gathering, key_filter, market_cost, sizing
+from wattfold.operators import gathering, key_filter, market_cost, sizing, usage
 from wattfold.operators.readings import current_readings_by_meter
 from wattfold.plans.audits import inputs as input_audits
 from wattfold.plans.settlement.closing import settlement_backfill
 from wattfold.plans.settlement.control import close_with_control_totals
 from wattfold.plans.settlement.sql_access import reports_in_sql
 from wattfold.sources.meter_files import write_meter_files
+from wattfold.sources.schemas import ddl
 from wattfold.streaming.costs import EnergyCostAccrual, PriceMatch
 from wattfold.streaming.deduplication import DistinctReadings
 from wattfold.streaming.loads import CorrectedZoneLoad, PeakAlerts
@@ -245,3 +246,41 @@ def test_validation_shuffles_only_suspect_days_however_many_they_are(spark, mete
 def test_the_cost_breakdown_keeps_an_accounts_hours_together(spark, metered, tmp_path, stored_plans):
     QUERIES["utility_cost_breakdown"](spark, metered).write.parquet(f"{tmp_path}/result")
     assert not scattering(stored_plans)
+
+
+def shuffles_by_lane(rows):
+    """Run a query, and return the number of rows that each of its shuffles of readings carried."""
+    rows.collect()
+    nodes, sent = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange" and re.search("lane.*REPARTITION", node.simpleString(25)):
+            sent.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return sent
+
+
+def test_the_hours_that_reports_share_are_shuffled_as_days(spark, metered):
+    run = Settlement(Inputs.from_folder(spark, metered), [MAY])
+    (sent,) = shuffles_by_lane(run.distinct_billable)
+    assert sent < run.inputs.meter_readings.count() / 4
+
+
+@pytest.mark.parametrize("rows_per_packing", [7, 1000])
+def test_packed_days_keep_odd_readings_and_count_copies_across_packs(
+    spark, store, as_on_a_cluster, configure, monkeypatch, rows_per_packing
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    monkeypatch.setattr(gathering, "ROWS_PER_PACKING", rows_per_packing)
+    accounts = Inputs.from_folder(spark, store(worked_example())).accounts
+    # Made-up readings: a day without repeats, a day of one hour, a day sent again later, and missing keys.
+    odd = [0.0, -0.0, None, None, float("nan"), float("nan"), float("inf"), 1 / 3]
+    resent = [("A1", MAY + timedelta(2), hour, 1.5) for hour in (-1, 1, 25)]
+    rows = resent + [("A1", MAY, hour, kwh) for hour, kwh in enumerate(odd)]
+    rows += [("A1", MAY + timedelta(1), 1, kwh) for kwh in odd]
+    rows += [(None, MAY, 1, 1.0), ("A1", None, 1, 1.0), ("A1", MAY, None, 1.0), *resent]
+    stored = spark.createDataFrame([(account, 1, *rest, None) for account, *rest in rows], ddl("meter_readings"))
+    found = usage.distinct_billable_usage(stored.coalesce(1), accounts).select(*usage.EQUAL_READING, "copies")
+    expected = stored.dropna(subset=usage.EQUAL_READING[:3]).groupBy(usage.EQUAL_READING).count()
+    assert sorted(str(tuple(row)) for row in found.collect()) == sorted(str(tuple(row)) for row in expected.collect())

@@ -5,10 +5,12 @@ shuffle, and scatters rows that differ in a few bytes only. Rows that travel wit
 day compress to a fraction of that, and can be aggregated by hour where they arrive.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattfold.operators.crowds import Crowds
 from wattfold.operators.sizing import stored_bytes
@@ -16,6 +18,8 @@ from wattfold.session import MOST_PARTITIONS
 
 # This much Parquet is about two million readings, which a task can aggregate and sort without spilling.
 STORED_BYTES_PER_TASK = 8 * 1024 * 1024
+# A task packs about this many rows at a time, which bounds its memory and the length of any array.
+ROWS_PER_PACKING = 100_000
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -33,6 +37,36 @@ def gather(rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None =
     return rows.repartition(waves * cores, *keys)
 
 
+def pack(rows: DataFrame, arrays: list[str]) -> DataFrame:
+    """Turn nearby rows that differ only in the columns ``arrays`` into one, without a shuffle.
+
+    In a shuffle their other columns then travel once, so there is far less to send, and to spill where
+    Spark sorts rows by partition first. ``collect_list`` would sort all rows of a task, and spill them.
+    """
+    shared, enough = rows.drop(*arrays).columns, ROWS_PER_PACKING
+
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held, count = [first], len(first)
+            while count < enough and (batch := next(batches, None)) is not None:
+                held.append(batch)
+                count += len(batch)
+            groups = pa.Table.from_batches(held).group_by(shared, use_threads=False)
+            packs = groups.aggregate([(name, "list") for name in arrays])
+            columns = [packs[name] for name in shared] + [packs[f"{name}_list"] for name in arrays]
+            yield from pa.table(columns, names=shared + arrays).to_batches()
+
+    schema = rows.select(*shared, *(F.array(name).alias(name) for name in arrays)).schema
+    return rows.mapInArrow(pack_batches, schema.toNullable())
+
+
+def unpack(packs: DataFrame, arrays: list[str], keys: Sequence[str]) -> DataFrame:
+    """The rows that went into :func:`pack`, still partitioned by ``keys`` if the packs are."""
+    # As arrays, these columns keep later filters from slipping ahead of the shuffle, which all readers can then share.
+    repeated = (F.array_repeat(name, F.size(arrays[0])).alias(name) for name in packs.drop(*keys, *arrays).columns)
+    return packs.select(*keys, F.inline(F.arrays_zip(*repeated, *arrays)))
+
+
 def fold_together(rows: DataFrame, keys: Sequence[str], fold: Fold, crowds: Crowds | None = None) -> DataFrame:
     """Apply an aggregate by ``keys`` and further columns within one shuffle by ``keys`` alone.
 

@@ -14,6 +14,8 @@ from wattfold.operators.sizing import fits_broadcast, has_few_rows
 from wattfold.sources.workspace import materialize
 
 HeavyKeyFinder = Callable[[], DataFrame]
+# Takes the arguments of ``gather``, and returns its result in parts that are each partitioned by the keys.
+Delivery = Callable[[DataFrame, list[str], DataFrame], list[DataFrame]]
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,22 +60,23 @@ def join_skewed(
 
 
 def join_in_lanes(
-    rows: DataFrame, lookup: DataFrame, heavy: DataFrame, spread_by: Sequence[str], fold: Fold | None = None
+    rows: DataFrame, lookup: DataFrame, heavy: DataFrame, spread_by: Sequence[str], deliver: Delivery | None = None
 ) -> DataFrame:
     """An inner join to a lookup that scans and shuffles the rows once, however heavy a key is.
 
     ``heavy`` has the join's keys and their number of ``lanes``. The rows of such a key are dealt over
-    its lanes by the columns ``spread_by``, and its lookup row is copied to each. ``fold`` aggregates
-    the rows first, within the join's shuffle; it must group by the keys, ``spread_by`` and ``lane``.
+    its lanes by the columns ``spread_by``, and its lookup row is copied to each. ``deliver`` makes
+    the join's shuffle, and may aggregate within it by the keys, ``spread_by`` and ``lane``.
     """
     keys = heavy.drop("lanes").columns
     lane = F.coalesce(F.pmod(F.hash(*spread_by), "lanes"), F.lit(0))
     every_lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
     dealt = rows.join(heavy, keys, "left").withColumn("lane", lane).drop("lanes")
     copied = lookup.join(heavy, keys, "left").withColumn("lane", every_lane).drop("lanes")
-    gathered = gather(dealt, [*keys, "lane"], sized_like=rows)
+    by_lane = [*keys, "lane"]
+    parts = deliver(dealt, by_lane, rows) if deliver else [gather(dealt, by_lane, sized_like=rows)]
     copied = F.broadcast(copied) if fits_broadcast(lookup) else copied.hint("shuffle_hash")
-    return (fold(gathered) if fold else gathered).join(copied, [*keys, "lane"]).drop("lane")
+    return reduce(DataFrame.unionByName, (part.join(copied, by_lane).drop("lane") for part in parts))
 
 
 def heavy_accounts_of(rows: DataFrame) -> HeavyKeyFinder:

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from wattfold.functions.dates import HOURS_PER_DAY, month_of
 from wattfold.operators.accounts import listed_or, not_cancelled_before
 from wattfold.operators.crowds import Crowds
-from wattfold.operators.joins import Fold, join_accounts, join_in_lanes
+from wattfold.operators.gathering import gather, pack, unpack
+from wattfold.operators.joins import join_accounts, join_in_lanes
 from wattfold.operators.sizing import fits_broadcast
 from wattfold.operators.totals import group_totals
 from wattfold.sources.schemas import ACCOUNT_DAY, ACCOUNT_HOUR, ACCOUNT_MONTH
 
 ACCOUNT_ATTRIBUTES = ["utility_id", "zone_id", "voltage_level", "service_class"]
 EQUAL_READING = [*ACCOUNT_HOUR, "usage_kwh"]
+WITHIN_DAY = ["reading_hour", "usage_kwh"]
 
 
 def is_billable(joined: DataFrame) -> Column:
@@ -38,13 +40,14 @@ def reading_crowds(readings: DataFrame) -> Crowds:
     return Crowds(readings, ["account_id"], ACCOUNT_DAY, EQUAL_READING)
 
 
-def _with_account(readings: DataFrame, accounts: DataFrame, crowds: Crowds, fold: Fold | None = None) -> DataFrame:
+def _with_account(readings: DataFrame, accounts: DataFrame, crowds: Crowds, distinct: bool = False) -> DataFrame:
+    fold, deliver = (_count_copies, _count_copies_by_day) if distinct else (None, None)
     # A fold shuffles even if accounts are broadcast. Lanes keep an account's hours together, so they compress well.
     plain = fits_broadcast(accounts) and (fold is None or fits_broadcast(readings))
     # Equal readings share a lane. If they are a crowd by themselves, heavy accounts get a scan of their own.
     if plain or crowds.any_at(EQUAL_READING):
         return join_accounts(readings, accounts, fold=fold, find_heavy=partial(crowds.keys_at, ["account_id"]))
-    return join_in_lanes(readings, accounts, crowds.lanes_at(["account_id"]), EQUAL_READING[1:], fold)
+    return join_in_lanes(readings, accounts, crowds.lanes_at(["account_id"]), EQUAL_READING[1:], deliver)
 
 
 def billable_usage(readings: DataFrame, accounts: DataFrame, crowds: Crowds | None = None) -> DataFrame:
@@ -59,13 +62,19 @@ def distinct_billable_usage(readings: DataFrame, accounts: DataFrame, crowds: Cr
     """
     # Spark infers this filter only for some later joins. Stating it lets them all share one shuffle.
     timed = readings.where(F.col("reading_hour").isNotNull()).select(EQUAL_READING)
-    return _keep_billable(_with_account(timed, accounts, crowds or reading_crowds(readings), _count_copies))
+    return _keep_billable(_with_account(timed, accounts, crowds or reading_crowds(readings), distinct=True))
 
 
 def _count_copies(readings: DataFrame) -> DataFrame:
     return readings.groupBy(readings.columns).agg(F.count("*").alias("copies"))
 
 
+def _count_copies_by_day(readings: DataFrame, keys: list[str], sized_like: DataFrame) -> list[DataFrame]:
+    """As :func:`_count_copies`, within a shuffle by ``keys`` that carries days instead of hours."""
+    days = gather(pack(readings, WITHIN_DAY), keys, sized_like)
+    return [_count_copies(unpack(days, WITHIN_DAY, keys))]
+
+
 def billable_totals(totals: DataFrame, accounts: DataFrame) -> DataFrame:
     """The billable rows among totals per account and day.
 
