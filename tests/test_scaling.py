@@ -284,3 +284,12 @@ def test_packed_days_keep_odd_readings_and_count_copies_across_packs(
     found = usage.distinct_billable_usage(stored.coalesce(1), accounts).select(*usage.EQUAL_READING, "copies")
     expected = stored.dropna(subset=usage.EQUAL_READING[:3]).groupBy(usage.EQUAL_READING).count()
     assert sorted(str(tuple(row)) for row in found.collect()) == sorted(str(tuple(row)) for row in expected.collect())
+
+
+def test_the_lanes_of_a_heavy_account_multiply_with_the_partitions(spark, metered, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    inputs = Inputs.from_folder(spark, metered)
+    readings = inputs.meter_readings.withColumn("account_id", F.regexp_replace("account_id", ".+", "A1"))
+    monkeypatch.setattr(gathering, "STORED_BYTES_PER_TASK", sizing.stored_bytes(readings) // 96 + 1)
+    adjusted = QUERIES["loss_adjusted_usage"](spark, inputs.replace(meter_readings=readings))
+    assert largest_partition_share(adjusted) < 0.06

@@ -30,11 +30,15 @@ def gather(rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None =
     Spark would size the partitions by their compressed bytes, which says little about the memory
     they need. It is left to do so for small inputs and those of unknown size.
     """
+    partitions = partitions_for(rows if sized_like is None else sized_like)
+    return rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+
+
+def partitions_for(rows: DataFrame) -> int | None:
+    """The number of partitions that :func:`gather` gives to rows of this size, unless it leaves that to Spark."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    waves = ceil(stored_bytes(rows if sized_like is None else sized_like) / STORED_BYTES_PER_TASK / cores)
-    if waves <= 1 or waves * cores > MOST_PARTITIONS:
-        return rows.repartition(*keys)
-    return rows.repartition(waves * cores, *keys)
+    waves = ceil(stored_bytes(rows) / STORED_BYTES_PER_TASK / cores)
+    return None if waves <= 1 or waves * cores > MOST_PARTITIONS else waves * cores
 
 
 def pack(rows: DataFrame, arrays: list[str]) -> DataFrame:

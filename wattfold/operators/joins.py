@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from functools import cache, reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.operators.crowds import most_heavy_keys
-from wattfold.operators.gathering import Fold, gather
+from wattfold.operators.gathering import Fold, gather, partitions_for
 from wattfold.operators.key_filter import KeyFilter
 from wattfold.operators.sizing import fits_broadcast, has_few_rows
 from wattfold.sources.workspace import materialize
@@ -69,6 +70,10 @@ def join_in_lanes(
     the join's shuffle, and may aggregate within it by the keys, ``spread_by`` and ``lane``.
     """
     keys = heavy.drop("lanes").columns
+    if partitions := partitions_for(rows):
+        # Lanes are counted for the session's partitions. Unless they multiply with these, each grows with the input.
+        finer = ceil(partitions / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        heavy = heavy.withColumn("lanes", F.col("lanes") * finer)
     lane = F.coalesce(F.pmod(F.hash(*spread_by), "lanes"), F.lit(0))
     every_lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
     dealt = rows.join(heavy, keys, "left").withColumn("lane", lane).drop("lanes")
