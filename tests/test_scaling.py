@@ -248,17 +248,22 @@ def test_the_cost_breakdown_keeps_an_accounts_hours_together(spark, metered, tmp
     assert not scattering(stored_plans)
 
 
-def shuffles_by_lane(rows):
-    """Run a query, and return the number of rows that each of its shuffles of readings carried."""
+def measured(rows, step, metric):
+    """Run a query, and return a metric of each step of its plan that matches a pattern."""
     rows.collect()
-    nodes, sent = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    nodes, found = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
     while nodes:
         node = nodes.pop()
-        if node.nodeName() == "Exchange" and re.search("lane.*REPARTITION", node.simpleString(25)):
-            sent.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if re.match(step, node.simpleString(25)):
+            found.append(node.metrics().apply(metric).value())
         children = node.children()
         nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
-    return sent
+    return found
+
+
+def shuffles_by_lane(rows):
+    """Run a query, and return the number of rows that each of its shuffles of readings carried."""
+    return measured(rows, "Exchange .*lane.*REPARTITION", "shuffleRecordsWritten")
 
 
 def test_the_hours_that_reports_share_are_shuffled_as_days(spark, metered):
@@ -293,3 +298,16 @@ def test_the_lanes_of_a_heavy_account_multiply_with_the_partitions(spark, metere
     monkeypatch.setattr(gathering, "STORED_BYTES_PER_TASK", sizing.stored_bytes(readings) // 96 + 1)
     adjusted = QUERIES["loss_adjusted_usage"](spark, inputs.replace(meter_readings=readings))
     assert largest_partition_share(adjusted) < 0.06
+
+
+def test_subzone_pricing_looks_for_copies_only_in_days_with_a_repeated_hour(spark, metered, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    inputs = Inputs.from_folder(spark, metered)
+    hours = inputs.meter_readings.dropDuplicates(usage.EQUAL_READING[:3]).toArrow()
+    readings = spark.createDataFrame(hours.take([*range(len(hours)), *range(0, len(hours), 500)])).coalesce(1)
+    inputs = inputs.replace(meter_readings=readings)
+    priced = QUERIES["subzone_energy_cost"](spark, inputs)
+    folded = measured(priced, r"HashAggregate\(keys=\[[^\]]*usage_kwh", "numOutputRows")
+    assert 0 < max(folded) < len(hours) / 10
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert_same_rows(priced, QUERIES["subzone_energy_cost"](spark, inputs))

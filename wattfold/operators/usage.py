@@ -8,7 +8,7 @@ as possible before they meet the accounts. Every result carries ``bill_month`` a
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattfold.functions.dates import HOURS_PER_DAY, month_of
@@ -70,9 +70,17 @@ def _count_copies(readings: DataFrame) -> DataFrame:
 
 
 def _count_copies_by_day(readings: DataFrame, keys: list[str], sized_like: DataFrame) -> list[DataFrame]:
-    """As :func:`_count_copies`, within a shuffle by ``keys`` that carries days instead of hours."""
+    """As :func:`_count_copies`, within a shuffle by ``keys`` that carries days instead of hours.
+
+    A day that arrives in one pack and names no hour twice has no copies. Only the other days need the
+    aggregate's hash tables, which hold every row given to them and spill once they are full.
+    """
     days = gather(pack(readings, WITHIN_DAY), keys, sized_like)
-    return [_count_copies(unpack(days, WITHIN_DAY, keys))]
+    whole = F.count("*").over(Window.partitionBy(*keys, "reading_date")) == 1
+    marked = days.withColumn("single", whole & (F.size(F.array_distinct("reading_hour")) == F.size("usage_kwh")))
+    single, others = (unpack(marked.where(side).drop("single"), WITHIN_DAY, keys) for side in ("single", "NOT single"))
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    return [single.withColumns({"usage_kwh": F.col("usage_kwh") + 0, "copies": F.lit(1)}), _count_copies(others)]
 
 
 def billable_totals(totals: DataFrame, accounts: DataFrame) -> DataFrame:
