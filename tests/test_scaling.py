@@ -311,3 +311,9 @@ def test_subzone_pricing_looks_for_copies_only_in_days_with_a_repeated_hour(spar
     assert 0 < max(folded) < len(hours) / 10
     configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     assert_same_rows(priced, QUERIES["subzone_energy_cost"](spark, inputs))
+
+
+def test_settled_usage_shuffles_its_days_once_however_large_the_scan(spark, metered, as_on_a_cluster, configure):
+    configure({"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1"})
+    (sent,) = shuffles_by_lane(QUERIES["settled_usage"](spark, metered))
+    assert sent < Inputs.from_folder(spark, metered).meter_readings.count() / 4
