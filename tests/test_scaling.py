@@ -2,6 +2,7 @@
 
 import random
 import re
+from contextlib import ExitStack
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -21,6 +22,7 @@ from wattfold.plans.audits import inputs as input_audits
 from wattfold.plans.settlement.closing import settlement_backfill
 from wattfold.plans.settlement.control import close_with_control_totals
 from wattfold.plans.settlement.sql_access import reports_in_sql
+from wattfold.session import lend_settings
 from wattfold.sources.meter_files import write_meter_files
 from wattfold.sources.schemas import ddl
 from wattfold.streaming.costs import EnergyCostAccrual, PriceMatch
@@ -317,3 +319,12 @@ def test_settled_usage_shuffles_its_days_once_however_large_the_scan(spark, mete
     configure({"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1"})
     (sent,) = shuffles_by_lane(QUERIES["settled_usage"](spark, metered))
     assert sent < Inputs.from_folder(spark, metered).meter_readings.count() / 4
+
+
+def test_a_lent_setting_lasts_until_the_last_of_overlapping_writes_ends(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as later:
+        with lend_settings(spark, {key: "4"}):
+            later.enter_context(lend_settings(spark, {key: "4"}))
+        assert spark.conf.get(key, None) == "4"
+    assert spark.conf.get(key, None) is None

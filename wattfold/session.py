@@ -1,8 +1,10 @@
 """The Spark settings these jobs run best with. No result depends on them."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,10 @@ STORED_BYTES_PER_PARTITION = 16 * 1024 * 1024
 # Beyond this many partitions, tracking the shuffle's blocks costs more than letting tasks spill.
 MOST_PARTITIONS = 100_000
 
+# How many running blocks rely on each setting that was lent to a session.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_lending = Lock()
+
 
 def shuffle_settings(stored_bytes: int, cores: int) -> dict[str, str]:
     """Enough shuffle partitions for readings of this stored size. Spark merges those that turn out small."""
@@ -50,12 +56,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def lend_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, give a session those of the settings that it has not chosen itself."""
-    lent = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, settings[key])
+    """For the length of a block, give a session those of the settings that it has not chosen itself.
+
+    Where the blocks of several threads overlap, a setting stays until the last of them ends.
+    """
+    with _lending:
+        lent = [key for key in settings if _borrowers[spark, key] or spark.conf.get(key, None) is None]
+        for key in lent:
+            if not _borrowers[spark, key]:
+                spark.conf.set(key, settings[key])
+            _borrowers[spark, key] += 1
     try:
         yield
     finally:
-        for key in lent:
-            spark.conf.unset(key)
+        with _lending:
+            for key in lent:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
