@@ -328,3 +328,8 @@ def test_a_lent_setting_lasts_until_the_last_of_overlapping_writes_ends(spark):
             later.enter_context(lend_settings(spark, {key: "4"}))
         assert spark.conf.get(key, None) == "4"
     assert spark.conf.get(key, None) is None
+
+
+def test_the_cost_breakdown_shuffles_days_and_no_hours_with_many_accounts(spark, metered, as_on_a_cluster):
+    sent = measured(QUERIES["utility_cost_breakdown"](spark, metered), "Exchange ", "shuffleRecordsWritten")
+    assert 0 < sum(sent) < Inputs.from_folder(spark, metered).meter_readings.count() / 4
