@@ -333,3 +333,29 @@ def test_a_lent_setting_lasts_until_the_last_of_overlapping_writes_ends(spark):
 def test_the_cost_breakdown_shuffles_days_and_no_hours_with_many_accounts(spark, metered, as_on_a_cluster):
     sent = measured(QUERIES["utility_cost_breakdown"](spark, metered), "Exchange ", "shuffleRecordsWritten")
     assert 0 < sum(sent) < Inputs.from_folder(spark, metered).meter_readings.count() / 4
+
+
+def test_settled_usage_shuffles_metered_decimals_in_a_few_bytes(spark, store, as_on_a_cluster, configure):
+    tables, draw = worked_example(), random.Random(0).randrange
+    # Made-up accounts of equal size, whose meters show two decimals.
+    added = [row | {"account_id": f"{row['account_id']}-{n}"} for row in tables["accounts"] for n in range(50)]
+    tables["accounts"] += added
+    tables["meter_readings"] += [
+        reading(row["account_id"], MAY, hour, draw(30_000) / 100) for row in added for hour in range(1, 25)
+    ]
+    folder = store(tables)
+    settled = QUERIES["settled_usage"](spark, folder)
+    (sent,) = measured(settled, "Exchange .*lane.*REPARTITION", "shuffleBytesWritten")
+    assert sent < 4 * len(tables["meter_readings"])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert_same_rows(settled, QUERIES["settled_usage"](spark, folder))
+
+
+def test_packs_are_shortened_only_where_every_value_comes_back_equal(spark):
+    short = [[0.1, 0.2, 0.3], [0.0001, None, 3.2767], [32.767, -32.767], [327.67, 0.07], [32767.0, -1.0], [None]]
+    long = [[0.1, 0.1 + 0.2], [1.0, 1 / 3], [32.768], [-32.769, 1.0], [327.6, 0.001], [32768.0], [5e-324], [1e308]]
+    long += [[1.0, float(odd), None] for odd in ("nan", "inf", "-inf")]
+    packs = spark.createDataFrame([(values,) for values in short + long], "kwh array<double>")
+    shortened = gathering.shorten(packs, "kwh")
+    assert [row.kwh is None for row in shortened.collect()] == [True] * len(short) + [False] * len(long)
+    assert repr(gathering.restore(shortened, "kwh").collect()) == repr(packs.collect())

@@ -20,6 +20,10 @@ from wattfold.session import MOST_PARTITIONS
 STORED_BYTES_PER_TASK = 8 * 1024 * 1024
 # A task packs about this many rows at a time, which bounds its memory and the length of any array.
 ROWS_PER_PACKING = 100_000
+# A short decimal is a whole number of units over one of these scales, of which the finest comes first.
+SCALES = (10_000, 1000, 100, 10, 1)
+# Two bytes hold up to this many units.
+MOST_UNITS = 2**15 - 1
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -71,6 +75,26 @@ def unpack(packs: DataFrame, arrays: list[str], keys: Sequence[str]) -> DataFram
     return packs.select(*keys, F.inline(F.arrays_zip(*repeated, *arrays)))
 
 
+def shorten(packs: DataFrame, name: str) -> DataFrame:
+    """Put two-byte ``units`` and their ``scale`` in place of an array of doubles, in each pack where that is exact.
+
+    A meter shows few digits, but as a double its value fills eight bytes that hardly compress. A pack
+    with any value that would not come back equal keeps its doubles, so nothing is ever rounded.
+    """
+    largest, scale = F.greatest(F.array_max(name), -F.array_min(name)), F.col("scale")
+    finest = F.coalesce(*(F.when(largest <= MOST_UNITS / choice, choice) for choice in SCALES))
+    exact = F.forall(name, lambda value: value.eqNullSafe(F.rint(value * scale) / scale))
+    units = F.transform(name, lambda value: F.rint(value * scale).cast("short"))
+    checked = packs.withColumn("scale", finest).withColumn("units", F.when(exact, units))
+    return checked.withColumn(name, F.when(F.isnull("units"), F.col(name)))
+
+
+def restore(packs: DataFrame, name: str) -> DataFrame:
+    """The packs that went into :func:`shorten`, but for the sign of a zero."""
+    values = F.transform("units", lambda units: units / F.col("scale"))
+    return packs.withColumn(name, F.coalesce(name, values)).drop("units", "scale")
+
+
 def fold_together(rows: DataFrame, keys: Sequence[str], fold: Fold, crowds: Crowds | None = None) -> DataFrame:
     """Apply an aggregate by ``keys`` and further columns within one shuffle by ``keys`` alone.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattfold.functions.dates import HOURS_PER_DAY, month_of
 from wattfold.operators.accounts import listed_or, not_cancelled_before
 from wattfold.operators.crowds import Crowds
-from wattfold.operators.gathering import gather, pack, unpack
+from wattfold.operators.gathering import gather, pack, restore, shorten, unpack
 from wattfold.operators.joins import join_accounts, join_in_lanes
 from wattfold.operators.sizing import fits_broadcast
 from wattfold.operators.totals import group_totals
@@ -75,9 +75,10 @@ def _count_copies_by_day(readings: DataFrame, keys: list[str], sized_like: DataF
     A day that arrives in one pack and names no hour twice has no copies. Only the other days need the
     aggregate's hash tables, which hold every row given to them and spill once they are full.
     """
-    days = gather(pack(readings, WITHIN_DAY), keys, sized_like)
+    days = gather(shorten(pack(readings, WITHIN_DAY), "usage_kwh"), keys, sized_like)
     whole = F.count("*").over(Window.partitionBy(*keys, "reading_date")) == 1
-    marked = days.withColumn("single", whole & (F.size(F.array_distinct("reading_hour")) == F.size("usage_kwh")))
+    each_hour_once = F.size(F.array_distinct("reading_hour")) == F.size("reading_hour")
+    marked = restore(days.withColumn("single", whole & each_hour_once), "usage_kwh")
     single, others = (unpack(marked.where(side).drop("single"), WITHIN_DAY, keys) for side in ("single", "NOT single"))
     # Adding zero turns -0.0 into 0.0, as grouping does.
     return [single.withColumns({"usage_kwh": F.col("usage_kwh") + 0, "copies": F.lit(1)}), _count_copies(others)]
