@@ -24,7 +24,7 @@ from wattfold.plans.settlement.control import close_with_control_totals
 from wattfold.plans.settlement.sql_access import reports_in_sql
 from wattfold.session import lend_settings
 from wattfold.sources.meter_files import write_meter_files
-from wattfold.sources.schemas import ddl
+from wattfold.sources.schemas import ACCOUNT_DAY, ddl
 from wattfold.streaming.costs import EnergyCostAccrual, PriceMatch
 from wattfold.streaming.deduplication import DistinctReadings
 from wattfold.streaming.loads import CorrectedZoneLoad, PeakAlerts
@@ -359,3 +359,20 @@ def test_packs_are_shortened_only_where_every_value_comes_back_equal(spark):
     shortened = gathering.shorten(packs, "kwh")
     assert [row.kwh is None for row in shortened.collect()] == [True] * len(short) + [False] * len(long)
     assert repr(gathering.restore(shortened, "kwh").collect()) == repr(packs.collect())
+
+
+def test_the_cost_breakdown_keeps_the_light_days_of_a_heavy_account_whole(spark, metered, configure):
+    costs = QUERIES["utility_cost_breakdown"](spark, metered)
+    (sent,) = shuffles_by_lane(costs)
+    assert sent == Inputs.from_folder(spark, metered).meter_readings.select(ACCOUNT_DAY).distinct().count()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert_same_rows(costs, QUERIES["utility_cost_breakdown"](spark, metered))
+
+
+def test_a_day_that_is_heavy_by_itself_stays_spread(spark, store, as_on_a_cluster):
+    accounts = Inputs.from_folder(spark, store(worked_example())).accounts
+    hour = {"account_id": F.lit("A1"), "reading_date": F.lit(MAY), "reading_hour": F.lit(1)}
+    meters = spark.range(0, 8000, numPartitions=8).select((F.col("id") % 4000 / 100).alias("usage_kwh"))
+    folded = usage.distinct_billable_usage(meters.withColumns(hour), accounts)
+    assert dict(folded.groupBy("copies").count().collect()) == {2: 4000}
+    assert largest_partition_share(folded) < 0.3

@@ -61,20 +61,29 @@ def join_skewed(
 
 
 def join_in_lanes(
-    rows: DataFrame, lookup: DataFrame, heavy: DataFrame, spread_by: Sequence[str], deliver: Delivery | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    heavy: DataFrame,
+    spread_by: Sequence[str],
+    deliver: Delivery | None = None,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """An inner join to a lookup that scans and shuffles the rows once, however heavy a key is.
 
     ``heavy`` has the join's keys and their number of ``lanes``. The rows of such a key are dealt over
     its lanes by the columns ``spread_by``, and its lookup row is copied to each. ``deliver`` makes
     the join's shuffle, and may aggregate within it by the keys, ``spread_by`` and ``lane``.
+
+    ``together`` names those of ``spread_by`` that already divide every heavy key into light groups.
+    Such a group is dealt over only as many lanes as keep it light, and so stays whole if it can.
     """
-    keys = heavy.drop("lanes").columns
+    keys, finer = heavy.drop("lanes").columns, 1
     if partitions := partitions_for(rows):
         # Lanes are counted for the session's partitions. Unless they multiply with these, each grows with the input.
         finer = ceil(partitions / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         heavy = heavy.withColumn("lanes", F.col("lanes") * finer)
-    lane = F.coalesce(F.pmod(F.hash(*spread_by), "lanes"), F.lit(0))
+    place = F.hash(*together, F.pmod(F.hash(*spread_by), F.lit(finer))) if together else F.hash(*spread_by)
+    lane = F.coalesce(F.pmod(place, "lanes"), F.lit(0))
     every_lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
     dealt = rows.join(heavy, keys, "left").withColumn("lane", lane).drop("lanes")
     copied = lookup.join(heavy, keys, "left").withColumn("lane", every_lane).drop("lanes")

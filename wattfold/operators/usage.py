@@ -47,7 +47,9 @@ def _with_account(readings: DataFrame, accounts: DataFrame, crowds: Crowds, dist
     # Equal readings share a lane. If they are a crowd by themselves, heavy accounts get a scan of their own.
     if plain or crowds.any_at(EQUAL_READING):
         return join_accounts(readings, accounts, fold=fold, find_heavy=partial(crowds.keys_at, ["account_id"]))
-    return join_in_lanes(readings, accounts, crowds.lanes_at(["account_id"]), EQUAL_READING[1:], deliver)
+    # A day makes a pack for each lane that it takes, so days take all lanes only if one of them is heavy by itself.
+    together = ["reading_date"] if distinct and not crowds.any_at(ACCOUNT_DAY) else []
+    return join_in_lanes(readings, accounts, crowds.lanes_at(["account_id"]), EQUAL_READING[1:], deliver, together)
 
 
 def billable_usage(readings: DataFrame, accounts: DataFrame, crowds: Crowds | None = None) -> DataFrame:
